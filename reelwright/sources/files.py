@@ -1,0 +1,65 @@
+"""Small control files on whatever file system Spark is configured for (local, HDFS, S3, ...)."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside ``folder``; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
+def count_files(spark: SparkSession, folder: str) -> int:
+    """How many data files lie directly inside ``folder``, leaving out markers and checksums."""
+    file_system, pattern = _locate(spark, f"{folder}/[^_.]*")
+    return len(file_system.globStatus(pattern))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def create_atomically(spark: SparkSession, path: str, text: str) -> None:
+    """Create a file that appears whole or not at all; raise ``FileExistsError`` if it is taken."""
+    file_system, location = _locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(path)
+
+
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a uniquely named folder in ``parent`` that lasts until this application ends."""
+    folder = f"{parent}/trial-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
