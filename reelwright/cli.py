@@ -40,6 +40,7 @@ _OPTION_FORMS = {
     Decimal: {"type": Decimal},
     date: {"type": date.fromisoformat},
     datetime: {"type": datetime.fromisoformat},
+    datetime | None: {"type": datetime.fromisoformat},
 }
 
 
@@ -99,7 +100,7 @@ def _parser() -> argparse.ArgumentParser:
             if parameter.annotation == Source:
                 options.add_argument("--dump-files", metavar="FOLDER", help="read as dump_lines")
             if parameter.annotation is Database:
-                options.add_argument("--properties", metavar="JSON_FILE", help="user, password, ...")
+                options.add_argument("--properties", metavar="JSON_FILE", help="JDBC options")
         options.add_argument("--output", metavar="FOLDER", help="write the whole result as Parquet")
         options.add_argument("--show", type=int, default=25, metavar="ROWS", help="rows to print")
     return parser

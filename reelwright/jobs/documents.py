@@ -72,7 +72,9 @@ def nest_customer_rentals(
         order=["rental_date", "rental_id"],
         page_size=page_size,
     )
-    counted = pages.select("customer_id", "page", F.size("rentals").alias("rental_count"), "rentals")
+    counted = pages.select(
+        "customer_id", "page", F.size("rentals").alias("rental_count"), "rentals"
+    )
     return _stored(counted, target, "customer_rentals")
 
 

@@ -17,7 +17,7 @@ class KeyClashError(ValueError):
 def propagate_key_changes(
     spark: SparkSession, source: Source, target: Location | None = None, *, changes: DataFrame
 ) -> DataFrame:
-    """Renumber customers by ``changes``, a table of ``old_id, new_id``, in all three tables at once.
+    """Renumber customers by ``changes``, a table of ``old_id, new_id``, in three tables at once.
 
     Returns every stored account, rental and payment with its customer id before and after.
     """

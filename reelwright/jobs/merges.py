@@ -81,7 +81,9 @@ def update_customers_with_stamp(
         .withColumn("last_update", wall_time(run_time))
     )
     renter = update_by_key(db["renter"], changes, "customer_id")
-    stored = Warehouse(spark, target).publish({"renter": renter, **quarantine_of("renter", decoded)})
+    stored = Warehouse(spark, target).publish(
+        {"renter": renter, **quarantine_of("renter", decoded)}
+    )
     return flag_matches(stored["renter"], changes, "customer_id", "updated")
 
 

@@ -41,7 +41,9 @@ def remove_orphans_until_valid(
 
     warehouse = Warehouse(spark, target)
     written = run_concurrently(spark, lambda name: warehouse.write(name, outputs[name]), outputs)
-    audit = audit_foreign_keys(spark, {name: warehouse.current.read(written[name]) for name in TABLES})
+    audit = audit_foreign_keys(
+        spark, {name: warehouse.current.read(written[name]) for name in TABLES}
+    )
     if broken := audit.where(F.col("orphan_rows") > 0).first():
         raise RuntimeError(f"Orphans remain in {broken['child_table']}; did the source change?")
     stored = warehouse.commit(written)
@@ -77,7 +79,7 @@ def mark_orphans(db: Tables) -> dict[str, DataFrame]:
 
 
 def _doomed_values(db: Tables, marked: Tables, key: ForeignKey) -> DataFrame:
-    """The values of a foreign key that get a row removed, each with the wave it is ``doomed_in``."""
+    """The values of a foreign key that get a row removed, and the wave it is ``doomed_in``."""
     parents = marked[key.parent].select(
         F.col(key.parent_key).alias(key.column), "wave", F.lit(True).alias("found")
     )

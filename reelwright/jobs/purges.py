@@ -85,9 +85,10 @@ def _short_film_copies(db: Tables, minutes: int) -> DataFrame:
 
 
 def _without_films_and_rentals(db: Tables, minutes: int, copies: DataFrame) -> dict[str, DataFrame]:
+    rental = db["rental"]
     return {
         "film": db["film"].where(~is_short(minutes)),
-        "rental": db["rental"].join(copies, "inventory_id", "left_anti").select(db["rental"].columns),
+        "rental": rental.join(copies, "inventory_id", "left_anti").select(rental.columns),
     }
 
 

@@ -70,7 +70,9 @@ def run_reports(spark: SparkSession, source: Source, target: Location | None = N
     warehouse = Warehouse(spark, target)
     needed = {name: db[name] for name in TABLES if name != "store"}
     needed["customer_list"] = customer_list(spark, db)
-    store_collections(warehouse, {n: rows for n, rows in needed.items() if n not in warehouse.current})
+    store_collections(
+        warehouse, {n: rows for n, rows in needed.items() if n not in warehouse.current}
+    )
 
     stored = store_reports(warehouse, warehouse.current, STANDARD_REPORTS)
     stored["A"] = stored["A"].toDF("films", "inventory").unpivot([], None, "counted", "total")

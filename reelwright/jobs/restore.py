@@ -35,7 +35,8 @@ def restore_dump(spark: SparkSession, source: Source, target: Location | None =
     )
     loaded = row_counts(stored, tables, "rows_loaded")
     set_aside = stored[QUARANTINE].groupBy("table_name").agg(F.count("*").alias("rows_rejected"))
-    return delivered.join(loaded, "table_name", "left").join(set_aside, "table_name", "left").fillna(0)
+    counts = delivered.join(loaded, "table_name", "left").join(set_aside, "table_name", "left")
+    return counts.fillna(0)
 
 
 def load_dump(

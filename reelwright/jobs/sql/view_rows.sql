@@ -5,6 +5,7 @@ UNION ALL SELECT 'customer_list', id::VARCHAR, v::VARCHAR FROM ${plans/customer_
 UNION ALL SELECT 'film_list', fid || ' ' || category, v::VARCHAR FROM ${plans/film_list} v
 UNION ALL SELECT 'film_list_capitalized', fid || ' ' || category, v::VARCHAR
           FROM ${plans/film_list_capitalized} v
-UNION ALL SELECT 'sales_by_film_category', category, v::VARCHAR FROM ${plans/sales_by_film_category} v
+UNION ALL SELECT 'sales_by_film_category', category, v::VARCHAR
+          FROM ${plans/sales_by_film_category} v
 UNION ALL SELECT 'sales_by_store', store_id::VARCHAR, v::VARCHAR FROM ${plans/sales_by_store} v
 UNION ALL SELECT 'staff_list', id::VARCHAR, v::VARCHAR FROM ${plans/staff_list} v

@@ -108,9 +108,9 @@ def with_stems(rows: DataFrame, word: str, name: str) -> DataFrame:
 
 def _without_plural(word: Column) -> Column:
     long_endings = "(ss)es$|(?<=..)(i)e[ds]$|(ie)[ds]$"
-    return F.when(word.rlike(long_endings), F.regexp_replace(word, long_endings, "$1$2$3")).otherwise(
-        F.regexp_replace(word, f"^({_CONSONANT}*+{_VOWEL}.*[^us])s$", "$1")
-    )
+    shortened = F.regexp_replace(word, long_endings, "$1$2$3")
+    without_s = F.regexp_replace(word, f"^({_CONSONANT}*+{_VOWEL}.*[^us])s$", "$1")
+    return F.when(word.rlike(long_endings), shortened).otherwise(without_s)
 
 
 def _without_verb_ending(word: Column) -> Column:

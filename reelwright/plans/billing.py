@@ -135,7 +135,7 @@ def rewards_report(
 
 
 def earns_reward(min_purchases: int, min_amount: Decimal) -> Column:
-    """Whether ``purchases`` and ``total_paid`` both exceed their minimum, which must not be zero."""
+    """Whether ``purchases`` and ``total_paid`` exceed their minimums, which must not be zero."""
     if min_purchases == 0 or min_amount == 0:
         raise ValueError("min_purchases and min_amount must not be zero")
     return (F.col("purchases") > min_purchases) & (F.col("total_paid") > F.lit(min_amount))

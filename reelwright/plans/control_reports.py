@@ -61,9 +61,8 @@ def top_spenders_with_store(spark: SparkSession, source: Source, *, limit: int =
     spenders = (
         trade.sales_per(db, "customer_id")
         .join(customers, "customer_id")
-        .select(
-            "customer_id", "first_name", "last_name", "store_id", F.col("sales").alias("total_spent")
-        )
+        .withColumnRenamed("sales", "total_spent")
+        .select("customer_id", "first_name", "last_name", "store_id", "total_spent")
     )
     return top_k(spenders, "total_spent", "customer_id", limit)
 

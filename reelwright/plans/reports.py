@@ -69,9 +69,8 @@ def top_customers_by_spending(spark: SparkSession, source: Source, *, limit: int
     return (
         top_k(trade.sales_per(db, "customer_id"), "sales", "customer_id", limit)
         .join(db["renter"], "customer_id")
-        .select(
-            "customer_id", "first_name", "last_name", "store_id", F.col("sales").alias("total_spent")
-        )
+        .withColumnRenamed("sales", "total_spent")
+        .select("customer_id", "first_name", "last_name", "store_id", "total_spent")
         .transform(top_k, "total_spent", "customer_id", limit)
     )
 

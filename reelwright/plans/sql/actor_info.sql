@@ -1,5 +1,6 @@
 WITH pieces AS (
-    SELECT DISTINCT actor_id, category_name || ': ' || string_agg(title, ', ' ORDER BY title) AS piece
+    SELECT DISTINCT actor_id,
+           category_name || ': ' || string_agg(title, ', ' ORDER BY title) AS piece
     FROM film_actor JOIN film USING (film_id) JOIN film_category USING (film_id)
     GROUP BY actor_id, category_id, category_name
 )

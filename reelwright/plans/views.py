@@ -73,7 +73,7 @@ def sales_by_film_category(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def sales_by_store(spark: SparkSession, source: Source) -> DataFrame:
-    """Sales per store that owns the rented copy, with its place and manager, by country and city."""
+    """Sales per store that owns the rented copy, with place and manager, by country and city."""
     db = open_tables(spark, source)
     managers = db["staff"].select(
         F.col("staff_id").alias("manager_staff_id"), full_name().alias("manager")

@@ -17,7 +17,6 @@ from reelwright.schema import DUMP_LAYOUTS, DUMP_LINES
 END_MARKER = "\\."
 
 LINE_KEY = ("file_name", "line_no")
-REJECTED_COLUMNS = (*LINE_KEY, "table_name", "reason", "column_name", "raw_line")
 
 
 def read_dump_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +82,8 @@ def valid_rows(decoded: DataFrame) -> DataFrame:
 
 def rejected_lines(decoded: DataFrame) -> DataFrame:
     """The damaged lines, with the reason and the leftmost column at fault, if it is one column."""
-    return decoded.where(F.col("fault").isNotNull()).select("*", "fault.*").select(*REJECTED_COLUMNS)
+    damaged = decoded.where(F.col("fault").isNotNull())
+    return damaged.select(*LINE_KEY, "table_name", "fault.*", "raw_line")
 
 
 def lines_of_unknown_tables(lines: DataFrame) -> DataFrame:

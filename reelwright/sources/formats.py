@@ -1,4 +1,4 @@
-"""The two ways a table is stored: typed Parquet, or a collection of JSON documents, one per line."""
+"""The two ways a table is stored: as Parquet, or as a collection of one JSON document per line."""
 
 from collections.abc import Sequence
 

@@ -13,5 +13,5 @@ _INCLUDE = re.compile(r"\$\{([\w/]+)\}")
 def statement(name: str) -> str:
     """The complete SQL for ``<package>/<query>``, over views named like the tables."""
     package, query = name.split("/")
-    text = resources.files(f"reelwright.{package}").joinpath("sql", f"{query}.sql").read_text("utf-8")
-    return _INCLUDE.sub(lambda found: f"(\n{statement(found[1])})", text)
+    file = resources.files(f"reelwright.{package}") / "sql" / f"{query}.sql"
+    return _INCLUDE.sub(lambda found: f"(\n{statement(found[1])})", file.read_text("utf-8"))

@@ -36,7 +36,7 @@ _DUMP_ESCAPES = str.maketrans(
 
 
 def complete_row(schema, row: dict, number: int = 1) -> dict:
-    """Fill in a row. A leading id defaults to ``number``; times and amounts may be given as text."""
+    """Fill in a row. A leading id defaults to ``number``; times and amounts may be text."""
     assert set(row) <= set(schema.names), f"unknown columns in {row}"
     completed = {}
     for field in schema:

@@ -1,14 +1,21 @@
-"""Comparing Spark results with plain SQL and with expected rows."""
+"""Comparing results, looking at plans and stored files, and stopping jobs halfway."""
 
+import json
 from collections import Counter
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelwright.sources.tables import SCHEMAS
+from reelwright.sources.warehouse import Snapshot, Warehouse
 
 
 def run_sql(folder: str | Path, sql: str) -> pa.Table:
@@ -45,6 +52,46 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table, *, order
     assert not ordered or got == wanted, "the rows are in another order"
 
 
+def executed_plan(result: DataFrame) -> str:
+    """Run ``result`` and return the physical plan that adaptive execution settled on."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def stored_documents(snapshot: Snapshot, name: str) -> list[dict]:
+    """The documents of a collection, parsed without Spark."""
+    return [
+        json.loads(line)
+        for folder in snapshot.paths(snapshot.stored[name])
+        for file in Path(folder).glob("part-*")
+        for line in file.read_bytes().splitlines()
+    ]
+
+
+def files_under(folder: str | Path) -> dict[Path, int]:
+    """Every file below ``folder`` with the time it was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stopped_before_commit(should_stop: Callable[[dict, dict], bool]) -> Iterator[None]:
+    """Expect the job inside to die after writing, but not committing, the tables that match."""
+    commit = Warehouse.commit
+
+    def commit_or_stop(warehouse, tables, progress=None):
+        if should_stop(tables, progress or {}):
+            raise Stopped("stopped by the test")
+        return commit(warehouse, tables, progress)
+
+    with mock.patch.object(Warehouse, "commit", commit_or_stop):
+        with pytest.raises((Stopped, StreamingQueryException), match="stopped by the test"):
+            yield
+
+
 def _frozen(value):
     if isinstance(value, dict):
         return tuple(map(_frozen, value.values()))
