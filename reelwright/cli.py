@@ -10,7 +10,7 @@ import json
 import logging
 import pkgutil
 from collections import ChainMap
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -33,7 +33,9 @@ _OPTION_FORMS = {
     DataFrame: {"metavar": "PARQUET"},
     NewStore: {"nargs": len(NewStore._fields), "metavar": tuple(map(str.upper, NewStore._fields))},
     Sequence[str]: {"nargs": "+"},
+    Mapping[str, str]: {"nargs": "+", "metavar": "KEY=VALUE"},
     str: {},
+    str | None: {},
     bool: {"action": argparse.BooleanOptionalAction},
     int: {"type": int},
     int | None: {"type": int},
@@ -118,4 +120,6 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, options: dict)
         return Database(value, json.loads(Path(path).read_text("utf-8")) if path else {})
     if parameter.annotation is DataFrame:
         return spark.read.parquet(value)
+    if parameter.annotation == Mapping[str, str]:
+        return dict(pair.split("=", 1) for pair in value)
     return NewStore(*value) if parameter.annotation is NewStore else value

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.operators.frames import union_all
-from reelwright.operators.joins import key_set
+from reelwright.runtime import scratch_table
 from reelwright.schema import FOREIGN_KEYS, PRIMARY_KEYS
 from reelwright.sources.tables import Source, Tables, open_tables
 from reelwright.sources.warehouse import Location, Warehouse
@@ -21,7 +21,7 @@ def propagate_key_changes(
 
     Returns every stored account, rental and payment with its customer id before and after.
     """
-    changes = key_set(changes.select("old_id", "new_id").distinct())
+    changes = scratch_table(changes.select("old_id", "new_id").distinct())
     changed = with_changed_keys(open_tables(spark, source), "renter", changes)
     stored = Warehouse(spark, target).publish(changed)
 

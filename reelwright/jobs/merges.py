@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelwright.defaults import RUN_TIME
 from reelwright.functions.dates import wall_time
 from reelwright.jobs.restore import quarantine_of
-from reelwright.operators.joins import flag_matches
+from reelwright.operators.joins import flag_matches, with_details
 from reelwright.operators.running import number_rows
 from reelwright.operators.updates import latest_per_key, update_by_key, upsert, with_defaults
 from reelwright.runtime import checkpoint, scratch_table
@@ -39,13 +39,14 @@ def merge_rental_dump(
     db = open_tables(spark, source)
     rental = db["rental"]
     decoded = checkpoint(dumps.decode(db["dump_lines"], "rental"))
-    newest = latest_per_key(dumps.valid_rows(decoded), ["rental_id"], RENTAL_VERSION)
+    versions = dumps.valid_rows(decoded, "rental")
+    newest = scratch_table(latest_per_key(versions, ["rental_id"], RENTAL_VERSION))
 
     values, stored = F.struct(*rental.columns), F.col("stored")
     supersedes = (F.col("last_update") >= stored["last_update"]) & (values != stored)
     action = F.when(stored.isNull(), "inserted").when(supersedes, "updated")
     changes = scratch_table(
-        newest.join(rental.select("rental_id", values.alias("stored")), "rental_id", "left")
+        with_details(newest, rental.select("rental_id", values.alias("stored")), "rental_id")
         .select(*rental.columns, action.alias("action"))
         .where(F.col("action").isNotNull())
     )
@@ -76,7 +77,7 @@ def update_customers_with_stamp(
     decoded = checkpoint(dumps.decode(db["dump_lines"], "renter"))
     export_order = ("exported_at", *dumps.LINE_KEY)
     changes = (
-        latest_per_key(dumps.valid_rows(decoded), ["customer_id"], export_order)
+        latest_per_key(dumps.valid_rows(decoded, "renter"), ["customer_id"], export_order)
         .drop(*export_order)
         .withColumn("last_update", wall_time(run_time))
     )
@@ -102,7 +103,7 @@ def append_films_with_defaults(
     db = open_tables(spark, source)
     film = db["film"]
     decoded = checkpoint(dumps.decode(db["dump_lines"], "new_film"))
-    arrivals = dumps.valid_rows(decoded)
+    arrivals = dumps.valid_rows(decoded, "new_film")
     if APPENDED_FILMS in db:
         arrivals = arrivals.join(db[APPENDED_FILMS], list(dumps.LINE_KEY), "left_anti")
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.operators.frames import union_all
-from reelwright.operators.joins import flag_matches, key_set
+from reelwright.operators.joins import flag_matches
 from reelwright.plans.audits import audit_foreign_keys
 from reelwright.runtime import run_concurrently, scratch_table, stored_and_counted
 from reelwright.schema import FOREIGN_KEYS, TABLES, ForeignKey
@@ -85,7 +85,7 @@ def _doomed_values(db: Tables, marked: Tables, key: ForeignKey) -> DataFrame:
     )
     values = db[key.child].select(key.column).distinct().join(parents, key.column, "left")
     doomed_in = F.when(F.col("found"), F.col("wave") + 1).otherwise(1)
-    return key_set(values.select(key.column, doomed_in.alias("doomed_in")).dropna())
+    return scratch_table(values.select(key.column, doomed_in.alias("doomed_in")).dropna())
 
 
 def _store_waves(db: Tables) -> DataFrame:

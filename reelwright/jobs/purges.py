@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.defaults import SHORT_FILM_MINUTES
-from reelwright.operators.joins import key_set
+from reelwright.operators.joins import without_matches
 from reelwright.plans.short_films import (
     FILM_CHILDREN,
     is_short,
     short_film_dependents,
     short_film_ids,
 )
-from reelwright.runtime import checkpoint
+from reelwright.runtime import checkpoint, scratch_table
 from reelwright.sources.tables import Source, Tables, open_tables, row_counts
 from reelwright.sources.warehouse import Location, Warehouse
 
@@ -52,7 +52,7 @@ def purge_short_films_cascade(
     copies = _short_film_copies(db, minutes)
     survivors = _without_films_and_rentals(db, minutes, copies)
     for table in FILM_CHILDREN:
-        survivors[table] = db[table].join(short_film_ids(db, minutes), "film_id", "left_anti")
+        survivors[table] = without_matches(db[table], short_film_ids(db, minutes), "film_id")
     stored = {**Warehouse(spark, target).publish(survivors), "payment": db["payment"]}
 
     deleted_rentals = db["rental"].join(copies, "inventory_id", "left_semi")
@@ -74,21 +74,21 @@ def restricted_film_delete(
     verdicts = checkpoint(
         short_film_dependents(spark, db, minutes=minutes).withColumn("deleted", is_unused)
     )
-    catalogue = db["film"].join(verdicts.where("deleted"), "film_id", "left_anti")
+    catalogue = without_matches(db["film"], verdicts.where("deleted"), "film_id")
     Warehouse(spark, target).publish({"film": catalogue})
     return verdicts
 
 
 def _short_film_copies(db: Tables, minutes: int) -> DataFrame:
+    """Stored first so that Spark knows their size, and filters rentals in place if they are few."""
     copies = db["inventory"].join(short_film_ids(db, minutes), "film_id", "left_semi")
-    return key_set(copies.select("inventory_id"))
+    return scratch_table(copies.select("inventory_id"))
 
 
 def _without_films_and_rentals(db: Tables, minutes: int, copies: DataFrame) -> dict[str, DataFrame]:
-    rental = db["rental"]
     return {
         "film": db["film"].where(~is_short(minutes)),
-        "rental": rental.join(copies, "inventory_id", "left_anti").select(rental.columns),
+        "rental": without_matches(db["rental"], copies, "inventory_id"),
     }
 
 

@@ -1,17 +1,19 @@
 """Runs a whole set of reports, stores each, and lists them together as ``id, label, value``."""
 
+from collections import ChainMap
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwright.jobs.migration import store_collections
+from reelwright.jobs.migration import normalized, store_collections
 from reelwright.operators.frames import union_all
-from reelwright.operators.running import running_values, sum_before
+from reelwright.operators.running import number_rows_per_group
 from reelwright.plans import control_reports as control
 from reelwright.plans import reports
 from reelwright.plans.views import customer_list
+from reelwright.runtime import run_concurrently, scratch_table
 from reelwright.schema import TABLES
 from reelwright.sources.tables import Source, Tables, open_tables
 from reelwright.sources.warehouse import Location, Warehouse
@@ -45,6 +47,14 @@ STANDARD_REPORTS = {
 }
 _RANKED_BY_VALUE = tuple("CDEFGH")
 
+# Reading one field of a document costs as much as reading all, so the fields that several
+# standard reports need from the large collections are taken out once.
+_PARSED_ONCE = {
+    "inventory": ["inventory_id", "film_id", "store_id"],
+    "payment": ["customer_id", "staff_id", "amount"],
+    "rental": ["inventory_id", "customer_id"],
+}
+
 CONTROL_REPORTS = {
     "a": Report(control.film_count, "0", value="total_films"),
     "b": Report(control.distinct_films_per_store, "store_id", value="films_per_store"),
@@ -68,44 +78,51 @@ def run_reports(spark: SparkSession, source: Source, target: Location | None = N
     """
     db = open_tables(spark, source)
     warehouse = Warehouse(spark, target)
-    needed = {name: db[name] for name in TABLES if name != "store"}
-    needed["customer_list"] = customer_list(spark, db)
-    store_collections(
-        warehouse, {n: rows for n, rows in needed.items() if n not in warehouse.current}
-    )
+    needed = normalized(db, [name for name in TABLES if name != "store"])
+    store_collections(warehouse, {**needed, "customer_list": customer_list(spark, db)})
 
-    stored = store_reports(warehouse, warehouse.current, STANDARD_REPORTS)
+    stored = store_standard_reports(warehouse)
     stored["A"] = stored["A"].toDF("films", "inventory").unpivot([], None, "counted", "total")
     rank = F.when(F.col("report").isin(*_RANKED_BY_VALUE), F.col("value"))
-    lines = running_values(
-        _lines(stored, STANDARD_REPORTS),
-        "report",
-        [rank.desc(), "id", "label"],
-        above=sum_before(F.lit(1)),
-    )
-    return lines.select("report", (F.col("above") + 1).alias("position"), "id", "label", "value")
+    lines = _lines(stored, STANDARD_REPORTS)
+    numbered = number_rows_per_group(lines, "report", [rank.desc(), "id", "label"], "position")
+    return numbered.select("report", "position", "id", "label", "value")
 
 
 def run_sql_reports(
     spark: SparkSession, source: Source, target: Location | None = None
 ) -> DataFrame:
     """Produce the twelve control reports from the source tables, and return a row per line."""
-    stored = store_reports(Warehouse(spark, target), open_tables(spark, source), CONTROL_REPORTS)
+    stored = _store_reports(Warehouse(spark, target), open_tables(spark, source), CONTROL_REPORTS)
     return _lines(stored, CONTROL_REPORTS)
 
 
 def report_shelf(warehouse: Warehouse) -> Warehouse:
     """Where a warehouse's reports are kept, apart from its tables."""
-    return Warehouse(warehouse.spark, f"{warehouse.root}/reports")
+    return Warehouse(warehouse.spark, f"{warehouse.root}/_reports")
 
 
-def store_reports(
+def store_standard_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Produce the standard reports from a warehouse's collections, and return them by letter."""
+    collections = warehouse.current
+    parsed = run_concurrently(
+        warehouse.spark,
+        lambda name: scratch_table(collections[name].select(_PARSED_ONCE[name])),
+        _PARSED_ONCE,
+    )
+    return _store_reports(warehouse, ChainMap(parsed, collections), STANDARD_REPORTS)
+
+
+def _store_reports(
     warehouse: Warehouse, db: Tables, lettered: Mapping[str, Report]
 ) -> dict[str, DataFrame]:
     """Publish the reports together, each under its own name and with its own columns."""
-    built = {report.name: report.build(warehouse.spark, db) for report in lettered.values()}
-    shelf = report_shelf(warehouse).publish(built)
-    return {letter: shelf[report.name] for letter, report in lettered.items()}
+    spark, shelf = warehouse.spark, report_shelf(warehouse)
+    builds = {report.name: report.build for report in lettered.values()}
+    stored = shelf.commit(
+        run_concurrently(spark, lambda name: shelf.write(name, builds[name](spark, db)), builds)
+    )
+    return {letter: stored[report.name] for letter, report in lettered.items()}
 
 
 def _lines(stored: Tables, lettered: Mapping[str, Report]) -> DataFrame:

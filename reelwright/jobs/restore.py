@@ -6,10 +6,10 @@ are kept. Each run replaces the tables that it loads, so a second run adds no ro
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from reelwright.operators.frames import union_all
-from reelwright.runtime import checkpoint, run_concurrently
-from reelwright.schema import DUMP_LAYOUTS
+from reelwright.runtime import checkpoint, scratch_table
+from reelwright.schema import DUMP_LAYOUTS, TABLES
 from reelwright.sources import dumps
 from reelwright.sources.tables import Source, open_tables, row_counts
 from reelwright.sources.warehouse import Location, Warehouse
@@ -20,12 +20,9 @@ QUARANTINE = "quarantine"
 def restore_dump(spark: SparkSession, source: Source, target: Location | None = None) -> DataFrame:
     """Load every kind of dump file, and report files, lines, loaded and rejected rows per kind."""
     lines = open_tables(spark, source)["dump_lines"]
-    decoded = run_concurrently(
-        spark, lambda table: checkpoint(dumps.decode(lines, table)), DUMP_LAYOUTS
-    )
-    tables = {table: _loaded_rows(rows) for table, rows in decoded.items()}
-    rejected = [*map(dumps.rejected_lines, decoded.values()), dumps.lines_of_unknown_tables(lines)]
-    stored = Warehouse(spark, target).publish({**tables, QUARANTINE: union_all(rejected)})
+    decoded = scratch_table(dumps.decode(lines))
+    tables = {table: _loaded_rows(decoded, table) for table in DUMP_LAYOUTS}
+    stored = Warehouse(spark, target).publish({**tables, QUARANTINE: dumps.rejected_lines(decoded)})
 
     delivered = (
         lines.groupBy("table_name", "file_name")
@@ -40,11 +37,20 @@ def restore_dump(spark: SparkSession, source: Source, target: Location | None =
 
 
 def load_dump(
-    spark: SparkSession, source: Source, target: Location | None = None, *, table: str
+    spark: SparkSession,
+    source: Source,
+    target: Location | None = None,
+    *,
+    table: str,
+    columns: str | None = None,
 ) -> DataFrame:
-    """Load the dump files of one table, and return the typed rows as stored."""
-    decoded = checkpoint(dumps.decode(open_tables(spark, source)["dump_lines"], table))
-    loaded = {table: _loaded_rows(decoded), **quarantine_of(table, decoded)}
+    """Load the dump files of any one table, and return the typed rows as stored.
+
+    A table that the schema lacks needs ``columns``, as in ``id bigint NOT NULL, name string``.
+    """
+    layout = StructType.fromDDL(columns) if columns else {**TABLES, **DUMP_LAYOUTS}[table]
+    decoded = checkpoint(dumps.decode(open_tables(spark, source)["dump_lines"], table, layout))
+    loaded = {table: _loaded_rows(decoded, table), **quarantine_of(table, decoded)}
     return Warehouse(spark, target).publish(loaded)[table]
 
 
@@ -69,9 +75,7 @@ def quarantine_dump_lines(
 
     The reason is ``unknown_table``, ``field_count``, ``missing_value`` or ``bad_value``.
     """
-    lines = open_tables(spark, source)["dump_lines"]
-    damaged = [dumps.rejected_lines(dumps.decode(lines, table)) for table in DUMP_LAYOUTS]
-    rejected = union_all([*damaged, dumps.lines_of_unknown_tables(lines)])
+    rejected = dumps.rejected_lines(dumps.decode(open_tables(spark, source)["dump_lines"]))
     return Warehouse(spark, target).publish({QUARANTINE: rejected})[QUARANTINE]
 
 
@@ -80,5 +84,5 @@ def quarantine_of(table: str, decoded: DataFrame) -> dict[str, DataFrame]:
     return {f"{table}_{QUARANTINE}": dumps.rejected_lines(decoded)}
 
 
-def _loaded_rows(decoded: DataFrame) -> DataFrame:
-    return dumps.valid_rows(decoded).drop("exported_at")
+def _loaded_rows(decoded: DataFrame, table: str) -> DataFrame:
+    return dumps.valid_rows(decoded, table).drop("exported_at")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelwright.jobs.credentials import compare_passwords, with_random_passwords
 from reelwright.jobs.migration import migrate_database
 from reelwright.jobs.purges import purge_short_films
-from reelwright.jobs.reporting import STANDARD_REPORTS, report_shelf, store_reports
+from reelwright.jobs.reporting import report_shelf, store_standard_reports
 from reelwright.jobs.stores import NEW_STORE, NewStore, check_transfer, publish_transfer
 from reelwright.operators.frames import summary_frame
 from reelwright.operators.updates import count_changes
@@ -32,7 +32,7 @@ def run_all_stages(
     root = Warehouse(spark, target).root
     stages = {
         "migrate": lambda: migrate_database(spark, source, root),
-        "report": lambda: _store_standard_reports(Warehouse(spark, root)),
+        "report": lambda: store_standard_reports(Warehouse(spark, root)),
         "update": lambda: run_updates(spark, root, root),
         "purge": lambda: purge_short_films(spark, root, root),
     }
@@ -78,10 +78,6 @@ def run_updates(
     )
 
 
-def _store_standard_reports(warehouse: Warehouse) -> None:
-    store_reports(warehouse, warehouse.current, STANDARD_REPORTS)
-
-
 def _outcome(warehouse: Warehouse) -> DataFrame:
     """Only the update stage changes values, so only the collections it rewrote are compared."""
     final = warehouse.current

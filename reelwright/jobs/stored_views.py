@@ -7,18 +7,18 @@ from reelwright.defaults import SHORT_FILM_MINUTES
 from reelwright.jobs.purges import purge_short_films
 from reelwright.operators.frames import union_all
 from reelwright.operators.updates import count_changes
-from reelwright.plans.views import VIEWS, build_views
+from reelwright.plans.views import VIEWS, all_views
 from reelwright.sources.formats import DOCUMENTS
-from reelwright.sources.tables import Source, open_tables, row_counts
-from reelwright.sources.warehouse import Location, Warehouse
+from reelwright.sources.tables import Source, Tables, open_tables, row_counts
+from reelwright.sources.warehouse import Location, Snapshot, Warehouse
 
 
 def materialize_views(
     spark: SparkSession, source: Source, target: Location | None = None
 ) -> DataFrame:
     """Store all views as the source gives them now, in one step, and count their documents."""
-    views = build_views(spark, open_tables(spark, source))
-    return row_counts(Warehouse(spark, target).publish(views, file_format=DOCUMENTS), views)
+    stored = _publish_views(Warehouse(spark, target), open_tables(spark, source))
+    return row_counts(stored, [name for name in VIEWS if name in stored])
 
 
 def refresh_stale_views(
@@ -35,13 +35,13 @@ def refresh_stale_views(
     db = open_tables(spark, source)
     warehouse = Warehouse(spark, target)
     if not all(name in warehouse.current for name in VIEWS):
-        warehouse.publish(build_views(spark, db), file_format=DOCUMENTS)
+        _publish_views(warehouse, db)
     frozen = warehouse.current
 
     purge_short_films(spark, db, warehouse.root, minutes=minutes)
     warehouse = Warehouse(spark, warehouse.root)
     purged = {**db, "film": warehouse.current["film"], "rental": warehouse.current["rental"]}
-    refreshed = warehouse.publish(build_views(spark, purged), file_format=DOCUMENTS)
+    refreshed = _publish_views(warehouse, purged)
 
     return union_all(
         count_changes(frozen[name], refreshed[name], view.key).select(
@@ -53,3 +53,8 @@ def refresh_stale_views(
         )
         for name, view in VIEWS.items()
     )
+
+
+def _publish_views(warehouse: Warehouse, db: Tables) -> Snapshot:
+    with all_views(warehouse.spark, db) as views:
+        return warehouse.publish(views, file_format=DOCUMENTS)

@@ -17,9 +17,8 @@ from reelwright.functions.dates import wall_time
 from reelwright.functions.fees import due_date
 from reelwright.models.quality import publish_with_quality
 from reelwright.operators.frames import summary_frame
-from reelwright.operators.joins import lookup
 from reelwright.plans import trade
-from reelwright.runtime import checkpoint, scratch_table
+from reelwright.runtime import checkpoint, run_concurrently, scratch_table
 from reelwright.sources.tables import Source, open_tables
 from reelwright.sources.warehouse import Location
 
@@ -55,22 +54,25 @@ def predict_late_returns(
     history = rentals.where("is_finished")
     count, late = history.agg(F.count("*"), F.count_if("was_late")).first()
     average = (late + 1) / (count + 2)
+    records = run_concurrently(spark, lambda key: _record(history, key), _PRIOR_RENTALS)
 
-    probability = _fit(history, average) if 0 < late < count else F.lit(average)
+    can_learn = 0 < late < count
+    probability = _fit(_with_records(history, records), average) if can_learn else F.lit(average)
+    new_rentals = _with_records(rentals.where("is_new"), records)
     predictions = checkpoint(
-        _with_records(rentals.where("is_new"), history).select(
-            "rental_id", probability.alias("late_probability"), "was_late"
-        )
+        new_rentals.select("rental_id", probability.alias("late_probability"), "was_late")
     )
     return publish_with_quality(target, "late_returns", predictions, _quality(predictions))
 
 
-def _with_records(rentals: DataFrame, history: DataFrame) -> DataFrame:
-    for key in _PRIOR_RENTALS:
-        record = history.groupBy(key).agg(
-            F.count("*").alias(f"{key}_rentals"), F.count_if("was_late").alias(f"{key}_late")
-        )
-        rentals = lookup(rentals, record, key, "left")
+def _record(history: DataFrame, key: str) -> DataFrame:
+    counts = F.count("*").alias(f"{key}_rentals"), F.count_if("was_late").alias(f"{key}_late")
+    return scratch_table(history.groupBy(key).agg(*counts))
+
+
+def _with_records(rentals: DataFrame, records: dict[str, DataFrame]) -> DataFrame:
+    for key, record in records.items():
+        rentals = rentals.join(record, key, "left")
     return rentals
 
 
@@ -90,9 +92,7 @@ def _fit(history: DataFrame, average: float) -> Column:
     """
     features = F.array(*(_log_odds(key, average, without_own=True) for key in _PRIOR_RENTALS))
     examples = checkpoint(
-        _with_records(history, history).select(
-            features.alias("features"), F.col("was_late").cast("double").alias("label")
-        )
+        history.select(features.alias("features"), F.col("was_late").cast("double").alias("label"))
     )
     model = LogisticRegression(regParam=1e-4, maxIter=30).fit(
         examples.withColumn("features", array_to_vector("features"))

@@ -20,9 +20,9 @@ from reelwright.models.quality import publish_with_quality
 from reelwright.operators.frames import union_all
 from reelwright.operators.joins import lookup
 from reelwright.operators.ranking import highest_first, top_k_per_group
-from reelwright.operators.running import number_rows, running_values, sum_before
+from reelwright.operators.running import number_rows, number_rows_per_group
 from reelwright.plans import trade
-from reelwright.runtime import checkpoint, scratch_table
+from reelwright.runtime import checkpoint, shuffle_partitions
 from reelwright.sources.tables import Source, open_tables
 from reelwright.sources.warehouse import Location
 
@@ -45,10 +45,10 @@ def recommend_films(
     db = open_tables(spark, source)
     rentals = db["rental"].join(trade.copies(db), "inventory_id")
     is_past = F.col("rental_date") < wall_time(cutoff)
-    visits = scratch_table(
+    visits = checkpoint(
         rentals.where(is_past).select("customer_id", "store_id", "film_id").distinct()
     )
-    customers = scratch_table(_usual_stores(visits))
+    customers = checkpoint(_usual_stores(visits))
     total, at_usual_store = customers.agg(F.sum("visits"), F.sum("usual_visits")).first()
     loyalty = (at_usual_store or 0) / ((total or 0) + 1)
 
@@ -93,7 +93,7 @@ def _ranks_to_try(customers: DataFrame, suggestions: int) -> DataFrame:
     ranks = F.explode(F.sequence(first, F.least(depth, first + _RANKS_PER_BLOCK - 1)))
     return (
         customers.withColumn("first", blocks)
-        .repartition("customer_id", "first")
+        .repartition(shuffle_partitions(customers.sparkSession), "customer_id", "first")
         .select("customer_id", "store_id", ranks.alias("rank"))
     )
 
@@ -113,9 +113,7 @@ def _store_rankings(visits: DataFrame, chain: DataFrame, loyalty: float) -> Data
         .join(chain, "film_id")
         .select("store_id", "film_id", (F.col("score") + local_score).alias("score"))
     )
-    order = highest_first("score", "film_id")
-    ranked = running_values(films, "store_id", order, better=sum_before(F.lit(1)))
-    return ranked.withColumn("rank", F.col("better") + 1).drop("better")
+    return number_rows_per_group(films, "store_id", highest_first("score", "film_id"), "rank")
 
 
 def _hit_rates(later: DataFrame, **suggested: DataFrame) -> DataFrame:

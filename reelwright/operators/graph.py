@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.operators.frames import union_all
-from reelwright.operators.joins import broadcast_if_few, lookup
+from reelwright.operators.joins import lookup, without_matches
 from reelwright.runtime import checkpoint, scratch_table, stored_and_counted
 
-_LEVELS_PER_UNION = 32
+_LEVELS_BETWEEN_PRUNING = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -31,23 +31,23 @@ def hop_distances(links: DataFrame, node: str, via: str, start: DataFrame) -> Da
     """``node, distance`` of every node that can be reached from the nodes in ``start``.
 
     Nodes are neighbours if ``links`` ties them to the same ``via``. The search goes from nodes to
-    vias and back, so it never lists the pairs that share a via. Reached nodes leave the links,
-    which makes the many small levels at the rim of a graph cheap.
+    vias and back, so it never lists the pairs that share a via. Every few levels the reached
+    nodes leave the links, which makes the many small levels at the rim of a graph cheap.
     """
-    pending = links.select(node, via)
+    links = links.select(node, via)
     frontier, size = stored_and_counted(checkpoint, start.select(node))
-    levels = []
+    settled, recent = [], []
     for distance in itertools.count():
-        levels.append(frontier.withColumn("distance", F.lit(distance)))
+        recent.append(frontier.withColumn("distance", F.lit(distance)))
         if size == 0:
-            return union_all(levels)
-        if len(levels) == _LEVELS_PER_UNION:
-            levels = [checkpoint(union_all(levels))]
-        reached = broadcast_if_few(frontier, size)
-        bridges = pending.join(reached, node, "left_semi").select(via).distinct()
-        pending = checkpoint(pending.join(reached, node, "left_anti"))
-        neighbours = lookup(pending, bridges, via, "left_semi").select(node).distinct()
-        frontier, size = stored_and_counted(checkpoint, neighbours)
+            return union_all([*settled, *recent])
+        reached = union_all(recent)
+        bridges = links.join(frontier, node, "left_semi").select(via).distinct()
+        neighbours = lookup(links, bridges, via, "left_semi").select(node).distinct()
+        frontier, size = stored_and_counted(checkpoint, without_matches(neighbours, reached, node))
+        if size and len(recent) == _LEVELS_BETWEEN_PRUNING:
+            links = scratch_table(without_matches(links, reached, node))
+            settled, recent = [*settled, reached], []
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Joins from many rows to one, where a single key may hold a large share of the many.
 
 Adaptive execution cuts an oversized join partition into pieces and gives each piece the matching
-rows of the other side. A join of two tables needs no help for that. The operators here cover the
-cases that do.
+rows of the other side. A join of two stored tables needs no help for that, and no join in the
+library forces a broadcast: Spark chooses one only for a side that it has found to be small.
 """
 
 from collections.abc import Sequence
@@ -10,11 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.runtime import checkpoint, stored_and_counted
-
-# This many 64-bit keys make a broadcast of about the 10 MB that Spark allows by default.
-MAX_BROADCAST_KEYS = 500_000
-
 
 def lookup(
     rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -27,20 +22,20 @@ def lookup(
     return rows.join(per_key.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
-def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
-    """Mark a table of at most ``count`` keys for broadcast, provided that they are few enough."""
-    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
-
+def with_details(few: DataFrame, details: DataFrame, on: str) -> DataFrame:
+    """Left-join a ``few`` rows to a large table, which is not shuffled if they fit a broadcast.
 
-def key_set(keys: DataFrame) -> DataFrame:
-    """Compute a table of keys once and count it, for filtering tables that are far larger.
-
-    When the keys are few, the large tables are then filtered as they are read, without a shuffle.
+    Spark cannot broadcast the kept side of an outer join, so a semi join narrows the table first.
     """
-    return broadcast_if_few(*stored_and_counted(checkpoint, keys))
+    return few.join(details.join(few, on, "left_semi"), on, "left")
 
 
 def flag_matches(rows: DataFrame, keys: DataFrame, on: str, flag: str) -> DataFrame:
     """Add a boolean column that tells whether a row's key is among the distinct ``keys``."""
     marked = rows.join(keys.select(on, F.lit(True).alias(flag)), on, "left")
     return marked.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
+
+
+def without_matches(rows: DataFrame, keys: DataFrame, *on: str) -> DataFrame:
+    """The rows whose key is not among ``keys``, with their columns in the same order."""
+    return rows.join(keys, list(on), "left_anti").select(rows.columns)

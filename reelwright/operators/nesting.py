@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.operators.running import Order, running_values, sum_before
+from reelwright.operators.running import Order, number_rows_per_group
 
 
 def nest(
@@ -35,9 +35,9 @@ def nest_in_pages(
     """
     if page_size < 1:
         raise ValueError("page_size must be at least 1")
-    numbered = running_values(children, key, order, _index=sum_before(F.lit(1)))
-    page = F.call_function("div", F.col("_index"), F.lit(page_size)).cast("int") + 1
-    entries = F.collect_list(F.struct("_index", F.struct(*fields).alias("child")))
+    numbered = number_rows_per_group(children, key, order, "_number")
+    page = F.ceil(F.col("_number") / page_size).cast("int")
+    entries = F.collect_list(F.struct("_number", F.struct(*fields).alias("child")))
     pages = numbered.groupBy(key, page.alias("page")).agg(
         F.sort_array(entries).getField("child").alias(name)
     )

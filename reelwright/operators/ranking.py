@@ -20,11 +20,3 @@ def top_k_per_group(rows: DataFrame, group: str, measure: str, key: str, k: int)
     """
     ranking = Window.partitionBy(group).orderBy(highest_first(measure, key))
     return rows.withColumn("position", F.row_number().over(ranking)).where(F.col("position") <= k)
-
-
-def with_details(leaders: DataFrame, details: DataFrame, key: str) -> DataFrame:
-    """Left-join a few ``leaders`` to a large table without shuffling that table.
-
-    Spark cannot broadcast the kept side of an outer join, so a semi join narrows the table first.
-    """
-    return leaders.join(details.join(leaders, key, "left_semi"), key, "left")

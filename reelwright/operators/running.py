@@ -9,10 +9,10 @@ read twice.
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from reelwright.runtime import checkpoint
+from reelwright.runtime import checkpoint, shuffle_partitions
 
 Order = Sequence[Column | str]
 
@@ -24,15 +24,18 @@ class Running(NamedTuple):
     aggregate: Callable[[Column | str], Column]
     combine: Callable[[Column, Column], Column]
 
+    def over(self, earlier_rows: WindowSpec, carried: Column) -> Column:
+        return self.combine(self.aggregate(self.value).over(earlier_rows), carried)
+
 
 def sum_before(value: Column) -> Running:
     """The sum of ``value`` over the earlier rows; 0 for the first row."""
     return Running(value, F.sum, lambda left, right: F.zeroifnull(left) + F.zeroifnull(right))
 
 
-def max_before(value: Column) -> Running:
-    """The greatest non-null ``value`` of the earlier rows; null if there is none."""
-    return Running(value, F.max, F.greatest)
+def min_before(value: Column) -> Running:
+    """The least non-null ``value`` of the earlier rows; null if there is none."""
+    return Running(value, F.min, F.least)
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
@@ -42,6 +45,7 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
         .sortWithinPartitions(*order)
         .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
+    # One row per shuffle partition, whatever the size of the data.
     extents = sliced.groupBy("_slice").agg(F.min("_serial"), F.count("*")).collect()
     shifts = [0] * (max((extent[0] for extent in extents), default=0) + 1)
     for index, first_serial, count in sorted(extents):
@@ -51,38 +55,49 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
     return sliced.withColumn(name, number).drop("_slice", "_serial")
 
 
-def running_values(rows: DataFrame, group: str, order: Order, **measures: Running) -> DataFrame:
-    """Add a column per measure, aggregated over the earlier rows of the same non-null ``group``.
+def number_rows_per_group(rows: DataFrame, group: str, order: Order, name: str) -> DataFrame:
+    """Number the rows of each group from 1, under the conditions of ``running_values``."""
+    counted = running_values(rows, group, order, **{name: sum_before(F.lit(1))})
+    return counted.withColumn(name, F.col(name) + 1)
+
+
+def running_values(rows: DataFrame, group: str, order: Order, /, **measures: Running) -> DataFrame:
+    """Add a column per measure, aggregated over the earlier rows of the same ``group``.
 
     Only hot groups are sliced; the others take an ordinary window. ``order`` must tell any two
     rows of a group apart.
     """
     hot = hot_keys(rows, group)
     if not hot:
-        return _over_earlier_rows(rows, [group], order, measures, lambda name: F.lit(None))
+        in_group = _earlier_rows([group], order)
+        return rows.withColumns(
+            {name: measure.over(in_group, F.lit(None)) for name, measure in measures.items()}
+        )
 
-    is_hot = F.col(group).isin(hot)
+    is_hot = F.col(group).isin(hot).eqNullSafe(True)
     sliced = checkpoint(
         rows.where(is_hot)
         .repartitionByRange(group, *order)
         .withColumn("_slice", F.spark_partition_id())
     )
     whole = rows.where(~is_hot).withColumn("_slice", F.lit(0))
-    # Fewer than two rows per shuffle partition: one per hot group, and one per cut between slices.
-    carried = F.broadcast(_carried_values(sliced, group, measures))
-    result = _over_earlier_rows(
-        sliced.unionByName(whole).join(carried, [group, "_slice"], "left"),
-        [group, "_slice"],
-        order,
-        measures,
-        lambda name: F.col(f"_carried_{name}"),
+    in_slice = _earlier_rows([group, "_slice"], order)
+    return (
+        sliced.unionByName(whole)
+        .join(_carried_values(sliced, group, measures), [group, "_slice"], "left")
+        .select(
+            *rows.columns,
+            *(
+                measure.over(in_slice, F.col(name)).alias(name)
+                for name, measure in measures.items()
+            ),
+        )
     )
-    return result.select(*rows.columns, *measures)
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The keys that hold more rows than an even share of a shuffle, so fewer than it has parts."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     sizes = rows.groupBy(key).agg(F.count("*").alias("_rows"))
     total = sizes.agg(F.sum("_rows")).scalar()
     return [row[0] for row in sizes.where(F.col("_rows") * partitions > total).collect()]
@@ -93,29 +108,11 @@ def _carried_values(sliced: DataFrame, group: str, measures: dict[str, Running])
     per_slice = sliced.groupBy(group, "_slice").agg(
         *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items())
     )
-    earlier = _earlier_rows([group], ["_slice"])
-    carried = [
-        measure.aggregate(name).over(earlier).alias(f"_carried_{name}")
-        for name, measure in measures.items()
-    ]
-    return per_slice.select(group, "_slice", *carried)
-
-
-def _over_earlier_rows(
-    rows: DataFrame,
-    partition: list[str],
-    order: Order,
-    measures: dict[str, Running],
-    carried: Callable[[str], Column],
-) -> DataFrame:
-    earlier = _earlier_rows(partition, order)
-    return rows.withColumns(
-        {
-            name: measure.combine(measure.aggregate(measure.value).over(earlier), carried(name))
-            for name, measure in measures.items()
-        }
+    earlier_slices = _earlier_rows([group], ["_slice"])
+    return per_slice.withColumns(
+        {name: measure.aggregate(name).over(earlier_slices) for name, measure in measures.items()}
     )
 
 
-def _earlier_rows(partition: list[str], order: Order):
+def _earlier_rows(partition: list[str], order: Order) -> WindowSpec:
     return Window.partitionBy(partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

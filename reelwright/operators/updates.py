@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelwright.operators.joins import without_matches
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``version`` columns, in which null is the least value.
@@ -43,8 +45,7 @@ def update_by_key(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
 
 def upsert(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Replace the rows whose key is in ``changes``, which has one row per key, and add the rest."""
-    kept = table.join(changes, list(key), "left_anti")
-    return kept.unionByName(changes).select(table.columns)
+    return without_matches(table, changes, *key).unionByName(changes)
 
 
 def with_defaults(rows: DataFrame, schema: StructType, defaults: Mapping[str, object]) -> DataFrame:

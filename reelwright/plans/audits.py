@@ -6,8 +6,15 @@ from pyspark.sql import functions as F
 from reelwright import schema
 from reelwright.operators.frames import summary_frame, union_all
 from reelwright.operators.joins import lookup
+from reelwright.runtime import scratch_table
 from reelwright.sources import dumps
-from reelwright.sources.tables import Source, Tables, open_tables
+from reelwright.sources.tables import Source, open_tables, row_counts
+
+
+def discover_tables(spark: SparkSession, source: Source) -> DataFrame:
+    """Every table or collection that the source holds, with its number of rows."""
+    db = open_tables(spark, source)
+    return row_counts(db, db)
 
 
 def audit_unique_keys(spark: SparkSession, source: Source) -> DataFrame:
@@ -16,7 +23,11 @@ def audit_unique_keys(spark: SparkSession, source: Source) -> DataFrame:
     A source without dump lines is checked as it is.
     """
     db = open_tables(spark, source)
-    tables = {name: _with_dumped_rows(db, name) for name in schema.TABLES}
+    tables = {name: db[name] for name in schema.TABLES}
+    if "dump_lines" in db:
+        decoded = scratch_table(dumps.decode(db["dump_lines"]))
+        for name in tables.keys() & schema.DUMP_LAYOUTS.keys():
+            tables[name] = union_all([tables[name], dumps.valid_rows(decoded, name)])
     occurrences = F.col("count")
     return union_all(
         tables[name]
@@ -123,12 +134,6 @@ def audit_credentials(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _with_dumped_rows(db: Tables, table: str) -> DataFrame:
-    if "dump_lines" not in db or table not in schema.DUMP_LAYOUTS:
-        return db[table]
-    return union_all([db[table], dumps.valid_rows(dumps.decode(db["dump_lines"], table))])
-
-
 def _domain_rules() -> dict[str, dict[str, Column]]:
     """For each table and column with a rule, the condition that its values must meet."""
     rules = {

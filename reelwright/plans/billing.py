@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelwright import defaults
-from reelwright.functions.dates import first_of_month, month_end, wall_time
+from reelwright.functions.dates import first_of_month, month_end, month_start, wall_time
 from reelwright.functions.fees import days_late, due_date, is_lost, late_fee
 from reelwright.functions.money import MONEY, or_zero, sum_amounts
 from reelwright.operators.frames import union_all
@@ -28,7 +28,7 @@ def customer_balance(
     A rental that began by then brings its whole late fee, even if it came back afterwards.
     """
     db = open_tables(spark, source)
-    totals = _totals(_ledger(db).where(F.col("booked_at") <= wall_time(as_of)), "customer_id")
+    totals = _totals(ledger(db).where(F.col("booked_at") <= wall_time(as_of)), "customer_id")
     accounts = db["renter"].select("customer_id").join(totals, "customer_id", "left")
     balance = F.col("rental_fees") + F.col("late_fees") - F.col("payments")
     return accounts.withColumns(
@@ -41,8 +41,8 @@ def monthly_statements(spark: SparkSession, source: Source) -> DataFrame:
 
     The balance runs over monthly sums, so even the walk-in account has one row per month.
     """
-    ledger = _ledger(open_tables(spark, source))
-    months = _totals(ledger, "customer_id", month_end("booked_at").alias("month_end")).select(
+    entries = ledger(open_tables(spark, source))
+    months = _totals(entries, "customer_id", month_end("booked_at").alias("month_end")).select(
         "customer_id",
         "month_end",
         or_zero(F.col("rental_fees") + F.col("late_fees")).alias("charges"),
@@ -123,17 +123,18 @@ def rewards_report(
     qualifies = earns_reward(min_purchases, min_amount)
     db = open_tables(spark, source)
     paid_at = F.col("payment_date")
-    rewarded = (
-        db["payment"]
-        .where(paid_at >= wall_time(first_of_month(report_date, -3)))
-        .where(paid_at < wall_time(first_of_month(report_date, -2)))
-        .groupBy("customer_id")
-        .agg(F.count("*").alias("purchases"), sum_amounts("amount").alias("total_paid"))
-        .where(qualifies)
-    )
+    begins, ends = (wall_time(first_of_month(report_date, months)) for months in (-3, -2))
+    that_month = db["payment"].where((paid_at >= begins) & (paid_at < ends))
+    rewarded = monthly_payments(that_month).where(qualifies)
     return db["renter"].join(rewarded, "customer_id", "left_semi")
 
 
+def monthly_payments(payments: DataFrame) -> DataFrame:
+    """Each customer's ``purchases`` and ``total_paid`` per calendar month, of a table or stream."""
+    months = payments.groupBy("customer_id", month_start("payment_date").alias("month_start"))
+    return months.agg(F.count("*").alias("purchases"), sum_amounts("amount").alias("total_paid"))
+
+
 def earns_reward(min_purchases: int, min_amount: Decimal) -> Column:
     """Whether ``purchases`` and ``total_paid`` exceed their minimums, which must not be zero."""
     if min_purchases == 0 or min_amount == 0:
@@ -141,7 +142,7 @@ def earns_reward(min_purchases: int, min_amount: Decimal) -> Column:
     return (F.col("purchases") > min_purchases) & (F.col("total_paid") > F.lit(min_amount))
 
 
-def _ledger(db: Tables) -> DataFrame:
+def ledger(db: Tables) -> DataFrame:
     """Charges and payments as one list, so that summing both takes a single shuffle."""
     charges = trade.rentals_with_terms(db).select(
         "customer_id",
@@ -155,8 +156,8 @@ def _ledger(db: Tables) -> DataFrame:
     return union_all([charges, payments])
 
 
-def _totals(ledger: DataFrame, *keys: Column | str) -> DataFrame:
-    return ledger.groupBy(*keys).agg(
+def _totals(entries: DataFrame, *keys: Column | str) -> DataFrame:
+    return entries.groupBy(*keys).agg(
         sum_amounts("rental_rate").alias("rental_fees"),
         late_fee(F.sum("days_late")).alias("late_fees"),
         sum_amounts("amount").alias("payments"),

@@ -54,7 +54,7 @@ def reconcile_payment_dump(spark: SparkSession, source: Source) -> DataFrame:
         .otherwise("altered")
     )
     return (
-        dumps.valid_rows(dumps.decode(db["dump_lines"], "payment"))
+        dumps.valid_rows(dumps.decode(db["dump_lines"], "payment"), "payment")
         .join(stored, "payment_id", "left")
         .withColumn("changed_columns", changed)
         .select(

@@ -1,19 +1,17 @@
 """Rentals that began while the same copy was still out, found without pairing rentals up.
 
-Each copy's rentals are laid out on a timeline as events, and running values along it give the
-answer. The cost grows with the number of rentals, not with its square, however many overlap.
+Each copy's checkouts and returns are walked backwards in time. At a checkout, the rentals still
+out are those whose return has been passed but not yet their own checkout, and the earliest of
+them is the earliest of all whose return has been passed. So two running values give the answer,
+at a cost that does not depend on how many rentals overlap.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwright.operators.running import max_before, running_values, sum_before
-from reelwright.runtime import checkpoint
+from reelwright.operators.running import min_before, running_values, sum_before
 from reelwright.sources.tables import Source, open_tables
 
-# At one instant, whatever is not a checkout comes first: a copy can go out again as it comes back.
-_TIMELINE = ("at", "is_checkout", "rental_id")
-
 
 def audit_overlapping_rentals(spark: SparkSession, source: Source) -> DataFrame:
     """Each rental that began before earlier rentals of its copy had ended.
@@ -21,57 +19,34 @@ def audit_overlapping_rentals(spark: SparkSession, source: Source) -> DataFrame:
     ``blockers`` is their number and ``first_blocker_id`` the earliest of them. Such overlaps come
     from double scans and missed returns, and make stock and holder answers unreliable.
     """
-    checkouts = checkpoint(_count_blockers(open_tables(spark, source)["rental"]))
-    blocked = checkouts.where(F.col("blockers") > 0)
-
-    # Only a rental that outlasts all before it ever becomes the earliest one still out. It does so
-    # when they have ended, and stays it until the next such rental takes over.
-    takeovers = (
-        checkouts.where(F.col("ends").isNotNull())
-        .where(F.col("earlier_end").isNull() | (F.col("ends") > F.col("earlier_end")))
-        .withColumns({"at": F.greatest("at", "earlier_end.at"), "is_checkout": F.lit(False)})
+    is_return, lasts = F.col("is_return"), F.col("lasts").cast("int")
+    # An open rental returns after all else. A return at the instant of a checkout precedes it.
+    backwards = [F.desc_nulls_first("at"), F.asc("is_return"), F.desc("rental_id")]
+    walked = running_values(
+        _events(open_tables(spark, source)["rental"]),
+        "inventory_id",
+        backwards,
+        still_out=sum_before(F.when(is_return, 1).otherwise(-lasts)),
+        earliest=min_before(F.when(is_return, F.struct("rental_date", "rental_id"))),
     )
-    latest_takeover = max_before(F.when(~F.col("is_checkout"), F.struct("ends", "rental_id")))
-    timeline = blocked.unionByName(takeovers)
-    return (
-        running_values(timeline, "inventory_id", _TIMELINE, first_blocker=latest_takeover)
-        .where("is_checkout")
-        .select(
-            "rental_id",
-            "inventory_id",
-            F.col("at").alias("rental_date"),
-            "blockers",
-            F.col("first_blocker.rental_id").alias("first_blocker_id"),
-        )
-    )
-
-
-def _count_blockers(rentals: DataFrame) -> DataFrame:
-    """Each checkout, with how many earlier rentals are still out and when the last of all ends.
-
-    ``ends`` orders open rentals after returned ones, and is null for a rental that was back no
-    later than it began, which can block nothing.
-    """
-    is_open = F.col("return_date").isNull()
-    lasts = is_open | (F.col("return_date") > F.col("rental_date"))
-    ends = F.when(lasts, F.struct(is_open.alias("never"), F.col("return_date").alias("at")))
-    checkout = _event(F.col("rental_date"), True, lasts.cast("int"))
-    checkin = _event(F.when(lasts, F.col("return_date")), False, F.lit(-1))
-    events = rentals.select(
-        "inventory_id", "rental_id", ends.alias("ends"), F.inline(F.array(checkout, checkin))
-    ).where(F.col("at").isNotNull())
-    return (
-        running_values(
-            events,
-            "inventory_id",
-            _TIMELINE,
-            blockers=sum_before(F.col("change")),
-            earlier_end=max_before(F.col("ends")),
-        )
-        .where("is_checkout")
-        .drop("change")
+    blockers = F.col("still_out") - lasts
+    return walked.where(~is_return & (blockers > 0)).select(
+        "rental_id",
+        "inventory_id",
+        "rental_date",
+        blockers.alias("blockers"),
+        F.col("earliest.rental_id").alias("first_blocker_id"),
     )
 
 
-def _event(at: Column, is_checkout: bool, change: Column) -> Column:
-    return F.struct(at.alias("at"), F.lit(is_checkout).alias("is_checkout"), change.alias("change"))
+def _events(rental: DataFrame) -> DataFrame:
+    """A checkout for every rental, and a return for each one that ``lasts`` beyond its start."""
+    lasts = F.col("return_date").isNull() | (F.col("return_date") > F.col("rental_date"))
+    both_ends = F.stack(F.lit(2), "rental_date", F.lit(False), "return_date", F.lit(True))
+    return rental.select(
+        "inventory_id",
+        "rental_id",
+        "rental_date",
+        lasts.alias("lasts"),
+        both_ends.alias("at", "is_return"),
+    ).where(F.col("lasts") | ~F.col("is_return"))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.functions.money import dollar_text
-from reelwright.operators.ranking import highest_first, top_k, with_details
+from reelwright.operators.joins import with_details
+from reelwright.operators.ranking import highest_first, top_k
 from reelwright.plans import trade, views
 from reelwright.sources.tables import Source, open_tables
 

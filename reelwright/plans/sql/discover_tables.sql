@@ -1,0 +1,2 @@
+SELECT * FROM ${plans/table_sizes}
+UNION ALL SELECT 'dump_lines', count(*) FROM dump_lines

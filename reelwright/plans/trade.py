@@ -31,19 +31,22 @@ def sales_per(db: Tables, key: str) -> DataFrame:
     return db["payment"].groupBy(key).agg(sum_amounts("amount").alias("sales"))
 
 
-def sales_of_copies_per(db: Tables, key: str) -> DataFrame:
-    """``key, sales``: payments summed by the ``film_id`` or ``store_id`` of the rented copy."""
+def sales_per_copy(db: Tables) -> DataFrame:
+    """``copies`` with the ``sales`` of their rentals, for those that were ever paid for."""
     return (
         sales_per(db, "rental_id")
         .join(db["rental"], "rental_id")
         .groupBy("inventory_id")
         .agg(sum_totals("sales").alias("sales"))
         .join(copies(db), "inventory_id")
-        .groupBy(key)
-        .agg(sum_totals("sales").alias("sales"))
     )
 
 
+def sales_of_copies_per(db: Tables, key: str) -> DataFrame:
+    """``key, sales``: payments summed by the ``film_id`` or ``store_id`` of the rented copy."""
+    return sales_per_copy(db).groupBy(key).agg(sum_totals("sales").alias("sales"))
+
+
 def rentals_with_terms(db: Tables) -> DataFrame:
     """The rentals whose copy and film exist, with the film's period, rate and replacement cost."""
     terms = db["film"].select("film_id", "rental_duration", "rental_rate", "replacement_cost")

@@ -1,6 +1,7 @@
 """The seven denormalised views that migration stores beside the tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -154,6 +155,14 @@ VIEWS = {
 }
 
 
-def build_views(spark: SparkSession, db: Tables) -> dict[str, DataFrame]:
-    """Every view whose tables are all in ``db``."""
-    return {name: view.build(spark, db) for name, view in VIEWS.items() if view.reads <= set(db)}
+@contextmanager
+def all_views(spark: SparkSession, db: Tables) -> Iterator[dict[str, DataFrame]]:
+    """Every view whose tables are all in ``db``.
+
+    Inside the context, the two sales views share their join of payments and rentals.
+    """
+    tables = set(db)
+    with ExitStack() as cleanup:
+        if _SALES_TABLES <= tables:
+            cleanup.callback(trade.sales_per_copy(db).persist().unpersist)
+        yield {name: view.build(spark, db) for name, view in VIEWS.items() if view.reads <= tables}

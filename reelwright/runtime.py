@@ -14,7 +14,7 @@ from reelwright.sources import files
 _Key = TypeVar("_Key")
 _Result = TypeVar("_Result")
 
-CONCURRENT_ACTIONS = 8
+CONCURRENT_ACTIONS = 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,6 +36,10 @@ def scratch_folder(spark: SparkSession) -> str:
     return files.make_temporary_folder(spark, shared_folder(spark))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, where they outlive any executor."""
     shared_folder(rows.sparkSession)

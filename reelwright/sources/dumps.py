@@ -5,12 +5,14 @@ either a typed row or a rejected line with its reason. Spark's CSV reader cannot
 does not tell empty text from null, nor which field of a line is at fault.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructType
 
 from reelwright.functions.dump_fields import NULL_FIELD, field_value
-from reelwright.operators.running import running_values, sum_before
+from reelwright.operators.running import number_rows_per_group
 from reelwright.runtime import checkpoint
 from reelwright.schema import DUMP_LAYOUTS, DUMP_LINES
 
@@ -34,72 +36,84 @@ def read_dump_files(spark: SparkSession, folder: str) -> DataFrame:
             F.regexp_replace("value", r"\r\z", "").alias("raw_line"),
         )
     )
-    numbered = running_values(lines, "file_name", ["block", "serial"], above=sum_before(F.lit(1)))
     table_name = F.regexp_replace("file_name", r"(_[0-9]+)?\.dat\z", "")
-    return numbered.withColumns({"line_no": F.col("above") + 1, "table_name": table_name}).select(
-        DUMP_LINES.names
-    )
+    numbered = number_rows_per_group(lines, "file_name", ["block", "serial"], "line_no")
+    return numbered.withColumn("table_name", table_name).select(DUMP_LINES.names)
 
 
 def is_data_line() -> Column:
     return ~F.col("raw_line").isin("", END_MARKER)
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
-    """The lines that stand for a row, each once however often its file was delivered."""
-    return lines.where(is_data_line()).distinct()
-
+def decode(
+    lines: DataFrame, table: str | None = None, layout: StructType | None = None
+) -> DataFrame:
+    """The data lines of one table or of all, each once, decoded in a single pass.
 
-def decode(lines: DataFrame, table: str) -> DataFrame:
-    """The data lines of one layout, with its typed columns and a ``fault`` that is null if valid.
-
-    Pass the result to ``valid_rows`` and ``rejected_lines``.
+    Each layout adds a struct column of its name. Only a damaged line keeps its text, and gets a
+    ``reason``. Pass the result to ``valid_rows`` and ``rejected_lines``.
     """
-    layout = DUMP_LAYOUTS[table]
-    texts = [F.get("_fields", index) for index in range(len(layout))]
-    values = [
-        field_value(text, column.dataType).alias(column.name)
-        for column, text in zip(layout, texts, strict=True)
-    ]
-    first_fault = F.coalesce(
-        F.when(F.size("_fields") != len(layout), _fault("field_count")),
-        *(_field_fault(column, text) for column, text in zip(layout, texts, strict=True)),
+    layouts = DUMP_LAYOUTS
+    if table is not None:
+        layouts = {table: layout or DUMP_LAYOUTS[table]}
+        lines = lines.where(F.col("table_name") == table)
+
+    def for_own_layout(expression: Callable[[str, StructType], object]) -> list[Column]:
+        return [
+            F.when(F.col("table_name") == name, expression(name, layout)).alias(name)
+            for name, layout in layouts.items()
+        ]
+
+    field_count = F.coalesce(*for_own_layout(lambda name, layout: len(layout)))
+    is_whole = F.size("_fields") == field_count
+    faulty_field = F.when(is_whole, F.coalesce(*for_own_layout(_first_faulty_field)))
+    reason = (
+        F.when(field_count.isNull(), "unknown_table")
+        .when(~is_whole, "field_count")
+        .when(F.get("_fields", "_faulty") == NULL_FIELD, "missing_value")
+        .when(F.col("_faulty").isNotNull(), "bad_value")
     )
+    column_names = F.coalesce(*for_own_layout(lambda name, layout: F.lit(layout.names)))
     return (
-        data_lines(lines.where(F.col("table_name") == table))
+        lines.where(is_data_line())
+        .distinct()
         .withColumn("_fields", F.split("raw_line", "\t"))
-        .select("*", *values)
+        .select("*", *for_own_layout(lambda name, layout: _typed_row(layout)))
         # Exploding one element keeps Spark from copying all this parsing into later filters.
-        .select("*", F.explode(F.array(first_fault)).alias("fault"))
-        .drop("_fields")
+        .withColumn("_faulty", F.explode(F.array(faulty_field)))
+        .withColumns({"reason": reason, "column_name": F.get(column_names, "_faulty")})
+        .withColumn("raw_line", F.when(F.col("reason").isNotNull(), F.col("raw_line")))
+        .drop("_fields", "_faulty")
     )
 
 
-def valid_rows(decoded: DataFrame) -> DataFrame:
-    """The typed rows, each with the ``file_name``, ``line_no`` and ``exported_at`` of its line."""
-    return decoded.where(F.col("fault").isNull()).drop("table_name", "raw_line", "fault")
+def valid_rows(decoded: DataFrame, table: str) -> DataFrame:
+    """One table's typed rows, after the ``file_name``, ``line_no`` and ``exported_at`` of each."""
+    valid = decoded.where((F.col("table_name") == table) & F.col("reason").isNull())
+    return valid.select(*LINE_KEY, "exported_at", f"{table}.*")
 
 
 def rejected_lines(decoded: DataFrame) -> DataFrame:
     """The damaged lines, with the reason and the leftmost column at fault, if it is one column."""
-    damaged = decoded.where(F.col("fault").isNotNull())
-    return damaged.select(*LINE_KEY, "table_name", "fault.*", "raw_line")
-
+    damaged = decoded.where(F.col("reason").isNotNull())
+    return damaged.select(*LINE_KEY, "table_name", "reason", "column_name", "raw_line")
 
-def lines_of_unknown_tables(lines: DataFrame) -> DataFrame:
-    """The data lines for which there is no layout, in the form of ``rejected_lines``."""
-    unknown = data_lines(lines.where(~F.col("table_name").isin(*DUMP_LAYOUTS)))
-    return rejected_lines(unknown.withColumn("fault", _fault("unknown_table")))
 
-
-def _field_fault(column: StructField, text: Column) -> Column:
-    when_null = None if column.nullable else _fault("missing_value", column.name)
-    return F.when(text == NULL_FIELD, when_null).when(
-        F.col(column.name).isNull(), _fault("bad_value", column.name)
+def _typed_row(layout: StructType) -> Column:
+    return F.struct(
+        [
+            field_value(F.get("_fields", index), column.dataType).alias(column.name)
+            for index, column in enumerate(layout)
+        ]
     )
 
 
-def _fault(reason: str, column_name: str | None = None) -> Column:
-    return F.struct(
-        F.lit(reason).alias("reason"), F.lit(column_name).cast("string").alias("column_name")
-    )
+def _first_faulty_field(table: str, layout: StructType) -> Column:
+    """The index of the first field without a value, unless it is a null where one is allowed."""
+    row, faults = F.col(table), []
+    for index, column in enumerate(layout):
+        is_faulty = row[column.name].isNull()
+        if column.nullable:
+            is_faulty &= F.get("_fields", index) != NULL_FIELD
+        faults.append(F.when(is_faulty, index))
+    return F.coalesce(*faults)

@@ -24,9 +24,9 @@ _WRITE_OPTIONS = {
 _READ_OPTIONS = {PARQUET: {}, DOCUMENTS: {"mode": "FAILFAST"}}
 
 
-def write_folder(rows: DataFrame, folder: str, file_format: str) -> None:
-    """Write ``rows`` to a folder that must not exist yet."""
-    rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format]).save(folder)
+def write_folder(rows: DataFrame, folder: str, file_format: str, **options: str | int) -> None:
+    """Write ``rows`` to a folder that must not exist yet, with any further writer options."""
+    rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format], **options).save(folder)
 
 
 def read_folders(

@@ -30,7 +30,8 @@ class ParquetFolder(Mapping[str, DataFrame]):
 
     @cached_property
     def _names(self) -> list[str]:
-        return [name for name in SCHEMAS if files.exists(self._spark, self.path(name))]
+        present = files.list_names(self._spark, self._folder)
+        return [name for name in SCHEMAS if f"{name}.parquet" in present]
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
@@ -50,7 +51,12 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     if isinstance(source, Mapping):
         return source
     published = Warehouse(spark, source).current
-    return published if published.version else ParquetFolder(spark, source)
+    if published.version:
+        return published
+    folder = ParquetFolder(spark, source)
+    if not folder:
+        raise FileNotFoundError(f"{source} holds neither a warehouse nor any known Parquet table")
+    return folder
 
 
 def row_counts(db: Tables, names: Iterable[str], count: str = "row_count") -> DataFrame:

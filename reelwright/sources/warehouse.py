@@ -16,7 +16,6 @@ import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass, field
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -139,13 +138,17 @@ class Warehouse:
         if name not in self.current:
             self.commit({name: StoredTable(file_format, _fields(schema), [], 0)})
 
-    def write(self, name: str, rows: DataFrame, file_format: str = PARQUET) -> StoredTable:
+    def write(
+        self, name: str, rows: DataFrame, file_format: str = PARQUET, **options: str | int
+    ) -> StoredTable:
         """Write files for table ``name``, which no reader sees until they are committed."""
         if name in self.current:
             file_format = self.current.stored[name].file_format
-        folder = "/".join([re.sub(r"\W", "_", name), uuid.uuid4().hex])
-        write = partial(write_folder, folder=f"{self.root}/{folder}", file_format=file_format)
-        _, count = stored_and_counted(write, rows)
+        folder = f"{_folder_name(name)}/{uuid.uuid4().hex}"
+        path = f"{self.root}/{folder}"
+        _, count = stored_and_counted(
+            lambda counted: write_folder(counted, path, file_format, **options), rows
+        )
         return StoredTable(file_format, _fields(rows.schema), [folder] if count else [], count)
 
     def commit(
@@ -172,9 +175,26 @@ class Warehouse:
             self.current = following
             return following
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier versions and stopped writes, which the current tables do not use.
+
+        They may be removed while no job is writing, once their last readers have finished.
+        """
+        return [
+            f"{self.root}/{folder}"
+            for name, table in self.current.stored.items()
+            for version in files.list_names(self.spark, f"{self.root}/{_folder_name(name)}")
+            if (folder := f"{_folder_name(name)}/{version}") not in table.folders
+        ]
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/_manifests/{version:08d}.json"
 
 
+def _folder_name(table: str) -> str:
+    """A name that is safe in any path, and different for different tables."""
+    return re.sub(r"[^a-z0-9_]", lambda odd: f"-{ord(odd[0]):x}-", table)
+
+
 def _fields(schema: StructType) -> list[dict]:
     return schema.toNullable().jsonValue()["fields"]

@@ -11,9 +11,10 @@ from reelwright.sources import files
 from reelwright.sources.tables import SCHEMAS, ParquetFolder
 from reelwright.sources.warehouse import Location, Warehouse
 
-# A backlog is worked off in at least this many batches, so that a stop loses only part of it.
+# A backlog is worked off in about this many batches, so that a stop loses only part of it.
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 2_000
+MAX_ROWS_PER_PIECE = 200_000
 
 # Without watermarks, state grows with the keys seen, so it belongs on disk, not on the heap.
 _STATE_ON_DISK = {
@@ -21,6 +22,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -54,7 +56,7 @@ def catch_up(
     writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(store_batch)
-        .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
+        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
         .trigger(availableNow=True)
     )
     with _settings_unless_chosen(warehouse.spark, _STATE_ON_DISK):
@@ -66,10 +68,11 @@ def catch_up(
 
 
 def _cut_into_files(warehouse: Warehouse, table: str, rows: DataFrame) -> str:
-    """The folder with the pieces of ``rows``; for an empty table, an empty folder."""
-    feeds = Warehouse(warehouse.spark, f"{warehouse.root}/feeds")
+    """The folder with ``rows`` in pieces, as they were entered; without rows, an empty folder."""
+    feeds = Warehouse(warehouse.spark, f"{warehouse.root}/_feeds")
     if table not in feeds.current:
-        feeds.publish({table: rows.repartition(BACKLOG_BATCHES, rows.columns[0])})
+        piece_rows = min(math.ceil(rows.count() / BACKLOG_BATCHES), MAX_ROWS_PER_PIECE)
+        feeds.commit({table: feeds.write(table, rows, maxRecordsPerFile=piece_rows)})
     folders = feeds.current.paths(feeds.current.stored[table])
     return folders[0] if folders else scratch_folder(warehouse.spark)
 

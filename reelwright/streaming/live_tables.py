@@ -1,8 +1,8 @@
 """Warehouse tables that a stream upserts into, batch by batch.
 
 Rewriting a large table for every batch would cost far more than the batch. Instead a batch
-appends its rows to ``<name>_changes``, which readers lay over the table, and the changes are
-folded in once enough of them have gathered.
+appends its rows to ``<name>_changes``, which readers lay over ``<name>_base``, and the changes
+are folded in once enough of them have gathered.
 """
 
 from collections.abc import Callable
@@ -11,12 +11,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwright.operators.joins import without_matches
 from reelwright.operators.updates import latest_per_key
 from reelwright.runtime import checkpoint
+from reelwright.sources.tables import Tables
 from reelwright.sources.warehouse import Snapshot, Warehouse
 from reelwright.streaming.feeds import catch_up
 
-# Changes are tidied up after this many batches. They are folded into the table if they have
+# Changes are tidied up after this many batches. They are folded into the base if they have
 # reached this share of its rows, and otherwise only merged with each other.
 BATCHES_BETWEEN_FOLDS = 20
 FOLD_AT_SHARE = 0.1
@@ -24,17 +26,26 @@ FOLD_AT_SHARE = 0.1
 
 @dataclass(frozen=True)
 class LiveTable:
+    """A table with one row per ``key``. Read it with ``read(open_tables(spark, target))``."""
+
     name: str
     key: tuple[str, ...]
 
-    def read(self, snapshot: Snapshot) -> DataFrame:
+    @property
+    def base(self) -> str:
+        return f"{self.name}_base"
+
+    @property
+    def changes(self) -> str:
+        return f"{self.name}_changes"
+
+    def read(self, stored: Tables) -> DataFrame:
         """The current row of every key."""
-        table = snapshot[self.name]
-        if self._changes not in snapshot:
-            return table
-        unchanged = table.join(snapshot[self._changes], list(self.key), "left_anti")
-        changed = self._latest_changes(snapshot).where(~F.col("_removed"))
-        return unchanged.select(table.columns).union(changed.select(table.columns))
+        base = stored[self.base]
+        if self.changes not in stored:
+            return base
+        changed = self._latest_changes(stored).where(~F.col("_removed")).select(base.columns)
+        return without_matches(base, stored[self.changes], *self.key).unionByName(changed)
 
     def follow(
         self,
@@ -53,7 +64,7 @@ class LiveTable:
         def store_batch(changed: DataFrame, batch: int) -> None:
             self.upsert(warehouse, enrich(checkpoint(changed)), batch, remove=remove)
 
-        warehouse.declare(self.name, enrich(aggregate).schema)
+        warehouse.declare(self.base, enrich(aggregate).schema)
         catch_up(aggregate, warehouse, self.name, store_batch)
         return self.read(warehouse.current)
 
@@ -66,30 +77,17 @@ class LiveTable:
         """
         if warehouse.current.has_reached(self.name, batch):
             return
+        warehouse.declare(self.base, rows.schema)
         removed = F.lit(False) if remove is None else remove
-        warehouse.declare(self.name, rows.schema)
         changes = rows.withColumns({"_batch": F.lit(batch).cast("long"), "_removed": removed})
-        snapshot = warehouse.publish(append={self._changes: changes}, progress={self.name: batch})
-        if len(snapshot.stored[self._changes].folders) >= BATCHES_BETWEEN_FOLDS:
-            self._tidy(warehouse)
-
-    def fold(self, warehouse: Warehouse) -> None:
-        """Fold all changes into the table, so that jobs which read it plainly see them too."""
-        snapshot = warehouse.current
-        if self._changes in snapshot:
-            no_changes = snapshot[self._changes].limit(0)
-            warehouse.publish({self.name: self.read(snapshot), self._changes: no_changes})
-
-    @property
-    def _changes(self) -> str:
-        return f"{self.name}_changes"
+        snapshot = warehouse.publish(append={self.changes: changes}, progress={self.name: batch})
+        if len(snapshot.stored[self.changes].folders) >= BATCHES_BETWEEN_FOLDS:
+            warehouse.publish(self._tidied(snapshot))
 
-    def _latest_changes(self, snapshot: Snapshot) -> DataFrame:
-        return latest_per_key(snapshot[self._changes], self.key, ["_batch"])
+    def _latest_changes(self, stored: Tables) -> DataFrame:
+        return latest_per_key(stored[self.changes], self.key, ["_batch"])
 
-    def _tidy(self, warehouse: Warehouse) -> None:
-        stored = warehouse.current.stored
-        if stored[self._changes].rows >= FOLD_AT_SHARE * stored[self.name].rows:
-            self.fold(warehouse)
-        else:
-            warehouse.publish({self._changes: self._latest_changes(warehouse.current)})
+    def _tidied(self, snapshot: Snapshot) -> dict[str, DataFrame]:
+        if snapshot.stored[self.changes].rows < FOLD_AT_SHARE * snapshot.stored[self.base].rows:
+            return {self.changes: self._latest_changes(snapshot)}
+        return {self.base: self.read(snapshot), self.changes: snapshot[self.changes].limit(0)}

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelwright import defaults
-from reelwright.functions.dates import day_of, month_start
+from reelwright.functions.dates import day_of
 from reelwright.functions.money import sum_amounts, sum_totals
 from reelwright.plans import trade
-from reelwright.plans.billing import earns_reward
+from reelwright.plans.billing import earns_reward, monthly_payments
 from reelwright.runtime import checkpoint
 from reelwright.schema import TABLES
 from reelwright.sources.formats import DOCUMENTS
@@ -33,6 +33,8 @@ def stream_migrate_payments(
     """Append each arriving payment to the payment collection exactly once, and return it."""
     warehouse = Warehouse(spark, target)
     warehouse.declare("payment", TABLES["payment"], DOCUMENTS)
+    if warehouse.current.stored["payment"].rows and "payment" not in warehouse.current.progress:
+        raise ValueError("The target has payments that another job stored; they would be doubled")
 
     def store_batch(payments: DataFrame, batch: int) -> None:
         if not warehouse.current.has_reached("payment", batch):
@@ -77,7 +79,7 @@ def stream_daily_store_sales(
     db = open_tables(spark, source)
     warehouse = Warehouse(spark, target)
     columns = "store_id bigint, day date, payments bigint, total_sales decimal(18,2)"
-    warehouse.declare(DAILY_STORE_SALES.name, StructType.fromDDL(columns))
+    warehouse.declare(DAILY_STORE_SALES.base, StructType.fromDDL(columns))
     key = list(DAILY_STORE_SALES.key)
     sums = F.sum("payments").alias("payments"), sum_totals("total_sales").alias("total_sales")
 
@@ -111,12 +113,7 @@ def stream_monthly_rewards(
     qualifies = earns_reward(min_purchases, min_amount)
     warehouse = Warehouse(spark, target)
     renter = open_tables(spark, source)["renter"]
-    months = (
-        read_feed(warehouse, source, "payment")
-        .groupBy("customer_id", month_start("payment_date").alias("month_start"))
-        .agg(F.count("*").alias("purchases"), sum_amounts("amount").alias("total_paid"))
-    )
-
+    months = monthly_payments(read_feed(warehouse, source, "payment"))
     # Purchases only ever rise, so a month with too few has no reward to withdraw.
     candidates = months.where(F.col("purchases") > min_purchases)
     return MONTHLY_REWARDS.follow(

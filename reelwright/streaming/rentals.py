@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from reelwright.functions.dates import day_of, wall_time
 from reelwright.jobs.merges import RENTAL_VERSION
 from reelwright.operators.frames import union_all
-from reelwright.operators.joins import key_set
 from reelwright.operators.updates import latest_per_key
-from reelwright.runtime import checkpoint
+from reelwright.runtime import checkpoint, scratch_table
 from reelwright.sources import dumps
 from reelwright.sources.tables import open_tables
 from reelwright.sources.warehouse import Location, Warehouse
@@ -19,8 +18,8 @@ from reelwright.streaming.live_tables import LiveTable
 
 STOCK_STATUS = LiveTable("stock_status", ("inventory_id",))
 UNPAID_RENTALS = LiveTable("unpaid_rentals", ("rental_id",))
-LIVE_RENTAL = LiveTable("live_rental", ("rental_id",))
-LIVE_RENTAL_QUARANTINE = LiveTable("live_rental_quarantine", dumps.LINE_KEY)
+LIVE_RENTAL = LiveTable("rental", ("rental_id",))
+LIVE_RENTAL_QUARANTINE = LiveTable("rental_quarantine", dumps.LINE_KEY)
 
 DAYS_TO_PAY = 7
 
@@ -103,21 +102,21 @@ def stream_dump_upserts(
     named, with the file and line of the winning version, which are null if the original row won.
     """
     warehouse = Warehouse(spark, target)
-    if LIVE_RENTAL.name not in warehouse.current:
+    if LIVE_RENTAL.base not in warehouse.current:
         no_line = {
             "file_name": F.lit(None).cast("string"),
             "line_no": F.lit(None).cast("long"),
             "dumped": F.lit(False),
         }
         original = open_tables(spark, source)["rental"].withColumns(no_line)
-        warehouse.publish({LIVE_RENTAL.name: original})
+        warehouse.publish({LIVE_RENTAL.base: original})
 
     def store_batch(lines: DataFrame, batch: int) -> None:
         decoded = checkpoint(dumps.decode(lines, "rental"))
         LIVE_RENTAL_QUARANTINE.upsert(warehouse, dumps.rejected_lines(decoded), batch)
 
-        arrived = dumps.valid_rows(decoded).drop("exported_at")
-        named = key_set(arrived.select("rental_id").distinct())
+        arrived = dumps.valid_rows(decoded, "rental").drop("exported_at")
+        named = scratch_table(arrived.select("rental_id").distinct())
         stored = LIVE_RENTAL.read(warehouse.current).join(named, "rental_id", "left_semi")
         winners = latest_per_key(union_all([stored, arrived]), ["rental_id"], RENTAL_VERSION)
         LIVE_RENTAL.upsert(warehouse, winners.withColumn("dumped", F.lit(True)), batch)

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.errors import AnalysisException
 
 from reelwright.cli import commands, main
 from reelwright.sources.tables import open_tables
@@ -32,3 +33,13 @@ def test_a_job_reads_dump_files_and_later_sources_cover_earlier_ones(
 
     main(["total_films", "--source", source, "--source", target])
     assert "|2|0|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_tables_are_exported_through_a_connector_but_never_over_existing_data(spark, tmp_path):
+    source = write_tables(tmp_path / "source", actor=[{}, {}], store=[{}])
+    export = ["export_collections", "--source", source, "--connector", "orc", "--options"]
+    main([*export, f"path={tmp_path}/out/{{table}}"])
+    assert sorted(path.name for path in (tmp_path / "out").iterdir()) == ["actor", "store"]
+    assert spark.read.orc(f"{tmp_path}/out/actor").count() == 2
+    with pytest.raises(AnalysisException, match="already exists"):
+        main([*export, f"path={tmp_path}/out/{{table}}"])

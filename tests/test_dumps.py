@@ -14,6 +14,7 @@ from reelwright.jobs import merges, restore
 from reelwright.operators.frames import summary_frame
 from reelwright.sources import dumps
 from reelwright.sources.tables import open_tables
+from reelwright.sources.warehouse import Warehouse
 from tests.builders import dump_file, dump_text
 from tests.support import assert_same_rows, rows_of, stopped_before_commit
 
@@ -74,7 +75,9 @@ def test_fields_have_a_value_only_in_their_exact_form(spark, data_type):
 def test_any_text_survives_being_dumped_and_decoded(tables, films):
     lines = [dump_text("film", title=title, special_features=features) for title, features in films]
     decoded = dumps.decode(tables(dump_lines=dump_file("film", lines))["dump_lines"], "film")
-    loaded = rows_of(dumps.valid_rows(decoded).orderBy("line_no"), "title", "special_features")
+    loaded = rows_of(
+        dumps.valid_rows(decoded, "film").orderBy("line_no"), "title", "special_features"
+    )
     assert loaded == [(title, tuple(features)) for title, features in films]
 
 
@@ -118,6 +121,12 @@ def test_text_files_are_read_as_numbered_lines_across_blocks(spark, tmp_path, se
     assert set(rows_of(lines, "table_name")) == {("new_film",), ("staff",)}
 
 
+def test_a_table_outside_the_schema_loads_with_its_own_columns(spark, tables):
+    db = tables(dump_lines=dump_file("city", ["1\tLund", "\\N\tNowhere", "2\t\\N"]))
+    loaded = restore.load_dump(spark, db, table="city", columns="id bigint NOT NULL, city string")
+    assert sorted(rows_of(loaded, "id", "city")) == [(1, "Lund"), (2, None)]
+
+
 def test_a_second_restore_adds_no_rows(spark, awkward_folder, target):
     first = restore.restore_dump(spark, awkward_folder, target)
     assert_same_rows(restore.restore_dump(spark, awkward_folder, target), first)
@@ -135,7 +144,7 @@ def test_a_stopped_merge_leaves_the_old_table_and_a_repeated_one_changes_nothing
     db = tables(rental=[{"return_date": "2024-01-02"}, {}], dump_lines=dump_file("rental", lines))
     with stopped_before_commit(lambda tables, progress: True):
         merges.merge_rental_dump(spark, db, target)
-    assert "rental" not in open_tables(spark, target)
+    assert "rental" not in Warehouse(spark, target).current
 
     merged = merges.merge_rental_dump(spark, db, target)
     assert sorted(rows_of(merged, "rental_id", "staff_id", "return_date", "action")) == [

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelwright.operators import graph, joins, nesting, ranking, running, updates
 from reelwright.operators.frames import summary_frame
+from reelwright.runtime import scratch_table
 from tests.support import executed_plan, rows_of
 
 
@@ -53,14 +54,14 @@ def test_running_values_carry_over_slices(event_rows, events, many_slices, lowes
         "group",
         ["at", "id"],
         total=running.sum_before(F.col("value")),
-        peak=running.max_before(F.col("value")),
+        low=running.min_before(F.col("value")),
     )
     expected, seen = set(), defaultdict(list)
     for number, group, _, value in sorted(events, key=lambda event: (event[2], event[0])):
         if group >= lowest_group:
-            expected.add((number, sum(seen[group]), max(seen[group], default=None)))
+            expected.add((number, sum(seen[group]), min(seen[group], default=None)))
         seen[group] += [] if value is None else [value]
-    assert set(rows_of(result, "id", "total", "peak")) == expected
+    assert set(rows_of(result, "id", "total", "low")) == expected
 
 
 def test_pages_hold_every_child_once_and_in_order(spark, event_rows, events, many_slices):
@@ -105,15 +106,13 @@ def test_lookup_lets_spark_split_a_hot_key(spark, settings):
     assert "skew=true" in executed_plan(joined.agg(F.sum(F.col("id") * F.col("count"))))
 
 
-@pytest.mark.parametrize(("count", "broadcast"), [(5, True), (6, False)])
-def test_a_key_set_is_broadcast_only_while_it_is_small(
-    spark, settings, monkeypatch, count, broadcast
-):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 5)
-    kept = spark.range(20).join(joins.key_set(spark.range(count)), "id", "left_anti")
-    assert ("BroadcastHashJoin" in executed_plan(kept)) == broadcast
-    assert kept.count() == 20 - count
+@pytest.mark.parametrize(("count", "broadcast"), [(10, True), (50_000, False)])
+def test_a_scratch_table_is_broadcast_only_while_it_is_small(spark, settings, count, broadcast):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    rows = spark.range(100_000)
+    kept = joins.without_matches(rows, scratch_table(rows.where(F.col("id") < count)), "id")
+    assert ("BroadcastHashJoin" in executed_plan(kept.groupBy().count())) == broadcast
+    assert kept.count() == 100_000 - count
 
 
 def test_keyed_updates_write_nulls_and_insert_nothing(spark):

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from reelwright.jobs.migration import migrate_table
 from reelwright.operators.frames import summary_frame
 from reelwright.sources.warehouse import Warehouse
 from reelwright.statements import statement
@@ -43,7 +44,7 @@ def test_a_stop_before_or_after_storing_a_batch_changes_nothing(
     stored = Warehouse(spark, target).current
     last_batch = max(stored.progress.values())
     assert last_batch >= 2
-    [commits] = Path(target).glob("streams/*/commits")
+    [commits] = Path(target).glob("_streams/*/commits")
     (commits / str(last_batch)).unlink()
     (commits / f".{last_batch}.crc").unlink(missing_ok=True)
     assert_same_rows(stream(spark, awkward_folder, target), expected)
@@ -51,6 +52,13 @@ def test_a_stop_before_or_after_storing_a_batch_changes_nothing(
     assert Warehouse(spark, target).current.version == stored.version
 
 
+def test_payments_that_a_batch_job_migrated_are_not_streamed_in_again(spark, landing, target):
+    source = deliver(landing, payment=[{}])
+    migrate_table(spark, source, target, table="payment")
+    with pytest.raises(ValueError, match="doubled"):
+        payments.stream_migrate_payments(spark, source, target)
+
+
 def test_a_double_booking_counts_once_even_after_a_restart(spark, landing, target):
     source = deliver(landing, staff=[{}], payment=[{"payment_id": 1}])
     payments.stream_revenue_per_staff(spark, source, target)
@@ -124,5 +132,5 @@ def test_changes_are_folded_in_only_when_they_are_worth_a_rewrite(spark, target,
             row for row in expected.items() if row[1]
         ]
         assert len(warehouse.current.stored["sizes_changes"].folders) <= 1
-        rewrites.update(warehouse.current.stored["sizes"].folders)
+        rewrites.update(warehouse.current.stored["sizes_base"].folders)
     assert len(rewrites) == 1

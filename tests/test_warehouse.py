@@ -33,6 +33,18 @@ def test_a_table_can_be_replaced_by_a_query_over_itself(spark, target):
     assert before.items() <= files_under(target).items()
 
 
+def test_superseded_folders_are_those_the_current_tables_do_not_use(spark, target):
+    warehouse = Warehouse(spark, target)
+    first = warehouse.publish({"a b": spark.range(1), "a_b": spark.range(1)})
+    warehouse.publish({"a b": spark.range(2)}, append={"a_b": spark.range(2)})
+    assert warehouse.superseded_folders() == first.paths(first.stored["a b"])
+
+
+def test_a_source_without_tables_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        open_tables(spark, tmp_path / "misspelt")
+
+
 def test_appended_documents_keep_their_own_fields(spark, target):
     warehouse = Warehouse(spark, target)
     old = spark.range(1).withColumn("a", F.lit(None).cast("int"))
