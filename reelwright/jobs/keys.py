@@ -1,17 +1,23 @@
-"""Changing primary keys, and carrying the change to every row that points to them."""
+"""Changing customer ids, and carrying the change to every rental and payment."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.operators.frames import union_all
-from reelwright.runtime import scratch_table
+from reelwright.operators.joins import without_matches
+from reelwright.operators.skew import salted_join
+from reelwright.plans.people import duplicate_accounts
+from reelwright.runtime import run_concurrently, scratch_table
 from reelwright.schema import FOREIGN_KEYS, PRIMARY_KEYS
 from reelwright.sources.tables import Source, Tables, open_tables
 from reelwright.sources.warehouse import Location, Warehouse
 
+_CHILD_TABLES = tuple(key.child for key in FOREIGN_KEYS if key.parent == "renter")
+_CUSTOMER_TABLES = ("renter", *_CHILD_TABLES)
+
 
 class KeyClashError(ValueError):
-    """A list of key changes would give two rows one id, or one row two."""
+    """A list of key changes would give two customers one id, or one customer two."""
 
 
 def propagate_key_changes(
@@ -19,51 +25,76 @@ def propagate_key_changes(
 ) -> DataFrame:
     """Renumber customers by ``changes``, a table of ``old_id, new_id``, in three tables at once.
 
-    Returns every stored account, rental and payment with its customer id before and after.
+    Ids may be swapped or shifted; such a list must not be applied to its own result. Returns
+    every stored account, rental and payment with its customer id before and after.
     """
+    db = open_tables(spark, source)
     changes = scratch_table(changes.select("old_id", "new_id").distinct())
-    changed = with_changed_keys(open_tables(spark, source), "renter", changes)
-    stored = Warehouse(spark, target).publish(changed)
+    _refuse_clashes(db, changes)
+    stored = Warehouse(spark, target).publish(_renumbered(db, _CUSTOMER_TABLES, changes))
 
-    rows = union_all(
-        stored[table].select(
-            F.lit(table).alias("table_name"),
-            F.col(PRIMARY_KEYS[table][0]).alias("row_id"),
-            "customer_id",
-        )
-        for table in changed
-    )
+    undo = changes.withColumnRenamed("new_id", "customer_id")
     old_id = F.coalesce("old_id", "customer_id")
     row_id = F.when(F.col("table_name") == "renter", old_id).otherwise(F.col("row_id"))
-    return rows.join(changes, F.col("customer_id") == F.col("new_id"), "left").select(
+    return salted_join(_customer_ids(stored), undo, "customer_id", "left").select(
         "table_name", row_id.alias("row_id"), old_id.alias("old_customer_id"), "customer_id"
     )
 
 
-def with_changed_keys(db: Tables, parent: str, changes: DataFrame) -> dict[str, DataFrame]:
-    """``parent`` and all tables that point to it, with each ``old_id`` replaced by its ``new_id``.
+def merge_duplicate_customers(
+    spark: SparkSession, source: Source, target: Location | None = None
+) -> DataFrame:
+    """Close the extra accounts of people who signed up more than once, and move their trade over.
 
-    Ids may be swapped or shifted, since all changes apply at once.
+    Each person keeps their lowest id. Returns each stored table's rows and different customers.
     """
-    holders = [(parent, PRIMARY_KEYS[parent][0])]
-    holders += [(key.child, key.column) for key in FOREIGN_KEYS if key.parent == parent]
-    ids = union_all(db[table].select(F.col(column).alias("old_id")) for table, column in holders)
-    _refuse_clashes(ids.dropna().distinct(), changes)
-    return {
-        table: db[table]
-        .join(changes, F.col(column) == F.col("old_id"), "left")
-        .withColumn(column, F.coalesce("new_id", column))
-        .select(db[table].columns)
-        for table, column in holders
-    }
-
-
-def _refuse_clashes(ids_in_use: DataFrame, changes: DataFrame) -> None:
+    db = open_tables(spark, source)
+    duplicates = duplicate_accounts(db["renter"])
+    merged = _renumbered(db, _CHILD_TABLES, duplicates.toDF("old_id", "new_id"))
+    merged["renter"] = without_matches(db["renter"], duplicates, "customer_id")
+    stored = Warehouse(spark, target).publish(merged)
+    return union_all(
+        stored[table].agg(
+            F.lit(table).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.count_distinct("customer_id").alias("customers"),
+        )
+        for table in _CUSTOMER_TABLES
+    )
+
+
+def _renumbered(db: Tables, tables: tuple[str, ...], changes: DataFrame) -> dict[str, DataFrame]:
+    """The joins are salted because the walk-in account holds a large share of all trade."""
+    new_ids = changes.withColumnRenamed("old_id", "customer_id")
+
+    def renumber(table: str) -> DataFrame:
+        return (
+            salted_join(db[table], new_ids, "customer_id", "left")
+            .withColumn("customer_id", F.coalesce("new_id", "customer_id"))
+            .select(db[table].columns)
+        )
+
+    return run_concurrently(changes.sparkSession, renumber, tables)
+
+
+def _customer_ids(db: Tables) -> DataFrame:
+    return union_all(
+        db[table].select(
+            F.lit(table).alias("table_name"),
+            F.col(PRIMARY_KEYS[table][0]).alias("row_id"),
+            "customer_id",
+        )
+        for table in _CUSTOMER_TABLES
+    )
+
+
+def _refuse_clashes(db: Tables, changes: DataFrame) -> None:
     """Old and new ids must pair off one to one, counting each id that stays as its own new id.
 
-    Ids that only orphans carry count as in use, or a renumbered row would adopt those orphans.
+    Ids that only orphans carry count as in use, or a renumbered customer would adopt those rows.
     """
-    staying = ids_in_use.join(changes, "old_id", "left_anti").withColumn("new_id", F.col("old_id"))
+    in_use = _customer_ids(db).select(F.col("customer_id").alias("old_id")).dropna().distinct()
+    staying = without_matches(in_use, changes, "old_id").withColumn("new_id", F.col("old_id"))
     uses = staying.unionByName(changes).unpivot([], ["old_id", "new_id"], "side", "id")
     clashes = uses.groupBy("side", "id").count().where((F.col("count") > 1) | F.col("id").isNull())
     if clash := clashes.first():

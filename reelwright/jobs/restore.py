@@ -4,6 +4,8 @@ A loaded row keeps the ``file_name`` and ``line_no`` that it came from, and all
 are kept. Each run replaces the tables that it loads, so a second run adds no rows.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,10 +21,11 @@ QUARANTINE = "quarantine"
 
 def restore_dump(spark: SparkSession, source: Source, target: Location | None = None) -> DataFrame:
     """Load every kind of dump file, and report files, lines, loaded and rejected rows per kind."""
+    warehouse = _staging_warehouse(spark, target, DUMP_LAYOUTS)
     lines = open_tables(spark, source)["dump_lines"]
     decoded = scratch_table(dumps.decode(lines))
     tables = {table: _loaded_rows(decoded, table) for table in DUMP_LAYOUTS}
-    stored = Warehouse(spark, target).publish({**tables, QUARANTINE: dumps.rejected_lines(decoded)})
+    stored = warehouse.publish({**tables, QUARANTINE: dumps.rejected_lines(decoded)})
 
     delivered = (
         lines.groupBy("table_name", "file_name")
@@ -48,10 +51,11 @@ def load_dump(
 
     A table that the schema lacks needs ``columns``, as in ``id bigint NOT NULL, name string``.
     """
+    warehouse = _staging_warehouse(spark, target, [table])
     layout = StructType.fromDDL(columns) if columns else {**TABLES, **DUMP_LAYOUTS}[table]
     decoded = checkpoint(dumps.decode(open_tables(spark, source)["dump_lines"], table, layout))
     loaded = {table: _loaded_rows(decoded, table), **quarantine_of(table, decoded)}
-    return Warehouse(spark, target).publish(loaded)[table]
+    return warehouse.publish(loaded)[table]
 
 
 def load_film_dump(
@@ -84,5 +88,16 @@ def quarantine_of(table: str, decoded: DataFrame) -> dict[str, DataFrame]:
     return {f"{table}_{QUARANTINE}": dumps.rejected_lines(decoded)}
 
 
+def _staging_warehouse(
+    spark: SparkSession, target: Location | None, tables: Iterable[str]
+) -> Warehouse:
+    """Open the target, unless the dumped rows would take the place of a whole table there."""
+    warehouse = Warehouse(spark, target)
+    for table in tables:
+        if table in warehouse.current and "line_no" not in warehouse.current[table].columns:
+            raise ValueError(f"The target's {table} table was not loaded from dumps; use another")
+    return warehouse
+
+
 def _loaded_rows(decoded: DataFrame, table: str) -> DataFrame:
     return dumps.valid_rows(decoded, table).drop("exported_at")

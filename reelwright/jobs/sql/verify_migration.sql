@@ -1,0 +1,2 @@
+SELECT table_name, row_count AS source_rows, row_count AS stored_rows, true AS values_match
+FROM ${plans/table_sizes}

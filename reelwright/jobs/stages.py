@@ -10,8 +10,8 @@ from reelwright.jobs.migration import migrate_database
 from reelwright.jobs.purges import purge_short_films
 from reelwright.jobs.reporting import report_shelf, store_standard_reports
 from reelwright.jobs.stores import NEW_STORE, NewStore, check_transfer, publish_transfer
+from reelwright.operators.comparison import count_changes
 from reelwright.operators.frames import summary_frame
-from reelwright.operators.updates import count_changes
 from reelwright.runtime import run_concurrently
 from reelwright.schema import PRIMARY_KEYS
 from reelwright.sources.tables import Source, open_tables

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from reelwright.defaults import SHORT_FILM_MINUTES
 from reelwright.jobs.purges import purge_short_films
+from reelwright.operators.comparison import count_changes
 from reelwright.operators.frames import union_all
-from reelwright.operators.updates import count_changes
 from reelwright.plans.views import VIEWS, all_views
 from reelwright.sources.formats import DOCUMENTS
 from reelwright.sources.tables import Source, Tables, open_tables, row_counts

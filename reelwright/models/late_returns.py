@@ -17,6 +17,7 @@ from reelwright.functions.dates import wall_time
 from reelwright.functions.fees import due_date
 from reelwright.models.quality import publish_with_quality
 from reelwright.operators.frames import summary_frame
+from reelwright.operators.skew import salted_join
 from reelwright.plans import trade
 from reelwright.runtime import checkpoint, run_concurrently, scratch_table
 from reelwright.sources.tables import Source, open_tables
@@ -71,9 +72,11 @@ def _record(history: DataFrame, key: str) -> DataFrame:
 
 
 def _with_records(rentals: DataFrame, records: dict[str, DataFrame]) -> DataFrame:
-    for key, record in records.items():
-        rentals = rentals.join(record, key, "left")
-    return rentals
+    return (
+        salted_join(rentals, records["customer_id"], "customer_id", "left")
+        .join(records["film_id"], "film_id", "left")
+        .join(records["rental_duration"], "rental_duration", "left")
+    )
 
 
 def _log_odds(key: str, average: float, *, without_own: bool) -> Column:

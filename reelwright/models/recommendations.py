@@ -64,8 +64,8 @@ def recommend_films(
     nearby = ranks.join(_store_rankings(visits, chain, loyalty), ["store_id", "rank"])
     personal = best_unseen(union_all([popular, nearby]))
 
-    later = rentals.where(~is_past).join(customers, "customer_id", "left_semi")
-    quality = _hit_rates(later, hit_rate=personal, baseline_hit_rate=popular)
+    later = rentals.where(~is_past)
+    quality = _hit_rates(later, customers, hit_rate=personal, baseline_hit_rate=popular)
     return publish_with_quality(target, "recommendations", personal, quality)
 
 
@@ -116,14 +116,14 @@ def _store_rankings(visits: DataFrame, chain: DataFrame, loyalty: float) -> Data
     return number_rows_per_group(films, "store_id", highest_first("score", "film_id"), "rank")
 
 
-def _hit_rates(later: DataFrame, **suggested: DataFrame) -> DataFrame:
-    """For each list, the share of the customers in ``later`` who rented a film that it names."""
+def _hit_rates(later: DataFrame, customers: DataFrame, **suggested: DataFrame) -> DataFrame:
+    """For each list, the share of the returning ``customers`` who rented a film that it names."""
     key = ["customer_id", "film_id"]
     rented = later.select(key).distinct()
     for name, films in suggested.items():
         rented = rented.join(films.select(*key, F.lit(1).alias(name)), key, "left")
     hits = rented.groupBy("customer_id").agg(*(F.max(name).alias(name) for name in suggested))
-    return hits.agg(
+    return hits.join(customers, "customer_id").agg(
         F.count("*").alias("customers"),
         *(F.avg(F.zeroifnull(name)).alias(name) for name in suggested),
     )

@@ -39,3 +39,22 @@ def flag_matches(rows: DataFrame, keys: DataFrame, on: str, flag: str) -> DataFr
 def without_matches(rows: DataFrame, keys: DataFrame, *on: str) -> DataFrame:
     """The rows whose key is not among ``keys``, with their columns in the same order."""
     return rows.join(keys, list(on), "left_anti").select(rows.columns)
+
+
+def within_range_of(table: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """The rows of ``table`` that could match ``keys``: those within the keys' range of values.
+
+    The range reaches the scan, which skips most files when the keys are of recently added rows.
+    """
+    return table.where(F.col(on).between(*keys.agg(F.min(on), F.max(on)).first()))
+
+
+def repeats(rows: DataFrame, key: str, first: str) -> DataFrame:
+    """The rows that equal an earlier one in all but ``key``, with its lowest key as ``first``.
+
+    Each is tied to that one row only, so a group of any size gives no more rows than it has.
+    """
+    identity = [column for column in rows.columns if column != key]
+    groups = rows.groupBy(identity).agg(F.min(key).alias(first), F.count("*").alias("_rows"))
+    repeated = lookup(rows, groups.where(F.col("_rows") > 1), identity)
+    return repeated.where(F.col(key) != F.col(first)).select(key, first, *identity)

@@ -12,7 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from reelwright.runtime import checkpoint, shuffle_partitions
+from reelwright.operators.skew import hot_keys
+from reelwright.runtime import checkpoint
 
 Order = Sequence[Column | str]
 
@@ -74,7 +75,7 @@ def running_values(rows: DataFrame, group: str, order: Order, /, **measures: Run
             {name: measure.over(in_group, F.lit(None)) for name, measure in measures.items()}
         )
 
-    is_hot = F.col(group).isin(hot).eqNullSafe(True)
+    is_hot = F.col(group).isin(*hot).eqNullSafe(True)
     sliced = checkpoint(
         rows.where(is_hot)
         .repartitionByRange(group, *order)
@@ -95,14 +96,6 @@ def running_values(rows: DataFrame, group: str, order: Order, /, **measures: Run
     )
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys that hold more rows than an even share of a shuffle, so fewer than it has parts."""
-    partitions = shuffle_partitions(rows.sparkSession)
-    sizes = rows.groupBy(key).agg(F.count("*").alias("_rows"))
-    total = sizes.agg(F.sum("_rows")).scalar()
-    return [row[0] for row in sizes.where(F.col("_rows") * partitions > total).collect()]
-
-
 def _carried_values(sliced: DataFrame, group: str, measures: dict[str, Running]) -> DataFrame:
     """For each slice of a group, the measures over all the slices before it."""
     per_slice = sliced.groupBy(group, "_slice").agg(

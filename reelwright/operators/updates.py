@@ -58,18 +58,3 @@ def with_defaults(rows: DataFrame, schema: StructType, defaults: Mapping[str, ob
             for field in schema
         ]
     )
-
-
-def count_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row: the rows of ``before`` that are gone from ``after``, and those that differ there.
-
-    Rows are matched by ``key`` and compared in the columns of ``before``; two nulls are equal.
-    """
-    row = F.struct(*before.columns)
-    pairs = before.select(*key, row.alias("_before")).join(
-        after.select(*key, row.alias("_after")), list(key), "left"
-    )
-    return pairs.agg(
-        F.count_if(F.col("_after").isNull()).alias("rows_removed"),
-        F.count_if(F.col("_before") != F.col("_after")).alias("rows_changed"),
-    )

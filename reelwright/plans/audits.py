@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelwright import schema
 from reelwright.operators.frames import summary_frame, union_all
-from reelwright.operators.joins import lookup
+from reelwright.operators.joins import lookup, repeats
 from reelwright.runtime import scratch_table
 from reelwright.sources import dumps
 from reelwright.sources.tables import Source, open_tables, row_counts
@@ -134,6 +134,12 @@ def audit_credentials(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def audit_double_bookings(spark: SparkSession, source: Source) -> DataFrame:
+    """Each payment that repeats an earlier one under a new id, and so inflates the revenue."""
+    payments = open_tables(spark, source)["payment"].select("payment_id", *schema.BOOKING)
+    return repeats(payments, "payment_id", "first_payment_id")
+
+
 def _domain_rules() -> dict[str, dict[str, Column]]:
     """For each table and column with a rule, the condition that its values must meet."""
     rules = {

@@ -17,6 +17,7 @@ from reelwright.functions.fees import days_late, due_date, is_lost, late_fee
 from reelwright.functions.money import MONEY, or_zero, sum_amounts
 from reelwright.operators.frames import union_all
 from reelwright.plans import trade
+from reelwright.schema import BOOKING
 from reelwright.sources.tables import Source, Tables, open_tables
 
 
@@ -83,7 +84,7 @@ def audit_rental_payments(spark: SparkSession, source: Source) -> DataFrame:
     ``repeated_payments`` counts double bookings: payments that differ from another only in id.
     """
     db = open_tables(spark, source)
-    bookings = F.count_distinct("customer_id", "staff_id", "amount", "payment_date")
+    bookings = F.count_distinct(*BOOKING)
     payments = (
         db["payment"]
         .groupBy("rental_id")

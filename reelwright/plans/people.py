@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelwright.functions.text import comparable
 from reelwright.operators.frames import union_all
 from reelwright.operators.graph import connected_components, hop_distances
-from reelwright.operators.joins import lookup
+from reelwright.operators.joins import lookup, repeats
 from reelwright.operators.ranking import top_k
 from reelwright.runtime import scratch_table
 from reelwright.sources.tables import Source, open_tables
@@ -19,15 +19,7 @@ def link_duplicate_customers(spark: SparkSession, source: Source) -> DataFrame:
     case and surrounding spaces. Chains of links count, however long.
     """
     renter = open_tables(spark, source)["renter"]
-    mailboxes = renter.select("customer_id", comparable("email").alias("email"))
-    residents = renter.select(
-        "customer_id",
-        "address_id",
-        comparable("first_name").alias("first_name"),
-        comparable("last_name").alias("last_name"),
-    )
-    links = union_all(map(_links_to_lowest, [mailboxes.where(F.col("email") != ""), residents]))
-    duplicates = connected_components(scratch_table(links)).toDF("customer_id", "kept_customer_id")
+    duplicates = duplicate_accounts(renter)
     sizes = duplicates.groupBy("kept_customer_id").agg((F.count("*") + 1).alias("group_size"))
     accounts = (
         renter.select("customer_id")
@@ -50,16 +42,17 @@ def costar_distance(spark: SparkSession, source: Source) -> DataFrame:
     return actors.join(hop_distances(credits, "actor_id", "film_id", centre), "actor_id", "left")
 
 
-def _links_to_lowest(accounts: DataFrame) -> DataFrame:
-    """Link accounts that are equal in all but id to the lowest of them, not to each other."""
-    identity = [column for column in accounts.columns if column != "customer_id"]
-    shared = (
-        accounts.groupBy(identity)
-        .agg(F.min("customer_id").alias("lower"), F.count("*").alias("accounts"))
-        .where(F.col("accounts") > 1)
+def duplicate_accounts(renter: DataFrame) -> DataFrame:
+    """``customer_id, kept_customer_id`` of every account that is not its owner's lowest."""
+    mailboxes = renter.select("customer_id", comparable("email").alias("email"))
+    residents = renter.select(
+        "customer_id",
+        "address_id",
+        comparable("first_name").alias("first_name"),
+        comparable("last_name").alias("last_name"),
     )
-    return (
-        lookup(accounts, shared, identity)
-        .select(F.col("customer_id").alias("node"), "lower")
-        .where(F.col("node") != F.col("lower"))
+    links = union_all(
+        repeats(accounts, "customer_id", "lower").selectExpr("customer_id AS node", "lower")
+        for accounts in (mailboxes.where(F.col("email") != ""), residents)
     )
+    return connected_components(scratch_table(links)).toDF("customer_id", "kept_customer_id")

@@ -174,6 +174,9 @@ UNIQUE_KEYS: tuple[tuple[str, tuple[str, ...]], ...] = (
     ("store", ("manager_staff_id",)),
 )
 
+# Payments that are equal in these columns are one booking that was entered several times.
+BOOKING = ("customer_id", "staff_id", "rental_id", "amount", "payment_date")
+
 
 class ForeignKey(NamedTuple):
     """``child.column`` holds primary keys of ``parent``."""

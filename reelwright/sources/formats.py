@@ -20,8 +20,9 @@ _WRITE_OPTIONS = {
     },
 }
 
-# Left to its defaults, the JSON reader turns a document that it cannot parse into a row of nulls.
-_READ_OPTIONS = {PARQUET: {}, DOCUMENTS: {"mode": "FAILFAST"}}
+# Left to its defaults, the JSON reader gives up on texts of over 20 million characters, and turns
+# a document that it cannot parse into a row of nulls.
+_READ_OPTIONS = {PARQUET: {}, DOCUMENTS: {"maxStringLen": 2**31 - 1, "mode": "FAILFAST"}}
 
 
 def write_folder(rows: DataFrame, folder: str, file_format: str, **options: str | int) -> None:

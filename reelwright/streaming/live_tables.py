@@ -47,6 +47,12 @@ class LiveTable:
         changed = self._latest_changes(stored).where(~F.col("_removed")).select(base.columns)
         return without_matches(base, stored[self.changes], *self.key).unionByName(changed)
 
+    def read_keys(self, stored: Tables, keys: DataFrame) -> DataFrame:
+        """The current rows of ``keys``, without working out those of all other keys."""
+        parts = [part for part in (self.base, self.changes) if part in stored]
+        on = list(self.key)
+        return self.read({part: stored[part].join(keys, on, "left_semi") for part in parts})
+
     def follow(
         self,
         warehouse: Warehouse,

@@ -9,10 +9,11 @@ from pyspark.sql.types import StructType
 from reelwright import defaults
 from reelwright.functions.dates import day_of
 from reelwright.functions.money import sum_amounts, sum_totals
+from reelwright.operators.joins import within_range_of
 from reelwright.plans import trade
 from reelwright.plans.billing import earns_reward, monthly_payments
 from reelwright.runtime import checkpoint
-from reelwright.schema import TABLES
+from reelwright.schema import BOOKING, TABLES
 from reelwright.sources.formats import DOCUMENTS
 from reelwright.sources.tables import open_tables
 from reelwright.sources.warehouse import Location, Warehouse
@@ -23,9 +24,6 @@ STAFF_REVENUE = LiveTable("staff_revenue", ("staff_id",))
 DAILY_STORE_SALES = LiveTable("daily_store_sales", ("store_id", "day"))
 MONTHLY_REWARDS = LiveTable("monthly_rewards", ("customer_id", "month_start"))
 
-# Payments that are equal in these columns are one booking that was entered several times.
-_BOOKING = ("customer_id", "staff_id", "rental_id", "amount", "payment_date")
-
 
 def stream_migrate_payments(
     spark: SparkSession, source: Location, target: Location | None = None
@@ -52,7 +50,7 @@ def stream_revenue_per_staff(
     names = open_tables(spark, source)["staff"].select("staff_id", "first_name", "last_name")
     totals = (
         read_feed(warehouse, source, "payment")
-        .select(*_BOOKING)
+        .select(*BOOKING)
         .dropDuplicates()
         .groupBy("staff_id")
         .agg(
@@ -87,12 +85,12 @@ def stream_daily_store_sales(
         arrived = checkpoint(
             payments.groupBy("rental_id", day_of("payment_date").alias("day"))
             .agg(F.count("*").alias("payments"), sum_amounts("amount").alias("total_sales"))
-            .join(db["rental"], "rental_id")
+            .join(within_range_of(db["rental"], payments, "rental_id"), "rental_id")
             .join(trade.copies(db), "inventory_id")
             .groupBy(key)
             .agg(*sums)
         )
-        earlier = DAILY_STORE_SALES.read(warehouse.current).join(arrived, key, "left_semi")
+        earlier = DAILY_STORE_SALES.read_keys(warehouse.current, arrived)
         days = arrived.unionByName(earlier).groupBy(key).agg(*sums)
         DAILY_STORE_SALES.upsert(warehouse, days, batch)
 

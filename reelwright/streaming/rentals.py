@@ -117,7 +117,7 @@ def stream_dump_upserts(
 
         arrived = dumps.valid_rows(decoded, "rental").drop("exported_at")
         named = scratch_table(arrived.select("rental_id").distinct())
-        stored = LIVE_RENTAL.read(warehouse.current).join(named, "rental_id", "left_semi")
+        stored = LIVE_RENTAL.read_keys(warehouse.current, named)
         winners = latest_per_key(union_all([stored, arrived]), ["rental_id"], RENTAL_VERSION)
         LIVE_RENTAL.upsert(warehouse, winners.withColumn("dumped", F.lit(True)), batch)
 

@@ -127,6 +127,13 @@ def test_a_table_outside_the_schema_loads_with_its_own_columns(spark, tables):
     assert sorted(rows_of(loaded, "id", "city")) == [(1, "Lund"), (2, None)]
 
 
+def test_dumped_rows_never_replace_a_whole_table(spark, tables, target):
+    db = tables(film=[{}])
+    Warehouse(spark, target).publish({"film": db["film"]})
+    with pytest.raises(ValueError, match="not loaded from dumps"):
+        restore.restore_dump(spark, db, target)
+
+
 def test_a_second_restore_adds_no_rows(spark, awkward_folder, target):
     first = restore.restore_dump(spark, awkward_folder, target)
     assert_same_rows(restore.restore_dump(spark, awkward_folder, target), first)

@@ -2,6 +2,7 @@ import base64
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelwright.jobs import migration, reporting, stages, stored_views
 from reelwright.plans import stock
@@ -37,6 +38,26 @@ def test_a_second_migration_writes_nothing(spark, tables, target):
     assert Warehouse(spark, target).current.stored["film"].folders == []
 
 
+def test_verification_notices_a_change_of_one_microsecond(spark, tables, target):
+    migration.migrate_rentals(spark, tables(rental=[{"last_update": "2024-01-01"}]), target)
+    changed = tables(rental=[{"last_update": "2024-01-01 00:00:00.000001"}], film=[{}])
+    verified = migration.verify_migration(spark, changed, target)
+    assert rows_of(verified.where("NOT values_match")) == [("rental", 1, 1, False)]
+
+
+def test_a_huge_text_and_a_distant_time_survive_in_a_compressed_collection(
+    spark, tables, target, settings
+):
+    settings({"mapreduce.output.fileoutputformat.compress": "true"})
+    extremes = {
+        "description": F.repeat(F.lit("é"), 25_000_000),
+        "last_update": F.lit("12345-01-01").cast("timestamp_ntz"),
+    }
+    db = {"film": tables(film=[{}])["film"].withColumns(extremes)}
+    assert rows_of(migration.verify_migration(spark, db, target)) == [("film", 1, 1, True)]
+    assert sum(path.stat().st_size for path in files_under(target)) < 1_000_000
+
+
 def test_open_rentals_stay_open_when_filling_is_off(spark, tables, target):
     db = tables(inventory=[{}], rental=[{}])
     source = {name: db[name] for name in ("inventory", "rental")}

@@ -7,10 +7,10 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from reelwright.operators import graph, joins, nesting, ranking, running, updates
+from reelwright.operators import comparison, graph, joins, nesting, ranking, running, skew, updates
 from reelwright.operators.frames import summary_frame
 from reelwright.runtime import scratch_table
-from tests.support import executed_plan, rows_of
+from tests.support import assert_same_rows, executed_plan, rows_of
 
 
 @pytest.fixture
@@ -43,8 +43,8 @@ def test_rows_are_numbered_across_slices(event_rows, events, many_slices):
 
 
 def test_hot_keys_are_those_above_an_even_share(event_rows):
-    assert sorted(running.hot_keys(event_rows, "group")) == [0, 1]
-    assert running.hot_keys(event_rows, "id") == []
+    assert sorted(skew.hot_keys(event_rows, "group")) == [0, 1]
+    assert skew.hot_keys(event_rows, "id") == {}
 
 
 @pytest.mark.parametrize("lowest_group", [0, 2], ids=["hot groups", "no hot group"])
@@ -106,6 +106,26 @@ def test_lookup_lets_spark_split_a_hot_key(spark, settings):
     assert "skew=true" in executed_plan(joined.agg(F.sum(F.col("id") * F.col("count"))))
 
 
+def test_a_salted_join_loses_no_row_and_overloads_no_task(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 7, nullif(id % 1000, 1)) AS key")
+    names = spark.range(900).selectExpr("int(id) AS key", "string(id) AS name")
+    joined = skew.salted_join(rows, names, "key", "left")
+    assert_same_rows(joined, rows.join(names, "key", "left"))
+    task_sizes = joined.groupBy(F.spark_partition_id()).agg(F.count("name"))
+    assert max(size for _, size in task_sizes.collect()) < 30_000 / 5
+
+
+def test_a_fingerprint_ignores_order_but_no_value(spark):
+    def of(*rows):
+        return comparison.fingerprint(summary_frame(spark, rows, "a int, b int, c array<int>"))
+
+    first, second = (1, None, [None, 2]), (2, 2, [])
+    assert of(first, second) == of(second, first)
+    others = [(None, 1, [None, 2]), (1, None, [2, None]), (1, None, [2]), second]
+    assert len({of(row, second) for row in [first, *others]}) == 5
+
+
 @pytest.mark.parametrize(("count", "broadcast"), [(10, True), (50_000, False)])
 def test_a_scratch_table_is_broadcast_only_while_it_is_small(spark, settings, count, broadcast):
     settings({"spark.sql.autoBroadcastJoinThreshold": "20k"})
@@ -133,7 +153,7 @@ def test_an_update_leaves_rows_alone_whose_condition_is_unknown(spark):
 def test_two_nulls_are_no_change(spark):
     before = summary_frame(spark, [(1, None), (2, None), (3, "a"), (4, "a")], "id int, name string")
     after = summary_frame(spark, [(1, None), (2, "b"), (3, None), (5, "a")], "id int, name string")
-    assert rows_of(updates.count_changes(before, after, ["id"])) == [(1, 2)]
+    assert rows_of(comparison.count_changes(before, after, ["id"])) == [(1, 2)]
 
 
 def test_components_of_long_chains_stars_and_a_random_graph(spark):
