@@ -67,13 +67,17 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def commands() -> dict[str, Callable[..., DataFrame]]:
     """Every public function that takes a session and then a source or a database, by name."""
-    found = {}
-    for package in (plans, jobs, streaming, models):
-        for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in vars(importlib.import_module(entry.name)).items():
-                if inspect.isfunction(function) and _is_command(function):
-                    found[name] = function
-    return dict(sorted(found.items()))
+    modules = [
+        importlib.import_module(entry.name)
+        for package in (plans, jobs, streaming, models)
+        for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    ]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and _is_command(function)
+    }
 
 
 def _is_command(function: Callable) -> bool:

@@ -81,7 +81,7 @@ def run_reports(spark: SparkSession, source: Source, target: Location | None = N
     needed = normalized(db, [name for name in TABLES if name != "store"])
     store_collections(warehouse, {**needed, "customer_list": customer_list(spark, db)})
 
-    stored = store_standard_reports(warehouse)
+    stored = _store_standard_reports(warehouse)
     stored["A"] = stored["A"].toDF("films", "inventory").unpivot([], None, "counted", "total")
     rank = F.when(F.col("report").isin(*_RANKED_BY_VALUE), F.col("value"))
     lines = checkpoint(_lines(stored, STANDARD_REPORTS))
@@ -102,7 +102,7 @@ def report_shelf(warehouse: Warehouse) -> Warehouse:
     return Warehouse(warehouse.spark, f"{warehouse.root}/_reports")
 
 
-def store_standard_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
+def _store_standard_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Produce the standard reports from a warehouse's collections, and return them by letter."""
     collections = warehouse.current
     parsed = run_concurrently(

@@ -3,22 +3,27 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from reelwright.jobs.credentials import compare_passwords, with_random_passwords
 from reelwright.jobs.migration import migrate_database
 from reelwright.jobs.purges import purge_short_films
-from reelwright.jobs.reporting import report_shelf, store_standard_reports
-from reelwright.jobs.stores import NEW_STORE, NewStore, check_transfer, publish_transfer
+from reelwright.jobs.reporting import report_shelf, run_reports
+from reelwright.jobs.updates import run_updates
 from reelwright.operators.comparison import count_changes
 from reelwright.operators.frames import summary_frame
 from reelwright.runtime import run_concurrently
 from reelwright.schema import PRIMARY_KEYS
-from reelwright.sources.tables import Source, open_tables
+from reelwright.sources.tables import Source
 from reelwright.sources.warehouse import Location, Warehouse
 
 _log = logging.getLogger(__name__)
 
+STAGES = {
+    "migrate": migrate_database,
+    "report": run_reports,
+    "update": run_updates,
+    "purge": purge_short_films,
+}
+
 
 def run_all_stages(
     spark: SparkSession, source: Source, target: Location | None = None
@@ -26,58 +31,22 @@ def run_all_stages(
     """Migrate, report, update and purge, each on the collections that the stage before left.
 
     A failure stops the run. The target records each finished stage, so a restart goes on from the
-    one that failed. Returns each collection's size after migration and at the end, and how many
-    of its documents were modified.
+    one that failed, and keeps what the stage returned as the report ``<stage>_summary``. Returns
+    each collection's size after migration and at the end, and how many documents were modified.
     """
     root = Warehouse(spark, target).root
-    stages = {
-        "migrate": lambda: migrate_database(spark, source, root),
-        "report": lambda: store_standard_reports(Warehouse(spark, root)),
-        "update": lambda: run_updates(spark, root, root),
-        "purge": lambda: purge_short_films(spark, root, root),
-    }
-    for stage, run in stages.items():
+    for stage, job in STAGES.items():
         if stage in Warehouse(spark, root).current.progress:
             _log.info("Skipping the finished stage %s", stage)
             continue
-        run()
+        summary = job(spark, source if stage == "migrate" else root, root)
         warehouse = Warehouse(spark, root)
+        report_shelf(warehouse).publish({f"{stage}_summary": summary})
         warehouse.publish(progress={stage: warehouse.current.version})
         _log.info("Finished stage %s", stage)
     return _outcome(Warehouse(spark, root))
 
 
-def run_updates(
-    spark: SparkSession,
-    source: Source,
-    target: Location | None = None,
-    *,
-    store: NewStore = NEW_STORE,
-) -> DataFrame:
-    """Rotate all passwords, open a store and move all stock to it, in one step.
-
-    Both changes are then verified from what was stored. The hashes before and after go to the
-    ``password_changes`` report, and one row of totals is returned.
-    """
-    db = open_tables(spark, source)
-    warehouse = Warehouse(spark, target)
-    stored = publish_transfer(warehouse, db, store, staff=with_random_passwords(db["staff"]))
-
-    changes = {"password_changes": compare_passwords(db["staff"], stored["staff"])}
-    passwords = report_shelf(warehouse).publish(changes)["password_changes"]
-    password_totals = passwords.agg(
-        F.count("*"), F.count_if(F.col("old_password").isNull()), F.count_if("changed")
-    ).first()
-    transfer = check_transfer(stored, store.address)
-    stores_after = stored["store"].count()
-    return summary_frame(
-        spark,
-        [(*password_totals, transfer.store_id, stores_after, transfer.copies, transfer.status)],
-        "staff_rows bigint, passwords_missing_before bigint, passwords_changed bigint, "
-        "new_store_id bigint, stores_after bigint, copies_transferred bigint, status string",
-    )
-
-
 def _outcome(warehouse: Warehouse) -> DataFrame:
     """Only the update stage changes values, so only the collections it rewrote are compared."""
     final = warehouse.current

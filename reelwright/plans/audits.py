@@ -1,14 +1,16 @@
 """Table-wide checks of the rules that a relational database enforces and documents do not."""
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright import schema
-from reelwright.operators.frames import summary_frame, union_all
+from reelwright.operators.frames import union_all
 from reelwright.operators.joins import lookup, repeats
 from reelwright.runtime import scratch_table
 from reelwright.sources import dumps
-from reelwright.sources.tables import Source, open_tables, row_counts
+from reelwright.sources.tables import Source, Tables, open_tables, row_counts
 
 
 def discover_tables(spark: SparkSession, source: Source) -> DataFrame:
@@ -28,63 +30,16 @@ def audit_unique_keys(spark: SparkSession, source: Source) -> DataFrame:
         decoded = scratch_table(dumps.decode(db["dump_lines"]))
         for name in tables.keys() & schema.DUMP_LAYOUTS.keys():
             tables[name] = union_all([tables[name], dumps.valid_rows(decoded, name)])
-    occurrences = F.col("count")
-    return union_all(
-        tables[name]
-        .groupBy(*columns)
-        .count()
-        .agg(
-            F.lit(name).alias("table_name"),
-            F.lit(",".join(columns)).alias("key_columns"),
-            F.zeroifnull(F.sum(occurrences)).alias("rows_checked"),
-            F.count_if(occurrences > 1).alias("duplicate_keys"),
-            F.zeroifnull(F.sum(occurrences - 1)).alias("surplus_rows"),
-        )
-        for name, columns in schema.UNIQUE_KEYS
-    )
+    return union_all(_count_repeats(tables[name], name, key) for name, key in schema.UNIQUE_KEYS)
 
 
 def audit_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """For each foreign key, how many rows point to a missing parent, and to how many parents.
-
-    Child rows are counted per value first, and all foreign keys share one join with the parents.
-    """
+    """For each foreign key, how many rows point to a missing parent, and to how many parents."""
     db = open_tables(spark, source)
-    parent_numbers = {name: number for number, name in enumerate(schema.TABLES)}
-    values = union_all(
-        db[key.child].select(
-            F.lit(number).alias("foreign_key"),
-            F.lit(parent_numbers[key.parent]).alias("parent"),
-            F.col(key.column).alias("id"),
-        )
-        for number, key in enumerate(schema.FOREIGN_KEYS)
-    )
-    parents = union_all(
-        db[parent].select(
-            F.lit(parent_numbers[parent]).alias("parent"),
-            F.col(column).alias("id"),
-            F.lit(True).alias("found"),
-        )
-        for parent, column in {key.parent: key.parent_key for key in schema.FOREIGN_KEYS}.items()
-    )
-    is_missing = F.col("found").isNull() & F.col("id").isNotNull()
-    counts = (
-        values.groupBy("foreign_key", "parent", "id")
-        .count()
-        .join(parents, ["parent", "id"], "left")
-        .groupBy("foreign_key")
-        .agg(
-            F.sum("count").alias("child_rows"),
-            F.sum(F.when(is_missing, F.col("count"))).alias("orphan_rows"),
-            F.count_if(is_missing).alias("missing_keys"),
-        )
-    )
-    foreign_keys = summary_frame(
-        spark,
-        [(number, *key) for number, key in enumerate(schema.FOREIGN_KEYS)],
-        "foreign_key int, child_table string, child_column string, parent_table string",
-    )
-    return foreign_keys.join(counts, "foreign_key", "left").drop("foreign_key").fillna(0)
+    keys_by_parent = defaultdict(list)
+    for key in schema.FOREIGN_KEYS:
+        keys_by_parent[key.parent].append(key)
+    return union_all(_count_orphans(db, keys) for keys in keys_by_parent.values())
 
 
 def audit_domains(spark: SparkSession, source: Source) -> DataFrame:
@@ -140,6 +95,54 @@ def audit_double_bookings(spark: SparkSession, source: Source) -> DataFrame:
     return repeats(payments, "payment_id", "first_payment_id")
 
 
+def _count_repeats(rows: DataFrame, table: str, key: tuple[str, ...]) -> DataFrame:
+    """One row for one key. As in SQL, values with a null in them never clash."""
+    has_null = F.array_max(F.array(*map(F.isnull, key)))
+    surplus = F.when(~has_null, F.col("count") - 1)
+    return (
+        rows.groupBy(*key)
+        .count()
+        .agg(
+            F.lit(table).alias("table_name"),
+            F.lit(",".join(key)).alias("key_columns"),
+            F.zeroifnull(F.sum("count")).alias("rows_checked"),
+            F.count_if(surplus > 0).alias("duplicate_keys"),
+            F.zeroifnull(F.sum(surplus)).alias("surplus_rows"),
+        )
+    )
+
+
+def _count_orphans(db: Tables, keys: list[schema.ForeignKey]) -> DataFrame:
+    """A row for each of the foreign keys to one parent.
+
+    The parent's ids and all values that point to them are counted together by id. That takes one
+    shuffle and no join, and a hot value shrinks to one row before it leaves its task.
+    """
+    holders = [(keys[0].parent, keys[0].parent_key), *((key.child, key.column) for key in keys)]
+    ids = union_all(
+        db[table].select(F.col(column).alias("id"), F.lit(number).alias("holder"))
+        for number, (table, column) in enumerate(holders)
+    )
+    counts = [F.count_if(F.col("holder") == number) for number in range(len(holders))]
+    per_id = ids.groupBy("id").agg(F.array(*counts).alias("rows"))
+
+    is_missing = (F.col("rows")[0] == 0) & F.col("id").isNotNull()
+    findings = []
+    for number, key in enumerate(keys, start=1):
+        rows = F.col("rows")[number]
+        findings.append(
+            F.struct(
+                F.lit(key.child).alias("child_table"),
+                F.lit(key.column).alias("child_column"),
+                F.lit(key.parent).alias("parent_table"),
+                F.zeroifnull(F.sum(rows)).alias("child_rows"),
+                F.zeroifnull(F.sum(F.when(is_missing, rows))).alias("orphan_rows"),
+                F.count_if(is_missing & (rows > 0)).alias("missing_keys"),
+            )
+        )
+    return _one_row_each(per_id, findings)
+
+
 def _domain_rules() -> dict[str, dict[str, Column]]:
     """For each table and column with a rule, the condition that its values must meet."""
     rules = {
@@ -164,4 +167,9 @@ def _count_per_column(
         )
         for column, named in conditions.items()
     ]
+    return _one_row_each(rows, findings)
+
+
+def _one_row_each(rows: DataFrame, findings: list[Column]) -> DataFrame:
+    """Evaluate several structs of aggregates in one pass over ``rows``."""
     return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))

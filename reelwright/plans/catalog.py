@@ -8,6 +8,7 @@ from reelwright.functions.fees import late_fee
 from reelwright.functions.money import or_zero
 from reelwright.plans import billing, stock
 from reelwright.plans.views import VIEWS
+from reelwright.schema import TABLES
 from reelwright.sources.tables import Source, Tables, open_tables
 
 # SQL functions over the library's own queries. Spark turns a call per row into one join.
@@ -42,18 +43,26 @@ def run_sql(spark: SparkSession, source: Source, *, query: str) -> DataFrame:
 
 
 def register(spark: SparkSession, db: Tables) -> None:
-    """Give the session temporary views and functions for the whole rental database.
+    """Give the session a temporary view of each table in ``db``.
 
-    Beside the tables and the seven views there are ``customer``, ``category``, ``city`` and
-    ``country``, so that SQL written for the fully normalised database runs as it is.
+    A whole rental database also gets the seven views and the SQL functions, and ``customer``,
+    ``category``, ``city`` and ``country``, so that SQL for the fully normalised database runs.
     """
+    _create_views(db)
+    if not set(TABLES) <= set(db):
+        return
     views = {name: view.build(spark, db) for name, view in VIEWS.items()}
-    for name, rows in {**views, **_unfolded(db), **_behind_routines(spark, db), **db}.items():
-        rows.createOrReplaceTempView(f"`{name}`")
+    derived = {**views, **_unfolded(db), **_behind_routines(spark, db)}
+    _create_views({name: rows for name, rows in derived.items() if name not in db})
     for routine in _ROUTINES:
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {routine}")
 
 
+def _create_views(tables: Tables) -> None:
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(f"`{name}`")
+
+
 def _unfolded(db: Tables) -> dict[str, DataFrame]:
     categories = db["film_category"].groupBy("category_id")
     cities, countries = (db["address"].groupBy(key) for key in ("city_id", "country_id"))

@@ -34,8 +34,7 @@ def monthly_sales_by_country(spark: SparkSession, source: Source) -> DataFrame:
     Payments that cannot be traced to a country have a null one, so the rows add up to all sales.
     """
     db = open_tables(spark, source)
-    stores = db["store"].join(db["address"], "address_id").select("store_id", "country")
-    copies = trade.copies(db).join(stores, "store_id")
+    copies = trade.copies(db).join(trade.store_places(db), "store_id")
     rentals = db["rental"].join(copies, "inventory_id").select("rental_id", "country")
     return (
         db["payment"]

@@ -16,6 +16,13 @@ def copies(db: Tables) -> DataFrame:
     return db["inventory"].select("inventory_id", "film_id", "store_id")
 
 
+def store_places(db: Tables) -> DataFrame:
+    """``store_id, manager_staff_id, city, country`` of the stores that have an address row."""
+    stores = db["store"].select("store_id", "manager_staff_id", "address_id")
+    places = db["address"].select("address_id", "city", "country")
+    return stores.join(places, "address_id").drop("address_id")
+
+
 def rentals_per_film(db: Tables) -> DataFrame:
     """``film_id, rentals`` for each film id with a rented copy, in the catalogue or not."""
     per_copy = db["rental"].groupBy("inventory_id").agg(F.count("*").alias("rentals"))

@@ -79,7 +79,7 @@ def sales_by_store(spark: SparkSession, source: Source) -> DataFrame:
     managers = db["staff"].select(
         F.col("staff_id").alias("manager_staff_id"), full_name().alias("manager")
     )
-    stores = db["store"].join(db["address"], "address_id").join(managers, "manager_staff_id")
+    stores = trade.store_places(db).join(managers, "manager_staff_id")
     return (
         trade.sales_of_copies_per(db, "store_id")
         .join(stores, "store_id")

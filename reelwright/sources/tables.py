@@ -24,6 +24,7 @@ class ParquetFolder(Mapping[str, DataFrame]):
     def __init__(self, spark: SparkSession, folder: Location):
         self._spark = spark
         self._folder = os.fspath(folder)
+        self._opened: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self._folder}/{name}.parquet"
@@ -34,7 +35,10 @@ class ParquetFolder(Mapping[str, DataFrame]):
         return [name for name in SCHEMAS if f"{name}.parquet" in present]
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        """Opening a table lists all its files, so each is opened only once."""
+        if name not in self._opened:
+            self._opened[name] = self._spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return self._opened[name]
 
     def __contains__(self, name: object) -> bool:
         return name in self._names

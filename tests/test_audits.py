@@ -28,12 +28,12 @@ def test_only_a_missing_direct_parent_makes_an_orphan(spark, tables):
     assert audit["inventory", "film_id"] == (1, 1, 1)
 
 
-def test_keys_can_be_audited_without_any_dump(spark, tables):
-    db = tables(store=[{}, {}, {}])
+def test_keys_can_be_audited_without_any_dump_and_nulls_never_clash(spark, tables):
+    db = tables(store=[{}] * 3 + [{"manager_staff_id": None}] * 2)
     del db["dump_lines"]
     audit = {row[:2]: row[2:] for row in rows_of(audits.audit_unique_keys(spark, db))}
-    assert audit["store", "store_id"] == (3, 0, 0)
-    assert audit["store", "manager_staff_id"] == (3, 1, 2)
+    assert audit["store", "store_id"] == (5, 0, 0)
+    assert audit["store", "manager_staff_id"] == (5, 1, 2)
 
 
 def test_overlaps_on_a_hot_copy_match_a_comparison_of_all_pairs(spark, tables, settings):
