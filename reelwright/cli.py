@@ -118,7 +118,7 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, options: dict)
         layers = [open_tables(spark, folder) for folder in value]
         if options["dump_files"]:
             layers.append({"dump_lines": read_dump_files(spark, options["dump_files"])})
-        return ChainMap(*map(dict, reversed(layers))) if len(layers) > 1 else layers[0]
+        return ChainMap(*reversed(layers))
     if parameter.annotation is Database:
         path = options["properties"]
         return Database(value, json.loads(Path(path).read_text("utf-8")) if path else {})

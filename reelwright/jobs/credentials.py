@@ -7,8 +7,8 @@ from reelwright.functions.passwords import password_hash, random_password_hash
 from reelwright.operators.joins import flag_matches
 from reelwright.operators.updates import update_by_key, update_rows
 from reelwright.runtime import checkpoint
-from reelwright.sources.tables import Source, open_tables
-from reelwright.sources.warehouse import Location, Warehouse
+from reelwright.sources.tables import Source, open_job
+from reelwright.sources.warehouse import Location
 
 
 def rotate_credentials(
@@ -18,9 +18,9 @@ def rotate_credentials(
 
     Nobody learns the secrets, so this locks every account until ``set_supplied_passwords`` runs.
     """
-    staff = open_tables(spark, source)["staff"]
-    stored = Warehouse(spark, target).publish({"staff": with_random_passwords(staff)})
-    return compare_passwords(staff, stored["staff"])
+    db, warehouse = open_job(spark, source, target)
+    stored = warehouse.publish({"staff": with_random_passwords(db["staff"])})
+    return compare_passwords(db["staff"], stored["staff"])
 
 
 def set_supplied_passwords(
@@ -38,8 +38,8 @@ def set_supplied_passwords(
     if not hashes.groupBy("staff_id").agg(is_unclear.alias("unclear")).where("unclear").isEmpty():
         raise ValueError("Each staff member in the table of secrets needs exactly one secret")
 
-    staff = update_by_key(open_tables(spark, source)["staff"], hashes, "staff_id")
-    stored = Warehouse(spark, target).publish({"staff": staff})
+    db, warehouse = open_job(spark, source, target)
+    stored = warehouse.publish({"staff": update_by_key(db["staff"], hashes, "staff_id")})
     return flag_matches(stored["staff"], hashes, "staff_id", "matched").select(
         "staff_id", "username", "password", "matched", "last_update"
     )

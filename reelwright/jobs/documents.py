@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelwright.operators.nesting import nest, nest_in_pages
 from reelwright.sources.formats import DOCUMENTS
-from reelwright.sources.tables import Source, open_tables
+from reelwright.sources.tables import Source, open_job
 from reelwright.sources.warehouse import Location, Warehouse
 
 PAGE_SIZE = 1_000
@@ -19,7 +19,7 @@ def nest_film_documents(
     Each list is built on its own, so they never multiply. For films with more copies than fit in
     one document, there is ``nest_film_copies``.
     """
-    db = open_tables(spark, source)
+    db, warehouse = open_job(spark, source, target)
     credits = db["film_actor"].join(db["actor"], "actor_id", "left")
     films = db["film"].select("film_id", "title")
     for name, children, fields in (
@@ -28,7 +28,7 @@ def nest_film_documents(
         ("copies", db["inventory"], ("inventory_id", "store_id")),
     ):
         films = nest(films, children, "film_id", fields, name)
-    return _stored(films, target, "film_documents")
+    return _stored(films, warehouse, "film_documents")
 
 
 def nest_film_copies(
@@ -39,7 +39,7 @@ def nest_film_copies(
     page_size: int = PAGE_SIZE,
 ) -> DataFrame:
     """Store each film's copies, by id, in pages of bounded size."""
-    db = open_tables(spark, source)
+    db, warehouse = open_job(spark, source, target)
     fields = ("inventory_id", "store_id")
     pages = nest_in_pages(
         db["film"].select("film_id", "title"),
@@ -50,7 +50,7 @@ def nest_film_copies(
         order=["inventory_id"],
         page_size=page_size,
     )
-    return _stored(pages, target, "film_copies")
+    return _stored(pages, warehouse, "film_copies")
 
 
 def nest_customer_rentals(
@@ -61,7 +61,7 @@ def nest_customer_rentals(
     page_size: int = PAGE_SIZE,
 ) -> DataFrame:
     """Store each customer's rentals, oldest first, in pages that even the busiest account fits."""
-    db = open_tables(spark, source)
+    db, warehouse = open_job(spark, source, target)
     fields = ("rental_id", "inventory_id", "rental_date", "return_date")
     pages = nest_in_pages(
         db["renter"].select("customer_id"),
@@ -75,9 +75,8 @@ def nest_customer_rentals(
     counted = pages.select(
         "customer_id", "page", F.size("rentals").alias("rental_count"), "rentals"
     )
-    return _stored(counted, target, "customer_rentals")
+    return _stored(counted, warehouse, "customer_rentals")
 
 
-def _stored(documents: DataFrame, target: Location | None, name: str) -> DataFrame:
-    warehouse = Warehouse(documents.sparkSession, target)
+def _stored(documents: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
     return warehouse.publish({name: documents}, file_format=DOCUMENTS)[name]

@@ -9,8 +9,8 @@ from reelwright.operators.skew import salted_join
 from reelwright.plans.people import duplicate_accounts
 from reelwright.runtime import run_concurrently, scratch_table
 from reelwright.schema import FOREIGN_KEYS, PRIMARY_KEYS
-from reelwright.sources.tables import Source, Tables, open_tables
-from reelwright.sources.warehouse import Location, Warehouse
+from reelwright.sources.tables import Source, Tables, open_job
+from reelwright.sources.warehouse import Location
 
 _CHILD_TABLES = tuple(key.child for key in FOREIGN_KEYS if key.parent == "renter")
 _CUSTOMER_TABLES = ("renter", *_CHILD_TABLES)
@@ -28,10 +28,10 @@ def propagate_key_changes(
     Ids may be swapped or shifted; such a list must not be applied to its own result. Returns
     every stored account, rental and payment with its customer id before and after.
     """
-    db = open_tables(spark, source)
+    db, warehouse = open_job(spark, source, target)
     changes = scratch_table(changes.select("old_id", "new_id").distinct())
     _refuse_clashes(db, changes)
-    stored = Warehouse(spark, target).publish(_renumbered(db, _CUSTOMER_TABLES, changes))
+    stored = warehouse.publish(_renumbered(db, _CUSTOMER_TABLES, changes))
 
     undo = changes.withColumnRenamed("new_id", "customer_id")
     old_id = F.coalesce("old_id", "customer_id")
@@ -48,11 +48,11 @@ def merge_duplicate_customers(
 
     Each person keeps their lowest id. Returns each stored table's rows and different customers.
     """
-    db = open_tables(spark, source)
+    db, warehouse = open_job(spark, source, target)
     duplicates = duplicate_accounts(db["renter"])
     merged = _renumbered(db, _CHILD_TABLES, duplicates.toDF("old_id", "new_id"))
     merged["renter"] = without_matches(db["renter"], duplicates, "customer_id")
-    stored = Warehouse(spark, target).publish(merged)
+    stored = warehouse.publish(merged)
     return union_all(
         stored[table].agg(
             F.lit(table).alias("table_name"),

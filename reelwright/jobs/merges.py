@@ -18,8 +18,8 @@ from reelwright.operators.updates import latest_per_key, update_by_key, upsert,
 from reelwright.runtime import checkpoint, scratch_table
 from reelwright.schema import FILM_DEFAULTS
 from reelwright.sources import dumps
-from reelwright.sources.tables import Source, open_tables
-from reelwright.sources.warehouse import Location, Warehouse
+from reelwright.sources.tables import Source, open_job
+from reelwright.sources.warehouse import Location
 
 # Of several versions of a rental the last in this order wins. A stored row has no file name, so
 # it loses a tie against any line.
@@ -36,7 +36,7 @@ def merge_rental_dump(
 
     Returns the merged table, with ``action`` as ``inserted``, ``updated`` or ``unchanged``.
     """
-    db = open_tables(spark, source)
+    db, warehouse = open_job(spark, source, target)
     rental = db["rental"]
     decoded = checkpoint(dumps.decode(db["dump_lines"], "rental"))
     versions = dumps.valid_rows(decoded, "rental")
@@ -52,9 +52,7 @@ def merge_rental_dump(
     )
 
     merged = upsert(rental, changes.drop("action"), ["rental_id"])
-    published = Warehouse(spark, target).publish(
-        {"rental": merged, **quarantine_of("rental", decoded)}
-    )
+    published = warehouse.publish({"rental": merged, **quarantine_of("rental", decoded)})
     return (
         published["rental"]
         .join(changes.select("rental_id", "action"), "rental_id", "left")
@@ -73,7 +71,7 @@ def update_customers_with_stamp(
 
     Changes for unknown accounts add nothing. Returns all accounts, with whether ``updated``.
     """
-    db = open_tables(spark, source)
+    db, warehouse = open_job(spark, source, target)
     decoded = checkpoint(dumps.decode(db["dump_lines"], "renter"))
     export_order = ("exported_at", *dumps.LINE_KEY)
     changes = (
@@ -82,9 +80,7 @@ def update_customers_with_stamp(
         .withColumn("last_update", wall_time(run_time))
     )
     renter = update_by_key(db["renter"], changes, "customer_id")
-    stored = Warehouse(spark, target).publish(
-        {"renter": renter, **quarantine_of("renter", decoded)}
-    )
+    stored = warehouse.publish({"renter": renter, **quarantine_of("renter", decoded)})
     return flag_matches(stored["renter"], changes, "customer_id", "updated")
 
 
@@ -100,7 +96,7 @@ def append_films_with_defaults(
     The lines that became films are stored with the catalogue and skipped from then on. Returns
     the whole catalogue, with ``is_new`` for the films that this run added.
     """
-    db = open_tables(spark, source)
+    db, warehouse = open_job(spark, source, target)
     film = db["film"]
     decoded = checkpoint(dumps.decode(db["dump_lines"], "new_film"))
     arrivals = dumps.valid_rows(decoded, "new_film")
@@ -115,7 +111,7 @@ def append_films_with_defaults(
 
     defaults = {**FILM_DEFAULTS, "last_update": wall_time(run_time)}
     catalogue = film.unionByName(with_defaults(numbered, film.schema, defaults))
-    stored = Warehouse(spark, target).publish(
+    stored = warehouse.publish(
         {"film": catalogue, APPENDED_FILMS: appended, **quarantine_of("new_film", decoded)}
     )
     return stored["film"].withColumn("is_new", F.col("film_id") > last_id)

@@ -14,8 +14,8 @@ from reelwright.operators.joins import flag_matches
 from reelwright.plans.audits import audit_foreign_keys
 from reelwright.runtime import run_concurrently, scratch_table, stored_and_counted
 from reelwright.schema import FOREIGN_KEYS, TABLES, ForeignKey
-from reelwright.sources.tables import Source, Tables, open_tables
-from reelwright.sources.warehouse import Location, Warehouse
+from reelwright.sources.tables import Source, Tables, open_job
+from reelwright.sources.warehouse import Location
 
 # The tables below the stores, each after all its parents.
 _GENERATIONS = (
@@ -33,13 +33,12 @@ def remove_orphans_until_valid(
     Nothing is published unless an audit of the written tables finds every foreign key intact.
     Returns each table's size before and after, its direct orphans, and its last wave of removals.
     """
-    db = open_tables(spark, source)
+    db, warehouse = open_job(spark, source, target)
     outputs = {}
     for name, rows in mark_orphans(db).items():
         outputs[name] = rows.where(F.col("wave").isNull()).drop("wave")
         outputs[f"{name}_orphans"] = rows.where(F.col("wave").isNotNull())
 
-    warehouse = Warehouse(spark, target)
     written = run_concurrently(spark, lambda name: warehouse.write(name, outputs[name]), outputs)
     audit = audit_foreign_keys(
         spark, {name: warehouse.current.read(written[name]) for name in TABLES}

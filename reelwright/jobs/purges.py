@@ -17,8 +17,8 @@ from reelwright.plans.short_films import (
     short_film_ids,
 )
 from reelwright.runtime import checkpoint, scratch_table
-from reelwright.sources.tables import Source, Tables, open_tables, row_counts
-from reelwright.sources.warehouse import Location, Warehouse
+from reelwright.sources.tables import Source, Tables, open_job, row_counts
+from reelwright.sources.warehouse import Location
 
 
 def purge_short_films(
@@ -32,9 +32,9 @@ def purge_short_films(
 
     Their copies, credits, category links and payments stay; ``orphans_after_purge`` lists them.
     """
-    db = open_tables(spark, source)
+    db, warehouse = open_job(spark, source, target)
     survivors = _without_films_and_rentals(db, minutes, _short_film_copies(db, minutes))
-    return _counts(db, Warehouse(spark, target).publish(survivors), survivors)
+    return _counts(db, warehouse.publish(survivors), survivors)
 
 
 def purge_short_films_cascade(
@@ -48,12 +48,12 @@ def purge_short_films_cascade(
 
     Payments stay on the books; ``new_orphans`` counts those whose rental was deleted.
     """
-    db = open_tables(spark, source)
+    db, warehouse = open_job(spark, source, target)
     copies = _short_film_copies(db, minutes)
     survivors = _without_films_and_rentals(db, minutes, copies)
     for table in FILM_CHILDREN:
         survivors[table] = without_matches(db[table], short_film_ids(db, minutes), "film_id")
-    stored = {**Warehouse(spark, target).publish(survivors), "payment": db["payment"]}
+    stored = {**warehouse.publish(survivors), "payment": db["payment"]}
 
     deleted_rentals = db["rental"].join(copies, "inventory_id", "left_semi")
     orphans = db["payment"].join(deleted_rentals, "rental_id", "left_semi").agg(F.count("*"))
@@ -69,13 +69,13 @@ def restricted_film_delete(
     minutes: int = SHORT_FILM_MINUTES,
 ) -> DataFrame:
     """Delete the short films that nothing refers to, and list each short film with what does."""
-    db = open_tables(spark, source)
+    db, warehouse = open_job(spark, source, target)
     is_unused = F.greatest("copies", "credits", "categories") == 0
     verdicts = checkpoint(
         short_film_dependents(spark, db, minutes=minutes).withColumn("deleted", is_unused)
     )
     catalogue = without_matches(db["film"], verdicts.where("deleted"), "film_id")
-    Warehouse(spark, target).publish({"film": catalogue})
+    warehouse.publish({"film": catalogue})
     return verdicts
 
 

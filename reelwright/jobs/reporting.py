@@ -15,7 +15,7 @@ from reelwright.plans import reports
 from reelwright.plans.views import customer_list
 from reelwright.runtime import checkpoint, run_concurrently, scratch_table
 from reelwright.schema import TABLES
-from reelwright.sources.tables import Source, Tables, open_tables
+from reelwright.sources.tables import Source, Tables, open_job
 from reelwright.sources.warehouse import Location, Warehouse
 
 
@@ -76,8 +76,7 @@ def run_reports(spark: SparkSession, source: Source, target: Location | None = N
 
     Returns a row per report line, with its ``position`` in that report's own order.
     """
-    db = open_tables(spark, source)
-    warehouse = Warehouse(spark, target)
+    db, warehouse = open_job(spark, source, target)
     needed = normalized(db, [name for name in TABLES if name != "store"])
     store_collections(warehouse, {**needed, "customer_list": customer_list(spark, db)})
 
@@ -93,8 +92,8 @@ def run_sql_reports(
     spark: SparkSession, source: Source, target: Location | None = None
 ) -> DataFrame:
     """Produce the twelve control reports from the source tables, and return a row per line."""
-    stored = _store_reports(Warehouse(spark, target), open_tables(spark, source), CONTROL_REPORTS)
-    return _lines(stored, CONTROL_REPORTS)
+    db, warehouse = open_job(spark, source, target)
+    return _lines(_store_reports(warehouse, db, CONTROL_REPORTS), CONTROL_REPORTS)
 
 
 def report_shelf(warehouse: Warehouse) -> Warehouse:

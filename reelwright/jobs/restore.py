@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from reelwright.runtime import checkpoint, scratch_table
 from reelwright.schema import DUMP_LAYOUTS, TABLES
 from reelwright.sources import dumps
-from reelwright.sources.tables import Source, open_tables, row_counts
+from reelwright.sources.tables import Source, open_job, row_counts
 from reelwright.sources.warehouse import Location, Warehouse
 
 QUARANTINE = "quarantine"
@@ -21,8 +21,9 @@ QUARANTINE = "quarantine"
 
 def restore_dump(spark: SparkSession, source: Source, target: Location | None = None) -> DataFrame:
     """Load every kind of dump file, and report files, lines, loaded and rejected rows per kind."""
-    warehouse = _staging_warehouse(spark, target, DUMP_LAYOUTS)
-    lines = open_tables(spark, source)["dump_lines"]
+    db, warehouse = open_job(spark, source, target)
+    _refuse_to_replace_whole_tables(warehouse, DUMP_LAYOUTS)
+    lines = db["dump_lines"]
     decoded = scratch_table(dumps.decode(lines))
     tables = {table: _loaded_rows(decoded, table) for table in DUMP_LAYOUTS}
     stored = warehouse.publish({**tables, QUARANTINE: dumps.rejected_lines(decoded)})
@@ -51,9 +52,10 @@ def load_dump(
 
     A table that the schema lacks needs ``columns``, as in ``id bigint NOT NULL, name string``.
     """
-    warehouse = _staging_warehouse(spark, target, [table])
+    db, warehouse = open_job(spark, source, target)
+    _refuse_to_replace_whole_tables(warehouse, [table])
     layout = StructType.fromDDL(columns) if columns else {**TABLES, **DUMP_LAYOUTS}[table]
-    decoded = checkpoint(dumps.decode(open_tables(spark, source)["dump_lines"], table, layout))
+    decoded = checkpoint(dumps.decode(db["dump_lines"], table, layout))
     loaded = {table: _loaded_rows(decoded, table), **quarantine_of(table, decoded)}
     return warehouse.publish(loaded)[table]
 
@@ -79,8 +81,9 @@ def quarantine_dump_lines(
 
     The reason is ``unknown_table``, ``field_count``, ``missing_value`` or ``bad_value``.
     """
-    rejected = dumps.rejected_lines(dumps.decode(open_tables(spark, source)["dump_lines"]))
-    return Warehouse(spark, target).publish({QUARANTINE: rejected})[QUARANTINE]
+    db, warehouse = open_job(spark, source, target)
+    rejected = dumps.rejected_lines(dumps.decode(db["dump_lines"]))
+    return warehouse.publish({QUARANTINE: rejected})[QUARANTINE]
 
 
 def quarantine_of(table: str, decoded: DataFrame) -> dict[str, DataFrame]:
@@ -88,15 +91,10 @@ def quarantine_of(table: str, decoded: DataFrame) -> dict[str, DataFrame]:
     return {f"{table}_{QUARANTINE}": dumps.rejected_lines(decoded)}
 
 
-def _staging_warehouse(
-    spark: SparkSession, target: Location | None, tables: Iterable[str]
-) -> Warehouse:
-    """Open the target, unless the dumped rows would take the place of a whole table there."""
-    warehouse = Warehouse(spark, target)
+def _refuse_to_replace_whole_tables(warehouse: Warehouse, tables: Iterable[str]) -> None:
     for table in tables:
         if table in warehouse.current and "line_no" not in warehouse.current[table].columns:
             raise ValueError(f"The target's {table} table was not loaded from dumps; use another")
-    return warehouse
 
 
 def _loaded_rows(decoded: DataFrame, table: str) -> DataFrame:

@@ -9,7 +9,7 @@ from reelwright.operators.comparison import count_changes
 from reelwright.operators.frames import union_all
 from reelwright.plans.views import VIEWS, all_views
 from reelwright.sources.formats import DOCUMENTS
-from reelwright.sources.tables import Source, Tables, open_tables, row_counts
+from reelwright.sources.tables import Source, Tables, open_job, row_counts
 from reelwright.sources.warehouse import Location, Snapshot, Warehouse
 
 
@@ -17,7 +17,8 @@ def materialize_views(
     spark: SparkSession, source: Source, target: Location | None = None
 ) -> DataFrame:
     """Store all views as the source gives them now, in one step, and count their documents."""
-    stored = _publish_views(Warehouse(spark, target), open_tables(spark, source))
+    db, warehouse = open_job(spark, source, target)
+    stored = _publish_views(warehouse, db)
     return row_counts(stored, [name for name in VIEWS if name in stored])
 
 
@@ -32,8 +33,7 @@ def refresh_stale_views(
 
     The comparison is with the views that the target holds; if it has none, they are stored first.
     """
-    db = open_tables(spark, source)
-    warehouse = Warehouse(spark, target)
+    db, warehouse = open_job(spark, source, target)
     if not all(name in warehouse.current for name in VIEWS):
         _publish_views(warehouse, db)
     frozen = warehouse.current

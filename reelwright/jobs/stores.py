@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelwright.operators.frames import summary_frame
 from reelwright.operators.updates import update_rows
 from reelwright.sources.formats import DOCUMENTS
-from reelwright.sources.tables import Source, Tables, open_tables
+from reelwright.sources.tables import Source, Tables, open_job
 from reelwright.sources.warehouse import Location, Snapshot, Warehouse
 
 _log = logging.getLogger(__name__)
@@ -49,10 +49,10 @@ def insert_store(
     store: NewStore = NEW_STORE,
 ) -> DataFrame:
     """Add a store document with only its own fields, and read both shapes back as one table."""
-    stores = open_tables(spark, source)["store"]
-    _, addition = _admit(stores, store)
-    warehouse = Warehouse(spark, target)
-    return warehouse.publish({"store": stores}, append=addition, file_format=DOCUMENTS)["store"]
+    db, warehouse = open_job(spark, source, target)
+    _, addition = _admit(db["store"], store)
+    stored = warehouse.publish({"store": db["store"]}, append=addition, file_format=DOCUMENTS)
+    return stored["store"]
 
 
 def open_store_and_transfer(
@@ -66,8 +66,8 @@ def open_store_and_transfer(
 
     Copies on loan move too. The old stores remain, with their customers and staff.
     """
-    db = open_tables(spark, source)
-    stored = publish_transfer(Warehouse(spark, target), db, store)
+    db, warehouse = open_job(spark, source, target)
+    stored = publish_transfer(warehouse, db, store)
     check_transfer(stored, store.address)
     earlier = db["inventory"].select("inventory_id", F.col("store_id").alias("old_store_id"))
     return (

@@ -7,8 +7,8 @@ from reelwright.jobs.credentials import compare_passwords, with_random_passwords
 from reelwright.jobs.reporting import report_shelf
 from reelwright.jobs.stores import NEW_STORE, NewStore, check_transfer, publish_transfer
 from reelwright.operators.frames import summary_frame
-from reelwright.sources.tables import Source, open_tables
-from reelwright.sources.warehouse import Location, Warehouse
+from reelwright.sources.tables import Source, open_job
+from reelwright.sources.warehouse import Location
 
 
 def run_updates(
@@ -23,8 +23,7 @@ def run_updates(
     Both changes are then verified from what was stored. The hashes before and after go to the
     ``password_changes`` report, and one row of totals is returned.
     """
-    db = open_tables(spark, source)
-    warehouse = Warehouse(spark, target)
+    db, warehouse = open_job(spark, source, target)
     stored = publish_transfer(warehouse, db, store, staff=with_random_passwords(db["staff"]))
 
     changes = {"password_changes": compare_passwords(db["staff"], stored["staff"])}

@@ -14,7 +14,7 @@ from reelwright.functions.dates import day_of
 from reelwright.models.quality import publish_with_quality
 from reelwright.plans import trade
 from reelwright.runtime import checkpoint
-from reelwright.sources.tables import Source, open_tables
+from reelwright.sources.tables import Source, open_job
 from reelwright.sources.warehouse import Location
 
 WEEKS = 4
@@ -42,7 +42,7 @@ def forecast_category_rentals(
     ``category_forecast_quality`` gives the summed absolute error against ``actual_rentals``,
     beside that of giving every day the category's mean of the last four weeks.
     """
-    db = open_tables(spark, source)
+    db, warehouse = open_job(spark, source, target)
     categories = trade.copies(db).join(db["film_category"], "film_id")
     daily = checkpoint(
         db["rental"]
@@ -68,7 +68,9 @@ def forecast_category_rentals(
         F.sum(F.abs(F.col("forecast_rentals") - F.col("actual_rentals"))).alias("error"),
         F.sum(F.abs(F.col("flat_rentals") - F.col("actual_rentals"))).alias("baseline_error"),
     )
-    return publish_with_quality(target, "category_forecast", forecast.drop("flat_rentals"), quality)
+    return publish_with_quality(
+        warehouse, "category_forecast", forecast.drop("flat_rentals"), quality
+    )
 
 
 def _forecast(past: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from reelwright.operators.frames import summary_frame
 from reelwright.operators.skew import salted_join
 from reelwright.plans import trade
 from reelwright.runtime import checkpoint, run_concurrently, scratch_table
-from reelwright.sources.tables import Source, open_tables
+from reelwright.sources.tables import Source, open_job
 from reelwright.sources.warehouse import Location
 
 # Whose record is kept, and how many average rentals each record starts with.
@@ -42,9 +42,10 @@ def predict_late_returns(
     ``was_late`` is the true outcome, null while the rental is open. ``late_returns_quality`` gives
     the area under the ROC curve, and the mean probability beside the share that was late.
     """
+    db, warehouse = open_job(spark, source, target)
     split = wall_time(cutoff)
     rentals = scratch_table(
-        trade.rentals_with_terms(open_tables(spark, source)).select(
+        trade.rentals_with_terms(db).select(
             "rental_id",
             *_PRIOR_RENTALS,
             (F.col("return_date") > due_date()).alias("was_late"),
@@ -63,7 +64,7 @@ def predict_late_returns(
     predictions = checkpoint(
         new_rentals.select("rental_id", probability.alias("late_probability"), "was_late")
     )
-    return publish_with_quality(target, "late_returns", predictions, _quality(predictions))
+    return publish_with_quality(warehouse, "late_returns", predictions, _quality(predictions))
 
 
 def _record(history: DataFrame, key: str) -> DataFrame:

@@ -4,16 +4,15 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from reelwright.sources.warehouse import Location, Warehouse
+from reelwright.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
 
 
 def publish_with_quality(
-    target: Location | None, name: str, output: DataFrame, quality: DataFrame
+    warehouse: Warehouse, name: str, output: DataFrame, quality: DataFrame
 ) -> DataFrame:
     """Publish ``<name>`` and the one-row ``<name>_quality``, log that row and return the output."""
-    warehouse = Warehouse(output.sparkSession, target)
     stored = warehouse.publish({name: output, f"{name}_quality": quality})
     _log.info("Quality of %s: %s", name, stored[f"{name}_quality"].first().asDict())
     return stored[name]

@@ -23,7 +23,7 @@ from reelwright.operators.ranking import highest_first, top_k_per_group
 from reelwright.operators.running import number_rows, number_rows_per_group
 from reelwright.plans import trade
 from reelwright.runtime import checkpoint, shuffle_partitions
-from reelwright.sources.tables import Source, open_tables
+from reelwright.sources.tables import Source, open_job
 from reelwright.sources.warehouse import Location
 
 _RANKS_PER_BLOCK = 1_000
@@ -42,7 +42,7 @@ def recommend_films(
     ``recommendations_quality`` gives the share of returning customers who then rented a suggested
     film, beside the same for suggesting the chain's most popular unseen films.
     """
-    db = open_tables(spark, source)
+    db, warehouse = open_job(spark, source, target)
     rentals = db["rental"].join(trade.copies(db), "inventory_id")
     is_past = F.col("rental_date") < wall_time(cutoff)
     visits = checkpoint(
@@ -66,7 +66,7 @@ def recommend_films(
 
     later = rentals.where(~is_past)
     quality = _hit_rates(later, customers, hit_rate=personal, baseline_hit_rate=popular)
-    return publish_with_quality(target, "recommendations", personal, quality)
+    return publish_with_quality(warehouse, "recommendations", personal, quality)
 
 
 def _usual_stores(visits: DataFrame) -> DataFrame:

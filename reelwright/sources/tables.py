@@ -1,6 +1,7 @@
 """Turns the ``source`` argument of a query or job into named DataFrames."""
 
 import os
+from collections import ChainMap
 from collections.abc import Iterable, Iterator, Mapping
 from functools import cached_property
 
@@ -36,6 +37,8 @@ class ParquetFolder(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         """Opening a table lists all its files, so each is opened only once."""
+        if name not in self:
+            raise KeyError(f"{self._folder} has no table {name}")
         if name not in self._opened:
             self._opened[name] = self._spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
         return self._opened[name]
@@ -51,16 +54,28 @@ class ParquetFolder(Mapping[str, DataFrame]):
 
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:
-    """The tables of a warehouse, of a folder of Parquet tables, or of a mapping of DataFrames."""
+    """The tables of a warehouse, of a folder of Parquet tables, or of a mapping of DataFrames.
+
+    Where jobs have published into a folder of Parquet tables, their versions cover the originals.
+    """
     if isinstance(source, Mapping):
         return source
-    published = Warehouse(spark, source).current
-    if published.version:
-        return published
-    folder = ParquetFolder(spark, source)
-    if not folder:
+    tables = ChainMap(Warehouse(spark, source).current, ParquetFolder(spark, source))
+    if not tables:
         raise FileNotFoundError(f"{source} holds neither a warehouse nor any known Parquet table")
-    return folder
+    return tables
+
+
+def open_job(
+    spark: SparkSession, source: Source, target: Location | None
+) -> tuple[Tables, Warehouse]:
+    """A job's source tables and its target.
+
+    The target is opened first. If both are one warehouse and another job publishes to it from
+    here on, this job is refused rather than undoing that work.
+    """
+    warehouse = Warehouse(spark, target)
+    return open_tables(spark, source), warehouse
 
 
 def row_counts(db: Tables, names: Iterable[str], count: str = "row_count") -> DataFrame:

@@ -66,9 +66,12 @@ class Snapshot(Mapping[str, DataFrame]):
     version: int = 0
     stored: dict[str, StoredTable] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
+    _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.read(self.stored[name])
+        if name not in self._opened:
+            self._opened[name] = self.read(self.stored[name])
+        return self._opened[name]
 
     def __contains__(self, name: object) -> bool:
         return name in self.stored

@@ -35,7 +35,7 @@ def read_feed(warehouse: Warehouse, source: Location, table: str) -> DataFrame:
     tables = ParquetFolder(spark, source)
     folder = tables.path(table)
     if not files.is_folder(spark, folder):
-        folder = _cut_into_files(warehouse, table, tables[table])
+        folder = _cut_into_files(warehouse, tables, table)
     share = math.ceil(files.count_files(spark, folder) / BACKLOG_BATCHES)
     files_per_batch = min(max(share, 1), MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
@@ -67,14 +67,19 @@ def catch_up(
         query.stop()
 
 
-def _cut_into_files(warehouse: Warehouse, table: str, rows: DataFrame) -> str:
-    """The folder with ``rows`` in pieces, as they were entered; without rows, an empty folder."""
-    feeds = Warehouse(warehouse.spark, f"{warehouse.root}/_feeds")
+def _cut_into_files(warehouse: Warehouse, tables: ParquetFolder, table: str) -> str:
+    """The folder with the table in pieces, as it was entered; without rows, an empty folder."""
+    spark = warehouse.spark
+    feeds = Warehouse(spark, f"{warehouse.root}/_feeds")
+    written_at = files.modification_time(spark, tables.path(table))
     if table not in feeds.current:
-        piece_rows = min(math.ceil(rows.count() / BACKLOG_BATCHES), MAX_ROWS_PER_PIECE)
-        feeds.commit({table: feeds.write(table, rows, maxRecordsPerFile=piece_rows)})
+        piece_rows = min(math.ceil(tables[table].count() / BACKLOG_BATCHES), MAX_ROWS_PER_PIECE)
+        pieces = feeds.write(table, tables[table], maxRecordsPerFile=piece_rows)
+        feeds.commit({table: pieces}, progress={table: written_at})
+    if feeds.current.progress[table] != written_at:
+        raise ValueError(f"{tables.path(table)} was rewritten; a growing feed must be a directory")
     folders = feeds.current.paths(feeds.current.stored[table])
-    return folders[0] if folders else scratch_folder(warehouse.spark)
+    return folders[0] if folders else scratch_folder(spark)
 
 
 @contextmanager

@@ -15,7 +15,7 @@ from reelwright.plans.billing import earns_reward, monthly_payments
 from reelwright.runtime import checkpoint
 from reelwright.schema import BOOKING, TABLES
 from reelwright.sources.formats import DOCUMENTS
-from reelwright.sources.tables import open_tables
+from reelwright.sources.tables import open_job
 from reelwright.sources.warehouse import Location, Warehouse
 from reelwright.streaming.feeds import catch_up, read_feed
 from reelwright.streaming.live_tables import LiveTable
@@ -46,8 +46,8 @@ def stream_revenue_per_staff(
     spark: SparkSession, source: Location, target: Location | None = None
 ) -> DataFrame:
     """Keep each clerk's bookings, revenue and last payment current, without double bookings."""
-    warehouse = Warehouse(spark, target)
-    names = open_tables(spark, source)["staff"].select("staff_id", "first_name", "last_name")
+    db, warehouse = open_job(spark, source, target)
+    names = db["staff"].select("staff_id", "first_name", "last_name")
     totals = (
         read_feed(warehouse, source, "payment")
         .select(*BOOKING)
@@ -74,8 +74,7 @@ def stream_daily_store_sales(
     Each batch is summed per rental before it meets the large static tables, which a stream-static
     join could not do, and its sums are then added to the stored days that it touches.
     """
-    db = open_tables(spark, source)
-    warehouse = Warehouse(spark, target)
+    db, warehouse = open_job(spark, source, target)
     columns = "store_id bigint, day date, payments bigint, total_sales decimal(18,2)"
     warehouse.declare(DAILY_STORE_SALES.base, StructType.fromDDL(columns))
     key = list(DAILY_STORE_SALES.key)
@@ -109,14 +108,13 @@ def stream_monthly_rewards(
 ) -> DataFrame:
     """Keep every month's rewarded customers current, withdrawing a reward that a refund undoes."""
     qualifies = earns_reward(min_purchases, min_amount)
-    warehouse = Warehouse(spark, target)
-    renter = open_tables(spark, source)["renter"]
+    db, warehouse = open_job(spark, source, target)
     months = monthly_payments(read_feed(warehouse, source, "payment"))
     # Purchases only ever rise, so a month with too few has no reward to withdraw.
     candidates = months.where(F.col("purchases") > min_purchases)
     return MONTHLY_REWARDS.follow(
         warehouse,
         candidates,
-        enrich=lambda changed: changed.join(renter, "customer_id", "left_semi"),
+        enrich=lambda changed: changed.join(db["renter"], "customer_id", "left_semi"),
         remove=~qualifies,
     )

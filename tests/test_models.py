@@ -99,9 +99,8 @@ def test_a_tiny_history_still_gives_a_probability(spark, tables, kept_days):
 
 
 def test_the_forecast_beats_a_flat_mean_without_seeing_the_future(spark, db, target):
-    rentals = db["rental"].join(trade.copies(db), "inventory_id").join(
-        db["film_category"], "film_id"
-    )
+    copies = trade.copies(db).join(db["film_category"], "film_id")
+    rentals = db["rental"].join(copies, "inventory_id")
     counts = Counter(
         (c, begun.date()) for c, begun in rows_of(rentals.select("category_id", "rental_date"))
     )

@@ -12,7 +12,7 @@ from reelwright.operators.frames import summary_frame
 from reelwright.sources.warehouse import Warehouse
 from reelwright.statements import statement
 from reelwright.streaming import live_tables, payments, rentals
-from tests.builders import deliver, dump_file, dump_text
+from tests.builders import deliver, dump_file, dump_text, write_tables
 from tests.support import assert_same_rows, rows_of, run_sql, stopped_before_commit
 
 STREAMS = [
@@ -59,6 +59,12 @@ def test_payments_that_a_batch_job_migrated_are_not_streamed_in_again(spark, lan
         payments.stream_migrate_payments(spark, source, target)
 
 
+def test_a_single_file_that_was_rewritten_is_refused_not_ignored(spark, landing, target):
+    payments.stream_migrate_payments(spark, write_tables(landing, payment=[{}]), target)
+    with pytest.raises(ValueError, match="was rewritten"):
+        payments.stream_migrate_payments(spark, write_tables(landing, payment=[{}, {}]), target)
+
+
 def test_a_double_booking_counts_once_even_after_a_restart(spark, landing, target):
     source = deliver(landing, staff=[{}], payment=[{"payment_id": 1}])
     payments.stream_revenue_per_staff(spark, source, target)

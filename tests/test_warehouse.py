@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from reelwright import runtime
 from reelwright.sources.formats import DOCUMENTS
-from reelwright.sources.tables import open_tables
+from reelwright.sources.tables import open_job, open_tables
 from reelwright.sources.warehouse import ConcurrentPublishError, Warehouse
+from tests.builders import write_tables
 from tests.support import files_under, rows_of, stored_documents
 
 
@@ -69,6 +70,22 @@ def test_the_slower_of_two_writers_is_refused(spark, target):
     assert open_tables(spark, target)["numbers"].count() == 1
 
 
+def test_a_change_in_place_does_not_undo_one_made_since_it_read(spark, target):
+    Warehouse(spark, target).publish({"numbers": spark.range(1)})
+    db, warehouse = open_job(spark, target, target)
+    Warehouse(spark, target).publish({"numbers": spark.range(2)})
+    with pytest.raises(ConcurrentPublishError):
+        warehouse.publish({"numbers": db["numbers"]})
+
+
+def test_published_tables_cover_the_parquet_tables_of_their_folder(spark, tmp_path):
+    folder = write_tables(tmp_path, actor=[{}, {}], film=[{}])
+    db, warehouse = open_job(spark, folder, folder)
+    warehouse.publish({"actor": db["actor"].where("actor_id = 2")})
+    changed = open_tables(spark, folder)
+    assert (db["actor"].count(), changed["actor"].count(), changed["film"].count()) == (2, 1, 1)
+
+
 def test_a_table_name_cannot_lead_out_of_the_warehouse(spark, tmp_path, target):
     stored = Warehouse(spark, target).publish({"../outside": spark.range(1)})
     assert stored["../outside"].count() == 1
