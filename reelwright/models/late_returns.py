@@ -27,7 +27,7 @@ from reelwright.sources.warehouse import Location
 _PRIOR_RENTALS = {"customer_id": 4, "film_id": 20, "rental_duration": 20}
 
 # Predictions are grouped this finely to measure the area under the ROC curve.
-_PROBABILITY_DIGITS = 4
+_PROBABILITY_DIGITS = 3
 
 
 def predict_late_returns(

@@ -128,11 +128,12 @@ def _without_verb_ending(word: Column) -> Column:
     )
 
 
-def _with_suffix_replaced(word: Column, suffixes: Mapping[str, str], region: str) -> Column:
+def _with_suffix_replaced(word: Column, suffixes: Mapping[str, str], before_region: str) -> Column:
     """Replace the longest of ``suffixes`` if it lies in the region; never try a shorter one."""
     longest = f"(?:{'|'.join(suffixes)})$"
     suffix, root = F.regexp_extract(word, longest, 0), F.regexp_replace(word, longest, "")
-    applies = word.rlike(longest) & root.rlike(f"^{region}")
+    region_start = F.length(F.regexp_substr(word, F.lit(f"^{before_region}")))
+    applies = word.rlike(longest) & (F.length(root) >= region_start)
     for special, before in _ONLY_AFTER.items():
         if special in suffixes:
             applies &= (suffix != special) | root.rlike(before)

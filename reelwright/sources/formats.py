@@ -39,3 +39,9 @@ def read_folders(
         return spark.range(0).select(nulls)
     reader = spark.read.schema(schema).format(file_format).options(**_READ_OPTIONS[file_format])
     return reader.load(list(folders))
+
+
+def count_rows(spark: SparkSession, folders: Sequence[str], file_format: str) -> int:
+    """How many rows ``folders`` hold. Documents are counted as lines, without parsing them."""
+    reader = spark.read.format("text" if file_format == DOCUMENTS else file_format)
+    return reader.load(list(folders)).count() if folders else 0

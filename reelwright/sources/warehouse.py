@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from reelwright.runtime import run_concurrently, scratch_folder, stored_and_counted
 from reelwright.sources import files
-from reelwright.sources.formats import PARQUET, read_folders, write_folder
+from reelwright.sources.formats import PARQUET, count_rows, read_folders, write_folder
 
 Location = str | os.PathLike
 
@@ -87,6 +87,10 @@ class Snapshot(Mapping[str, DataFrame]):
         schema = StructType.fromJson({"fields": table.fields})
         return read_folders(self.spark, self.paths(table), schema, table.file_format)
 
+    def recount(self, table: StoredTable) -> int:
+        """Count the rows in the files themselves, whatever the manifest says."""
+        return count_rows(self.spark, self.paths(table), table.file_format)
+
     def paths(self, table: StoredTable) -> list[str]:
         return [f"{self.root}/{folder}" for folder in table.folders]
 

@@ -66,7 +66,7 @@ def test_open_rentals_stay_open_when_filling_is_off(spark, tables, target):
 
 
 def test_a_collection_with_the_wrong_count_is_not_published(spark, tables, target):
-    with mock.patch.object(Snapshot, "read", return_value=spark.range(1)):
+    with mock.patch.object(Snapshot, "recount", return_value=1):
         with pytest.raises(migration.CountMismatchError):
             migration.migrate_films(spark, tables(film=[{}, {}]), target)
     assert "film" not in Warehouse(spark, target).current

@@ -53,6 +53,26 @@ def test_everyone_gets_ten_unseen_films_or_all_there_are(spark, request, dataset
         assert list(scores) == sorted(scores, reverse=True)
 
 
+def test_suggestions_are_those_that_scoring_every_film_would_give(spark, db):
+    past = db["rental"].where(F.col("rental_date") < wall_time(MODEL_CUTOFF))
+    rentals = past.join(trade.copies(db), "inventory_id")
+    visits = set(rows_of(rentals, "customer_id", "store_id", "film_id"))
+    seen, _ = films_rented(db)
+    fans = Counter(film for films in seen.values() for film in films)
+    stores_of, films_at = defaultdict(Counter), defaultdict(Counter)
+    for customer, store, film in sorted(visits):
+        stores_of[customer][store] += 1
+        films_at[store][film] += 1
+    loyalty = sum(max(stores.values()) for stores in stores_of.values()) / (len(visits) + 1)
+
+    for customer, suggestions in suggestions_by_customer(recommend_films(spark, db)).items():
+        shelf = films_at[stores_of[customer].most_common(1)[0][0]]
+        near, far = loyalty / shelf.total(), (1 - loyalty) / len(visits)
+        scores = [near * shelf[film] + far * fans[film] for film in fans.keys() - seen[customer]]
+        best = sorted(scores, reverse=True)[:10]
+        assert [score for _, _, score in suggestions] == pytest.approx(best)
+
+
 def test_suggestions_beat_the_most_popular_films_without_seeing_the_future(spark, db, target):
     result = recommend_films(spark, db, target)
     lists, (seen, later) = suggestions_by_customer(result), films_rented(db)

@@ -1,8 +1,11 @@
+import itertools
+
 import pytest
 
 from reelwright.operators.frames import summary_frame
 from reelwright.operators.stemming import with_stems
 from reelwright.plans import search
+from tests import plain_stemmer
 from tests.support import rows_of
 
 # Words with their Porter2 stems, covering every step of the algorithm.
@@ -30,6 +33,27 @@ def test_english_stems(spark):
     assert dict(rows_of(with_stems(words, "word", "stem"))) == expected
 
 
+def test_stems_of_made_up_words_match_the_algorithm_done_step_by_step(spark):
+    roots = "b a y ay yy ab hop hopp row fall commun gener geol consol adopt é eye tr".split()
+    derived = [
+        "",
+        "e",
+        "y",
+        "l",
+        "at",
+        *plain_stemmer.STEP_2,
+        *plain_stemmer.STEP_3,
+        *plain_stemmer.STEP_4,
+    ]
+    inflected = ["", *"s es ies ied sses us ed eed ing ly edly eedly ingly ness ity".split()]
+    made_up = {
+        "".join(parts) for parts in itertools.product(["", *roots], derived, inflected)
+    } - {""}
+    words = summary_frame(spark, [(word,) for word in made_up], "word string")
+    stems = rows_of(with_stems(words.repartition(4), "word", "stem"))
+    assert [pair for pair in stems if pair[1] != plain_stemmer.stem(pair[0])] == []
+
+
 def test_a_search_vector_counts_stop_words_and_lists_compounds_whole_and_in_parts(spark, tables):
     db = tables(
         film=[
