@@ -24,6 +24,8 @@ from reelwright.sources.relational import Database
 from reelwright.sources.tables import Source, open_tables
 from reelwright.sources.warehouse import Location
 
+_log = logging.getLogger(__name__)
+
 # How an argument of each type is given on the command line.
 _OPTION_FORMS = {
     Source: {"action": "append", "metavar": "FOLDER", "help": "repeat to lay one over another"},
@@ -53,12 +55,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     command = commands()[options["command"]]
     spark = SparkSession.builder.appName(f"reelwright {options['command']}").getOrCreate()
-    arguments = {
-        parameter.name: _argument(spark, parameter, options)
-        for parameter in _parameters(command)
-        if parameter.name in options
-    }
-    result = command(spark, **arguments)
+    parameters = _parameters(command)
+    if dates := [f"{p.name} {options[p.name]}" for p in parameters if isinstance(p.default, date)]:
+        _log.info("Using %s", ", ".join(dates))
+    result = command(spark, **{p.name: _argument(spark, p, options) for p in parameters})
     if options["output"]:
         result.write.parquet(options["output"])
     else:
@@ -97,12 +97,7 @@ def _parser() -> argparse.ArgumentParser:
         purpose = inspect.getdoc(command)
         options = subparsers.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         for parameter in _parameters(command):
-            options.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                required=parameter.default is parameter.empty,
-                default=argparse.SUPPRESS,
-                **_OPTION_FORMS[parameter.annotation],
-            )
+            options.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
             if parameter.annotation == Source:
                 options.add_argument("--dump-files", metavar="FOLDER", help="read as dump_lines")
             if parameter.annotation is Database:
@@ -112,6 +107,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _option(parameter: inspect.Parameter) -> dict:
+    form = _OPTION_FORMS[parameter.annotation]
+    if parameter.default is parameter.empty:
+        return {"required": True, **form}
+    return {"default": parameter.default, "help": "default: %(default)s", **form}
+
+
 def _argument(spark: SparkSession, parameter: inspect.Parameter, options: dict) -> object:
     value = options[parameter.name]
     if parameter.annotation == Source:

@@ -1,4 +1,4 @@
-"""How likely a rental is to come back late, judged at checkout.
+"""How likely a rental is to come back late, as seen at checkout.
 
 A logistic regression weighs three records of lateness: the customer's, the film's, and that of
 all films with the same rental period. A short record is pulled towards the chain's average, which
@@ -98,9 +98,10 @@ def _fit(history: DataFrame, average: float) -> Column:
     examples = checkpoint(
         history.select(features.alias("features"), F.col("was_late").cast("double").alias("label"))
     )
-    model = LogisticRegression(regParam=1e-4, maxIter=30).fit(
-        examples.withColumn("features", array_to_vector("features"))
-    )
+    # A record that all rentals share differs only by the row left out of it. Standardising would
+    # blow that difference up into the answer.
+    regression = LogisticRegression(regParam=1e-3, standardization=False, maxIter=30)
+    model = regression.fit(examples.withColumn("features", array_to_vector("features")))
     score = F.lit(round(model.intercept, 4))
     for key, weight in zip(_PRIOR_RENTALS, model.coefficients, strict=True):
         score += round(float(weight), 4) * _log_odds(key, average, without_own=False)

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 def lookup(
     rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to an aggregate that was grouped by the join key.
+    """Join ``rows`` to a smaller table that was itself just grouped or joined by the same key.
 
-    Spark would run such a join in the aggregate's own stage, where it cannot split a hot key.
-    Rebalancing the aggregate, which has one row per key, gives the join a stage of its own.
+    Spark would run the join in that table's own stage, where it cannot split a hot key.
+    Rebalancing the smaller table gives the join a stage of its own.
     """
     return rows.join(per_key.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 

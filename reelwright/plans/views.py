@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelwright.functions.money import sum_totals
 from reelwright.functions.text import capitalized, comma_list, full_name
+from reelwright.operators.joins import lookup
 from reelwright.operators.ranking import highest_first
 from reelwright.plans import trade
 from reelwright.sources.tables import Source, Tables, open_tables
@@ -22,8 +23,7 @@ def actor_info(spark: SparkSession, source: Source) -> DataFrame:
     db = open_tables(spark, source)
     titles = db["film"].select("film_id", "title").join(db["film_category"], "film_id")
     filmographies = (
-        db["film_actor"]
-        .join(titles, "film_id")
+        lookup(db["film_actor"], titles, "film_id")
         .groupBy("actor_id", "category_id", "category_name")
         .agg(F.concat("category_name", F.lit(": "), comma_list("title")).alias("piece"))
         .groupBy("actor_id")

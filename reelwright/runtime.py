@@ -9,7 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from reelwright.sources import files
+from reelwright import files
 
 _Key = TypeVar("_Key")
 _Result = TypeVar("_Result")

@@ -38,7 +38,7 @@ cells AS (
         WHERE len(fields) = len(specs)
     )
 ),
-judged AS (
+tested AS (
     SELECT *, CASE
         WHEN value IS NULL THEN len(spec) = 3
         WHEN spec[2] = 'text' THEN true
@@ -63,7 +63,7 @@ verdicts AS (
            arg_min(spec[1], position) FILTER (NOT is_valid) AS column_name,
            arg_min(if(value IS NULL, 'missing_value', 'bad_value'), position)
                FILTER (NOT is_valid) AS fault
-    FROM judged
+    FROM tested
     GROUP BY file_name, line_no
 )
 SELECT file_name, line_no, table_name,

@@ -8,9 +8,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwright import files
 from reelwright.operators.frames import union_all
 from reelwright.schema import DUMP_LINES, TABLES
-from reelwright.sources import files
 from reelwright.sources.warehouse import Location, Warehouse
 
 Tables = Mapping[str, DataFrame]

@@ -20,8 +20,8 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reelwright import files
 from reelwright.runtime import run_concurrently, scratch_folder, stored_and_counted
-from reelwright.sources import files
 from reelwright.sources.formats import PARQUET, count_rows, read_folders, write_folder
 
 Location = str | os.PathLike

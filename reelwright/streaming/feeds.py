@@ -6,8 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelwright import files
 from reelwright.runtime import scratch_folder
-from reelwright.sources import files
 from reelwright.sources.tables import SCHEMAS, ParquetFolder
 from reelwright.sources.warehouse import Location, Warehouse
 

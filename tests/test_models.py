@@ -109,6 +109,14 @@ def test_late_returns_are_ranked_well_and_calibrated_without_seeing_the_future(s
     assert_same_rows(predict_late_returns(spark, blind).drop("was_late"), result.drop("was_late"))
 
 
+def test_one_rental_period_for_all_films_does_not_mislead_the_model(spark, db, target):
+    films = db["film"].withColumn("rental_duration", F.lit(4))
+    predict_late_returns(spark, {**db, "film": films}, target)
+    quality = open_tables(spark, target)["late_returns_quality"].first()
+    assert quality["area_under_roc"] > 0.7
+    assert quality["mean_probability"] == pytest.approx(quality["late_share"], abs=0.03)
+
+
 @pytest.mark.parametrize("kept_days", [[], [1], [9], [1, 9]])
 def test_a_tiny_history_still_gives_a_probability(spark, tables, kept_days):
     history = [{"return_date": f"2024-01-{1 + days:02}"} for days in kept_days]
