@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.functions.text import WORD, words
-from reelwright.operators.joins import lookup
 from reelwright.operators.stemming import with_stems
 from reelwright.plans.stock import film_in_stock
+from reelwright.runtime import scratch_table
 from reelwright.sources.tables import Source, open_tables
 
 # Words that are too common in the catalogue to search by.
@@ -32,8 +32,7 @@ def derive_search_terms(
     spark: SparkSession, source: Source, *, stop_words: Sequence[str] = STOP_WORDS
 ) -> DataFrame:
     """A row per film and word, with the word's positions from 1. Stop words leave gaps in them."""
-    # Texts are shuffled by film, so that their far more numerous words need not be.
-    films = open_tables(spark, source)["film"].repartition("film_id")
+    films = open_tables(spark, source)["film"]
     terms = _numbered_words(films, words(_film_text()), stop_words)
     return _positions_per_term(terms.withColumnRenamed("word", "term"))
 
@@ -48,15 +47,12 @@ def derive_stemmed_search_vector(spark: SparkSession, source: Source) -> DataFra
     compounds = words(_film_text(), f"{WORD}(?:-{WORD})*+")
     tokens = F.flatten(F.transform(compounds, _whole_and_parts))
     occurrences = _numbered_words(films, tokens, ENGLISH_STOP_WORDS)
-
-    term = F.when(F.col("word").rlike(r"\p{Nd}"), F.col("word")).otherwise(F.col("stem"))
-    vocabulary = with_stems(occurrences.select("word").distinct(), "word", "stem")
-    terms = lookup(occurrences, vocabulary.select("word", term.alias("term")), "word")
+    terms = occurrences.join(_vocabulary(occurrences), "word")
 
     positions = F.array_join(F.col("positions").cast("array<string>"), ",")
     entry = F.concat(F.lit("'"), "term", F.lit("':"), positions)
     vectors = (
-        _positions_per_term(terms.repartition("film_id"))
+        _positions_per_term(terms)
         .groupBy("film_id")
         .agg(F.array_join(F.sort_array(F.collect_list(entry)), " ").alias("fulltext"))
     )
@@ -93,13 +89,22 @@ def _whole_and_parts(word: Column) -> Column:
 
 
 def _numbered_words(films: DataFrame, tokens: Column, stop_words: Sequence[str]) -> DataFrame:
+    """Texts are shuffled by film, so that their far more numerous words need not be."""
     return (
-        films.select("film_id", F.posexplode(tokens).alias("index", "word"))
+        films.repartition("film_id")
+        .select("film_id", F.posexplode(tokens).alias("index", "word"))
         .where(~F.col("word").isin(list(stop_words)))
         .select("film_id", (F.col("index") + 1).alias("position"), "word")
     )
 
 
+def _vocabulary(occurrences: DataFrame) -> DataFrame:
+    """``word, term``. Stemming is costly, so it is done once for each different word."""
+    stemmed = with_stems(occurrences.select("word").distinct(), "word", "stem")
+    term = F.when(F.col("word").rlike(r"\p{Nd}"), F.col("word")).otherwise(F.col("stem"))
+    return scratch_table(stemmed.select("word", term.alias("term")))
+
+
 def _positions_per_term(terms: DataFrame) -> DataFrame:
     positions = F.sort_array(F.collect_list("position")).alias("positions")
     return terms.groupBy("film_id", "term").agg(positions)
