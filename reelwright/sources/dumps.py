@@ -58,29 +58,28 @@ def decode(
         layouts = {table: layout or DUMP_LAYOUTS[table]}
         lines = lines.where(F.col("table_name") == table)
 
-    def for_own_layout(expression: Callable[[str, StructType], object]) -> list[Column]:
-        return [
-            F.when(F.col("table_name") == name, expression(name, layout)).alias(name)
-            for name, layout in layouts.items()
-        ]
-
-    field_count = F.coalesce(*for_own_layout(lambda name, layout: len(layout)))
-    is_whole = F.size("_fields") == field_count
-    faulty_field = F.when(is_whole, F.coalesce(*for_own_layout(_first_faulty_field)))
+    rows, column_lists, faults = {}, [], []
+    for name, columns in layouts.items():
+        applies = F.col("table_name") == name
+        rows[name] = F.when(applies, _typed_row(columns))
+        column_lists.append(F.when(applies, F.lit(columns.names)))
+        faults.append(F.when(applies, _first_faulty_field(name, columns)))
+
+    column_names = F.coalesce(*column_lists)
+    is_whole = F.size("_fields") == F.array_size(column_names)
     reason = (
-        F.when(field_count.isNull(), "unknown_table")
+        F.when(column_names.isNull(), "unknown_table")
         .when(~is_whole, "field_count")
         .when(F.get("_fields", "_faulty") == NULL_FIELD, "missing_value")
         .when(F.col("_faulty").isNotNull(), "bad_value")
     )
-    column_names = F.coalesce(*for_own_layout(lambda name, layout: F.lit(layout.names)))
     return (
         lines.where(is_data_line())
         .distinct()
         .withColumn("_fields", F.split("raw_line", "\t"))
-        .select("*", *for_own_layout(lambda name, layout: _typed_row(layout)))
+        .withColumns(rows)
         # Exploding one element keeps Spark from copying all this parsing into later filters.
-        .withColumn("_faulty", F.explode(F.array(faulty_field)))
+        .withColumn("_faulty", F.explode(F.array(F.when(is_whole, F.coalesce(*faults)))))
         .withColumns({"reason": reason, "column_name": F.get(column_names, "_faulty")})
         .withColumn("raw_line", F.when(F.col("reason").isNotNull(), F.col("raw_line")))
         .drop("_fields", "_faulty")

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from reelwright.jobs import credentials, keys, orphans, purges, stores
+from reelwright.jobs import corrections, credentials, keys, orphans, purges, stores
 from reelwright.operators.frames import summary_frame
 from reelwright.sources.formats import DOCUMENTS
 from reelwright.sources.tables import open_tables
@@ -82,6 +82,17 @@ def test_a_store_is_opened_once_per_address(spark, tables, target):
     assert stores.check_transfer(stored, "2 Quay").status == "transferred"
 
 
+def test_an_update_reads_the_old_values_and_leaves_keys_alone(spark, tables):
+    db = tables(payment=[{"customer_id": 5, "staff_id": 6}, {}])
+    swap = {"customer_id": "staff_id", "staff_id": "customer_id"}
+    updated = corrections.update_table(
+        spark, db, table="payment", values=swap, where="staff_id > 1"
+    )
+    assert sorted(rows_of(updated, "customer_id", "staff_id")) == [(1, 1), (6, 5)]
+    with pytest.raises(ValueError, match="primary key"):
+        corrections.update_table(spark, db, table="payment", values={"payment_id": "1"})
+
+
 @pytest.mark.parametrize("purge", [purges.purge_short_films, purges.purge_short_films_cascade])
 def test_a_purge_keeps_the_right_rows_whole_and_is_final(spark, tables, target, purge):
     db = tables(

@@ -110,6 +110,7 @@ def test_a_week_to_pay_is_exact_on_every_weekday_in_either_order_of_arrival(spar
 
 
 def test_an_older_version_that_arrives_later_loses(spark, landing, target):
+    # The damaged line is made up for this test.
     newer = dump_file(
         "rental", [dump_text("rental", last_update="2025-01-20"), "damaged on purpose"], "a.dat"
     )
