@@ -5,8 +5,6 @@ either a typed row or a rejected line with its reason. Spark's CSV reader cannot
 does not tell empty text from null, nor which field of a line is at fault.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
