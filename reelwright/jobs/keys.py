@@ -9,7 +9,7 @@ from reelwright.operators.skew import salted_join
 from reelwright.plans.people import duplicate_accounts
 from reelwright.runtime import run_concurrently, scratch_table
 from reelwright.schema import FOREIGN_KEYS, PRIMARY_KEYS
-from reelwright.sources.tables import Source, Tables, open_job
+from reelwright.sources.tables import Source, Tables, added_to, open_job
 from reelwright.sources.warehouse import Location
 
 _CHILD_TABLES = tuple(key.child for key in FOREIGN_KEYS if key.parent == "renter")
@@ -46,13 +46,15 @@ def merge_duplicate_customers(
 ) -> DataFrame:
     """Close the extra accounts of people who signed up more than once, and move their trade over.
 
-    Each person keeps their lowest id. Returns each stored table's rows and different customers.
+    Each person keeps their lowest id, and the other accounts go to ``closed_accounts``. Returns
+    the rows and the different customers of the three changed tables.
     """
     db, warehouse = open_job(spark, source, target)
     duplicates = duplicate_accounts(db["renter"])
     merged = _renumbered(db, _CHILD_TABLES, duplicates.toDF("old_id", "new_id"))
     merged["renter"] = without_matches(db["renter"], duplicates, "customer_id")
-    stored = warehouse.publish(merged)
+    closed = added_to(db, "closed_accounts", db["renter"].join(duplicates, "customer_id"))
+    stored = warehouse.publish({**merged, "closed_accounts": closed})
     return union_all(
         stored[table].agg(
             F.lit(table).alias("table_name"),

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from reelwright.defaults import RUN_TIME
 from reelwright.functions.dates import wall_time
 from reelwright.jobs.restore import quarantine_of
-from reelwright.operators.joins import flag_matches, with_details
+from reelwright.operators.joins import flag_matches, with_details, without_matches
 from reelwright.operators.running import number_rows
 from reelwright.operators.updates import latest_per_key, update_by_key, upsert, with_defaults
 from reelwright.runtime import checkpoint, scratch_table
 from reelwright.schema import FILM_DEFAULTS
 from reelwright.sources import dumps
-from reelwright.sources.tables import Source, open_job
+from reelwright.sources.tables import Source, added_to, open_job
 from reelwright.sources.warehouse import Location
 
 # Of several versions of a rental the last in this order wins. A stored row has no file name, so
@@ -101,13 +101,11 @@ def append_films_with_defaults(
     decoded = checkpoint(dumps.decode(db["dump_lines"], "new_film"))
     arrivals = dumps.valid_rows(decoded, "new_film")
     if APPENDED_FILMS in db:
-        arrivals = arrivals.join(db[APPENDED_FILMS], list(dumps.LINE_KEY), "left_anti")
+        arrivals = without_matches(arrivals, db[APPENDED_FILMS], *dumps.LINE_KEY)
 
     last_id = film.agg(F.zeroifnull(F.max("film_id"))).first()[0]
     numbered = number_rows(arrivals, dumps.LINE_KEY, "film_id", start=last_id + 1)
-    appended = numbered.select(*dumps.LINE_KEY, "film_id")
-    if APPENDED_FILMS in db:
-        appended = db[APPENDED_FILMS].unionByName(appended)
+    appended = added_to(db, APPENDED_FILMS, numbered.select(*dumps.LINE_KEY, "film_id"))
 
     defaults = {**FILM_DEFAULTS, "last_update": wall_time(run_time)}
     catalogue = film.unionByName(with_defaults(numbered, film.schema, defaults))

@@ -2,19 +2,21 @@
 
 Removal goes in waves: the first takes the rows whose parent is missing, and each later one the
 rows whose parent the wave before took. A row's wave is therefore one more than the earliest among
-its parents, which lets each large table be marked once instead of once per wave. Only stores and
-staff, which point to each other, need a loop.
+its parents, which lets each large table be searched once instead of once per wave. Only stores
+and staff, which point to each other, need a loop.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.operators.frames import union_all
-from reelwright.operators.joins import flag_matches
+from reelwright.operators.joins import without_matches
 from reelwright.plans.audits import audit_foreign_keys
 from reelwright.runtime import run_concurrently, scratch_table, stored_and_counted
-from reelwright.schema import FOREIGN_KEYS, TABLES, ForeignKey
-from reelwright.sources.tables import Source, Tables, open_job
+from reelwright.schema import FOREIGN_KEYS, PRIMARY_KEYS, TABLES, ForeignKey
+from reelwright.sources.tables import Source, Tables, added_to, open_job
 from reelwright.sources.warehouse import Location
 
 # The tables below the stores, each after all its parents.
@@ -28,27 +30,25 @@ _GENERATIONS = (
 def remove_orphans_until_valid(
     spark: SparkSession, source: Source, target: Location | None = None
 ) -> DataFrame:
-    """Store the tables without any orphans, and the removed rows as ``<table>_orphans``.
+    """Store the tables without any orphans, and add the removed rows to ``<table>_orphans``.
 
     Nothing is published unless an audit of the written tables finds every foreign key intact.
     Returns each table's size before and after, its direct orphans, and its last wave of removals.
     """
     db, warehouse = open_job(spark, source, target)
-    outputs = {}
-    for name, rows in mark_orphans(db).items():
-        outputs[name] = rows.where(F.col("wave").isNull()).drop("wave")
-        outputs[f"{name}_orphans"] = rows.where(F.col("wave").isNotNull())
+    removed = find_orphans(spark, db)
+    outputs = {name: db[name] for name in TABLES}
+    for name, rows in removed.items():
+        outputs[name] = without_matches(db[name], rows, *PRIMARY_KEYS[name])
+        outputs[f"{name}_orphans"] = added_to(db, f"{name}_orphans", rows)
 
     written = run_concurrently(spark, lambda name: warehouse.write(name, outputs[name]), outputs)
-    audit = audit_foreign_keys(
-        spark, {name: warehouse.current.read(written[name]) for name in TABLES}
-    )
-    if broken := audit.where(F.col("orphan_rows") > 0).first():
-        raise RuntimeError(f"Orphans remain in {broken['child_table']}; did the source change?")
-    stored = warehouse.commit(written)
+    _refuse_orphans(spark, {name: warehouse.current.read(written[name]) for name in TABLES})
+    warehouse.commit(written)
 
+    no_rows = removed["store"].limit(0)
     return union_all(
-        stored[f"{name}_orphans"].agg(
+        removed.get(name, no_rows).agg(
             F.lit(name).alias("table_name"),
             (F.count("*") + written[name].rows).alias("rows_before"),
             F.count_if(F.col("wave") == 1).alias("direct_orphans"),
@@ -59,32 +59,43 @@ def remove_orphans_until_valid(
     )
 
 
-def mark_orphans(db: Tables) -> dict[str, DataFrame]:
-    """Each table with the ``wave`` in which a row is removed, from 1; null for a row that stays."""
-    marked = {name: db[name].withColumn("wave", F.lit(None).cast("int")) for name in TABLES}
-    marked["store"] = db["store"].join(_store_waves(db), "store_id", "left")
-    spark = marked["store"].sparkSession
+def find_orphans(spark: SparkSession, db: Tables) -> dict[str, DataFrame]:
+    """For each table with a foreign key, the rows to remove, with their ``wave`` from 1."""
+    removed = {"store": db["store"].join(_store_waves(db).dropna(), "store_id")}
+
+    def orphans_of(table: str) -> DataFrame:
+        # Stored first so that Spark knows their size, and searches in place if they are few.
+        doomed = run_concurrently(
+            spark, lambda key: scratch_table(_doomed_values(db, key, removed)), _keys_of(table)
+        )
+        return scratch_table(_doomed_rows(db[table], doomed))
+
     for generation in _GENERATIONS:
-        keys = [key for key in FOREIGN_KEYS if key.child in generation]
-        doomed = run_concurrently(spark, lambda key: _doomed_values(db, marked, key), keys)
-        for key, values in doomed.items():
-            rows = marked[key.child]
-            marked[key.child] = (
-                rows.join(values, key.column, "left")
-                .withColumn("wave", F.least("wave", "doomed_in"))
-                .select(rows.columns)
-            )
-    return marked
-
-
-def _doomed_values(db: Tables, marked: Tables, key: ForeignKey) -> DataFrame:
+        removed.update(run_concurrently(spark, orphans_of, generation))
+    return removed
+
+
+def _keys_of(table: str) -> list[ForeignKey]:
+    return [key for key in FOREIGN_KEYS if key.child == table]
+
+
+def _doomed_values(db: Tables, key: ForeignKey, removed: Tables) -> DataFrame:
     """The values of a foreign key that get a row removed, and the wave it is ``doomed_in``."""
-    parents = marked[key.parent].select(
-        F.col(key.parent_key).alias(key.column), "wave", F.lit(True).alias("found")
-    )
-    values = db[key.child].select(key.column).distinct().join(parents, key.column, "left")
-    doomed_in = F.when(F.col("found"), F.col("wave") + 1).otherwise(1)
-    return scratch_table(values.select(key.column, doomed_in.alias("doomed_in")).dropna())
+    parent_id = F.col(key.parent_key).alias(key.column)
+    values = db[key.child].select(key.column).distinct()
+    missing = without_matches(values, db[key.parent].select(parent_id), key.column)
+    doomed = missing.withColumn("doomed_in", F.lit(1))
+    if key.parent in removed:
+        doomed = doomed.union(removed[key.parent].select(parent_id, F.col("wave") + 1))
+    return doomed
+
+
+def _doomed_rows(table: DataFrame, doomed: Mapping[ForeignKey, DataFrame]) -> DataFrame:
+    rows = table.withColumn("wave", F.lit(None).cast("int"))
+    for key, values in doomed.items():
+        earliest = F.least("wave", "doomed_in").alias("wave")
+        rows = rows.join(values, key.column, "left").select(*table.columns, earliest)
+    return rows.where(F.col("wave").isNotNull())
 
 
 def _store_waves(db: Tables) -> DataFrame:
@@ -92,7 +103,7 @@ def _store_waves(db: Tables) -> DataFrame:
 
     Each pass doubles how far a store looks along that chain, so a long chain needs few passes.
     """
-    chain = _first_store_waves(db)
+    chain = scratch_table(_first_store_waves(db))
     waves_ahead, newly_doomed = 2, True
     while newly_doomed:
         ahead = chain.select(
@@ -113,22 +124,19 @@ def _store_waves(db: Tables) -> DataFrame:
 
 def _first_store_waves(db: Tables) -> DataFrame:
     """Each store with its manager's store, and its wave if it or its manager is a direct orphan."""
-    managers = _flag_direct_orphans(db, "staff").select(
-        F.col("staff_id").alias("manager_staff_id"),
-        F.col("store_id").alias("depends_on"),
-        F.col("is_orphan").alias("manager_is_orphan"),
+    removed = {}
+    for table in ("staff", "store"):
+        doomed = {key: _doomed_values(db, key, removed) for key in _keys_of(table)}
+        removed[table] = _doomed_rows(db[table], doomed)
+    employers = db["staff"].selectExpr("staff_id AS manager_staff_id", "store_id AS depends_on")
+    return (
+        db["store"]
+        .join(employers, "manager_staff_id", "left")
+        .join(removed["store"], "store_id", "left")
+        .select("store_id", "depends_on", "wave")
     )
-    stores = _flag_direct_orphans(db, "store").join(managers, "manager_staff_id", "left")
-    wave = F.when(F.col("is_orphan"), 1).when(F.col("manager_is_orphan"), 2)
-    return scratch_table(stores.select("store_id", "depends_on", wave.alias("wave")))
-
-
-def _flag_direct_orphans(db: Tables, table: str) -> DataFrame:
-    rows = db[table].withColumn("is_orphan", F.lit(False))
-    for key in FOREIGN_KEYS:
-        if key.child == table:
-            parents = db[key.parent].select(F.col(key.parent_key).alias(key.column))
-            is_missing = F.col(key.column).isNotNull() & ~F.col("found")
-            rows = flag_matches(rows, parents, key.column, "found")
-            rows = rows.withColumn("is_orphan", F.col("is_orphan") | is_missing).drop("found")
-    return rows
+
+
+def _refuse_orphans(spark: SparkSession, db: Tables) -> None:
+    if broken := [row for row in audit_foreign_keys(spark, db).collect() if row["orphan_rows"]]:
+        raise RuntimeError(f"Orphans remain, so the source must have changed meanwhile: {broken}")

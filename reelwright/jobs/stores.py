@@ -92,7 +92,8 @@ def check_transfer(db: Tables, address: str) -> Transfer:
     """Look a store up by its address and count its stock."""
     store_id = _find_store(db["store"], address)
     transfer = Transfer(store_id, db["inventory"].where(F.col("store_id") == store_id).count())
-    _log.info("Store at %s: %s, %d copies", address, transfer.status, transfer.copies)
+    level = logging.INFO if transfer.copies else logging.WARNING
+    _log.log(level, "Store at %s: %s, %d copies", address, transfer.status, transfer.copies)
     return transfer
 
 

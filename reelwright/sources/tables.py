@@ -78,6 +78,11 @@ def open_job(
     return open_tables(spark, source), warehouse
 
 
+def added_to(db: Tables, name: str, rows: DataFrame) -> DataFrame:
+    """``rows`` after those that earlier runs left in the table ``name``, if there is one."""
+    return db[name].unionByName(rows) if name in db else rows
+
+
 def row_counts(db: Tables, names: Iterable[str], count: str = "row_count") -> DataFrame:
     """``table_name`` and the number of rows of each named table."""
     return union_all(

@@ -156,6 +156,16 @@ def test_clashing_key_changes_are_refused(spark, accounts, target, pairs):
     assert not files_under(target)
 
 
+def test_a_merged_account_hands_over_its_trade_and_stays_on_record(spark, accounts, target):
+    keys.merge_duplicate_customers(spark, accounts, target)
+    keys.merge_duplicate_customers(spark, target, target)
+    stored = open_tables(spark, target)
+    assert rows_of(stored["renter"], "customer_id") == [(1,)]
+    assert sorted(rows_of(stored["rental"], "customer_id")) == [(1,), (1,), (7,)]
+    closed = rows_of(stored["closed_accounts"], "customer_id", "kept_customer_id")
+    assert sorted(closed) == [(2, 1), (3, 1)]
+
+
 def test_orphans_are_followed_along_a_chain_of_stores_and_managers(spark, tables, target):
     """Each manager works at the store before theirs; store 0 is missing. 20 and 21 are sound."""
     employers = {n: n - 1 for n in range(1, 12)} | {20: 21, 21: 20}
@@ -180,3 +190,7 @@ def test_orphans_are_followed_along_a_chain_of_stores_and_managers(spark, tables
     stored = open_tables(spark, target)
     assert_same_rows(stored["rental"], db["rental"].where("rental_id = 2"))
     assert sorted(rows_of(stored["payment_orphans"], "payment_id", "wave")) == [(1, 25), (2, 4)]
+
+    again = orphans.remove_orphans_until_valid(spark, target, target)
+    assert set(rows_of(again, "last_round")) == {(0,)}
+    assert_same_rows(open_tables(spark, target)["payment_orphans"], stored["payment_orphans"])
