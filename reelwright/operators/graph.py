@@ -11,6 +11,9 @@ from reelwright.runtime import checkpoint, scratch_table, stored_and_counted
 
 _LEVELS_BETWEEN_PRUNING = 5
 
+# A via comes up at most once per node of a level. Up to this often is not worth a shuffle.
+_HARMLESS_REPEATS = 10_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Turn ``node, lower`` edges, each to a lower id, into one edge per node to its group's lowest.
@@ -42,8 +45,12 @@ def hop_distances(links: DataFrame, node: str, via: str, start: DataFrame) -> Da
         if size == 0:
             return union_all([*settled, *recent])
         reached = union_all(recent)
-        bridges = links.join(frontier, node, "left_semi").select(via).distinct()
-        neighbours = lookup(links, bridges, via, "left_semi").select(node).distinct()
+        bridges = links.join(frontier, node, "left_semi").select(via)
+        if size <= _HARMLESS_REPEATS:
+            touched = links.join(bridges, via, "left_semi")
+        else:
+            touched = lookup(links, bridges.distinct(), via, "left_semi")
+        neighbours = touched.select(node).distinct()
         frontier, size = stored_and_counted(checkpoint, without_matches(neighbours, reached, node))
         if size and len(recent) == _LEVELS_BETWEEN_PRUNING:
             links = scratch_table(without_matches(links, reached, node))

@@ -176,7 +176,9 @@ def test_components_of_long_chains_stars_and_a_random_graph(spark):
     assert sorted(rows_of(graph.connected_components(edges))) == sorted(expected)
 
 
-def test_distances_have_no_upper_limit(spark):
+@pytest.mark.parametrize("harmless_repeats", [0, 100], ids=["large levels", "small levels"])
+def test_distances_have_no_upper_limit(spark, monkeypatch, harmless_repeats):
+    monkeypatch.setattr(graph, "_HARMLESS_REPEATS", harmless_repeats)
     chain = [(node + side, node) for node in range(40) for side in (0, 1)]
     crowd = [(node, 100) for node in (3, 50, 51, 52)]
     island = [(60, 200), (61, 200)]
