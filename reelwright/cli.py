@@ -58,6 +58,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parameters = _parameters(command)
     if dates := [f"{p.name} {options[p.name]}" for p in parameters if isinstance(p.default, date)]:
         _log.info("Using %s", ", ".join(dates))
+    if "target" in options and options["target"] is None:
+        _log.warning("This is a trial run: without --target, nothing is kept")
     result = command(spark, **{p.name: _argument(spark, p, options) for p in parameters})
     if options["output"]:
         result.write.parquet(options["output"])

@@ -1,4 +1,4 @@
-"""Password hashes as the shop systems expect them: unsalted SHA-256 in lower-case hex.
+"""Password hashes as the staff collection stores them: unsalted SHA-256 in lower-case hex.
 
 SHA-256 is fast by design, so it protects only long random secrets, not ones that people choose.
 """

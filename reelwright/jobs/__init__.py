@@ -3,5 +3,5 @@
 A job takes ``(spark, source, target)``, publishes what it changed to the warehouse at ``target``
 and returns a DataFrame that describes the stored outcome. Passing one warehouse as both source and
 target changes it in place. Without a target the job is a trial run, whose output lasts only as
-long as the Spark application. A job that was stopped can always be started again.
+long as the Spark application. A job that was stopped can be started again.
 """

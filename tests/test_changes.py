@@ -20,16 +20,13 @@ def test_rotation_gives_each_member_a_new_stable_hash(spark, awkward_folder, tar
     assert all(re.fullmatch("[0-9a-f]{64}", value) for value in hashes.values())
     assert set(rows_of(rotated, "changed")) == {(True,)}
 
-    again = dict(
-        rows_of(credentials.rotate_credentials(spark, awkward_folder), "staff_id", "password")
-    )
-    assert len({*hashes.values(), *again.values()}) == 2 * len(hashes)
+    again = credentials.rotate_credentials(spark, awkward_folder)
+    assert len(set(rows_of(rotated.union(again), "password"))) == 2 * len(hashes)
 
     before, after = (open_tables(spark, folder)["staff"] for folder in (awkward_folder, target))
     assert_same_rows(after.drop("password"), before.drop("password"))
-    assert dict(rows_of(rotated, "staff_id", "old_password")) == dict(
-        rows_of(before, "staff_id", "password")
-    )
+    earlier = dict(rows_of(before, "staff_id", "password"))
+    assert dict(rows_of(rotated, "staff_id", "old_password")) == earlier
 
 
 def test_supplied_secrets_are_stored_only_as_hashes(spark, tables, target):
