@@ -5,6 +5,8 @@ either a typed row or a rejected line with its reason. Spark's CSV reader cannot
 does not tell empty text from null, nor which field of a line is at fault.
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,18 +15,19 @@ from reelwright.functions.dump_fields import NULL_FIELD, field_value
 from reelwright.operators.running import number_rows_per_group
 from reelwright.runtime import checkpoint
 from reelwright.schema import DUMP_LAYOUTS, DUMP_LINES
+from reelwright.sources.warehouse import Location
 
 END_MARKER = "\\."
 
 LINE_KEY = ("file_name", "line_no")
 
 
-def read_dump_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_dump_files(spark: SparkSession, folder: Location) -> DataFrame:
     """The ``<table>.dat`` and ``<table>_<number>.dat`` files of a folder, as ``dump_lines``.
 
     Large files are read in parallel blocks. A file's modification time is its export time.
     """
-    files = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.dat")
+    files = spark.read.text(os.fspath(folder), lineSep="\n", pathGlobFilter="*.dat")
     lines = checkpoint(
         files.select(
             F.col("_metadata.file_name").alias("file_name"),

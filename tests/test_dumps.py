@@ -15,8 +15,9 @@ from reelwright.operators.frames import summary_frame
 from reelwright.sources import dumps
 from reelwright.sources.tables import open_tables
 from reelwright.sources.warehouse import Warehouse
+from reelwright.statements import statement
 from tests.builders import dump_file, dump_text
-from tests.support import assert_same_rows, rows_of, stopped_before_commit
+from tests.support import assert_same_rows, rows_of, run_sql, stopped_before_commit
 
 FIELDS = {
     "string": {
@@ -114,13 +115,22 @@ def test_text_files_are_read_as_numbered_lines_across_blocks(spark, tmp_path, se
     (tmp_path / "staff.dat").write_bytes("\r\n".join(files["staff.dat"]).encode())
     (tmp_path / "notes.txt").write_text("not a dump")
 
-    lines = dumps.read_dump_files(spark, str(tmp_path))
+    lines = dumps.read_dump_files(spark, tmp_path)
     assert sorted(rows_of(lines, "file_name", "line_no", "raw_line")) == [
         (name, number, line) for name, text in files.items() for number, line in enumerate(text, 1)
     ]
     assert set(rows_of(lines, "table_name")) == {("new_film",), ("staff",)}
 
 
+def test_the_sample_lines_restore_the_same_from_text_files(spark, sample_folder, tmp_path):
+    lines = open_tables(spark, sample_folder)["dump_lines"]
+    for name, _, line in sorted(set(rows_of(lines, "file_name", "line_no", "raw_line"))):
+        with (tmp_path / name).open("ab") as file:
+            file.write(f"{line}\n".encode())
+    restored = restore.restore_dump(spark, {"dump_lines": dumps.read_dump_files(spark, tmp_path)})
+    assert_same_rows(restored, run_sql(sample_folder, statement("jobs/restore_dump")))
+
+
 def test_a_table_outside_the_schema_loads_with_its_own_columns(spark, tables):
     db = tables(dump_lines=dump_file("city", ["1\tLund", "\\N\tNowhere", "2\t\\N"]))
     loaded = restore.load_dump(spark, db, table="city", columns="id bigint NOT NULL, city string")
