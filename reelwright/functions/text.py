@@ -12,19 +12,28 @@ def full_name() -> Column:
     return F.concat("first_name", F.lit(" "), "last_name")
 
 
+def lower_case(text: Column) -> Column:
+    """Lower case by Unicode's own rules. Plain ``lower`` follows the executor's locale."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
+def upper_case(text: Column) -> Column:
+    return F.collate(F.upper(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def capitalized(text: Column | str) -> Column:
     """The first character in upper case and all others, also of later words, in lower case."""
-    return F.concat(F.upper(F.substring(text, 1, 1)), F.lower(F.substr(text, F.lit(2))))
+    return F.concat(upper_case(F.substring(text, 1, 1)), lower_case(F.substr(text, F.lit(2))))
 
 
 def comparable(text: Column | str) -> Column:
     """Text without surrounding spaces and in lower case, for matching what people typed."""
-    return F.lower(F.trim(text))
+    return lower_case(F.trim(text))
 
 
 def words(text: Column, pattern: str = WORD) -> Column:
     """The lower-cased words of ``text``, in order."""
-    return F.regexp_extract_all(F.lower(text), F.lit(pattern), 0)
+    return F.regexp_extract_all(lower_case(text), F.lit(pattern), 0)
 
 
 def comma_list(text: Column | str, *, distinct: bool = False) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwright.functions.text import WORD, words
+from reelwright.functions.text import WORD, lower_case, words
 from reelwright.operators.stemming import with_stems
 from reelwright.plans.stock import film_in_stock
 from reelwright.runtime import scratch_table
@@ -70,7 +70,7 @@ def search_films(
     films = db["film"]
     # Looking for substrings first spares most films from being split into words.
     for term in wanted:
-        films = films.where(F.lower(_film_text()).contains(term))
+        films = films.where(lower_case(_film_text()).contains(term))
     found = F.filter(words(_film_text()), lambda word: word.isin(wanted))
     matches = films.where(F.size(F.array_distinct(found)) == len(wanted)).select(
         "film_id", "title", F.size(found).cast("long").alias("hits")

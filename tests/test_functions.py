@@ -29,6 +29,17 @@ def test_only_the_first_character_is_capitalised(spark, name, expected):
     assert evaluate(spark, text.capitalized(F.lit(name))) == expected
 
 
+def test_case_does_not_follow_the_locale_of_the_jvm(spark):
+    locale = spark._jvm.java.util.Locale
+    earlier = locale.getDefault()
+    locale.setDefault(locale("tr", "TR"))
+    try:
+        assert evaluate(spark, text.capitalized(F.lit("iRÉNIA"))) == "Irénia"
+        assert evaluate(spark, text.words(F.lit("NIGHT CAFÉ"))) == ("night", "café")
+    finally:
+        locale.setDefault(earlier)
+
+
 def test_words_are_runs_of_letters_marks_and_digits(spark):
     found = evaluate(spark, text.words(F.lit("It's café_4, ½ НОЧЬ😀x")))
     assert found == ("it", "s", "café", "4", "ночь", "x")
