@@ -56,10 +56,15 @@ def create_atomically(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a uniquely named folder in ``parent`` that lasts until this application ends."""
-    folder = f"{parent}/trial-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return folder
+class TemporaryFolder:
+    """A new, uniquely named folder in ``parent``; it lasts until this application ends at most."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/trial-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelwright.operators.frames import union_all
 from reelwright.operators.joins import lookup, without_matches
-from reelwright.runtime import checkpoint, scratch_table, stored_and_counted
+from reelwright.runtime import Scratch, scratch_table, stored_and_counted
 
 _LEVELS_BETWEEN_PRUNING = 5
 
@@ -22,11 +22,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). A chain needs a
     logarithmic number of passes, and no pass has more edges than the input.
     """
-    moves = 1
+    scratch, moves = Scratch(), 1
     while moves:
+        earlier = edges
         edges, moves = stored_and_counted(
-            scratch_table, _small_star(_large_star(edges)), where=F.col("moved")
+            scratch.table, _small_star(_large_star(earlier)), where=F.col("moved")
         )
+        scratch.release(earlier)
     return edges.select("node", "lower")
 
 
@@ -38,23 +40,25 @@ def hop_distances(links: DataFrame, node: str, via: str, start: DataFrame) -> Da
     nodes leave the links, which makes the many small levels at the rim of a graph cheap.
     """
     links = links.select(node, via)
-    frontier, size = stored_and_counted(checkpoint, start.select(node))
-    settled, recent = [], []
-    for distance in itertools.count():
-        recent.append(frontier.withColumn("distance", F.lit(distance)))
-        if size == 0:
-            return union_all([*settled, *recent])
-        reached = union_all(recent)
-        bridges = links.join(frontier, node, "left_semi").select(via)
-        if size <= _HARMLESS_REPEATS:
-            touched = links.join(bridges, via, "left_semi")
-        else:
-            touched = lookup(links, bridges.distinct(), via, "left_semi")
-        neighbours = touched.select(node).distinct()
-        frontier, size = stored_and_counted(checkpoint, without_matches(neighbours, reached, node))
-        if size and len(recent) == _LEVELS_BETWEEN_PRUNING:
-            links = scratch_table(without_matches(links, reached, node))
-            settled, recent = [*settled, reached], []
+    with Scratch() as scratch:
+        frontier, size = stored_and_counted(scratch.table, start.select(node))
+        settled, recent = [], []
+        for distance in itertools.count():
+            recent.append(frontier.withColumn("distance", F.lit(distance)))
+            if size == 0:
+                return scratch_table(union_all([*settled, *recent]))
+            reached = union_all(recent)
+            bridges = links.join(frontier, node, "left_semi").select(via)
+            if size <= _HARMLESS_REPEATS:
+                touched = links.join(bridges, via, "left_semi")
+            else:
+                touched = lookup(links, bridges.distinct(), via, "left_semi")
+            unreached = without_matches(touched.select(node).distinct(), reached, node)
+            frontier, size = stored_and_counted(scratch.table, unreached)
+            if size and len(recent) == _LEVELS_BETWEEN_PRUNING:
+                earlier, links = links, scratch.table(without_matches(links, reached, node))
+                scratch.release(earlier)
+                settled, recent = [*settled, reached], []
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """What jobs need from the cluster: checkpoints, scratch space and side-by-side Spark actions."""
 
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -33,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder in shared storage, which is removed when the application ends."""
-    return files.make_temporary_folder(spark, shared_folder(spark))
+    return files.TemporaryFolder(spark, shared_folder(spark)).path
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -52,10 +52,38 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     A checkpoint keeps the size estimate of its plan. In a loop of self-joins that estimate is
     squared on every pass, until computing it takes longer than the work.
     """
-    spark = rows.sparkSession
-    folder = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return Scratch().table(rows)
+
+
+class Scratch:
+    """Owns intermediate tables: each is removed on ``release`` or when the ``with`` block ends.
+
+    What a block hands on must not read them any more, so store that with ``scratch_table``.
+    """
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, files.TemporaryFolder] = {}
+
+    def table(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Compute ``rows`` once into shared storage, where they outlive any executor."""
+        spark = rows.sparkSession
+        folder = files.TemporaryFolder(spark, shared_folder(spark))
+        rows.write.partitionBy(*partition_by).parquet(f"{folder.path}/rows")
+        stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+        self._folders[stored] = folder
+        return stored
+
+    def release(self, table: DataFrame) -> None:
+        """Remove ``table`` now, if it is one of this owner's."""
+        if table in self._folders:
+            self._folders.pop(table).remove()
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        for table in list(self._folders):
+            self.release(table)
 
 
 def stored_and_counted(
