@@ -5,7 +5,7 @@ from typing import NamedTuple
 import numpy as np
 
 # The lasso drops terms that explain little; the ridge keeps the weights of perfect ones finite.
-_LASSO = 0.5
+_LASSO = 0.1
 _RIDGE = 0.01
 
 _STEPS = 600

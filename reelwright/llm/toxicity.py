@@ -3,9 +3,14 @@
 One weight for each term gives a text a score, and ordered thresholds that share this score cut it
 into grades: the chance that the grade exceeds ``k`` is ``sigmoid(score - thresholds[k])``. Grade 0
 is clean. The sum of these chances is the expected grade, the text's severity.
+
+Terms are words and their stems, so that an insult is known in forms that no example had. A term
+counts for less the likelier it is that a clean text of that length has it by chance, or every long
+text would gather enough of them to look toxic.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,29 +21,51 @@ from pyspark.sql import functions as F
 from reelwright.llm import ordinal
 from reelwright.llm.batches import as_lists, with_computed
 from reelwright.llm.columns import column
-from reelwright.llm.words import distinct_per_text, split_terms
+from reelwright.llm.words import Words, distinct_per_text, split_terms
 from reelwright.runtime import Scratch
 
 MAX_EXAMPLES = 20_000
 MAX_TERMS = 2_000
 
-# A term's log-likelihood ratio between toxic and clean texts that chance gives once in 1,000.
-_LEAST_EVIDENCE = 10.8
+_STEM_LETTERS = 5
+
+# A term's log-likelihood ratio between toxic and clean texts that chance gives once in 10,000.
+_LEAST_EVIDENCE = 15.1
+
+# A term counts half in a text so long that clean ones have it this often.
+_HALVING_CHANCE = 1 / 300
 
 _RATING = "severity double, grade int, toxic_probability double, toxic boolean"
-_FEATURES = "terms array<int>, counts array<int>"
+_FEATURES = "terms array<int>, counts array<int>, n_words long"
+
+
+class _Counts(NamedTuple):
+    """How often (``counts``) a text (``owners``) holds a term; and the words of every text."""
+
+    terms: np.ndarray
+    owners: np.ndarray
+    counts: np.ndarray
+    n_words: np.ndarray
+
+    def features(self, clean_rates: np.ndarray) -> ordinal.SparseMatrix:
+        by_chance = clean_rates[self.terms] * self.n_words[self.owners]
+        values = np.log2(1 + self.counts / (1 + by_chance / _HALVING_CHANCE))
+        shape = len(self.n_words), len(clean_rates)
+        return ordinal.SparseMatrix(self.owners, self.terms, values, shape)
 
 
 @dataclass(frozen=True)
 class SeverityModel:
+    """``clean_rates`` says what share of the words of clean texts each term makes up."""
+
     terms: list[str]
+    clean_rates: np.ndarray
     weights: np.ndarray
     thresholds: np.ndarray
 
     def chances_above(self, texts: pa.Array) -> np.ndarray:
         """For each text and each grade but the last, the chance of a higher grade."""
-        terms, owners, counts = _term_counts(texts, self.terms)
-        scores = np.bincount(owners, self.weights[terms] * np.log2(1 + counts), len(texts))
+        scores = _count(texts, self.terms).features(self.clean_rates).times(self.weights)
         return ordinal.sigmoid(scores[:, None] - self.thresholds)
 
 
@@ -76,27 +103,18 @@ def fit_severity_model(
     with Scratch() as scratch:
         examples = scratch.table(labelled.groupBy("text").agg(F.max("grade").alias("grade")))
         terms = _telling_terms(examples, max_terms)
+        counts, grades = _collect_counts(examples, terms)
 
-        def features(chunk: pa.Array) -> dict:
-            found, owners, counts = _term_counts(chunk, terms)
-            lists = (as_lists(each.astype(np.int32), owners, len(chunk)) for each in (found, counts))
-            return dict(zip(("terms", "counts"), lists))
-
-        counted = with_computed(examples, F.col("text"), features, _FEATURES)
-        table = counted.withColumn("text", F.xxhash64("text")).toArrow().sort_by("text")
-
-    rows = pc.list_parent_indices(table["terms"].combine_chunks()).to_numpy()
-    counts = pc.list_flatten(table["counts"]).to_numpy()
-    grades = table["grade"].to_numpy()
     if not grades.any():
-        return SeverityModel([], np.zeros(0), np.array([np.inf]))
+        return SeverityModel([], np.zeros(0), np.zeros(0), np.array([np.inf]))
     if grades.max() == 1:
-        grades = _ranked(grades, np.bincount(rows, counts, len(grades)), split_flags_into)
-    columns = pc.list_flatten(table["terms"]).to_numpy()
-    matrix = ordinal.SparseMatrix(rows, columns, np.log2(1 + counts), (len(grades), len(terms)))
-    weights, thresholds = ordinal.fit(matrix, grades)
+        amounts = np.bincount(counts.owners, counts.counts, len(grades))
+        grades = _ranked(grades, amounts, split_flags_into)
+    in_clean = np.bincount(counts.terms, counts.counts * (grades[counts.owners] == 0), len(terms))
+    rates = (in_clean + 1) / (counts.n_words[grades == 0].sum() + 1)
+    weights, thresholds = ordinal.fit(counts.features(rates), grades)
     used = np.flatnonzero(weights)
-    return SeverityModel([terms[index] for index in used], weights[used], thresholds)
+    return SeverityModel([terms[index] for index in used], rates[used], weights[used], thresholds)
 
 
 def rate_toxicity(
@@ -134,8 +152,9 @@ def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
 
     def different_terms(texts: pa.Array) -> dict:
         words = split_terms(texts)
-        encoded = words.strings.dictionary_encode()
-        numbers, owners, _ = distinct_per_text(encoded.indices.to_numpy(), words.owners())
+        spellings, places = _terms_of(words)
+        encoded = spellings.dictionary_encode()
+        numbers, owners, _ = _per_text(encoded.indices, places, words)
         return {"terms": as_lists(encoded.dictionary.take(numbers), owners, len(texts))}
 
     share = examples.agg(F.avg((F.col("grade") > 0).cast("int"))).first()[0]
@@ -157,12 +176,48 @@ def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
     return [row.term for row in ranked.take(limit)]
 
 
-def _term_counts(texts: pa.Array, terms: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The number of each of ``terms`` that a text holds, that text, and how often it holds it."""
+def _collect_counts(examples: DataFrame, terms: list[str]) -> tuple[_Counts, np.ndarray]:
+    """The examples' counts of ``terms``, and their grades, in an order that every run repeats."""
+
+    def listed(texts: pa.Array) -> dict:
+        found = _count(texts, terms)
+        return {
+            "terms": as_lists(found.terms, found.owners, len(texts)),
+            "counts": as_lists(found.counts.astype(np.int32), found.owners, len(texts)),
+            "n_words": found.n_words,
+        }
+
+    counted = with_computed(examples, F.col("text"), listed, _FEATURES)
+    table = counted.withColumn("text", F.xxhash64("text")).toArrow().sort_by("text")
+    counts = _Counts(
+        pc.list_flatten(table["terms"]).to_numpy(),
+        pc.list_parent_indices(table["terms"].combine_chunks()).to_numpy(),
+        pc.list_flatten(table["counts"]).to_numpy(),
+        table["n_words"].to_numpy(),
+    )
+    return counts, table["grade"].to_numpy()
+
+
+def _count(texts: pa.Array, terms: list[str]) -> _Counts:
     words = split_terms(texts)
-    known = pa.array(terms, words.strings.type)
-    numbers = pc.index_in(words.strings, known).fill_null(-1).to_numpy()
-    return distinct_per_text(numbers[numbers >= 0], words.owners()[numbers >= 0])
+    spellings, places = _terms_of(words)
+    numbers = pc.index_in(spellings, pa.array(terms, spellings.type))
+    return _Counts(*_per_text(numbers, places, words), words.counts())
+
+
+def _terms_of(words: Words) -> tuple[pa.Array, np.ndarray]:
+    """The different words, then their stems (null if short); and each word's two places there."""
+    encoded = words.strings.dictionary_encode()
+    whole, places = encoded.dictionary.cast(pa.string()), encoded.indices.to_numpy()
+    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(whole, 0, _STEM_LETTERS), "", "-")
+    stems = pc.if_else(pc.greater(pc.utf8_length(whole), _STEM_LETTERS), stems, None)
+    return pa.concat_arrays([whole, stems]), np.column_stack([places, places + len(whole)])
+
+
+def _per_text(numbers: pa.Array, places: np.ndarray, words: Words) -> tuple[np.ndarray, ...]:
+    """``distinct_per_text`` of the non-null ``numbers`` that stand at the words' ``places``."""
+    found = numbers.fill_null(-1).to_numpy()[places.ravel()]
+    return distinct_per_text(found[found >= 0], words.owners().repeat(2)[found >= 0])
 
 
 def _ranked(flags: np.ndarray, amounts: np.ndarray, grades: int) -> np.ndarray:

@@ -41,7 +41,7 @@ def test_held_out_texts_get_their_grades(graded):
 
 
 def test_odd_texts_and_clashing_columns(spark, graded):
-    texts = [None, "", "zz " * 400_000 + "VILK!", (3, "w1"), (3, "w1"), (None, "«Grot»")]
+    texts = [None, "", "zz " * 400_000 + "VILK! " * 20_000, (3, "w1"), (3, "w1"), (None, "zz " * 40 + "«Grot»")]
     docs = with_clashing_columns(documents(spark, texts))
     rated = rate_toxicity(docs, graded[2]).orderBy("doc_id")
     assert rows_of(rated, "grade") == [(2,), (0,), (0,), (3,), (0,), (0,)]
@@ -51,6 +51,11 @@ def test_odd_texts_and_clashing_columns(spark, graded):
     assert rows_of(rate_toxicity(documents(spark, []), graded[2])) == []
 
 
+def test_a_long_text_is_not_toxic_for_having_every_word_once(spark, graded):
+    text = " ".join(prose(1_000, 200_000, 300) + sum(INSULTS.values(), []))
+    assert rows_of(rate_toxicity(documents(spark, [text]), graded[2]), "toxic") == [(False,)]
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, None), (None, 1), (2, -1), (99, 1)]])
 def test_without_a_toxic_example_everything_is_clean(spark, labels):
     docs = with_clashing_columns(documents(spark, ["a", "b", None]))
