@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelwright.functions.passwords import password_hash, random_password_hash
 from reelwright.operators.joins import flag_matches
 from reelwright.operators.updates import update_by_key, update_rows
-from reelwright.runtime import checkpoint
+from reelwright.runtime import scratch_table
 from reelwright.sources.tables import Source, open_job
 from reelwright.sources.warehouse import Location
 
@@ -31,7 +31,7 @@ def set_supplied_passwords(
     A null secret, or two different ones for one person, is refused before anything is stored.
     Returns every staff member, with whether a secret ``matched``.
     """
-    hashes = checkpoint(
+    hashes = scratch_table(
         secrets.select("staff_id", password_hash("secret").alias("password")).distinct()
     )
     is_unclear = (F.count("*") > 1) | (F.count("password") == 0)

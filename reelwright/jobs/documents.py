@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.operators.nesting import nest, nest_in_pages
+from reelwright.runtime import scratch_scope
 from reelwright.sources.formats import DOCUMENTS
 from reelwright.sources.tables import Source, open_job
 from reelwright.sources.warehouse import Location, Warehouse
@@ -31,6 +32,7 @@ def nest_film_documents(
     return _stored(films, warehouse, "film_documents")
 
 
+@scratch_scope()
 def nest_film_copies(
     spark: SparkSession,
     source: Source,
@@ -53,6 +55,7 @@ def nest_film_copies(
     return _stored(pages, warehouse, "film_copies")
 
 
+@scratch_scope()
 def nest_customer_rentals(
     spark: SparkSession,
     source: Source,

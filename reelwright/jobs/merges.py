@@ -15,7 +15,7 @@ from reelwright.jobs.restore import quarantine_of
 from reelwright.operators.joins import flag_matches, with_details, without_matches
 from reelwright.operators.running import number_rows
 from reelwright.operators.updates import latest_per_key, update_by_key, upsert, with_defaults
-from reelwright.runtime import checkpoint, scratch_table
+from reelwright.runtime import scratch_scope, scratch_table
 from reelwright.schema import FILM_DEFAULTS
 from reelwright.sources import dumps
 from reelwright.sources.tables import Source, added_to, open_job
@@ -38,7 +38,7 @@ def merge_rental_dump(
     """
     db, warehouse = open_job(spark, source, target)
     rental = db["rental"]
-    decoded = checkpoint(dumps.decode(db["dump_lines"], "rental"))
+    decoded = scratch_table(dumps.decode(db["dump_lines"], "rental"))
     versions = dumps.valid_rows(decoded, "rental")
     newest = scratch_table(latest_per_key(versions, ["rental_id"], RENTAL_VERSION))
 
@@ -72,7 +72,7 @@ def update_customers_with_stamp(
     Changes for unknown accounts add nothing. Returns all accounts, with whether ``updated``.
     """
     db, warehouse = open_job(spark, source, target)
-    decoded = checkpoint(dumps.decode(db["dump_lines"], "renter"))
+    decoded = scratch_table(dumps.decode(db["dump_lines"], "renter"))
     export_order = ("exported_at", *dumps.LINE_KEY)
     changes = (
         latest_per_key(dumps.valid_rows(decoded, "renter"), ["customer_id"], export_order)
@@ -84,6 +84,7 @@ def update_customers_with_stamp(
     return flag_matches(stored["renter"], changes, "customer_id", "updated")
 
 
+@scratch_scope()
 def append_films_with_defaults(
     spark: SparkSession,
     source: Source,
@@ -98,7 +99,7 @@ def append_films_with_defaults(
     """
     db, warehouse = open_job(spark, source, target)
     film = db["film"]
-    decoded = checkpoint(dumps.decode(db["dump_lines"], "new_film"))
+    decoded = scratch_table(dumps.decode(db["dump_lines"], "new_film"))
     arrivals = dumps.valid_rows(decoded, "new_film")
     if APPENDED_FILMS in db:
         arrivals = without_matches(arrivals, db[APPENDED_FILMS], *dumps.LINE_KEY)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelwright.operators.frames import union_all
 from reelwright.operators.joins import without_matches
 from reelwright.plans.audits import audit_foreign_keys
-from reelwright.runtime import run_concurrently, scratch_table, stored_and_counted
+from reelwright.runtime import Scratch, run_concurrently, scratch_table, stored_and_counted
 from reelwright.schema import FOREIGN_KEYS, PRIMARY_KEYS, TABLES, ForeignKey
 from reelwright.sources.tables import Source, Tables, added_to, open_job
 from reelwright.sources.warehouse import Location
@@ -103,7 +103,8 @@ def _store_waves(db: Tables) -> DataFrame:
 
     Each pass doubles how far a store looks along that chain, so a long chain needs few passes.
     """
-    chain = scratch_table(_first_store_waves(db))
+    scratch = Scratch()
+    chain = scratch.table(_first_store_waves(db))
     waves_ahead, newly_doomed = 2, True
     while newly_doomed:
         ahead = chain.select(
@@ -117,9 +118,11 @@ def _store_waves(db: Tables) -> DataFrame:
             F.coalesce("wave", "inherited").alias("wave"),
             (F.col("wave").isNull() & F.col("inherited").isNotNull()).alias("is_new"),
         )
-        chain, newly_doomed = stored_and_counted(scratch_table, extended, where=F.col("is_new"))
+        earlier = chain
+        chain, newly_doomed = stored_and_counted(scratch.table, extended, where=F.col("is_new"))
+        scratch.release(earlier)
         waves_ahead *= 2
-    return chain.select("store_id", "wave")
+    return scratch.keep(chain).select("store_id", "wave")
 
 
 def _first_store_waves(db: Tables) -> DataFrame:

@@ -16,7 +16,7 @@ from reelwright.plans.short_films import (
     short_film_dependents,
     short_film_ids,
 )
-from reelwright.runtime import checkpoint, scratch_table
+from reelwright.runtime import scratch_table
 from reelwright.sources.tables import Source, Tables, open_job, row_counts
 from reelwright.sources.warehouse import Location
 
@@ -71,7 +71,7 @@ def restricted_film_delete(
     """Delete the short films that nothing refers to, and list each short film with what does."""
     db, warehouse = open_job(spark, source, target)
     is_unused = F.greatest("copies", "credits", "categories") == 0
-    verdicts = checkpoint(
+    verdicts = scratch_table(
         short_film_dependents(spark, db, minutes=minutes).withColumn("deleted", is_unused)
     )
     catalogue = without_matches(db["film"], verdicts.where("deleted"), "film_id")

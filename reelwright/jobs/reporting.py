@@ -13,7 +13,7 @@ from reelwright.operators.running import number_rows_per_group
 from reelwright.plans import control_reports as control
 from reelwright.plans import reports
 from reelwright.plans.views import customer_list
-from reelwright.runtime import checkpoint, run_concurrently, scratch_table
+from reelwright.runtime import run_concurrently, scratch_table
 from reelwright.schema import TABLES
 from reelwright.sources.tables import Source, Tables, open_job
 from reelwright.sources.warehouse import Location, Warehouse
@@ -83,7 +83,7 @@ def run_reports(spark: SparkSession, source: Source, target: Location | None = N
     stored = _store_standard_reports(warehouse)
     stored["A"] = stored["A"].toDF("films", "inventory").unpivot([], None, "counted", "total")
     rank = F.when(F.col("report").isin(*_RANKED_BY_VALUE), F.col("value"))
-    lines = checkpoint(_lines(stored, STANDARD_REPORTS))
+    lines = scratch_table(_lines(stored, STANDARD_REPORTS))
     numbered = number_rows_per_group(lines, "report", [rank.desc(), "id", "label"], "position")
     return numbered.select("report", "position", "id", "label", "value")
 

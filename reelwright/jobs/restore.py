@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelwright.runtime import checkpoint, scratch_table
+from reelwright.runtime import scratch_scope, scratch_table
 from reelwright.schema import DUMP_LAYOUTS, TABLES
 from reelwright.sources import dumps
 from reelwright.sources.tables import Source, open_job, row_counts
@@ -40,6 +40,7 @@ def restore_dump(spark: SparkSession, source: Source, target: Location | None =
     return counts.fillna(0)
 
 
+@scratch_scope()
 def load_dump(
     spark: SparkSession,
     source: Source,
@@ -55,7 +56,7 @@ def load_dump(
     db, warehouse = open_job(spark, source, target)
     _refuse_to_replace_whole_tables(warehouse, [table])
     layout = StructType.fromDDL(columns) if columns else {**TABLES, **DUMP_LAYOUTS}[table]
-    decoded = checkpoint(dumps.decode(db["dump_lines"], table, layout))
+    decoded = scratch_table(dumps.decode(db["dump_lines"], table, layout))
     loaded = {table: _loaded_rows(decoded, table), **quarantine_of(table, decoded)}
     return warehouse.publish(loaded)[table]
 

@@ -13,7 +13,7 @@ from reelwright.defaults import FORECAST_START
 from reelwright.functions.dates import day_of
 from reelwright.models.quality import publish_with_quality
 from reelwright.plans import trade
-from reelwright.runtime import checkpoint
+from reelwright.runtime import scratch_scope, scratch_table
 from reelwright.sources.tables import Source, open_job
 from reelwright.sources.warehouse import Location
 
@@ -30,6 +30,7 @@ _PATTERN_PRIOR = 2_000
 _SEASON_PRIOR = 100
 
 
+@scratch_scope()
 def forecast_category_rentals(
     spark: SparkSession,
     source: Source,
@@ -44,7 +45,7 @@ def forecast_category_rentals(
     """
     db, warehouse = open_job(spark, source, target)
     categories = trade.copies(db).join(db["film_category"], "film_id")
-    daily = checkpoint(
+    daily = scratch_table(
         db["rental"]
         .select("inventory_id", F.datediff(day_of("rental_date"), F.lit(start)).alias("offset"))
         .join(categories, "inventory_id")
@@ -52,7 +53,7 @@ def forecast_category_rentals(
         .agg(F.count("*").alias("rentals"))
     )
     past = daily.where(F.col("offset") < 0)
-    forecast = checkpoint(
+    forecast = scratch_table(
         _forecast(past)
         .join(daily, ["category_id", "offset"], "left")
         .select(

@@ -19,7 +19,7 @@ from reelwright.models.quality import publish_with_quality
 from reelwright.operators.frames import summary_frame
 from reelwright.operators.skew import salted_join
 from reelwright.plans import trade
-from reelwright.runtime import checkpoint, run_concurrently, scratch_table
+from reelwright.runtime import run_concurrently, scratch_scope, scratch_table
 from reelwright.sources.tables import Source, open_job
 from reelwright.sources.warehouse import Location
 
@@ -30,6 +30,7 @@ _PRIOR_RENTALS = {"customer_id": 4, "film_id": 20, "rental_duration": 20}
 _PROBABILITY_DIGITS = 3
 
 
+@scratch_scope()
 def predict_late_returns(
     spark: SparkSession,
     source: Source,
@@ -61,7 +62,7 @@ def predict_late_returns(
     can_learn = 0 < late < count
     probability = _fit(_with_records(history, records), average) if can_learn else F.lit(average)
     new_rentals = _with_records(rentals.where("is_new"), records)
-    predictions = checkpoint(
+    predictions = scratch_table(
         new_rentals.select("rental_id", probability.alias("late_probability"), "was_late")
     )
     return publish_with_quality(warehouse, "late_returns", predictions, _quality(predictions))
@@ -95,7 +96,7 @@ def _fit(history: DataFrame, average: float) -> Column:
     The weights are rounded so that the order in which tasks were summed does not show in scores.
     """
     features = F.array(*(_log_odds(key, average, without_own=True) for key in _PRIOR_RENTALS))
-    examples = checkpoint(
+    examples = scratch_table(
         history.select(features.alias("features"), F.col("was_late").cast("double").alias("label"))
     )
     # A record that all rentals share differs only by the row left out of it. Standardising would

@@ -22,13 +22,14 @@ from reelwright.operators.joins import lookup
 from reelwright.operators.ranking import highest_first, top_k_per_group
 from reelwright.operators.running import number_rows, number_rows_per_group
 from reelwright.plans import trade
-from reelwright.runtime import checkpoint, shuffle_partitions
+from reelwright.runtime import scratch_scope, scratch_table, shuffle_partitions
 from reelwright.sources.tables import Source, open_job
 from reelwright.sources.warehouse import Location
 
 _RANKS_PER_BLOCK = 1_000
 
 
+@scratch_scope()
 def recommend_films(
     spark: SparkSession,
     source: Source,
@@ -45,10 +46,10 @@ def recommend_films(
     db, warehouse = open_job(spark, source, target)
     rentals = db["rental"].join(trade.copies(db), "inventory_id")
     is_past = F.col("rental_date") < wall_time(cutoff)
-    visits = checkpoint(
+    visits = scratch_table(
         rentals.where(is_past).select("customer_id", "store_id", "film_id").distinct()
     )
-    customers = checkpoint(_usual_stores(visits))
+    customers = scratch_table(_usual_stores(visits))
     total, at_usual_store = customers.agg(F.sum("visits"), F.sum("usual_visits")).first()
     loyalty = (at_usual_store or 0) / ((total or 0) + 1)
 
@@ -56,7 +57,7 @@ def recommend_films(
         unseen = candidates.join(visits, ["customer_id", "film_id"], "left_anti")
         scored = unseen.groupBy("customer_id", "film_id").agg(F.max("score").alias("score"))
         best = top_k_per_group(scored, "customer_id", "score", "film_id", suggestions)
-        return checkpoint(best.select("customer_id", "position", "film_id", "score"))
+        return scratch_table(best.select("customer_id", "position", "film_id", "score"))
 
     ranks = _ranks_to_try(customers, suggestions)
     chain = _chain_ranking(visits, weight=(1 - loyalty) / (total or 1))
@@ -108,7 +109,7 @@ def _store_rankings(visits: DataFrame, chain: DataFrame, loyalty: float) -> Data
     """``store_id, film_id, score, rank`` for the films that were rented at each store."""
     stores = visits.groupBy("store_id").agg(F.count("*").alias("store_visits"))
     local_score = loyalty * F.col("count") / F.col("store_visits")
-    films = checkpoint(
+    films = scratch_table(
         lookup(visits.groupBy("store_id", "film_id").count(), stores, "store_id")
         .join(chain, "film_id")
         .select("store_id", "film_id", (F.col("score") + local_score).alias("score"))

@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             scratch.table, _small_star(_large_star(earlier)), where=F.col("moved")
         )
         scratch.release(earlier)
-    return edges.select("node", "lower")
+    return scratch.keep(edges).select("node", "lower")
 
 
 def hop_distances(links: DataFrame, node: str, via: str, start: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A window sends each of its groups through a single task. Here a long order is cut into ranges,
 called slices, that are worked on side by side; then each slice takes over what the slices before
-it add up to. Spark draws the ranges from a sample, so slices are checkpointed before they are
+it add up to. Spark draws the ranges from a sample, so slices are stored before they are
 read twice.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelwright.operators.skew import hot_keys
-from reelwright.runtime import checkpoint
+from reelwright.runtime import scratch_table
 
 Order = Sequence[Column | str]
 
@@ -41,7 +41,7 @@ def min_before(value: Column) -> Running:
 
 def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
     """Number all rows consecutively from ``start``. ``order`` must tell any two rows apart."""
-    sliced = checkpoint(
+    sliced = scratch_table(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
@@ -76,7 +76,7 @@ def running_values(rows: DataFrame, group: str, order: Order, /, **measures: Run
         )
 
     is_hot = F.col(group).isin(*hot).eqNullSafe(True)
-    sliced = checkpoint(
+    sliced = scratch_table(
         rows.where(is_hot)
         .repartitionByRange(group, *order)
         .withColumn("_slice", F.spark_partition_id())

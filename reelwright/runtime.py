@@ -1,8 +1,10 @@
-"""What jobs need from the cluster: checkpoints, scratch space and side-by-side Spark actions."""
+"""What jobs need from the cluster: shared scratch space and side-by-side Spark actions."""
 
 import tempfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,6 +18,8 @@ _Result = TypeVar("_Result")
 
 CONCURRENT_ACTIONS = 20
 
+_scope: ContextVar["Scratch | None"] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
@@ -40,32 +44,37 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def scratch_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``rows`` once into shared storage, where they outlive any executor.
 
+    The table lasts until the innermost ``scratch_scope`` ends, or else the application. It is
+    Parquet rather than a checkpoint, so Spark knows its true size and reads only needed columns.
+    """
+    return (_scope.get() or Scratch()).table(rows, partition_by)
 
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet, whose true size Spark knows.
 
-    A checkpoint keeps the size estimate of its plan. In a loop of self-joins that estimate is
-    squared on every pass, until computing it takes longer than the work.
-    """
-    return Scratch().table(rows)
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove every ``scratch_table`` made in this block, or decorated job, when it ends."""
+    with Scratch() as owner:
+        token = _scope.set(owner)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 class Scratch:
     """Owns intermediate tables: each is removed on ``release`` or when the ``with`` block ends.
 
-    What a block hands on must not read them any more, so store that with ``scratch_table``.
+    What a block hands on must not read them any more, unless it calls ``keep`` on them.
     """
 
     def __init__(self) -> None:
         self._folders: dict[DataFrame, files.TemporaryFolder] = {}
 
     def table(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Compute ``rows`` once into shared storage, where they outlive any executor."""
+        """Like ``scratch_table``, but with this owner."""
         spark = rows.sparkSession
         folder = files.TemporaryFolder(spark, shared_folder(spark))
         rows.write.partitionBy(*partition_by).parquet(f"{folder.path}/rows")
@@ -78,6 +87,11 @@ class Scratch:
         if table in self._folders:
             self._folders.pop(table).remove()
 
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Give up ``table``, which then lasts as long as a ``scratch_table`` would."""
+        (_scope.get() or Scratch())._folders[table] = self._folders.pop(table)
+        return table
+
     def __enter__(self) -> "Scratch":
         return self
 
@@ -110,7 +124,10 @@ def run_concurrently(
         return {key: action(key) for key in keys}
     pool = ThreadPoolExecutor(limit)
     try:
-        futures = {key: pool.submit(inheritable_thread_target(spark)(action), key) for key in keys}
+        futures = {
+            key: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), key)
+            for key in keys
+        }
         return {key: future.result() for key, future in futures.items()}
     finally:
         pool.shutdown(cancel_futures=True)

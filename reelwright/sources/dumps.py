@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from reelwright.functions.dump_fields import NULL_FIELD, field_value
 from reelwright.operators.running import number_rows_per_group
-from reelwright.runtime import checkpoint
+from reelwright.runtime import scratch_table
 from reelwright.schema import DUMP_LAYOUTS, DUMP_LINES
 from reelwright.sources.warehouse import Location
 
@@ -28,7 +28,7 @@ def read_dump_files(spark: SparkSession, folder: Location) -> DataFrame:
     Large files are read in parallel blocks. A file's modification time is its export time.
     """
     files = spark.read.text(os.fspath(folder), lineSep="\n", pathGlobFilter="*.dat")
-    lines = checkpoint(
+    lines = scratch_table(
         files.select(
             F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_modification_time").alias("exported_at"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelwright.operators.joins import without_matches
 from reelwright.operators.updates import latest_per_key
-from reelwright.runtime import checkpoint
+from reelwright.runtime import scratch_table
 from reelwright.sources.tables import Tables
 from reelwright.sources.warehouse import Snapshot, Warehouse
 from reelwright.streaming.feeds import catch_up
@@ -64,11 +64,11 @@ class LiveTable:
         """Upsert the changed rows of a streaming aggregate after each batch; return the table.
 
         ``enrich`` joins them to static tables. Spark saves a stream's state only if a batch is
-        computed in full, so it is checkpointed before a join or a replay can cut that short.
+        computed in full, so it is stored before a join or a replay can cut that short.
         """
 
         def store_batch(changed: DataFrame, batch: int) -> None:
-            self.upsert(warehouse, enrich(checkpoint(changed)), batch, remove=remove)
+            self.upsert(warehouse, enrich(scratch_table(changed)), batch, remove=remove)
 
         warehouse.declare(self.base, enrich(aggregate).schema)
         catch_up(aggregate, warehouse, self.name, store_batch)

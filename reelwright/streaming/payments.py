@@ -12,7 +12,7 @@ from reelwright.functions.money import sum_amounts, sum_totals
 from reelwright.operators.joins import within_range_of
 from reelwright.plans import trade
 from reelwright.plans.billing import earns_reward, monthly_payments
-from reelwright.runtime import checkpoint
+from reelwright.runtime import scratch_table
 from reelwright.schema import BOOKING, TABLES
 from reelwright.sources.formats import DOCUMENTS
 from reelwright.sources.tables import open_job
@@ -81,7 +81,7 @@ def stream_daily_store_sales(
     sums = F.sum("payments").alias("payments"), sum_totals("total_sales").alias("total_sales")
 
     def store_batch(payments: DataFrame, batch: int) -> None:
-        arrived = checkpoint(
+        arrived = scratch_table(
             payments.groupBy("rental_id", day_of("payment_date").alias("day"))
             .agg(F.count("*").alias("payments"), sum_amounts("amount").alias("total_sales"))
             .join(within_range_of(db["rental"], payments, "rental_id"), "rental_id")

@@ -9,7 +9,7 @@ from reelwright.functions.dates import day_of, wall_time
 from reelwright.jobs.merges import RENTAL_VERSION
 from reelwright.operators.frames import union_all
 from reelwright.operators.updates import latest_per_key
-from reelwright.runtime import checkpoint, scratch_table
+from reelwright.runtime import scratch_table
 from reelwright.sources import dumps
 from reelwright.sources.tables import open_tables
 from reelwright.sources.warehouse import Location, Warehouse
@@ -112,7 +112,7 @@ def stream_dump_upserts(
         warehouse.publish({LIVE_RENTAL.base: original})
 
     def store_batch(lines: DataFrame, batch: int) -> None:
-        decoded = checkpoint(dumps.decode(lines, "rental"))
+        decoded = scratch_table(dumps.decode(lines, "rental"))
         LIVE_RENTAL_QUARANTINE.upsert(warehouse, dumps.rejected_lines(decoded), batch)
 
         arrived = dumps.valid_rows(decoded, "rental").drop("exported_at")

@@ -11,9 +11,11 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from reelwright.files import list_names
+from reelwright.runtime import shared_folder
 from reelwright.sources.warehouse import Snapshot, Warehouse
 
 
@@ -70,6 +72,11 @@ def files_under(folder: str | Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def scratch_folders(spark: SparkSession) -> set[str]:
+    """The names of the folders that hold this application's intermediate data."""
+    return set(list_names(spark, shared_folder(spark)))
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 

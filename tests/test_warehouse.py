@@ -10,7 +10,7 @@ from reelwright.sources.formats import DOCUMENTS
 from reelwright.sources.tables import open_job, open_tables
 from reelwright.sources.warehouse import ConcurrentPublishError, Warehouse
 from tests.builders import write_tables
-from tests.support import files_under, rows_of, stored_documents
+from tests.support import scratch_folders, files_under, rows_of, stored_documents
 
 
 def test_a_step_that_fails_publishes_none_of_its_tables(spark, target):
@@ -117,3 +117,14 @@ def test_concurrent_actions_overlap_and_keep_the_callers_properties(spark):
         assert runtime.run_concurrently(spark, action, "abc") == dict.fromkeys("abc", "nightly")
     finally:
         context.setLocalProperty("owner", None)
+
+
+def test_scratch_tables_go_when_their_owner_or_scope_ends(spark):
+    before, rows = scratch_folders(spark), spark.range(3)
+    with runtime.scratch_scope():
+        with runtime.Scratch() as scratch:
+            kept = scratch.keep(scratch.table(scratch.table(rows)))
+            scratch.release(rows)
+        runtime.run_concurrently(spark, lambda _: runtime.scratch_table(kept), range(2))
+        assert kept.count() == len(scratch_folders(spark) - before) == 3
+    assert scratch_folders(spark) == before
