@@ -238,5 +238,7 @@ class _Seeder:
         """An unusable term between any two fragments keeps tiles from running across the gap."""
         gaps = np.flatnonzero(np.diff(places) > 1) + 1
         terms, places = np.insert(terms, gaps, 0), np.insert(places, gaps, -1)
-        tiles = greedy_tiles(item.view(np.uint64), terms.view(np.uint64), self.min_match, places >= 0)
+        tiles = greedy_tiles(
+            item.view(np.uint64), terms.view(np.uint64), self.min_match, places >= 0
+        )
         return [(start, int(places[there]), length) for start, there, length in sorted(tiles)]

@@ -167,7 +167,9 @@ def _sparse_features(texts: pa.Array) -> dict:
     }
 
 
-def _train(labelled: DataFrame, sizes: dict[str, int], duels: list[tuple], limit: int) -> np.ndarray:
+def _train(
+    labelled: DataFrame, sizes: dict[str, int], duels: list[tuple], limit: int
+) -> np.ndarray:
     """A row of weights for each duel, which is a pair of lists of languages."""
     weights = np.zeros((len(duels), _FEATURES + 1), np.float32)
     if not duels:

@@ -156,7 +156,7 @@ def _extents(words: Column, pattern: Column) -> Column:
 
 
 def _is_suppressed(priorities: set[int]) -> Column:
-    """One sweep instead of a join of all pairs: how far do the earlier, strong enough ones reach?"""
+    """One sweep instead of a join of all pairs: how far do earlier, strong enough ones reach?"""
     earlier = (
         Window.partitionBy(*_DOCUMENT)
         .orderBy("start_word", F.desc("end_word"), F.desc("priority"), "rule")

@@ -52,7 +52,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     cut = remove_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
     text = F.coalesce("text", F.lit(""))
     kept_words = F.trim(F.regexp_replace(text, r"[\x09-\x0D ]{2,}+|[\x09-\x0D]", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    return cut.select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+    )
 
 
 def length_bucketed_batches(spark: SparkSession, folder: str) -> DataFrame:

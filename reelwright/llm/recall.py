@@ -35,7 +35,9 @@ def link_recall(
 
     def dealt(rows: DataFrame, own: str, other: str):
         placed = rows.withColumn(own, F.pmod(F.hash("id"), F.lit(blocks[own])))
-        repeated = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
+        repeated = placed.withColumn(
+            other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))
+        )
         return repeated.groupBy("size", *blocks)
 
     def count_links(asking: pa.Table, asked: pa.Table) -> pa.Table:

@@ -117,7 +117,8 @@ def drop_repeated_passages(
     )
     cut = remove_repeated_passages(wrapped, **options)
     left = cut.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
-    return left.select("others.*", F.col("text").alias(text_column)).select(*map(column, docs.columns))
+    unwrapped = left.select("others.*", F.col("text").alias(text_column))
+    return unwrapped.select(*map(column, docs.columns))
 
 
 @dataclass(frozen=True)

@@ -17,7 +17,7 @@ class Tile(NamedTuple):
 def greedy_tiles(
     pattern: np.ndarray, text: np.ndarray, min_match: int, usable: np.ndarray | None = None
 ) -> list[Tile]:
-    """Cover ``pattern`` with the longest runs that ``text`` has too, using no token of either twice.
+    """Cover ``pattern`` with the longest runs that ``text`` has too, using no token twice.
 
     Both are arrays of token hashes. Tiles have at least ``min_match`` tokens and may lie in any
     order; among equally long ones, the first in the pattern and then in the text is marked first.

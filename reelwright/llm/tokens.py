@@ -36,7 +36,9 @@ class Tokenizer:
     def encoding(self) -> tiktoken.Encoding:
         pairs = map(bytes.split, self.ranks.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        return tiktoken.Encoding("bpe", pat_str=self.pattern, mergeable_ranks=ranks, special_tokens={})
+        return tiktoken.Encoding(
+            "bpe", pat_str=self.pattern, mergeable_ranks=ranks, special_tokens={}
+        )
 
     def encode(self, text: str | None) -> list[int]:
         tokens = []

@@ -93,7 +93,9 @@ def _distinct_messages(messages: DataFrame) -> DataFrame:
     """With a never-null key for the ``conversation``, and a ``place`` that orders it."""
     calls, call_id = F.lit(None), F.lit(None)
     if "tool_calls" in messages.columns:
-        calls = F.transform("tool_calls", lambda it: F.struct(it["id"], it["name"], it["arguments"]))
+        calls = F.transform(
+            "tool_calls", lambda it: F.struct(it["id"], it["name"], it["arguments"])
+        )
     if "tool_call_id" in messages.columns:
         call_id = F.col("tool_call_id")
     message = F.struct(

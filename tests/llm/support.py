@@ -18,7 +18,9 @@ CLASHING = (
 
 def documents(spark, texts) -> DataFrame:
     """Texts numbered from 0, or pairs of id and text, spread over a few partitions."""
-    rows = [text if isinstance(text, tuple) else (number, text) for number, text in enumerate(texts)]
+    rows = [
+        text if isinstance(text, tuple) else (number, text) for number, text in enumerate(texts)
+    ]
     return summary_frame(spark, rows, DOCUMENTS).repartition(3)
 
 

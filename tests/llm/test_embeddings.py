@@ -36,7 +36,9 @@ def turned(vectors, cosine, random):
 def test_pairs_just_above_the_threshold_are_found_and_none_below(spark, width, offset):
     random = np.random.default_rng(width)
     base = random.standard_normal((900, width)) + offset
-    vectors = np.vstack([base, turned(base[:600], 0.9001, random), turned(base[600:], 0.8999, random)])
+    vectors = np.vstack(
+        [base, turned(base[:600], 0.9001, random), turned(base[600:], 0.8999, random)]
+    )
     groups = embedding_groups(frame(spark, vectors))
     found = np.array([row[1] for row in sorted(rows_of(groups))])
     exact = np.array([row[1] for row in brute_force(vectors)])

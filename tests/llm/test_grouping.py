@@ -28,7 +28,9 @@ def test_members_of_different_lumps_face_each_other_in_exactly_one_small_tile(sp
     rows = [(group, number, 1, lump) for group in lumps for number, lump in enumerate(lumps[group])]
     members = summary_frame(spark, rows, "group long, id long, weight int, lump long")
     tiles = defaultdict(list)
-    for group, number, _, _, tile, side in rows_of(deal_into_tiles(members, crowded_groups(members, 8))):
+    for group, number, _, _, tile, side in rows_of(
+        deal_into_tiles(members, crowded_groups(members, 8))
+    ):
         tiles[group, tile].append((number, side))
 
     faced = Counter(

@@ -37,7 +37,9 @@ def model(spark):
 
 def test_families_come_first_and_each_has_a_duel_for_each_pair(model):
     assert model.families.names == ["germanic", "romance", "other"]
-    assert [each.names for each in model.within.values()] == [["de", "nl"], ["es", "it", "pt"], ["xx"]]
+    assert [
+        each.names for each in model.within.values()
+    ] == [["de", "nl"], ["es", "it", "pt"], ["xx"]]
     assert [len(each.weights) for each in model.within.values()] == [1, 3, 0]
 
 
@@ -58,7 +60,9 @@ def test_odd_texts_and_clashing_columns(spark, model):
     assert rows_of(identify_languages(documents(spark, []), model)) == []
 
 
-@pytest.mark.parametrize(("rows", "expected"), [([], ("und", 0.0)), ([(1, "a", "fi")], ("fi", 1.0))])
+@pytest.mark.parametrize(
+    ("rows", "expected"), [([], ("und", 0.0)), ([(1, "a", "fi")], ("fi", 1.0))]
+)
 def test_a_model_of_one_language_or_none(spark, rows, expected):
     model = fit_language_model(summary_frame(spark, rows, LABELLED))
     judged = identify_languages(documents(spark, ["b"]), model)
@@ -76,5 +80,7 @@ def test_the_query_is_right_on_held_out_documents(spark, sample_folder):
     assert {row[0]: row[1] for row in rows} == {
         doc_id: zlib.crc32(str(doc_id).encode()) % 4 == 2 for doc_id in truth
     }
-    right = [truth[doc_id] == guess for doc_id, held_out, guess, _ in rows if held_out and guess != "und"]
+    right = [
+        truth[doc_id] == guess for doc_id, held_out, guess, _ in rows if held_out and guess != "und"
+    ]
     assert np.mean(right) >= 0.98

@@ -53,11 +53,14 @@ def test_chains_short_texts_and_the_very_threshold(spark):
     story, other, long = prose(1, 400), prose(2, 24), prose(3, 200_000)
     texts = [" ".join(story[start : start + 104]) for start in range(240, 0, -8)]
     texts += [" ".join(words) for words in (other, other[:21], other[4:], long, long[9:])]
-    texts += ["One  two", "one TWO\n", "two one", "É", "é", None, None, "", " ", "a a a a a a", "a " * 5]
+    texts += [
+        "One  two", "one TWO\n", "two one", "É", "é", None, None, "", " ", "a a a a a a", "a " * 5
+    ]
     rows = list(enumerate(texts))
     expected = brute_force(rows, 85)
     assert [row[2] for row in expected[29:35]] == [0, 30, 30, 32, 33, 33]
-    assert sorted(rows_of(near_duplicate_groups(documents(spark, rows), similarity=0.85))) == expected
+    groups = near_duplicate_groups(documents(spark, rows), similarity=0.85)
+    assert sorted(rows_of(groups)) == expected
 
 
 def test_repeated_and_null_ids_and_clashing_columns(spark):
@@ -94,7 +97,10 @@ def test_pairs_at_the_threshold_share_a_band_and_pass_the_estimate(size):
 
     odds, second = hyperminhash.level_odds(np.array([size, common])), np.array([1])
     estimates, used = np.hstack(
-        [hyperminhash.estimate_jaccard(np.stack(pair), odds, 0, second) for pair in zip(whole, part)]
+        [
+            hyperminhash.estimate_jaccard(np.stack(pair), odds, 0, second)
+            for pair in zip(whole, part)
+        ]
     )
     assert estimates.mean() == pytest.approx(0.85, abs=0.01)
     assert hyperminhash.may_reach(estimates, used, 0.85).all()
@@ -107,7 +113,10 @@ def test_the_correction_cancels_chance_collisions_of_unrelated_sets():
     odds = hyperminhash.level_odds(np.full(count, size))
     raw, corrected = (
         np.concatenate(
-            [hyperminhash.estimate_jaccard(registers, each, one, np.arange(one))[0] for one in range(count)]
+            [
+                hyperminhash.estimate_jaccard(registers, each, one, np.arange(one))[0]
+                for one in range(count)
+            ]
         ).mean()
         for each in (0 * odds, odds)
     )

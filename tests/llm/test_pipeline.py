@@ -24,7 +24,7 @@ def write_corpus(spark, folder, texts, labels, tests):
 
 @pytest.fixture(scope="module")
 def corpus(spark, tmp_path_factory):
-    """Every fifth of 100 labelled documents has the made-up insult "vilk"; then one of each case."""
+    """Every fifth of 100 labelled documents has the made-up insult "vilk"; the cases follow."""
     words = {seed: prose(seed, 200) + ["vilk"] * 2 * (seed % 5 == 0) for seed in range(101)}
     words |= {
         COPY: words[1],

@@ -15,7 +15,9 @@ def brute_force(texts, window):
     seen, kept = set(), []
     for words in map(words_of, texts):
         runs = [tuple(words[start : start + window]) for start in range(len(words) - window + 1)]
-        gone = {start + step for start, run in enumerate(runs) if run in seen for step in range(window)}
+        gone = {
+            start + step for start, run in enumerate(runs) if run in seen for step in range(window)
+        }
         kept.append([word for place, word in enumerate(words) if place not in gone])
         seen.update(runs)
     return kept
@@ -66,7 +68,9 @@ def test_a_passage_at_the_end_of_a_very_long_text_goes(spark):
     passage = prose(1, 50)
     texts = [" ".join(passage), " ".join(prose(2, 300_000) + passage), " ".join(passage[:49])]
     cut = remove_repeated_passages(documents(spark, texts), block_bytes=100_000)
-    assert sorted(rows_of(cut, "doc_id", "removed")) == [(0, ()), (1, ((300_000, 300_050),)), (2, ())]
+    assert sorted(rows_of(cut, "doc_id", "removed")) == [
+        (0, ()), (1, ((300_000, 300_050),)), (2, ())
+    ]
 
 
 def test_other_columns_are_carried_and_emptied_rows_dropped(spark):

@@ -30,15 +30,21 @@ TRIP = {
         "stops": {
             "minItems": 1,
             "maxItems": 2,
-            "items": {"type": "object", "required": ["at"], "additionalProperties": {"type": "array"}},
+            "items": {
+                "type": "object", "required": ["at"], "additionalProperties": {"type": "array"}
+            },
         },
     },
 }
 VIOLATIONS = {
     '{"city": "Oslo", "days": 7.0, "price": null, "unit": {"b": 2, "a": 1}, "sure": true}': "",
     '{"city": "Rome", "price": 3, "stops": [{"at": []}]}': "",
-    '{"days": 1.5, "price": "3", "a.b": 1}': "required:$.city type:$.days type:$.price unexpected:$.a.b",
-    '{"city": "é", "days": 0, "unit": "1"}': "enum:$.unit minLength:$.city minimum:$.days pattern:$.city",
+    '{"days": 1.5, "price": "3", "a.b": 1}': (
+        "required:$.city type:$.days type:$.price unexpected:$.a.b"
+    ),
+    '{"city": "é", "days": 0, "unit": "1"}': (
+        "enum:$.unit minLength:$.city minimum:$.days pattern:$.city"
+    ),
     '{"city": "Paris", "days": 8, "sure": 1}': "const:$.sure maxLength:$.city maximum:$.days",
     '{"city": null, "days": "9", "stops": []}': "minItems:$.stops type:$.city type:$.days",
     '{"city": "Ely", "stops": [{"at": 1}, {}, null]}': (
@@ -83,7 +89,9 @@ def test_each_broken_rule_of_a_schema_is_named_with_its_path(spark):
 def test_a_chat_is_reordered_and_written_canonically(spark):
     rows = [
         says(0, "user", 'Rain in "Århus"?\n😀'),
-        calls(1, needing("b", "a"), ("a", "weather", '{ "days": 2.0, "city": "\\u00c5" }'), text=""),
+        calls(
+            1, needing("b", "a"), ("a", "weather", '{ "days": 2.0, "city": "\\u00c5" }'), text=""
+        ),
         answers(2, "b"),
         answers(3, "a", "wet"),
         says(4, "assistant", "Yes."),
@@ -108,16 +116,22 @@ def test_calls_follow_the_results_that_they_need_in_random_graphs(spark):
     for conv_id in range(30):
         names = [f'c"{number}' for number in generator.sample(range(99), conv_id + 1)]
         for count, name in enumerate(names):
-            needs[conv_id, name] = generator.sample(names[:count], min(count, generator.randrange(3)))
+            needs[conv_id, name] = generator.sample(
+                names[:count], min(count, generator.randrange(3))
+            )
         generator.shuffle(names)
-        rows.append(calls(5, *(needing(name, *needs[conv_id, name]) for name in names), conv_id=conv_id))
+        rows.append(
+            calls(5, *(needing(name, *needs[conv_id, name]) for name in names), conv_id=conv_id)
+        )
         rows += [answers(generator.randrange(9), name, conv_id=conv_id) for name in names]
     linked = rows_of(link(spark, rows), "conv_id", "call_id", "kind", "position", "problems")
     position = {row[:3]: row[3] for row in linked}
     assert len(linked) == 2 * len(needs) and not any(row[4] for row in linked)
     for (conv_id, name), others in needs.items():
         assert position[conv_id, name, "result"] == position[conv_id, name, "call"] + 1
-        assert all(position[conv_id, it, "result"] < position[conv_id, name, "call"] for it in others)
+        assert all(
+            position[conv_id, it, "result"] < position[conv_id, name, "call"] for it in others
+        )
 
 
 def test_every_problem_is_reported_and_nothing_dropped(spark):
@@ -125,7 +139,9 @@ def test_every_problem_is_reported_and_nothing_dropped(spark):
         says(0, "robot", "hello"),
         says(None, None, None),
         calls(1, needing("a", "b"), needing("b", "a"), ("c", "weather", '{"days": "2"}')),
-        calls(2, ("c", "other", "{oops"), (None, "any", None), needing("d", "e"), needing("f", "?")),
+        calls(
+            2, ("c", "other", "{oops"), (None, "any", None), needing("d", "e"), needing("f", "?")
+        ),
         calls(3, needing("e", "c")),
         *(answers(4, call_id) for call_id in "abcdf"),
         answers(5, "c"),
@@ -170,4 +186,6 @@ def test_a_long_chat_without_tool_columns_comes_back_whole_in_pages(spark, lengt
     assert found == pages(rows[::-1])
     assert list(map(len, found)) == [100] * (length // 100)
     turns = {text: turn for _, turn, _, text in rows}
-    assert [turns.pop(each["content"]) for page in found for each in page] == [row[1] for row in rows]
+    assert [
+        turns.pop(each["content"]) for page in found for each in page
+    ] == [row[1] for row in rows]

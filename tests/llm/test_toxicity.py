@@ -33,7 +33,8 @@ def graded(spark):
 
 def test_held_out_texts_get_their_grades(graded):
     docs, grades, model = graded
-    rated = sorted(rows_of(rate_toxicity(docs, model), "doc_id", "grade", "severity", "toxic"))[600:]
+    held_out = rate_toxicity(docs.where("doc_id >= 600"), model)
+    rated = sorted(rows_of(held_out, "doc_id", "grade", "severity", "toxic"))
     assert (np.diff(model.thresholds) > 0).all() and len(model.thresholds) == 3
     assert [row[1] for row in rated] == grades[600:]
     assert [row[2] for row in rated] == pytest.approx(grades[600:], abs=0.3)
@@ -41,7 +42,14 @@ def test_held_out_texts_get_their_grades(graded):
 
 
 def test_odd_texts_and_clashing_columns(spark, graded):
-    texts = [None, "", "zz " * 400_000 + "VILK! " * 20_000, (3, "w1"), (3, "w1"), (None, "zz " * 40 + "«Grot»")]
+    texts = [
+        None,
+        "",
+        "zz " * 400_000 + "VILK! " * 20_000,
+        (3, "w1"),
+        (3, "w1"),
+        (None, "zz " * 40 + "«Grot»"),
+    ]
     docs = with_clashing_columns(documents(spark, texts))
     rated = rate_toxicity(docs, graded[2]).orderBy("doc_id")
     assert rows_of(rated, "grade") == [(2,), (0,), (0,), (3,), (0,), (0,)]
@@ -81,7 +89,8 @@ def test_the_gradient_is_that_of_the_likelihood():
         return -np.log(np.diff(up_to)[np.arange(30), grades]).sum()
 
     numeric = [(loss(point + step) - loss(point - step)) / 2e-6 for step in np.eye(7) * 1e-6]
-    assert ordinal.gradient(matrix, grades, point[:4], point[4:]) == pytest.approx(numeric, abs=1e-5)
+    exact = ordinal.gradient(matrix, grades, point[:4], point[4:])
+    assert exact == pytest.approx(numeric, abs=1e-5)
 
 
 def test_held_out_flags_of_the_corpus_are_predicted(spark, data_dir):
@@ -89,7 +98,8 @@ def test_held_out_flags_of_the_corpus_are_predicted(spark, data_dir):
     held_out = F.col("doc_id") % 4 == 0
     model = fit_severity_model(docs, labels.where(~held_out), split_flags_into=3)
     truth = labels.where(held_out).select("doc_id", (F.col("toxic") == 1).alias("truth"))
-    found, real = np.array(rows_of(rate_toxicity(docs.join(truth, "doc_id"), model), "toxic", "truth")).T
+    rated = rate_toxicity(docs.join(truth, "doc_id"), model)
+    found, real = np.array(rows_of(rated, "toxic", "truth")).T
     assert len(model.thresholds) == 3
     assert found[real].mean() >= 0.85
     assert found[~real].mean() <= 0.01

@@ -79,4 +79,6 @@ def test_empty_tables_and_odd_rules(spark):
 def test_the_query_equals_its_sql_and_reads_no_html(spark, sample_folder):
     expected = run_sql(sample_folder, statement("llm/url_verdicts"))
     assert_same_rows(url_verdicts(spark, sample_folder), expected)
-    assert not re.search("html|Python|Arrow|NestedLoop", executed_plan(url_verdicts(spark, sample_folder)))
+    assert not re.search(
+        "html|Python|Arrow|NestedLoop", executed_plan(url_verdicts(spark, sample_folder))
+    )
