@@ -10,11 +10,22 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.getFileStatus(location).isDirectory()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def modification_time(spark: SparkSession, path: str) -> int:
     file_system, location = _locate(spark, path)
     return file_system.getFileStatus(location).getModificationTime()
@@ -34,6 +45,41 @@ def count_files(spark: SparkSession, folder: str) -> int:
     return len(file_system.globStatus(pattern))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location)]
+
+
+def list_files(spark: SparkSession, folder: str) -> list[str]:
+    """The names of all files in ``folder`` and below it."""
+    file_system, location = _locate(spark, folder)
+    found, names = file_system.listFiles(location, True), []
+    while found.hasNext():
+        names.append(found.next().getPath().getName())
+    return names
+
+
+def parquet_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns of one Parquet file, from its footer and without starting a Spark job."""
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    configuration = spark._jsc.hadoopConfiguration()
+    file = parquet.util.HadoopInputFile.fromPath(_locate(spark, path)[1], configuration)
+    reader = parquet.ParquetFileReader.open(file)
+    try:
+        schema = reader.getFileMetaData().getSchema()
+        return [schema.getFieldName(index) for index in range(schema.getFieldCount())]
+    finally:
+        reader.close()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a file; raise ``FileExistsError`` if its new name is taken."""
+    file_system, location = _locate(spark, new_path)
+    if file_system.exists(location) or not file_system.rename(_locate(spark, path)[1], location):
+        raise FileExistsError(new_path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
@@ -45,15 +91,14 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_atomically(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that appears whole or not at all; raise ``FileExistsError`` if it is taken."""
-    file_system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    file_system, location = _locate(spark, draft)
+    stream = file_system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
-        raise FileExistsError(path)
+    rename(spark, draft, path)
 
 
 class TemporaryFolder:

@@ -19,7 +19,8 @@ def export_collections(
 
     ``{table}`` in an option's value stands for the table's name, as in ``collection={table}``.
     A destination that exists is refused unless ``append`` is set. Unlike a warehouse, the other
-    system sees a stopped export half done, so export to a fresh destination.
+    system sees a stopped export half done, so export to a fresh destination. Missing values
+    are exported as nulls, also where a collection stores a placeholder.
     """
     if not any("{table}" in value for value in options.values()):
         raise ValueError("Put {table} in an option, or all tables go to the same place")

@@ -1,5 +1,7 @@
 """Views frozen as collections, which later changes to the tables do not reach until refreshed."""
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,8 +42,8 @@ def refresh_stale_views(
 
     purge_short_films(spark, db, warehouse.root, minutes=minutes)
     warehouse = Warehouse(spark, warehouse.root)
-    purged = {**db, "film": warehouse.current["film"], "rental": warehouse.current["rental"]}
-    refreshed = _publish_views(warehouse, purged)
+    purged = {name: warehouse.current[name] for name in ("film", "rental")}
+    refreshed = _publish_views(warehouse, ChainMap(purged, db))
 
     return union_all(
         count_changes(frozen[name], refreshed[name], view.key).select(

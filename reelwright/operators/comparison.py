@@ -1,11 +1,12 @@
-"""Telling whether, and by how much, two versions of a table differ."""
+"""Describing a table, and telling whether, and by how much, two versions of a table differ."""
 
+import itertools
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructField
 
 
 def count_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -23,6 +24,30 @@ def count_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Da
     )
 
 
+def column_profile(rows: DataFrame) -> DataFrame:
+    """A row per column: its name, ``position`` from 1, ``type``, and exact counts of its values.
+
+    ``total_length`` sums the characters of texts, the bytes of binaries or the elements of lists.
+    """
+
+    def describe(position: int, field: StructField) -> Column:
+        value, kind = rows[position], field.dataType.typeName()
+        length = {"string": F.length, "binary": F.length, "array": F.array_size}.get(kind)
+        comparable = F.to_json(value) if "map<" in field.dataType.simpleString() else value
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.lit(position + 1).alias("position"),
+            F.lit(kind).alias("type"),
+            F.count("*").alias("row_count"),
+            F.count_if(value.isNull()).alias("null_count"),
+            F.count_distinct(comparable).alias("distinct_values"),
+            F.zeroifnull(F.sum(length(value) if length else F.lit(0))).alias("total_length"),
+        )
+
+    described = F.array(*itertools.starmap(describe, enumerate(rows.schema)))
+    return rows.agg(described.alias("columns")).select(F.inline("columns"))
+
+
 def fingerprint(rows: DataFrame) -> tuple[int, Decimal]:
     """The number of rows and a checksum of all their values, whatever their order. No shuffle.
 

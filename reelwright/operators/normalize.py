@@ -1,14 +1,16 @@
 """Changes of representation that document stores need, applied to every column of a type."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DataType, DateType, StructType, TimestampNTZType, TimestampType
 
 from reelwright.functions.dates import utc_wall_time, wall_time
 
+_PLACEHOLDER = "null_stored_as"
+
 
 def dates_to_timestamps(rows: DataFrame) -> DataFrame:
     """Turn each date into the timestamp at the start of that day."""
@@ -21,8 +23,31 @@ def strip_time_zones(rows: DataFrame) -> DataFrame:
 
 
 def fill_missing_timestamps(rows: DataFrame, placeholder: datetime) -> DataFrame:
-    """Replace each null timestamp by ``placeholder``."""
-    return _convert(rows, TimestampNTZType(), lambda time: F.coalesce(time, wall_time(placeholder)))
+    """Replace each null timestamp by ``placeholder``, and note that in the schema."""
+    names = [field.name for field in rows.schema if field.dataType == TimestampNTZType()]
+    return with_placeholders(rows, dict.fromkeys(names, placeholder))
+
+
+def placeholders(schema: StructType) -> dict[str, datetime]:
+    """The columns in which a time stands for null, each with that time."""
+    noted = [field for field in schema if _PLACEHOLDER in field.metadata]
+    return {field.name: datetime.fromisoformat(field.metadata[_PLACEHOLDER]) for field in noted}
+
+
+def with_placeholders(rows: DataFrame, times: Mapping[str, datetime]) -> DataFrame:
+    """Replace the nulls of these columns, where ``rows`` has them, and note that in the schema."""
+    for name in times.keys() & rows.columns:
+        filled = rows.withColumn(name, F.coalesce(f"`{name}`", wall_time(times[name])))
+        rows = filled.withMetadata(name, {_PLACEHOLDER: times[name].isoformat()})
+    return rows
+
+
+def without_placeholders(rows: DataFrame) -> DataFrame:
+    """Turn the placeholders that the schema notes back into nulls."""
+    for name, time in placeholders(rows.schema).items():
+        value = F.col(f"`{name}`")
+        rows = rows.withColumn(name, F.when(value != wall_time(time), value))
+    return rows
 
 
 def _convert(rows: DataFrame, data_type: DataType, change: Callable[[Column], Column]) -> DataFrame:

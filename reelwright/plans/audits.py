@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from reelwright import schema
 from reelwright.operators.frames import union_all
 from reelwright.operators.joins import lookup, repeats
+from reelwright.plans.views import VIEWS
 from reelwright.runtime import scratch_table
 from reelwright.sources import dumps
-from reelwright.sources.tables import Source, Tables, open_tables, row_counts
+from reelwright.sources.tables import SCHEMAS, Source, Tables, open_tables, row_counts
 
 
 def discover_tables(spark: SparkSession, source: Source) -> DataFrame:
-    """Every table or collection that the source holds, with its number of rows."""
+    """Every table or collection that the source holds, its rows, and whether it is ``declared``."""
     db = open_tables(spark, source)
-    return row_counts(db, db)
+    return row_counts(db, db).withColumn("declared", F.col("table_name").isin(*SCHEMAS, *VIEWS))
 
 
 def audit_unique_keys(spark: SparkSession, source: Source) -> DataFrame:

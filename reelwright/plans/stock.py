@@ -1,7 +1,6 @@
 """Where the copies are. A copy is on loan while any of its rentals has no return date.
 
-Migration replaces missing return dates with a placeholder unless told not to, so run these
-queries on the source tables, or on collections migrated with ``fill_missing=False``.
+On migrated collections, the placeholder for a missing return date counts as none.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window

@@ -25,9 +25,12 @@ _WRITE_OPTIONS = {
 _READ_OPTIONS = {PARQUET: {}, DOCUMENTS: {"maxStringLen": 2**31 - 1, "mode": "FAILFAST"}}
 
 
-def write_folder(rows: DataFrame, folder: str, file_format: str, **options: str | int) -> None:
-    """Write ``rows`` to a folder that must not exist yet, with any further writer options."""
-    rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format], **options).save(folder)
+def write_folder(
+    rows: DataFrame, folder: str, file_format: str, partition_by: Sequence[str] = ()
+) -> None:
+    """Write ``rows`` to a folder that must not exist yet."""
+    writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
+    writer.partitionBy(*partition_by).save(folder)
 
 
 def read_folders(
@@ -38,10 +41,10 @@ def read_folders(
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
         return spark.range(0).select(nulls)
     reader = spark.read.schema(schema).format(file_format).options(**_READ_OPTIONS[file_format])
-    return reader.load(list(folders))
+    return reader.load(list(folders), recursiveFileLookup=True)
 
 
 def count_rows(spark: SparkSession, folders: Sequence[str], file_format: str) -> int:
     """How many rows ``folders`` hold. Documents are counted as lines, without parsing them."""
     reader = spark.read.format("text" if file_format == DOCUMENTS else file_format)
-    return reader.load(list(folders)).count() if folders else 0
+    return reader.load(list(folders), recursiveFileLookup=True).count() if folders else 0

@@ -7,11 +7,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelwright import files
+from reelwright.operators.comparison import column_profile
 from reelwright.operators.frames import union_all
 from reelwright.schema import DUMP_LINES, TABLES
-from reelwright.sources.warehouse import Location, Warehouse
+from reelwright.sources.warehouse import Location, Snapshot, Warehouse
 
 Tables = Mapping[str, DataFrame]
 Source = Location | Tables
@@ -20,11 +22,17 @@ SCHEMAS = {**TABLES, "dump_lines": DUMP_LINES}
 
 
 class ParquetFolder(Mapping[str, DataFrame]):
-    """A folder with a ``<table>.parquet`` file or directory per table, read with its schema."""
+    """Every ``<table>.parquet`` file or directory of a folder, with every column that it has.
 
-    def __init__(self, spark: SparkSession, folder: Location):
+    Columns that ``schemas`` declares get their declared types, and are null if a table lacks them.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: Location, schemas: Mapping[str, StructType] = SCHEMAS
+    ):
         self._spark = spark
         self._folder = os.fspath(folder)
+        self._schemas = schemas
         self._opened: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
@@ -32,17 +40,32 @@ class ParquetFolder(Mapping[str, DataFrame]):
 
     @cached_property
     def _names(self) -> list[str]:
-        present = files.list_names(self._spark, self._folder)
-        return [name for name in SCHEMAS if f"{name}.parquet" in present]
+        entries = sorted(files.list_names(self._spark, self._folder))
+        return [entry.removesuffix(".parquet") for entry in entries if entry.endswith(".parquet")]
 
     def __getitem__(self, name: str) -> DataFrame:
         """Opening a table lists all its files, so each is opened only once."""
         if name not in self:
             raise KeyError(f"{self._folder} has no table {name}")
         if name not in self._opened:
-            self._opened[name] = self._spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+            self._opened[name] = self._read(self.path(name), self._schemas.get(name))
         return self._opened[name]
 
+    def _read(self, path: str, declared: StructType | None) -> DataFrame:
+        if declared and self._plainly_has_only(path, declared.names):
+            return self._spark.read.schema(declared).parquet(path)
+        found = self._spark.read.parquet(path, mergeSchema=True)
+        if not declared:
+            return found
+        extra = [field for field in found.schema if field.name.lower() not in declared.names]
+        return self._spark.read.schema(StructType([*declared, *extra])).parquet(path)
+
+    def _plainly_has_only(self, path: str, columns: list[str]) -> bool:
+        """Whether it takes no Spark job to tell that the table has no other columns."""
+        if files.is_folder(self._spark, path):
+            return files.count_files(self._spark, path) == 0
+        return set(files.parquet_columns(self._spark, path)) <= set(columns)
+
     def __contains__(self, name: object) -> bool:
         return name in self._names
 
@@ -53,16 +76,22 @@ class ParquetFolder(Mapping[str, DataFrame]):
         return len(self._names)
 
 
-def open_tables(spark: SparkSession, source: Source) -> Tables:
+def open_tables(
+    spark: SparkSession, source: Source, schemas: Mapping[str, StructType] = SCHEMAS
+) -> Tables:
     """The tables of a warehouse, of a folder of Parquet tables, or of a mapping of DataFrames.
 
     Where jobs have published into a folder of Parquet tables, their versions cover the originals.
+    A collection's placeholders read as the nulls that they stand for.
     """
+    if isinstance(source, Snapshot):
+        return source.as_tables()
     if isinstance(source, Mapping):
         return source
-    tables = ChainMap(Warehouse(spark, source).current, ParquetFolder(spark, source))
+    published = Warehouse(spark, source).current.as_tables()
+    tables = ChainMap(published, ParquetFolder(spark, source, schemas))
     if not tables:
-        raise FileNotFoundError(f"{source} holds neither a warehouse nor any known Parquet table")
+        raise FileNotFoundError(f"{source} holds neither a warehouse nor any Parquet table")
     return tables
 
 
@@ -83,8 +112,22 @@ def added_to(db: Tables, name: str, rows: DataFrame) -> DataFrame:
     return db[name].unionByName(rows) if name in db else rows
 
 
+def size_of(db: Tables, name: str) -> int:
+    """A table's rows; taken from its manifest if it has one, since documents are slow to count."""
+    if isinstance(db, ChainMap):
+        return size_of(next(layer for layer in db.maps if name in layer), name)
+    return db.stored[name].rows if isinstance(db, Snapshot) else db[name].count()
+
+
 def row_counts(db: Tables, names: Iterable[str], count: str = "row_count") -> DataFrame:
     """``table_name`` and the number of rows of each named table."""
     return union_all(
         db[name].agg(F.lit(name).alias("table_name"), F.count("*").alias(count)) for name in names
     )
+
+
+def column_profiles(db: Tables, names: Iterable[str]) -> DataFrame:
+    """``table_name`` and the ``column_profile`` of each named table."""
+    return union_all(
+        column_profile(db[name]).select(F.lit(name).alias("table_name"), "*") for name in names
+    )

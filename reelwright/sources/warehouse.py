@@ -9,18 +9,20 @@ whole or not at all, and the files of a stopped step stay invisible::
     <root>/_manifests/<version>.json
 """
 
+import dataclasses
 import json
 import os
 import re
 import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelwright import files
+from reelwright.operators.normalize import placeholders, with_placeholders, without_placeholders
 from reelwright.runtime import run_concurrently, scratch_folder, stored_and_counted
 from reelwright.sources.formats import PARQUET, count_rows, read_folders, write_folder
 
@@ -42,6 +44,10 @@ class StoredTable:
     folders: list[str]
     rows: int
 
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson({"fields": self.fields})
+
     def followed_by(self, more: "StoredTable") -> "StoredTable":
         """This table with the rows of ``more``, and any columns that only ``more`` has."""
         types = {column["name"]: column["type"] for column in self.fields}
@@ -66,6 +72,7 @@ class Snapshot(Mapping[str, DataFrame]):
     version: int = 0
     stored: dict[str, StoredTable] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
+    restores_nulls: bool = False
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -84,8 +91,12 @@ class Snapshot(Mapping[str, DataFrame]):
 
     def read(self, table: StoredTable) -> DataFrame:
         """Read written files, whether or not they have been published."""
-        schema = StructType.fromJson({"fields": table.fields})
-        return read_folders(self.spark, self.paths(table), schema, table.file_format)
+        rows = read_folders(self.spark, self.paths(table), table.schema, table.file_format)
+        return without_placeholders(rows) if self.restores_nulls else rows
+
+    def as_tables(self) -> "Snapshot":
+        """This version as queries need it: with nulls where placeholders are stored."""
+        return Snapshot(self.spark, self.root, self.version, self.stored, self.progress, True)
 
     def recount(self, table: StoredTable) -> int:
         """Count the rows in the files themselves, whatever the manifest says."""
@@ -146,17 +157,40 @@ class Warehouse:
             self.commit({name: StoredTable(file_format, _fields(schema), [], 0)})
 
     def write(
-        self, name: str, rows: DataFrame, file_format: str = PARQUET, **options: str | int
+        self,
+        name: str,
+        rows: DataFrame,
+        file_format: str = PARQUET,
+        partition_by: Sequence[str] = (),
     ) -> StoredTable:
-        """Write files for table ``name``, which no reader sees until they are committed."""
-        if name in self.current:
-            file_format = self.current.stored[name].file_format
+        """Write files for table ``name``, which no reader sees until they are committed.
+
+        An existing table keeps its format, and its placeholders for nulls. The columns
+        ``partition_by`` only name directories, and are not part of the table.
+        """
+        if existing := self.current.stored.get(name):
+            file_format = existing.file_format
+            rows = with_placeholders(rows, placeholders(existing.schema))
         folder = f"{_folder_name(name)}/{uuid.uuid4().hex}"
         path = f"{self.root}/{folder}"
         _, count = stored_and_counted(
-            lambda counted: write_folder(counted, path, file_format, **options), rows
+            lambda counted: write_folder(counted, path, file_format, partition_by), rows
         )
-        return StoredTable(file_format, _fields(rows.schema), [folder] if count else [], count)
+        fields = _fields(rows.drop(*partition_by).schema)
+        return StoredTable(file_format, fields, [folder] if count else [], count)
+
+    def compact(self, name: str) -> None:
+        """Merge a table's newest folders, from the first that is no larger than all after it.
+
+        A row is thus rewritten only when its folder at least doubles.
+        """
+        table = self.current.stored[name]
+        sizes = [files.size(self.spark, path) for path in self.current.paths(table)]
+        small = [index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :])]
+        if small:
+            older, newer = table.folders[: small[0]], table.folders[small[0] :]
+            merged = self.write(name, self.current.read(dataclasses.replace(table, folders=newer)))
+            self.commit({name: dataclasses.replace(table, folders=older + merged.folders)})
 
     def commit(
         self, tables: Mapping[str, StoredTable], progress: Mapping[str, int] | None = None
