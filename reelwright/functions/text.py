@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 WORD = r"[\p{L}\p{M}\p{Nd}]++"
 
 
-def full_name() -> Column:
-    """``first_name``, a space and ``last_name``; null if either is null."""
-    return F.concat("first_name", F.lit(" "), "last_name")
+def full_name(first: Column | str = "first_name", last: Column | str = "last_name") -> Column:
+    """The first name, a space and the last name; null if either is null."""
+    return F.concat(first, F.lit(" "), last)
 
 
 def lower_case(text: Column) -> Column:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwright.operators.joins import lookup
 from reelwright.operators.nesting import nest, nest_in_pages
-from reelwright.runtime import scratch_scope
+from reelwright.runtime import scratch_scope, scratch_table
 from reelwright.sources.formats import DOCUMENTS
 from reelwright.sources.tables import Source, open_job
 from reelwright.sources.warehouse import Location, Warehouse
@@ -81,5 +82,52 @@ def nest_customer_rentals(
     return _stored(counted, warehouse, "customer_rentals")
 
 
+@scratch_scope()
+def nest_film_casts(
+    spark: SparkSession,
+    source: Source,
+    target: Location | None = None,
+    *,
+    page_size: int = PAGE_SIZE,
+) -> DataFrame:
+    """Store each film's known actors, by name, in pages that even the largest cast fits."""
+    db, warehouse = open_job(spark, source, target)
+    fields = ("actor_id", "first_name", "last_name")
+    pages = nest_in_pages(
+        db["film"].select("film_id", "title"),
+        scratch_table(db["film_actor"].join(db["actor"], "actor_id").select("film_id", *fields)),
+        "film_id",
+        fields,
+        "actors",
+        order=["first_name", "last_name", "actor_id"],
+        page_size=page_size,
+    )
+    return _stored(pages, warehouse, "film_casts")
+
+
+@scratch_scope()
+def nest_actor_films(
+    spark: SparkSession,
+    source: Source,
+    target: Location | None = None,
+    *,
+    page_size: int = PAGE_SIZE,
+) -> DataFrame:
+    """Store each actor's filmography, by category and title, in pages that even a star's fits."""
+    db, warehouse = open_job(spark, source, target)
+    fields = ("category_name", "category_id", "title", "film_id")
+    titles = db["film"].select("film_id", "title").join(db["film_category"], "film_id")
+    pages = nest_in_pages(
+        db["actor"].select("actor_id", "first_name", "last_name"),
+        scratch_table(lookup(db["film_actor"], titles, "film_id").select("actor_id", *fields)),
+        "actor_id",
+        fields,
+        "films",
+        order=fields,
+        page_size=page_size,
+    )
+    return _stored(pages, warehouse, "actor_films")
+
+
 def _stored(documents: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
     return warehouse.publish({name: documents}, file_format=DOCUMENTS)[name]

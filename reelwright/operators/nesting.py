@@ -41,6 +41,11 @@ def nest_in_pages(
     pages = numbered.groupBy(key, page.alias("page")).agg(
         F.sort_array(entries).getField("child").alias(name)
     )
-    return parents.join(pages, key, "left").withColumns(
-        {"page": F.coalesce("page", F.lit(1)), name: F.coalesce(name, F.array())}
+    # Joined on the key alone, all pages of a parent would meet in one task again.
+    counts = children.groupBy(key).agg(F.ceil(F.count("*") / page_size).cast("int").alias("_pages"))
+    covers = parents.join(counts, key, "left").withColumn(
+        "page", F.explode(F.sequence(F.lit(1), F.coalesce("_pages", F.lit(1))))
+    )
+    return covers.join(pages, [key, "page"], "left").select(
+        *parents.columns, "page", F.coalesce(name, F.array()).alias(name)
     )

@@ -18,7 +18,8 @@ from reelwright.sources.tables import Source, Tables, open_tables
 def actor_info(spark: SparkSession, source: Source) -> DataFrame:
     """Each actor's filmography as one text, as in ``Fable: A, B, Heist: C``; null without films.
 
-    Titles are joined per category first, so a star's credits are shared among several tasks.
+    Titles are joined per category first, so a star's credits are shared among several tasks. For
+    a filmography that outgrows a row, there is ``nest_actor_films``.
     """
     db = open_tables(spark, source)
     titles = db["film"].select("film_id", "title").join(db["film_category"], "film_id")
@@ -49,15 +50,16 @@ def staff_list(spark: SparkSession, source: Source) -> DataFrame:
 def film_list(spark: SparkSession, source: Source) -> DataFrame:
     """The catalogue, a row per film and category name, with price and cast.
 
-    Films without a category or without a known actor are left out.
+    Films without a category or without a known actor are left out. For a cast that outgrows a
+    row, there is ``nest_film_casts``.
     """
-    return _catalogue(open_tables(spark, source), full_name())
+    return _catalogue(open_tables(spark, source), full_name)
 
 
 def film_list_capitalized(spark: SparkSession, source: Source) -> DataFrame:
     """``film_list`` with each actor's two names capitalised and run together: ``ZoraKvell``."""
-    name = F.concat(capitalized("first_name"), capitalized("last_name"))
-    return _catalogue(open_tables(spark, source), name)
+    db = open_tables(spark, source)
+    return _catalogue(db, lambda first, last: F.concat(capitalized(first), capitalized(last)))
 
 
 def sales_by_film_category(spark: SparkSession, source: Source) -> DataFrame:
@@ -107,17 +109,23 @@ def _directory(people: DataFrame, addresses: DataFrame, key: str, *extra: Column
     )
 
 
-def _catalogue(db: Tables, actor_name: Column) -> DataFrame:
-    """Casts are joined into text before the film's long columns come in, to keep shuffles narrow.
+def _casts(db: Tables) -> DataFrame:
+    """``film_id, cast``: the names of each film's known actors, collected once for both lists."""
+    credits = db["film_actor"].join(db["actor"], "actor_id")
+    cast = F.collect_list(F.struct("first_name", "last_name"))
+    return credits.groupBy("film_id").agg(cast.alias("cast"))
 
-    Where two of a film's categories share a name, their one row lists the cast for each of them.
-    """
+
+def _catalogue(db: Tables, actor_name: Callable[[Column, Column], Column]) -> DataFrame:
+    """Where two of a film's categories share a name, their one row lists the cast for each."""
+    names = F.transform("cast", lambda actor: actor_name(actor["first_name"], actor["last_name"]))
+    categories = db["film_category"].groupBy("film_id", "category_name").count()
+    repeated = F.transform("names", lambda name: F.array_repeat(name, F.col("count").cast("int")))
     casts = (
-        db["film_actor"]
-        .join(db["actor"].select("actor_id", actor_name.alias("actor")), "actor_id")
-        .join(db["film_category"], "film_id")
-        .groupBy("film_id", "category_name")
-        .agg(comma_list("actor").alias("actors"))
+        _casts(db)
+        .select("film_id", F.sort_array(names).alias("names"))
+        .join(categories, "film_id")
+        .select("film_id", "category_name", F.array_join(F.flatten(repeated), ", ").alias("actors"))
     )
     return casts.join(db["film"], "film_id").select(
         F.col("film_id").alias("fid"),
@@ -159,10 +167,13 @@ VIEWS = {
 def all_views(spark: SparkSession, db: Tables) -> Iterator[dict[str, DataFrame]]:
     """Every view whose tables are all in ``db``.
 
-    Inside the context, the two sales views share their join of payments and rentals.
+    Inside the context, the two sales views share their join of payments and rentals, and the two
+    film lists their casts.
     """
     tables = set(db)
     with ExitStack() as cleanup:
         if _SALES_TABLES <= tables:
             cleanup.callback(trade.sales_per_copy(db).persist().unpersist)
+        if _CATALOGUE_TABLES <= tables:
+            cleanup.callback(_casts(db).persist().unpersist)
         yield {name: view.build(spark, db) for name, view in VIEWS.items() if view.reads <= tables}
