@@ -36,6 +36,7 @@ _OPTION_FORMS = {
     NewStore: {"nargs": len(NewStore._fields), "metavar": tuple(map(str.upper, NewStore._fields))},
     Sequence[str]: {"nargs": "+"},
     Mapping[str, str]: {"nargs": "+", "metavar": "KEY=VALUE"},
+    Mapping[str, str] | None: {"nargs": "+", "metavar": "KEY=VALUE"},
     str: {},
     str | None: {},
     bool: {"action": argparse.BooleanOptionalAction},
@@ -100,7 +101,7 @@ def _parser() -> argparse.ArgumentParser:
         options = subparsers.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         for parameter in _parameters(command):
             options.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
-            if parameter.annotation == Source:
+            if parameter.annotation == Source and parameter.name == "source":
                 options.add_argument("--dump-files", metavar="FOLDER", help="read as dump_lines")
             if parameter.annotation is Database:
                 options.add_argument("--properties", metavar="JSON_FILE", help="JDBC options")
@@ -118,7 +119,11 @@ def _option(parameter: inspect.Parameter) -> dict:
 
 def _argument(spark: SparkSession, parameter: inspect.Parameter, options: dict) -> object:
     value = options[parameter.name]
+    if parameter.annotation == Source and parameter.name != "source":
+        return ChainMap(*(open_tables(spark, folder, schemas={}) for folder in reversed(value)))
     if parameter.annotation == Source:
+        if len(value) == 1 and not options["dump_files"]:
+            return value[0]
         layers = [open_tables(spark, folder) for folder in value]
         if options["dump_files"]:
             layers.append({"dump_lines": read_dump_files(spark, options["dump_files"])})
@@ -128,6 +133,6 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, options: dict)
         return Database(value, json.loads(Path(path).read_text("utf-8")) if path else {})
     if parameter.annotation is DataFrame:
         return spark.read.parquet(value)
-    if parameter.annotation == Mapping[str, str]:
-        return dict(pair.split("=", 1) for pair in value)
+    if parameter.annotation in (Mapping[str, str], Mapping[str, str] | None):
+        return dict(pair.split("=", 1) for pair in value or ())
     return NewStore(*value) if parameter.annotation is NewStore else value

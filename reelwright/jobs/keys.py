@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwright.jobs.renumbering import refuse_clashes, with_new_ids
 from reelwright.operators.frames import union_all
 from reelwright.operators.joins import without_matches
 from reelwright.operators.skew import salted_join
 from reelwright.plans.people import duplicate_accounts
-from reelwright.runtime import run_concurrently, scratch_table
+from reelwright.runtime import run_concurrently, scratch_scope, scratch_table
 from reelwright.schema import FOREIGN_KEYS, PRIMARY_KEYS
 from reelwright.sources.tables import Source, Tables, added_to, open_job
 from reelwright.sources.warehouse import Location
@@ -16,10 +17,6 @@ _CHILD_TABLES = tuple(key.child for key in FOREIGN_KEYS if key.parent == "renter
 _CUSTOMER_TABLES = ("renter", *_CHILD_TABLES)
 
 
-class KeyClashError(ValueError):
-    """A list of key changes would give two customers one id, or one customer two."""
-
-
 def propagate_key_changes(
     spark: SparkSession, source: Source, target: Location | None = None, *, changes: DataFrame
 ) -> DataFrame:
@@ -30,7 +27,7 @@ def propagate_key_changes(
     """
     db, warehouse = open_job(spark, source, target)
     changes = scratch_table(changes.select("old_id", "new_id").distinct())
-    _refuse_clashes(db, changes)
+    refuse_clashes(db, "renter", changes)
     stored = warehouse.publish(_renumbered(db, _CUSTOMER_TABLES, changes))
 
     undo = changes.withColumnRenamed("new_id", "customer_id")
@@ -41,6 +38,7 @@ def propagate_key_changes(
     )
 
 
+@scratch_scope()
 def merge_duplicate_customers(
     spark: SparkSession, source: Source, target: Location | None = None
 ) -> DataFrame:
@@ -66,15 +64,8 @@ def merge_duplicate_customers(
 
 
 def _renumbered(db: Tables, tables: tuple[str, ...], changes: DataFrame) -> dict[str, DataFrame]:
-    """The joins are salted because the walk-in account holds a large share of all trade."""
-    new_ids = changes.withColumnRenamed("old_id", "customer_id")
-
     def renumber(table: str) -> DataFrame:
-        return (
-            salted_join(db[table], new_ids, "customer_id", "left")
-            .withColumn("customer_id", F.coalesce("new_id", "customer_id"))
-            .select(db[table].columns)
-        )
+        return with_new_ids(db[table], {"customer_id": changes}).drop("_before")
 
     return run_concurrently(changes.sparkSession, renumber, tables)
 
@@ -88,16 +79,3 @@ def _customer_ids(db: Tables) -> DataFrame:
         )
         for table in _CUSTOMER_TABLES
     )
-
-
-def _refuse_clashes(db: Tables, changes: DataFrame) -> None:
-    """Old and new ids must pair off one to one, counting each id that stays as its own new id.
-
-    Ids that only orphans carry count as in use, or a renumbered customer would adopt those rows.
-    """
-    in_use = _customer_ids(db).select(F.col("customer_id").alias("old_id")).dropna().distinct()
-    staying = without_matches(in_use, changes, "old_id").withColumn("new_id", F.col("old_id"))
-    uses = staying.unionByName(changes).unpivot([], ["old_id", "new_id"], "side", "id")
-    clashes = uses.groupBy("side", "id").count().where((F.col("count") > 1) | F.col("id").isNull())
-    if clash := clashes.first():
-        raise KeyClashError(f"{clash['side']} {clash['id']} is null or not unique")

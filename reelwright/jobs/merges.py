@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from reelwright.defaults import RUN_TIME
 from reelwright.functions.dates import wall_time
 from reelwright.jobs.restore import quarantine_of
+from reelwright.operators.frames import union_all
 from reelwright.operators.joins import flag_matches, with_details, without_matches
 from reelwright.operators.running import number_rows
 from reelwright.operators.updates import latest_per_key, update_by_key, upsert, with_defaults
-from reelwright.runtime import scratch_scope, scratch_table
-from reelwright.schema import FILM_DEFAULTS
+from reelwright.runtime import Scratch, scratch_scope, scratch_table
+from reelwright.schema import COLUMN_DEFAULTS, TABLES
 from reelwright.sources import dumps
 from reelwright.sources.tables import Source, added_to, open_job
 from reelwright.sources.warehouse import Location
@@ -37,24 +38,14 @@ def merge_rental_dump(
     Returns the merged table, with ``action`` as ``inserted``, ``updated`` or ``unchanged``.
     """
     db, warehouse = open_job(spark, source, target)
-    rental = db["rental"]
-    decoded = scratch_table(dumps.decode(db["dump_lines"], "rental"))
-    versions = dumps.valid_rows(decoded, "rental")
-    newest = scratch_table(latest_per_key(versions, ["rental_id"], RENTAL_VERSION))
-
-    values, stored = F.struct(*rental.columns), F.col("stored")
-    supersedes = (F.col("last_update") >= stored["last_update"]) & (values != stored)
-    action = F.when(stored.isNull(), "inserted").when(supersedes, "updated")
-    changes = scratch_table(
-        with_details(newest, rental.select("rental_id", values.alias("stored")), "rental_id")
-        .select(*rental.columns, action.alias("action"))
-        .where(F.col("action").isNotNull())
-    )
-
-    merged = upsert(rental, changes.drop("action"), ["rental_id"])
-    published = warehouse.publish({"rental": merged, **quarantine_of("rental", decoded)})
+    with Scratch() as scratch:
+        decoded = scratch.table(dumps.decode(db["dump_lines"], "rental"))
+        versions = dumps.valid_rows(decoded, "rental")
+        changes = scratch_table(newer_versions(db["rental"], versions, "rental_id"))
+        merged = upsert(db["rental"], changes.drop("action"), ["rental_id"])
+        published = warehouse.publish({"rental": merged, **quarantine_of("rental", decoded)})
     return (
-        published["rental"]
+        published.as_tables()["rental"]
         .join(changes.select("rental_id", "action"), "rental_id", "left")
         .fillna({"action": "unchanged"})
     )
@@ -108,9 +99,38 @@ def append_films_with_defaults(
     numbered = number_rows(arrivals, dumps.LINE_KEY, "film_id", start=last_id + 1)
     appended = added_to(db, APPENDED_FILMS, numbered.select(*dumps.LINE_KEY, "film_id"))
 
-    defaults = {**FILM_DEFAULTS, "last_update": wall_time(run_time)}
-    catalogue = film.unionByName(with_defaults(numbered, film.schema, defaults))
+    given = numbered.drop(*dumps.LINE_KEY, "exported_at")
+    new_films = with_defaults(given, TABLES["film"], column_defaults("film", run_time))
+    catalogue = union_all([film, new_films])
     stored = warehouse.publish(
         {"film": catalogue, APPENDED_FILMS: appended, **quarantine_of("new_film", decoded)}
     )
     return stored["film"].withColumn("is_new", F.col("film_id") > last_id)
+
+
+def newer_versions(table: DataFrame, versions: DataFrame, key: str) -> DataFrame:
+    """The rows that dumped ``versions`` add to or change in ``table``, with their ``action``.
+
+    The greatest ``last_update`` wins, null being the least. On a tie, or without that column, the
+    last line does. Columns that only the table has keep their values.
+    """
+    stamps = [column for column in versions.columns if column == "last_update"]
+    newest = scratch_table(latest_per_key(versions, [key], [*stamps, *dumps.LINE_KEY]))
+    stored = F.col("stored")
+    kept = {column: stored[column] for column in table.columns if column not in versions.columns}
+    supersedes = F.struct(*table.columns) != stored
+    for stamp in stamps:
+        supersedes &= stored[stamp].isNull() | (F.col(stamp) >= stored[stamp])
+    action = F.when(stored.isNull(), "inserted").when(supersedes, "updated")
+    return (
+        with_details(newest, table.select(key, F.struct("*").alias("stored")), key)
+        .withColumns(kept)
+        .select(*table.columns, action.alias("action"))
+        .where(F.col("action").isNotNull())
+    )
+
+
+def column_defaults(table: str, run_time: datetime) -> dict[str, object]:
+    """What the columns that a new row of ``table`` omits are filled with."""
+    dates = {"create_date": run_time.date(), "last_update": wall_time(run_time)}
+    return {**COLUMN_DEFAULTS.get(table, {}), **dates}

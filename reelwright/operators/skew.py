@@ -20,13 +20,15 @@ def hot_keys(rows: DataFrame, key: str) -> dict:
     return dict(fills.where(F.col("_fills") > 1).dropna().collect())
 
 
-def salted_join(rows: DataFrame, per_key: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """Inner- or left-join ``rows`` to a table with one row per key, spreading out the hot keys.
+def salted_join(
+    rows: DataFrame, per_key: DataFrame, on: str, how: str = "inner", hot: dict | None = None
+) -> DataFrame:
+    """Inner- or left-join ``rows`` to a table with few rows per key, spreading out the hot keys.
 
-    This costs a pass over the key column, so it is for keys that are known to be hot. Unlike
+    Unless the caller has the ``hot_keys`` already, this costs a pass over the key column. Unlike
     adaptive execution, it does not depend on how the cluster is set up.
     """
-    hot = hot_keys(rows, on)
+    hot = hot_keys(rows, on) if hot is None else hot
     if not hot:
         return rows.join(per_key, on, how)
     counts = [round(fills * _PIECES_PER_PARTITION) for fills in hot.values()]

@@ -49,12 +49,15 @@ def upsert(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFram
 
 
 def with_defaults(rows: DataFrame, schema: StructType, defaults: Mapping[str, object]) -> DataFrame:
-    """Shape new rows like ``schema``. An omitted column gets its default, or null without one."""
+    """Shape new rows like ``schema``, followed by any other columns that they have.
+
+    An omitted column gets its default, or else null; if it must not be null, it is refused.
+    """
+    given = {name: F.lit(value) for name, value in defaults.items()}
+    given |= {column: F.col(column) for column in rows.columns}
+    if lacking := [field.name for field in schema if not (field.nullable or field.name in given)]:
+        raise ValueError(f"Required columns without a default are omitted: {', '.join(lacking)}")
     return rows.select(
-        [
-            (F.col(field.name) if field.name in rows.columns else F.lit(defaults.get(field.name)))
-            .cast(field.dataType)
-            .alias(field.name)
-            for field in schema
-        ]
+        *(given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema),
+        *(column for column in rows.columns if column not in schema.names),
     )

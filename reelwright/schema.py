@@ -168,6 +168,9 @@ PRIMARY_KEYS: dict[str, tuple[str, ...]] = {
     "film_category": ("film_id", "category_id"),
 }
 
+# The tables whose rows have an id of their own, with its column.
+NUMBERED_TABLES = {name: key[0] for name, key in PRIMARY_KEYS.items() if len(key) == 1}
+
 UNIQUE_KEYS: tuple[tuple[str, tuple[str, ...]], ...] = (
     *PRIMARY_KEYS.items(),
     ("rental", ("rental_date", "inventory_id", "customer_id")),
@@ -179,11 +182,17 @@ BOOKING = ("customer_id", "staff_id", "rental_id", "amount", "payment_date")
 
 
 class ForeignKey(NamedTuple):
-    """``child.column`` holds primary keys of ``parent``."""
+    """``child.column`` holds primary keys of ``parent``.
+
+    An ``enforced`` key keeps a parent with children from being deleted. It also keeps its id from
+    changing, unless it ``cascades``; then the children follow.
+    """
 
     child: str
     column: str
     parent: str
+    enforced: bool = True
+    cascades: bool = True
 
     @property
     def parent_key(self) -> str:
@@ -195,17 +204,17 @@ FOREIGN_KEYS = (
     ForeignKey("film_actor", "film_id", "film"),
     ForeignKey("film_category", "film_id", "film"),
     ForeignKey("inventory", "film_id", "film"),
-    ForeignKey("inventory", "store_id", "store"),
+    ForeignKey("inventory", "store_id", "store", enforced=False, cascades=False),
     ForeignKey("payment", "customer_id", "renter"),
     ForeignKey("payment", "rental_id", "rental"),
     ForeignKey("payment", "staff_id", "staff"),
     ForeignKey("rental", "customer_id", "renter"),
     ForeignKey("rental", "inventory_id", "inventory"),
-    ForeignKey("rental", "staff_id", "staff"),
+    ForeignKey("rental", "staff_id", "staff", cascades=False),
     ForeignKey("renter", "address_id", "address"),
-    ForeignKey("renter", "store_id", "store"),
+    ForeignKey("renter", "store_id", "store", enforced=False, cascades=False),
     ForeignKey("staff", "address_id", "address"),
-    ForeignKey("staff", "store_id", "store"),
+    ForeignKey("staff", "store_id", "store", enforced=False, cascades=False),
     ForeignKey("store", "address_id", "address"),
     ForeignKey("store", "manager_staff_id", "staff"),
 )
@@ -232,10 +241,14 @@ MAX_LENGTHS: dict[str, dict[str, int]] = {
 RATINGS = ("G", "PG", "PG-13", "R", "NC-17")
 RELEASE_YEARS = (1901, 2155)
 
-# What a new film gets for the columns that its supplier leaves out.
-FILM_DEFAULTS = {
-    "rental_duration": 3,
-    "rental_rate": Decimal("4.99"),
-    "replacement_cost": Decimal("19.99"),
-    "rating": "G",
+# What a new row gets for the columns that its supplier leaves out, apart from dates.
+COLUMN_DEFAULTS = {
+    "film": {
+        "rental_duration": 3,
+        "rental_rate": Decimal("4.99"),
+        "replacement_cost": Decimal("19.99"),
+        "rating": "G",
+    },
+    "renter": {"activebool": True},
+    "staff": {"active": True},
 }

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from reelwright.jobs import corrections, credentials, keys, orphans, purges, stores
+from reelwright.jobs.renumbering import KeyClashError
 from reelwright.operators.frames import summary_frame
 from reelwright.sources.formats import DOCUMENTS
 from reelwright.sources.tables import open_tables
@@ -148,7 +149,7 @@ def test_ids_can_be_swapped_in_all_three_tables_at_once(spark, accounts, target)
 )
 def test_clashing_key_changes_are_refused(spark, accounts, target, pairs):
     changes = summary_frame(spark, pairs, "old_id long, new_id long")
-    with pytest.raises(keys.KeyClashError):
+    with pytest.raises(KeyClashError):
         keys.propagate_key_changes(spark, accounts, target, changes=changes)
     assert not files_under(target)
 
