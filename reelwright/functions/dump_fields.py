@@ -1,4 +1,4 @@
-r"""Typed values from the fields of a tab-separated text dump.
+r"""Typed values from and to the fields of a tab-separated text dump.
 
 ``\N`` is null, control characters and the backslash are escaped with a backslash, booleans are
 ``t`` and ``f``, bytes are ``\x`` and hex digits, and lists are written ``{a,"b, c",NULL}``.
@@ -28,7 +28,6 @@ _FORMS = {
     BooleanType: r"[tf]",
     IntegerType: r"-?[0-9]+",
     LongType: r"-?[0-9]+",
-    DecimalType: r"-?[0-9]+(?:\.[0-9]{1,2})?",
     DateType: _DATE,
     TimestampNTZType: _DATE + r" (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?",
 }
@@ -60,7 +59,36 @@ def field_value(field: Column, data_type: DataType) -> Column:
         return _bytes(field)
     if isinstance(data_type, ArrayType):
         return _list(_unescaped(field))
-    return F.when(_has_form(field, _FORMS[type(data_type)]), field.try_cast(data_type))
+    form = _FORMS.get(type(data_type), r"[^\\]+")
+    if isinstance(data_type, DecimalType):
+        form = rf"-?[0-9]+(?:\.[0-9]{{1,{max(data_type.scale, 1)}}})?"
+    return F.when(_has_form(field, form), field.try_cast(data_type))
+
+
+def field_text(value: Column, data_type: DataType) -> Column:
+    """The field that ``field_value`` reads as ``value``."""
+    if isinstance(data_type, BooleanType):
+        text = F.left(value.cast("string"), F.lit(1))
+    elif isinstance(data_type, BinaryType):
+        text = F.concat(F.lit(r"\\x"), F.hex(value))
+    elif isinstance(data_type, ArrayType):
+        elements = F.transform(value.cast("array<string>"), _quoted_element)
+        text = _escaped(F.concat(F.lit("{"), F.array_join(elements, ",", "NULL"), F.lit("}")))
+    elif isinstance(data_type, StringType):
+        text = _escaped(value)
+    else:
+        text = value.cast("string")
+    return F.coalesce(text, F.lit(NULL_FIELD))
+
+
+def _escaped(text: Column) -> Column:
+    for character, letter in zip("\\\t\n\r\b\f\v", "\\tnrbfv"):
+        text = F.replace(text, F.lit(character), F.lit(f"\\{letter}"))
+    return text
+
+
+def _quoted_element(element: Column) -> Column:
+    return F.concat(F.lit('"'), F.regexp_replace(element, r'["\\]', r"\\$0"), F.lit('"'))
 
 
 def _has_form(text: Column, form: str) -> Column:

@@ -10,34 +10,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelwright.operators.frames import union_all
 from reelwright.runtime import scratch_scope, scratch_table
 from reelwright.schema import DUMP_LAYOUTS, TABLES
 from reelwright.sources import dumps
-from reelwright.sources.tables import Source, open_job, row_counts
+from reelwright.sources.tables import Source, open_job
 from reelwright.sources.warehouse import Location, Warehouse
 
 QUARANTINE = "quarantine"
 
 
+@scratch_scope()
 def restore_dump(spark: SparkSession, source: Source, target: Location | None = None) -> DataFrame:
     """Load every kind of dump file, and report files, lines, loaded and rejected rows per kind."""
     db, warehouse = open_job(spark, source, target)
     _refuse_to_replace_whole_tables(warehouse, DUMP_LAYOUTS)
     lines = db["dump_lines"]
-    decoded = scratch_table(dumps.decode(lines))
-    tables = {table: _loaded_rows(decoded, table) for table in DUMP_LAYOUTS}
-    stored = warehouse.publish({**tables, QUARANTINE: dumps.rejected_lines(decoded)})
-
-    delivered = (
-        lines.groupBy("table_name", "file_name")
-        .agg(F.count_distinct(F.when(dumps.is_data_line(), F.col("line_no"))).alias("data_lines"))
+    # With a folder for each destination, every write below reads only its own rows.
+    destination = F.when(F.col("reason").isNull(), F.col("table_name")).otherwise(QUARANTINE)
+    decoded = scratch_table(dumps.decode(lines).withColumn("goes_to", destination), ["goes_to"])
+    parts = {name: decoded.where(F.col("goes_to") == name) for name in (*DUMP_LAYOUTS, QUARANTINE)}
+    tables = {table: _loaded_rows(parts[table], table) for table in DUMP_LAYOUTS}
+    stored = warehouse.publish({**tables, QUARANTINE: dumps.rejected_lines(parts[QUARANTINE])})
+
+    counts = F.lit([stored.stored[table].rows for table in tables]).cast("array<long>")
+    loaded = F.zeroifnull(F.map_from_arrays(F.lit(list(tables)), counts)[F.col("table_name")])
+    delivered = lines.select("table_name", "file_name").distinct()
+    return (
+        union_all([delivered, stored[QUARANTINE].select("table_name", "reason")])
         .groupBy("table_name")
-        .agg(F.count("*").alias("files"), F.sum("data_lines").alias("data_lines"))
+        .agg(
+            F.count("file_name").alias("files"),
+            (loaded + F.count("reason")).alias("data_lines"),
+            loaded.alias("rows_loaded"),
+            F.count("reason").alias("rows_rejected"),
+        )
     )
-    loaded = row_counts(stored, tables, "rows_loaded")
-    set_aside = stored[QUARANTINE].groupBy("table_name").agg(F.count("*").alias("rows_rejected"))
-    counts = delivered.join(loaded, "table_name", "left").join(set_aside, "table_name", "left")
-    return counts.fillna(0)
 
 
 @scratch_scope()

@@ -5,41 +5,71 @@ either a typed row or a rejected line with its reason. Spark's CSV reader cannot
 does not tell empty text from null, nor which field of a line is at fault.
 """
 
+import logging
 import os
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelwright import files
 from reelwright.functions.dump_fields import NULL_FIELD, field_value
-from reelwright.operators.running import number_rows_per_group
+from reelwright.operators.frames import summary_frame
 from reelwright.runtime import scratch_table
 from reelwright.schema import DUMP_LAYOUTS, DUMP_LINES
 from reelwright.sources.warehouse import Location
 
+_log = logging.getLogger(__name__)
+
 END_MARKER = "\\."
 
 LINE_KEY = ("file_name", "line_no")
 
 
-def read_dump_files(spark: SparkSession, folder: Location) -> DataFrame:
-    """The ``<table>.dat`` and ``<table>_<number>.dat`` files of a folder, as ``dump_lines``.
+def read_dump_files(
+    spark: SparkSession, folder: Location, tables: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Every file in and below a folder, compressed or not, as ``dump_lines``.
 
-    Large files are read in parallel blocks. A file's modification time is its export time.
+    ``tables`` gives the table of each file name. Other files are taken to be called ``<table>.dat``
+    or ``<table>_<number>.dat``, so the lines of a stray one are rejected for their unknown table.
+    Files that give no line are named in a warning. Large plain files are read in parallel blocks,
+    and lines are numbered block by block. A file's modification time is its export time.
     """
-    files = spark.read.text(os.fspath(folder), lineSep="\n", pathGlobFilter="*.dat")
+    names = files.list_files(spark, os.fspath(folder))
+    if len(set(names)) < len(names):
+        raise ValueError(f"Several files below {folder} share a name")
+    text = spark.read.text(os.fspath(folder), lineSep="\n", recursiveFileLookup=True)
+    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     lines = scratch_table(
-        files.select(
-            F.col("_metadata.file_name").alias("file_name"),
+        text.select(
+            file_name.alias("file_name"),
             F.col("_metadata.file_modification_time").alias("exported_at"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),
             F.regexp_replace("value", r"\r\z", "").alias("raw_line"),
         )
     )
-    table_name = F.regexp_replace("file_name", r"(_[0-9]+)?\.dat\z", "")
-    numbered = number_rows_per_group(lines, "file_name", ["block", "serial"], "line_no")
-    return numbered.withColumn("table_name", table_name).select(DUMP_LINES.names)
+    listed = summary_frame(spark, (tables or {}).items(), "file_name string, listed string")
+    named = F.regexp_replace("file_name", r"(_[0-9]+)?\.dat(\.(gz|bz2|zst))?\z", "")
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
+    blocks = scratch_table(
+        lines.groupBy("file_name", "block")
+        .agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
+        .join(listed, "file_name", "left")
+        .select(
+            "file_name",
+            "block",
+            F.coalesce("listed", named).alias("table_name"),
+            (lines_so_far - F.col("last")).alias("shift"),
+        )
+    )
+    read = {name for (name,) in blocks.select("file_name").distinct().collect()}
+    if unread := sorted(set(names) - read):
+        _log.warning("Empty, or hidden from Spark by their names: %s", ", ".join(unread))
+    numbered = lines.join(blocks, ["file_name", "block"])
+    return numbered.withColumn("line_no", F.col("serial") + F.col("shift")).select(DUMP_LINES.names)
 
 
 def is_data_line() -> Column:
@@ -47,12 +77,17 @@ def is_data_line() -> Column:
 
 
 def decode(
-    lines: DataFrame, table: str | None = None, layout: StructType | None = None
+    lines: DataFrame,
+    table: str | None = None,
+    layout: StructType | None = None,
+    *,
+    may_repeat: bool = True,
 ) -> DataFrame:
     """The data lines of one table or of all, each once, decoded in a single pass.
 
     Each layout adds a struct column of its name. Only a damaged line keeps its text, and gets a
-    ``reason``. Pass the result to ``valid_rows`` and ``rejected_lines``.
+    ``reason``. Pass the result to ``valid_rows`` and ``rejected_lines``. Only lines that
+    ``may_repeat`` need a shuffle.
     """
     layouts = DUMP_LAYOUTS
     if table is not None:
@@ -74,9 +109,9 @@ def decode(
         .when(F.get("_fields", "_faulty") == NULL_FIELD, "missing_value")
         .when(F.col("_faulty").isNotNull(), "bad_value")
     )
+    data_lines = lines.where(is_data_line())
     return (
-        lines.where(is_data_line())
-        .distinct()
+        (data_lines.distinct() if may_repeat else data_lines)
         .withColumn("_fields", F.split("raw_line", "\t"))
         .withColumns(rows)
         # Exploding one element keeps Spark from copying all this parsing into later filters.
@@ -93,6 +128,11 @@ def valid_rows(decoded: DataFrame, table: str) -> DataFrame:
     return valid.select(*LINE_KEY, "exported_at", f"{table}.*")
 
 
+def typed_rows(decoded: DataFrame, table: str) -> DataFrame:
+    """``valid_rows`` with the table's own columns only."""
+    return valid_rows(decoded, table).drop(*LINE_KEY, "exported_at")
+
+
 def rejected_lines(decoded: DataFrame) -> DataFrame:
     """The damaged lines, with the reason and the leftmost column at fault, if it is one column."""
     damaged = decoded.where(F.col("reason").isNotNull())

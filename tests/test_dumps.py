@@ -109,6 +109,7 @@ def test_text_files_are_read_as_numbered_lines_across_blocks(spark, tmp_path, se
             "",
             "",
         ],
+        "notes.txt": ["not a dump"],
         "staff.dat": [dump_text("staff"), "cut sh"],
     }
     (tmp_path / "new_film_07.dat").write_text("\n".join(files["new_film_07.dat"]) + "\n", "utf-8")
@@ -119,7 +120,7 @@ def test_text_files_are_read_as_numbered_lines_across_blocks(spark, tmp_path, se
     assert sorted(rows_of(lines, "file_name", "line_no", "raw_line")) == [
         (name, number, line) for name, text in files.items() for number, line in enumerate(text, 1)
     ]
-    assert set(rows_of(lines, "table_name")) == {("new_film",), ("staff",)}
+    assert set(rows_of(lines, "table_name")) == {("new_film",), ("notes.txt",), ("staff",)}
 
 
 def test_the_sample_lines_restore_the_same_from_text_files(spark, sample_folder, tmp_path):
