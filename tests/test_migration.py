@@ -1,14 +1,19 @@
 import base64
+from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from reelwright.jobs import migration, reporting, stages, stored_views
-from reelwright.plans import stock
+from reelwright.jobs import merges, migration, reporting, stages, stored_views
+from reelwright.jobs.catch_up import catch_up_migration
+from reelwright.plans import audits, billing, overlaps, stock
 from reelwright.schema import TABLES
+from reelwright.sources.tables import open_tables
 from reelwright.sources.warehouse import Snapshot, Warehouse
 from reelwright.statements import statement
+from tests.builders import dump_file, dump_text
 from tests.support import (
     assert_same_rows,
     files_under,
@@ -38,11 +43,122 @@ def test_a_second_migration_writes_nothing(spark, tables, target):
     assert Warehouse(spark, target).current.stored["film"].folders == []
 
 
-def test_verification_notices_a_change_of_one_microsecond(spark, tables, target):
-    migration.migrate_rentals(spark, tables(rental=[{"last_update": "2024-01-01"}]), target)
-    changed = tables(rental=[{"last_update": "2024-01-01 00:00:00.000001"}], film=[{}])
+def test_verification_reports_whatever_is_missing_or_differs_and_writes_nothing(
+    spark, tables, target
+):
+    rows = {"address": [{}], "film": [{}], "staff": [{}], "store": [{}]}
+    db = tables(**rows, rental=[{"last_update": "2024-01-01"}])
+    migration.migrate_database(spark, db, target, tables=["address", "film", "rental", "staff"])
+    written = files_under(target)
+
+    rows |= {"staff": [{"first_name": "Ida"}], "renter": [{}]}
+    changed = tables(**rows, rental=[{"last_update": "2024-01-01 00:00:00.000001"}])
+    changed["film"] = changed["film"].withColumn("fulltext", F.lit(""))
     verified = migration.verify_migration(spark, changed, target)
-    assert rows_of(verified.where("NOT values_match")) == [("rental", 1, 1, False)]
+    assert sorted(rows_of(verified.where("NOT values_match"))) == [
+        ("customer_list", 1, None, False, "missing collection"),
+        ("film", 1, 1, False, "missing columns: fulltext"),
+        ("rental", 1, 1, False, "other values"),
+        ("renter", 1, None, False, "missing collection"),
+        ("staff", 1, 1, False, "other values"),
+        ("staff_list", 1, 1, False, "other values"),
+        ("store", 1, None, False, "missing collection"),
+    ]
+    assert files_under(target) == written
+
+
+def test_a_mistyped_target_fails_verification(spark, tables, target):
+    verified = migration.verify_migration(spark, {"film": tables(film=[{}])["film"]}, target)
+    assert rows_of(verified) == [("film", 1, None, False, "missing collection")]
+    assert not Path(target).exists()
+
+
+def test_undeclared_tables_and_columns_are_found_and_never_dropped_in_silence(
+    spark, tables, tmp_path, target, caplog
+):
+    source, db = tmp_path / "source", tables(film=[{}], actor=[{}])
+    for films in (db["film"], db["film"].withColumn("fulltext", F.lit("é"))):
+        films.write.mode("append").parquet(f"{source}/film.parquet")
+    pq.write_table(db["actor"].withColumn("born", F.lit(1970)).toArrow(), source / "actor.parquet")
+    spark.range(3).write.parquet(f"{source}/language.parquet")
+    discovered = sorted(rows_of(audits.discover_tables(spark, source)))
+    assert discovered == [("actor", 1, True), ("film", 2, True), ("language", 3, False)]
+
+    def failures():
+        verified = migration.verify_migration(spark, source, target)
+        return rows_of(verified.where("NOT values_match"), "table_name")
+
+    migration.migrate_database(spark, source, target)
+    assert "Left out of the migration: language" in caplog.text
+    assert failures() == [("language",)]
+
+    profiles = rows_of(migration.migrate_whole_source(spark, source, target))
+    assert failures() == []
+    assert set(profiles) > {
+        ("actor", "born", 5, 1, 0, 1, 0),
+        ("film", "fulltext", 13, 2, 1, 1, 1),
+        ("language", "id", 1, 3, 0, 3, 0),
+    }
+
+
+@pytest.fixture(scope="module")
+def migrated(spark, awkward_folder, tmp_path_factory):
+    target = tmp_path_factory.mktemp("migrated")
+    migration.migrate_database(spark, awkward_folder, target)
+    return target
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        stock.film_not_in_stock,
+        stock.inventory_held_by_customer,
+        stock.daily_copies_on_loan,
+        billing.overdue_charges,
+        overlaps.audit_overlapping_rentals,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_loans_are_still_open_after_migration(spark, awkward_folder, migrated, query):
+    assert_same_rows(query(spark, migrated), query(spark, awkward_folder))
+
+
+def test_a_merge_into_a_collection_gives_the_sources_answer_and_stores_no_null(
+    spark, awkward_folder, target
+):
+    migration.migrate_rentals(spark, awkward_folder, target)
+    layered = {**open_tables(spark, awkward_folder), **open_tables(spark, target)}
+    merged = merges.merge_rental_dump(spark, layered, target)
+    assert_same_rows(merged, merges.merge_rental_dump(spark, awkward_folder))
+    stored = stored_documents(Warehouse(spark, target).current, "rental")
+    assert all(document["return_date"] for document in stored)
+
+
+def test_catching_up_equals_a_fresh_migration_of_the_changed_tables(spark, tables, target):
+    people = {"address": [{}], "staff": [{}]}
+    db = tables(**people, renter=[{}], rental=[{}, {"return_date": "2024-01-02"}])
+    migration.migrate_database(spark, db, target)
+    migrated = Warehouse(spark, target).current
+    lines = [
+        *dump_file("rental", [dump_text("rental", rental_id=number) for number in (1, 2, 3)]),
+        *dump_file("renter", [dump_text("renter", address_id=5)]),
+        *dump_file("staff", [dump_text("staff", first_name="Old", last_update="2020-01-01")]),
+    ]
+    only_lines = {"dump_lines": tables(dump_lines=lines)["dump_lines"]}
+    with stopped_before_commit(lambda tables, progress: "rental" in tables):
+        catch_up_migration(spark, only_lines, target)
+    assert Warehouse(spark, target).current.stored == migrated.stored
+
+    changed = "rows_inserted + rows_updated + rows_removed > 0"
+    assert sorted(rows_of(catch_up_migration(spark, only_lines, target).where(changed))) == [
+        ("customer_list", 1, 0, 0, 1, 0, None),
+        ("rental", 2, 1, 1, 0, 3, 3),
+        ("renter", 1, 0, 1, 0, 1, None),
+    ]
+    fresh = tables(**people, renter=[{"address_id": 5}], rental=[{}, {}, {}])
+    assert migration.verify_migration(spark, fresh, target).where("NOT values_match").isEmpty()
+    assert catch_up_migration(spark, only_lines, target).where(changed).isEmpty()
+    assert Warehouse(spark, target).current.stored["address"] == migrated.stored["address"]
 
 
 def test_a_huge_text_and_a_distant_time_survive_in_a_compressed_collection(
@@ -54,7 +170,8 @@ def test_a_huge_text_and_a_distant_time_survive_in_a_compressed_collection(
         "last_update": F.lit("12345-01-01").cast("timestamp_ntz"),
     }
     db = {"film": tables(film=[{}])["film"].withColumns(extremes)}
-    assert rows_of(migration.verify_migration(spark, db, target)) == [("film", 1, 1, True)]
+    migration.migrate_films(spark, db, target)
+    assert rows_of(migration.verify_migration(spark, db, target)) == [("film", 1, 1, True, None)]
     assert sum(path.stat().st_size for path in files_under(target)) < 1_000_000
 
 

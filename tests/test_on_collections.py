@@ -33,12 +33,10 @@ def collections(spark, awkward_folder, tmp_path_factory):
 
 @pytest.mark.parametrize("name", COMMANDS)
 def test_a_command_gives_rows_on_the_changed_collections(spark, collections, name):
-    # The run closed all loans, removed all short films and moved all stock to a store without an
-    # address row, which leaves these with nothing to list.
+    # The run removed all short films and moved all stock to a store without an address row, which
+    # leaves these with nothing to list.
     emptied = {
-        "film_not_in_stock",
         "orphans_after_purge",
-        "overdue_charges",
         "restricted_film_delete",
         "sales_by_store",
         "short_film_dependents",
