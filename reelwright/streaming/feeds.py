@@ -5,15 +5,16 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from reelwright import files
-from reelwright.runtime import scratch_folder
-from reelwright.sources.tables import SCHEMAS, ParquetFolder
+from reelwright.runtime import scratch_scope
+from reelwright.sources.tables import ParquetFolder
 from reelwright.sources.warehouse import Location, Warehouse
 
 # A backlog is worked off in about this many batches, so that a stop loses only part of it.
 BACKLOG_BATCHES = 3
-MAX_FILES_PER_BATCH = 2_000
+MAX_PIECES_PER_BATCH = 2_000
 MAX_ROWS_PER_PIECE = 200_000
 
 # Without watermarks, state grows with the keys seen, so it belongs on disk, not on the heap.
@@ -27,19 +28,25 @@ _STATE_ON_DISK = {
 
 
 def read_feed(warehouse: Warehouse, source: Location, table: str) -> DataFrame:
-    """Stream the files in the directory ``<source>/<table>.parquet`` with the table's schema.
+    """Stream the file, or the growing directory, ``<source>/<table>.parquet``.
 
-    A table that is one single file is first cut into several, once, inside the warehouse.
+    Spark makes batches of whole files, however large. So what has arrived is first copied into the
+    warehouse, each file once, in pieces of a bounded number of rows.
     """
-    spark = warehouse.spark
+    spark, pieces = warehouse.spark, f"{warehouse.root}/_feeds/{table}"
     tables = ParquetFolder(spark, source)
-    folder = tables.path(table)
-    if not files.is_folder(spark, folder):
-        folder = _cut_into_files(warehouse, tables, table)
-    share = math.ceil(files.count_files(spark, folder) / BACKLOG_BATCHES)
-    files_per_batch = min(max(share, 1), MAX_FILES_PER_BATCH)
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    schema = tables[table].schema
+    _refuse_rewritten_file(warehouse, tables.path(table), table)
+    piece_rows = min(math.ceil(tables[table].count() / BACKLOG_BATCHES), MAX_ROWS_PER_PIECE)
+    # As a pattern, the path may name a single file as well as a directory.
+    arrivals = spark.readStream.schema(schema).parquet(tables.path(f"{{{table}}}"))
+    cutter = arrivals.writeStream.options(path=pieces, maxRecordsPerFile=piece_rows)
+    _run(cutter.format("parquet"), spark, f"{pieces}_progress")
+
+    share = math.ceil(files.count_files(spark, pieces) / BACKLOG_BATCHES)
+    pieces_per_batch = min(max(share, 1), MAX_PIECES_PER_BATCH)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", pieces_per_batch)
+    return reader.parquet(pieces)
 
 
 def catch_up(
@@ -51,35 +58,32 @@ def catch_up(
     """Hand each batch's new or changed rows to ``store_batch``, until no file is left to read.
 
     The stream's progress is kept under ``name`` in the warehouse. After a stop the last batch may
-    come again, with the same number.
+    come again, with the same number. The scratch tables of a batch go when it is stored.
     """
-    writer = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(store_batch)
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
-        .trigger(availableNow=True)
-    )
-    with _settings_unless_chosen(warehouse.spark, _STATE_ON_DISK):
-        query = writer.start()
+    writer = stream.writeStream.outputMode("update").foreachBatch(scratch_scope()(store_batch))
+    _run(writer, warehouse.spark, f"{warehouse.root}/_streams/{name}")
+
+
+def _run(writer: DataStreamWriter, spark: SparkSession, progress_folder: str) -> None:
+    with _settings_unless_chosen(spark, _STATE_ON_DISK):
+        query = writer.trigger(availableNow=True).start(checkpointLocation=progress_folder)
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def _cut_into_files(warehouse: Warehouse, tables: ParquetFolder, table: str) -> str:
-    """The folder with the table in pieces, as it was entered; without rows, an empty folder."""
+def _refuse_rewritten_file(warehouse: Warehouse, path: str, table: str) -> None:
+    """A stream reads each file once, and would pass over the new content without a word."""
     spark = warehouse.spark
+    if files.is_folder(spark, path):
+        return
     feeds = Warehouse(spark, f"{warehouse.root}/_feeds")
-    written_at = files.modification_time(spark, tables.path(table))
-    if table not in feeds.current:
-        piece_rows = min(math.ceil(tables[table].count() / BACKLOG_BATCHES), MAX_ROWS_PER_PIECE)
-        pieces = feeds.write(table, tables[table], maxRecordsPerFile=piece_rows)
-        feeds.commit({table: pieces}, progress={table: written_at})
+    written_at = files.modification_time(spark, path)
+    if table not in feeds.current.progress:
+        feeds.publish(progress={table: written_at})
     if feeds.current.progress[table] != written_at:
-        raise ValueError(f"{tables.path(table)} was rewritten; a growing feed must be a directory")
-    folders = feeds.current.paths(feeds.current.stored[table])
-    return folders[0] if folders else scratch_folder(spark)
+        raise ValueError(f"{path} was rewritten; a growing feed must be a directory")
 
 
 @contextmanager

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reelwright.operators.joins import without_matches
 from reelwright.operators.updates import latest_per_key
 from reelwright.runtime import scratch_table
+from reelwright.sources.ranges import read_ranges, write_in_ranges
 from reelwright.sources.tables import Tables
 from reelwright.sources.warehouse import Snapshot, Warehouse
 from reelwright.streaming.feeds import catch_up
@@ -26,10 +27,14 @@ FOLD_AT_SHARE = 0.1
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A table with one row per ``key``. Read it with ``read(open_tables(spark, target))``."""
+    """A table with one row per ``key``. Read it with ``read(open_tables(spark, target))``.
+
+    One that batches look up is stored ``in_ranges`` of its first key column, an integer.
+    """
 
     name: str
     key: tuple[str, ...]
+    in_ranges: bool = False
 
     @property
     def base(self) -> str:
@@ -47,11 +52,20 @@ class LiveTable:
         changed = self._latest_changes(stored).where(~F.col("_removed")).select(base.columns)
         return without_matches(base, stored[self.changes], *self.key).unionByName(changed)
 
-    def read_keys(self, stored: Tables, keys: DataFrame) -> DataFrame:
-        """The current rows of ``keys``, without working out those of all other keys."""
-        parts = [part for part in (self.base, self.changes) if part in stored]
+    def read_keys(self, stored: Snapshot, keys: DataFrame) -> DataFrame:
+        """The current rows of ``keys``, from only the ranges that they touch."""
+        names = [part for part in (self.base, self.changes) if part in stored]
+        parts = {part: read_ranges(stored, part, keys, self.key[0]) for part in names}
         on = list(self.key)
-        return self.read({part: stored[part].join(keys, on, "left_semi") for part in parts})
+        return self.read({part: rows.join(keys, on, "left_semi") for part, rows in parts.items()})
+
+    def replace(self, warehouse: Warehouse, parts: Tables) -> None:
+        """Publish new versions of the base, of the changes or of both."""
+        if self.in_ranges:
+            key = self.key[0]
+            warehouse.commit({it: write_in_ranges(warehouse, it, parts[it], key) for it in parts})
+        else:
+            warehouse.publish(parts)
 
     def follow(
         self,
@@ -88,7 +102,7 @@ class LiveTable:
         changes = rows.withColumns({"_batch": F.lit(batch).cast("long"), "_removed": removed})
         snapshot = warehouse.publish(append={self.changes: changes}, progress={self.name: batch})
         if len(snapshot.stored[self.changes].folders) >= BATCHES_BETWEEN_FOLDS:
-            warehouse.publish(self._tidied(snapshot))
+            self.replace(warehouse, self._tidied(snapshot))
 
     def _latest_changes(self, stored: Tables) -> DataFrame:
         return latest_per_key(stored[self.changes], self.key, ["_batch"])

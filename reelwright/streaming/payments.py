@@ -1,42 +1,47 @@
 """Collections and totals that follow the stream of payments."""
 
+import zlib
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelwright import defaults
+from reelwright import defaults, files
 from reelwright.functions.dates import day_of
 from reelwright.functions.money import sum_amounts, sum_totals
-from reelwright.operators.joins import within_range_of
 from reelwright.plans import trade
 from reelwright.plans.billing import earns_reward, monthly_payments
-from reelwright.runtime import scratch_table
-from reelwright.schema import BOOKING, TABLES
+from reelwright.runtime import scratch_scope, scratch_table
+from reelwright.schema import BOOKING
 from reelwright.sources.formats import DOCUMENTS
-from reelwright.sources.tables import open_job
-from reelwright.sources.warehouse import Location, Warehouse
+from reelwright.sources.ranges import read_ranges, write_in_ranges
+from reelwright.sources.tables import ParquetFolder, Tables, open_job
+from reelwright.sources.warehouse import Location, Snapshot, Warehouse
 from reelwright.streaming.feeds import catch_up, read_feed
 from reelwright.streaming.live_tables import LiveTable
 
 STAFF_REVENUE = LiveTable("staff_revenue", ("staff_id",))
-DAILY_STORE_SALES = LiveTable("daily_store_sales", ("store_id", "day"))
+DAILY_STORE_SALES = LiveTable("daily_store_sales", ("store_id", "day"), in_ranges=True)
 MONTHLY_REWARDS = LiveTable("monthly_rewards", ("customer_id", "month_start"))
 
+FOLDERS_BEFORE_COMPACTING = 20
+
 
 def stream_migrate_payments(
     spark: SparkSession, source: Location, target: Location | None = None
 ) -> DataFrame:
     """Append each arriving payment to the payment collection exactly once, and return it."""
     warehouse = Warehouse(spark, target)
-    warehouse.declare("payment", TABLES["payment"], DOCUMENTS)
+    warehouse.declare("payment", ParquetFolder(spark, source)["payment"].schema, DOCUMENTS)
     if warehouse.current.stored["payment"].rows and "payment" not in warehouse.current.progress:
         raise ValueError("The target has payments that another job stored; they would be doubled")
 
     def store_batch(payments: DataFrame, batch: int) -> None:
         if not warehouse.current.has_reached("payment", batch):
             warehouse.publish(append={"payment": payments}, progress={"payment": batch})
+        if len(warehouse.current.stored["payment"].folders) >= FOLDERS_BEFORE_COMPACTING:
+            warehouse.compact("payment")
 
     catch_up(read_feed(warehouse, source, "payment"), warehouse, "payment", store_batch)
     return warehouse.current["payment"]
@@ -71,10 +76,12 @@ def stream_daily_store_sales(
 ) -> DataFrame:
     """Keep the payments and sales of each store and day current; a late payment corrects its day.
 
-    Each batch is summed per rental before it meets the large static tables, which a stream-static
-    join could not do, and its sums are then added to the stored days that it touches.
+    Each batch is summed per rental and looks up the stores in only those ranges of rental ids that
+    it touches, neither of which a stream-static join could do. Its sums are then added to the
+    stored days.
     """
     db, warehouse = open_job(spark, source, target)
+    lookups = _with_rental_stores(Warehouse(spark, f"{warehouse.root}/_lookups"), db)
     columns = "store_id bigint, day date, payments bigint, total_sales decimal(18,2)"
     warehouse.declare(DAILY_STORE_SALES.base, StructType.fromDDL(columns))
     key = list(DAILY_STORE_SALES.key)
@@ -84,8 +91,7 @@ def stream_daily_store_sales(
         arrived = scratch_table(
             payments.groupBy("rental_id", day_of("payment_date").alias("day"))
             .agg(F.count("*").alias("payments"), sum_amounts("amount").alias("total_sales"))
-            .join(within_range_of(db["rental"], payments, "rental_id"), "rental_id")
-            .join(trade.copies(db), "inventory_id")
+            .join(read_ranges(lookups, "rental_stores", payments, "rental_id"), "rental_id")
             .groupBy(key)
             .agg(*sums)
         )
@@ -118,3 +124,16 @@ def stream_monthly_rewards(
         enrich=lambda changed: changed.join(db["renter"], "customer_id", "left_semi"),
         remove=~qualifies,
     )
+
+
+@scratch_scope()
+def _with_rental_stores(lookups: Warehouse, db: Tables) -> Snapshot:
+    """Store the ``store_id`` of every rental, unless the files behind it are still the same."""
+    paths = sorted(db["rental"].inputFiles() + db["inventory"].inputFiles())
+    written = [(path, files.modification_time(lookups.spark, path)) for path in paths]
+    edition = zlib.crc32(repr(written).encode())
+    if lookups.current.progress.get("edition") != edition:
+        stores = db["rental"].join(trade.copies(db), "inventory_id").select("rental_id", "store_id")
+        table = write_in_ranges(lookups, "rental_stores", scratch_table(stores), "rental_id")
+        lookups.commit({"rental_stores": table}, {"edition": edition})
+    return lookups.current

@@ -18,7 +18,7 @@ from reelwright.streaming.live_tables import LiveTable
 
 STOCK_STATUS = LiveTable("stock_status", ("inventory_id",))
 UNPAID_RENTALS = LiveTable("unpaid_rentals", ("rental_id",))
-LIVE_RENTAL = LiveTable("rental", ("rental_id",))
+LIVE_RENTAL = LiveTable("rental", ("rental_id",), in_ranges=True)
 LIVE_RENTAL_QUARANTINE = LiveTable("rental_quarantine", dumps.LINE_KEY)
 
 DAYS_TO_PAY = 7
@@ -109,7 +109,7 @@ def stream_dump_upserts(
             "dumped": F.lit(False),
         }
         original = open_tables(spark, source)["rental"].withColumns(no_line)
-        warehouse.publish({LIVE_RENTAL.base: original})
+        LIVE_RENTAL.replace(warehouse, {LIVE_RENTAL.base: original})
 
     def store_batch(lines: DataFrame, batch: int) -> None:
         decoded = scratch_table(dumps.decode(lines, "rental"))

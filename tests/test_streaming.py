@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from reelwright.jobs.migration import migrate_table
 from reelwright.operators.frames import summary_frame
+from reelwright.sources import ranges
 from reelwright.sources.warehouse import Warehouse
 from reelwright.statements import statement
 from reelwright.streaming import live_tables, payments, rentals
 from tests.builders import deliver, dump_file, dump_text, write_tables
-from tests.support import assert_same_rows, rows_of, run_sql, stopped_before_commit
+from tests.support import assert_same_rows, rows_of, run_sql, scratch_folders, stopped_before_commit
 
 STREAMS = [
     payments.stream_migrate_payments,
@@ -36,6 +37,7 @@ def test_a_stop_before_or_after_storing_a_batch_changes_nothing(
     spark, awkward_folder, target, stream
 ):
     expected = run_sql(awkward_folder, statement(f"streaming/{stream.__name__}"))
+    scratch = scratch_folders(spark)
     with stopped_before_commit(lambda tables, progress: 1 in progress.values()):
         stream(spark, awkward_folder, target)
     assert_same_rows(stream(spark, awkward_folder, target), expected)
@@ -50,6 +52,70 @@ def test_a_stop_before_or_after_storing_a_batch_changes_nothing(
     assert_same_rows(stream(spark, awkward_folder, target), expected)
     assert (commits / str(last_batch)).exists()
     assert Warehouse(spark, target).current.version == stored.version
+    assert scratch_folders(spark) == scratch
+
+
+def test_a_directory_with_one_file_is_also_worked_off_in_batches(spark, landing, target):
+    stored = payments.stream_migrate_payments(spark, deliver(landing, payment=[{}] * 9), target)
+    assert stored.count() == 9
+    assert Warehouse(spark, target).current.progress == {"payment": 2}
+
+
+def test_the_folders_of_small_batches_are_merged_and_large_ones_left_alone(
+    spark, landing, target, monkeypatch
+):
+    monkeypatch.setattr(payments, "FOLDERS_BEFORE_COMPACTING", 3)
+    first_folders = set()
+    for delivery in ([{}] * 300, [{"payment_id": 301}], [{"payment_id": 302}]):
+        stored = payments.stream_migrate_payments(spark, deliver(landing, payment=delivery), target)
+        first, *others = Warehouse(spark, target).current.stored["payment"].folders
+        first_folders.add(first)
+        assert len(others) <= 1
+    assert len(first_folders) == 1
+    assert sorted(rows_of(stored, "payment_id")) == [(number,) for number in range(1, 303)]
+
+
+def test_a_batch_with_a_stray_id_reads_only_the_ranges_that_it_touches(
+    spark, landing, target, monkeypatch
+):
+    monkeypatch.setattr(ranges, "ROWS_PER_RANGE", 10)
+    ids = [*range(99), 2**60]
+    source = deliver(
+        landing,
+        inventory=[{}],
+        rental=[{"rental_id": rental_id} for rental_id in ids],
+        payment=[],
+        dump_lines=[],
+    )
+    streams = (payments.stream_daily_store_sales, rentals.stream_dump_upserts)
+    for stream in streams:
+        stream(spark, source, target)
+
+    # Whatever lies between the lowest and the highest range is made unreadable for the test.
+    middle = {file: file.read_bytes() for file in Path(target).rglob("key_range=[1-8]/part-*")}
+    assert len(middle) == 16
+    for file in middle:
+        file.write_bytes(b"not parquet")
+    strays = [3, 2**60] * 3
+    lines = [dump_text("rental", rental_id=rental_id, staff_id=7) for rental_id in strays]
+    paid = [{"rental_id": rental_id} for rental_id in strays]
+    deliver(landing, payment=paid, dump_lines=dump_file("rental", lines))
+    days, _ = (stream(spark, source, target) for stream in streams)
+
+    for file, content in middle.items():
+        file.write_bytes(content)
+    assert rows_of(days, "payments") == [(6,)]
+    current = rentals.LIVE_RENTAL.read(Warehouse(spark, target).current)
+    assert sorted(rows_of(current, "rental_id", "staff_id")) == [
+        (rental_id, 7 if rental_id in strays else 1) for rental_id in ids
+    ]
+
+
+def test_rentals_that_arrive_between_runs_are_looked_up_too(spark, landing, target):
+    source = deliver(landing, inventory=[{}], rental=[{}], payment=[{}])
+    payments.stream_daily_store_sales(spark, source, target)
+    deliver(landing, rental=[{"rental_id": 2}], payment=[{"rental_id": 2}])
+    assert rows_of(payments.stream_daily_store_sales(spark, source, target), "payments") == [(2,)]
 
 
 def test_payments_that_a_batch_job_migrated_are_not_streamed_in_again(spark, landing, target):
