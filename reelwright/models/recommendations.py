@@ -18,9 +18,9 @@ from reelwright.defaults import MODEL_CUTOFF
 from reelwright.functions.dates import wall_time
 from reelwright.models.quality import publish_with_quality
 from reelwright.operators.frames import union_all
-from reelwright.operators.joins import lookup
 from reelwright.operators.ranking import highest_first, top_k_per_group
 from reelwright.operators.running import number_rows, number_rows_per_group
+from reelwright.operators.skew import salted_join
 from reelwright.plans import trade
 from reelwright.runtime import scratch_scope, scratch_table, shuffle_partitions
 from reelwright.sources.tables import Source, open_job
@@ -44,7 +44,8 @@ def recommend_films(
     film, beside the same for suggesting the chain's most popular unseen films.
     """
     db, warehouse = open_job(spark, source, target)
-    rentals = db["rental"].join(trade.copies(db), "inventory_id")
+    loans = db["rental"].select("customer_id", "inventory_id", "rental_date")
+    rentals = salted_join(loans, trade.copies(db), "inventory_id")
     is_past = F.col("rental_date") < wall_time(cutoff)
     visits = scratch_table(
         rentals.where(is_past).select("customer_id", "store_id", "film_id").distinct()
@@ -59,10 +60,13 @@ def recommend_films(
         best = top_k_per_group(scored, "customer_id", "score", "film_id", suggestions)
         return scratch_table(best.select("customer_id", "position", "film_id", "score"))
 
-    ranks = _ranks_to_try(customers, suggestions)
+    ranks = scratch_table(_ranks_to_try(customers, suggestions))
     chain = _chain_ranking(visits, weight=(1 - loyalty) / (total or 1))
-    popular = best_unseen(ranks.join(chain, "rank"))
-    nearby = ranks.join(_store_rankings(visits, chain, loyalty), ["store_id", "rank"])
+    # Nearly everyone tries the first few ranks, which makes those the hottest of keys.
+    popular = best_unseen(salted_join(ranks, chain, "rank"))
+    shelf = F.concat_ws(" ", "store_id", "rank").alias("shelf")
+    in_stores = _store_rankings(visits, chain, loyalty).select(shelf, "film_id", "score")
+    nearby = salted_join(ranks.select("customer_id", shelf), in_stores, "shelf")
     personal = best_unseen(union_all([popular, nearby]))
 
     later = rentals.where(~is_past)
@@ -109,10 +113,10 @@ def _store_rankings(visits: DataFrame, chain: DataFrame, loyalty: float) -> Data
     """``store_id, film_id, score, rank`` for the films that were rented at each store."""
     stores = visits.groupBy("store_id").agg(F.count("*").alias("store_visits"))
     local_score = loyalty * F.col("count") / F.col("store_visits")
+    counts = scratch_table(visits.groupBy("store_id", "film_id").count())
+    scored = salted_join(salted_join(counts, stores, "store_id"), chain, "film_id")
     films = scratch_table(
-        lookup(visits.groupBy("store_id", "film_id").count(), stores, "store_id")
-        .join(chain, "film_id")
-        .select("store_id", "film_id", (F.col("score") + local_score).alias("score"))
+        scored.select("store_id", "film_id", (F.col("score") + local_score).alias("score"))
     )
     return number_rows_per_group(films, "store_id", highest_first("score", "film_id"), "rank")
 

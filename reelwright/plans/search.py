@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelwright.functions.text import WORD, lower_case, words
 from reelwright.operators.stemming import with_stems
 from reelwright.plans.stock import film_in_stock
-from reelwright.runtime import scratch_table
+from reelwright.runtime import scratch_table, shuffle_partitions
 from reelwright.sources.tables import Source, open_tables
 
 # Words that are too common in the catalogue to search by.
@@ -27,14 +27,17 @@ ENGLISH_STOP_WORDS = tuple(
     """.split()
 )
 
+_FILMS_PER_BLOCK = 50_000
+_BLOCKS_PER_PARTITION = 4
+
 
 def derive_search_terms(
     spark: SparkSession, source: Source, *, stop_words: Sequence[str] = STOP_WORDS
 ) -> DataFrame:
     """A row per film and word, with the word's positions from 1. Stop words leave gaps in them."""
     films = open_tables(spark, source)["film"]
-    terms = _numbered_words(films, words(_film_text()), stop_words)
-    return _positions_per_term(terms.withColumnRenamed("word", "term"))
+    terms = _numbered_words(films.repartition("film_id"), words(_film_text()), stop_words)
+    return _positions_per_term(terms.withColumnRenamed("word", "term"), "film_id")
 
 
 def derive_stemmed_search_vector(spark: SparkSession, source: Source) -> DataFrame:
@@ -42,19 +45,32 @@ def derive_stemmed_search_vector(spark: SparkSession, source: Source) -> DataFra
 
     Words are reduced to their English stems, unless they contain a digit. A hyphenated word is
     listed whole and then in its parts. Web addresses and decimal numbers are read as plain words.
+
+    Stemming is costly, so films are dealt into blocks, and a block stems each of its different
+    words once. Only the texts are shuffled; a common word never gathers in one task.
     """
     films = open_tables(spark, source)["film"]
     compounds = words(_film_text(), f"{WORD}(?:-{WORD})*+")
     tokens = F.flatten(F.transform(compounds, _whole_and_parts))
-    occurrences = _numbered_words(films, tokens, ENGLISH_STOP_WORDS)
-    terms = occurrences.join(_vocabulary(occurrences), "word")
+    partitions = shuffle_partitions(spark)
+    blocks = max(_BLOCKS_PER_PARTITION * partitions, films.count() // _FILMS_PER_BLOCK)
+    dealt = films.withColumn("block", F.pmod(F.hash("film_id"), F.lit(blocks)))
+    vocabulary = (
+        _numbered_words(dealt.repartition(partitions, "block"), tokens, ENGLISH_STOP_WORDS)
+        .groupBy("block", "word")
+        .agg(F.collect_list(F.struct("film_id", "position")).alias("places"))
+    )
+    term = F.when(F.col("word").rlike(r"\p{Nd}"), F.col("word")).otherwise(F.col("stem"))
+    stemmed = with_stems(vocabulary, "word", "stem").withColumn("term", term)
+    terms = stemmed.select("block", "term", F.inline("places"))
 
     positions = F.array_join(F.col("positions").cast("array<string>"), ",")
     entry = F.concat(F.lit("'"), "term", F.lit("':"), positions)
     vectors = (
-        _positions_per_term(terms)
-        .groupBy("film_id")
+        _positions_per_term(terms, "block", "film_id")
+        .groupBy("block", "film_id")
         .agg(F.array_join(F.sort_array(F.collect_list(entry)), " ").alias("fulltext"))
+        .drop("block")
     )
     return films.select("film_id").join(vectors, "film_id", "left").fillna({"fulltext": ""})
 
@@ -72,10 +88,14 @@ def search_films(
     for term in wanted:
         films = films.where(lower_case(_film_text()).contains(term))
     found = F.filter(words(_film_text()), lambda word: word.isin(wanted))
-    matches = films.where(F.size(F.array_distinct(found)) == len(wanted)).select(
-        "film_id", "title", F.size(found).cast("long").alias("hits")
+    matches = scratch_table(
+        films.where(F.size(F.array_distinct(found)) == len(wanted)).select(
+            "film_id", "title", F.size(found).cast("long").alias("hits")
+        )
     )
-    stock = film_in_stock(spark, db).groupBy("film_id").agg(F.count("*").alias("copies_in_stock"))
+    copies = db["inventory"].join(matches, "film_id", "left_semi")
+    on_shelf = film_in_stock(spark, {"inventory": copies, "rental": db["rental"]})
+    stock = on_shelf.groupBy("film_id").agg(F.count("*").alias("copies_in_stock"))
     return matches.join(stock, "film_id", "left").fillna({"copies_in_stock": 0})
 
 
@@ -89,22 +109,14 @@ def _whole_and_parts(word: Column) -> Column:
 
 
 def _numbered_words(films: DataFrame, tokens: Column, stop_words: Sequence[str]) -> DataFrame:
-    """Texts are shuffled by film, so that their far more numerous words need not be."""
+    """Shuffle ``films`` first, so that their far more numerous words need not be."""
     return (
-        films.repartition("film_id")
-        .select("film_id", F.posexplode(tokens).alias("index", "word"))
+        films.select("*", F.posexplode(tokens).alias("index", "word"))
         .where(~F.col("word").isin(list(stop_words)))
-        .select("film_id", (F.col("index") + 1).alias("position"), "word")
+        .withColumn("position", F.col("index") + 1)
     )
 
 
-def _vocabulary(occurrences: DataFrame) -> DataFrame:
-    """``word, term``. Stemming is costly, so it is done once for each different word."""
-    stemmed = with_stems(occurrences.select("word").distinct(), "word", "stem")
-    term = F.when(F.col("word").rlike(r"\p{Nd}"), F.col("word")).otherwise(F.col("stem"))
-    return scratch_table(stemmed.select("word", term.alias("term")))
-
-
-def _positions_per_term(terms: DataFrame) -> DataFrame:
+def _positions_per_term(terms: DataFrame, *film: str) -> DataFrame:
     positions = F.sort_array(F.collect_list("position")).alias("positions")
-    return terms.groupBy("film_id", "term").agg(positions)
+    return terms.groupBy(*film, "term").agg(positions)

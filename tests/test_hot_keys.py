@@ -21,13 +21,18 @@ from reelwright.sources.tables import SCHEMAS
 
 QUERIES = """
     approx_store_reach audit_foreign_keys audit_overlapping_rentals audit_rental_payments
-    daily_copies_on_loan film_view_counts films_per_location merge_duplicate_customers
-    monthly_sales_by_country monthly_statements nest_customer_rentals nest_film_copies
-    predict_late_returns purge_short_films_cascade recommend_films sales_by_store
-    stream_daily_store_sales top_categories top_films_per_store
+    daily_copies_on_loan derive_stemmed_search_vector film_view_counts films_per_location
+    merge_duplicate_customers monthly_sales_by_country monthly_statements nest_actor_films
+    nest_customer_rentals nest_film_casts nest_film_copies predict_late_returns
+    purge_short_films_cascade recommend_films sales_by_store stream_daily_store_sales
+    top_categories top_films_per_store
 """.split()
 
+# These split their hot keys themselves, so they run without Spark's help.
+UNAIDED = {"derive_stemmed_search_vector", "nest_customer_rentals", "recommend_films"}
+
 HOT_COLUMNS = {
+    "film_actor": ["actor_id", "film_id"],
     "inventory": ["film_id", "store_id"],
     "payment": ["customer_id", "rental_id", "staff_id"],
     "rental": ["customer_id", "inventory_id", "staff_id"],
@@ -47,8 +52,8 @@ SCALED_DOWN = {
 
 
 @pytest.fixture(scope="module")
-def shuffle_reads(data_dir, tmp_path_factory) -> dict[str, list[list[int]]]:
-    """For each query and each of its stages, the rows that every task read from a shuffle."""
+def shuffle_reads(data_dir, tmp_path_factory) -> dict[str, list[list[tuple[int, int]]]]:
+    """For each stage of each query, the rows and bytes that every task read from a shuffle."""
     tables, log = tmp_path_factory.mktemp("hot"), tmp_path_factory.mktemp("events")
     write_hot_tables(data_dir / "sf0.1", tables)
     child = multiprocessing.get_context("spawn").Process(target=run_queries, args=(tables, log))
@@ -64,7 +69,8 @@ def shuffle_reads(data_dir, tmp_path_factory) -> dict[str, list[list[int]]]:
                 reads[event["Properties"]["query"]].append(tasks)
             elif event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
                 shuffle = event["Task Metrics"]["Shuffle Read Metrics"]
-                stages[event["Stage ID"]].append(shuffle["Total Records Read"])
+                size = shuffle["Local Bytes Read"] + shuffle["Remote Bytes Read"]
+                stages[event["Stage ID"]].append((shuffle["Total Records Read"], size))
     return reads
 
 
@@ -76,6 +82,9 @@ def write_hot_tables(source: Path, target: Path) -> None:
             is_hot = pa.array(chance.random(len(table)) < 1 / 3)
             values = pc.if_else(is_hot, pc.max(table[column]), table[column])
             table = table.set_column(table.column_names.index(column), column, values)
+        if name == "film_actor":
+            table = table.group_by(["actor_id", "film_id"]).aggregate([("last_update", "max")])
+            table = table.rename_columns(SCHEMAS[name].names)
         folder = target / f"{name}.parquet"
         folder.mkdir()
         for part, rows in enumerate(np.array_split(np.arange(len(table)), FILES_PER_TABLE)):
@@ -96,6 +105,7 @@ def run_queries(tables: Path, log: Path) -> None:
     )
     for name in QUERIES:
         spark.sparkContext.setLocalProperty("query", name)
+        spark.conf.set("spark.sql.adaptive.skewJoin.enabled", name not in UNAIDED)
         commands()[name](spark, tables).write.format("noop").mode("append").save()
     spark.sparkContext.setLocalProperty("query", "plain window")
     rental = spark.read.parquet(str(tables / "rental.parquet"))
@@ -104,8 +114,14 @@ def run_queries(tables: Path, log: Path) -> None:
     spark.stop()
 
 
-def largest_share(stages: list[list[int]]) -> float:
-    return max(max(tasks) / sum(tasks) for tasks in stages if sum(tasks) >= 5_000)
+def largest_share(stages: list[list[tuple[int, int]]]) -> float:
+    """By rows or by bytes, since one row may hold a list of a thousand."""
+    return max(
+        max(amounts) / sum(amounts)
+        for tasks in stages
+        for amounts, noticeable in zip(zip(*tasks), (5_000, 300_000))
+        if sum(amounts) >= noticeable
+    )
 
 
 @pytest.mark.parametrize("name", QUERIES)
