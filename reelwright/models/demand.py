@@ -4,6 +4,7 @@ A forecast is the product of three things: the category's rentals in the last fo
 share that falls on each weekday, and how the chain's trade moved over the same weeks a year ago.
 """
 
+import logging
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,8 @@ from reelwright.runtime import scratch_scope, scratch_table
 from reelwright.sources.tables import Source, open_job
 from reelwright.sources.warehouse import Location
 
+_log = logging.getLogger(__name__)
+
 WEEKS = 4
 HORIZON = 7 * WEEKS
 
@@ -41,7 +44,8 @@ def forecast_category_rentals(
     """Forecast each category and day from ``start`` on, using only the rentals before it.
 
     ``category_forecast_quality`` gives the summed absolute error against ``actual_rentals``,
-    beside that of giving every day the category's mean of the last four weeks.
+    beside that of giving every day the category's mean of the last four weeks. Its
+    ``seasonal_factor`` is null, and none is applied, if the history is shorter than 392 days.
     """
     db, warehouse = open_job(spark, source, target)
     categories = trade.copies(db).join(db["film_category"], "film_id")
@@ -62,15 +66,17 @@ def forecast_category_rentals(
             "forecast_rentals",
             F.zeroifnull("rentals").alias("actual_rentals"),
             "flat_rentals",
+            "seasonal_factor",
         )
     )
     quality = forecast.agg(
         F.sum("actual_rentals").alias("actual_rentals"),
         F.sum(F.abs(F.col("forecast_rentals") - F.col("actual_rentals"))).alias("error"),
         F.sum(F.abs(F.col("flat_rentals") - F.col("actual_rentals"))).alias("baseline_error"),
+        F.max("seasonal_factor").alias("seasonal_factor"),
     )
     return publish_with_quality(
-        warehouse, "category_forecast", forecast.drop("flat_rentals"), quality
+        warehouse, "category_forecast", forecast.drop("flat_rentals", "seasonal_factor"), quality
     )
 
 
@@ -86,9 +92,11 @@ def _forecast(past: DataFrame) -> DataFrame:
         _rentals(offset.between(-_YEAR, -_YEAR + HORIZON - 1)),
     ).first()
     chain_pattern = F.lit([(count + 1) / (sum(chain_weekdays) + 7) for count in chain_weekdays])
-    season = 1.0
+    season = None
     if first_offset <= -_YEAR - HORIZON:
         season = (season_during + _SEASON_PRIOR) / (season_before + _SEASON_PRIOR)
+    else:
+        _log.warning("%d days of history are too few to allow for the season", -first_offset)
 
     weekday = offset % 7
     on_weekday = F.get("by_weekday", weekday) + _PATTERN_PRIOR * F.get(chain_pattern, weekday)
@@ -104,8 +112,9 @@ def _forecast(past: DataFrame) -> DataFrame:
         .select(
             "category_id",
             "offset",
-            (F.col("recent") / WEEKS * weekday_share * season).alias("forecast_rentals"),
+            (F.col("recent") / WEEKS * weekday_share * (season or 1)).alias("forecast_rentals"),
             (F.col("recent") / HORIZON).alias("flat_rentals"),
+            F.lit(season).cast("double").alias("seasonal_factor"),
         )
     )
 
