@@ -1,11 +1,15 @@
 """The tables, views and stock and billing routines, for people who would rather write SQL."""
 
+from datetime import date, datetime
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwright.defaults import REWARDS_DATE
+from reelwright import defaults
 from reelwright.functions.fees import late_fee
 from reelwright.functions.money import or_zero
+from reelwright.operators.frames import union_all
 from reelwright.plans import billing, stock
 from reelwright.plans.views import VIEWS
 from reelwright.schema import TABLES
@@ -27,13 +31,62 @@ _ROUTINES = (
        RETURN SELECT coalesce(sum(owed), 0) FROM ledger
               WHERE customer_id = account AND booked_at <= as_of""",
     f"""rewards_report(
-            min_purchases INT, min_amount DECIMAL(18, 2), report_date DATE DEFAULT '{REWARDS_DATE}'
+            min_purchases INT, min_amount DECIMAL(18, 2),
+            report_date DATE DEFAULT '{defaults.REWARDS_DATE}'
         ) RETURNS TABLE
         RETURN SELECT renter.* FROM renter JOIN monthly_payments USING (customer_id)
                WHERE assert_true(min_purchases * min_amount <> 0, 'A minimum is zero') IS NULL
                  AND month_start = trunc(add_months(report_date, -3), 'month')
                  AND purchases > min_purchases AND total_paid > min_amount""",
 )
+_ROUTINE_TABLES = ("film", "inventory", "payment", "rental", "renter")
+
+_EVERY_CALL = (
+    """SELECT 'inventory_in_stock' AS routine, inventory_id AS id,
+              inventory_in_stock(inventory_id) AS in_stock
+       FROM inventory""",
+    """SELECT 'inventory_held_by_customer' AS routine, inventory_id AS id,
+              inventory_held_by_customer(inventory_id) AS holder_id
+       FROM inventory""",
+    *(
+        f"""SELECT '{routine}' AS routine, inventory_id AS id, film_id, store_id
+            FROM (SELECT DISTINCT film_id, store_id FROM inventory),
+                 LATERAL {routine}(film_id, store_id)"""
+        for routine in ("film_in_stock", "film_not_in_stock")
+    ),
+    """SELECT 'get_customer_balance' AS routine, customer_id AS id,
+              get_customer_balance(customer_id, {as_of}) AS balance
+       FROM renter""",
+    """SELECT 'rewards_report' AS routine, customer_id AS id
+       FROM rewards_report({min_purchases}, {min_amount}, {report_date})""",
+)
+
+
+def run_stored_routines(
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: datetime = defaults.MID_YEAR_CLOSE,
+    report_date: date = defaults.REWARDS_DATE,
+    min_purchases: int = defaults.REWARD_PURCHASES,
+    min_amount: Decimal = defaults.REWARD_AMOUNT,
+) -> DataFrame:
+    """Offer the six stock and billing routines to SQL, and call each for all copies or customers.
+
+    Returns a row per ``routine`` and ``id``, in which the columns of other routines are null.
+    """
+    db = open_tables(spark, source)
+    register(spark, {name: db[name] for name in _ROUTINE_TABLES})
+    arguments = {
+        "as_of": str(as_of),
+        "report_date": str(report_date),
+        "min_purchases": min_purchases,
+        "min_amount": str(min_amount),
+    }
+    answers = union_all(spark.sql(call, **arguments) for call in _EVERY_CALL)
+    return answers.select(
+        "routine", "id", "film_id", "store_id", "in_stock", "holder_id", "balance"
+    )
 
 
 def run_sql(spark: SparkSession, source: Source, *, query: str) -> DataFrame:
@@ -45,17 +98,18 @@ def run_sql(spark: SparkSession, source: Source, *, query: str) -> DataFrame:
 def register(spark: SparkSession, db: Tables) -> None:
     """Give the session a temporary view of each table in ``db``.
 
-    A whole rental database also gets the seven views and the SQL functions, and ``customer``,
-    ``category``, ``city`` and ``country``, so that SQL for the fully normalised database runs.
+    With the tables that they read come the six SQL functions. A whole rental database also gets the
+    seven views, and ``customer``, ``category``, ``city`` and ``country``, so that SQL for the fully
+    normalised database runs.
     """
     _create_views(db)
-    if not set(TABLES) <= set(db):
-        return
-    views = {name: view.build(spark, db) for name, view in VIEWS.items()}
-    derived = {**views, **_unfolded(db), **_behind_routines(spark, db)}
-    _create_views({name: rows for name, rows in derived.items() if name not in db})
-    for routine in _ROUTINES:
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {routine}")
+    if set(TABLES) <= set(db):
+        derived = {name: view.build(spark, db) for name, view in VIEWS.items()} | _unfolded(db)
+        _create_views({name: rows for name, rows in derived.items() if name not in db})
+    if set(_ROUTINE_TABLES) <= set(db):
+        _create_views(_behind_routines(spark, db))
+        for routine in _ROUTINES:
+            spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {routine}")
 
 
 def _create_views(tables: Tables) -> None:
