@@ -3,12 +3,14 @@
 Each publishes all the tables that it changes in one step, and deletes nothing when run again.
 """
 
+from collections import ChainMap
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.defaults import SHORT_FILM_MINUTES
+from reelwright.operators.frames import summary_frame
 from reelwright.operators.joins import without_matches
 from reelwright.plans.short_films import (
     FILM_CHILDREN,
@@ -16,11 +18,12 @@ from reelwright.plans.short_films import (
     short_film_dependents,
     short_film_ids,
 )
-from reelwright.runtime import scratch_table
-from reelwright.sources.tables import Source, Tables, open_job, row_counts
+from reelwright.runtime import run_concurrently, scratch_scope, scratch_table
+from reelwright.sources.tables import Source, Tables, open_job, size_of
 from reelwright.sources.warehouse import Location
 
 
+@scratch_scope()
 def purge_short_films(
     spark: SparkSession,
     source: Source,
@@ -34,7 +37,7 @@ def purge_short_films(
     """
     db, warehouse = open_job(spark, source, target)
     survivors = _without_films_and_rentals(db, minutes, _short_film_copies(db, minutes))
-    return _counts(db, warehouse.publish(survivors), survivors)
+    return _counts(spark, db, warehouse.publish(survivors), survivors)
 
 
 def purge_short_films_cascade(
@@ -53,12 +56,13 @@ def purge_short_films_cascade(
     survivors = _without_films_and_rentals(db, minutes, copies)
     for table in FILM_CHILDREN:
         survivors[table] = without_matches(db[table], short_film_ids(db, minutes), "film_id")
-    stored = {**warehouse.publish(survivors), "payment": db["payment"]}
+    stored = ChainMap({"payment": db["payment"]}, warehouse.publish(survivors))
 
     deleted_rentals = db["rental"].join(copies, "inventory_id", "left_semi")
     orphans = db["payment"].join(deleted_rentals, "rental_id", "left_semi").agg(F.count("*"))
     new_orphans = F.when(F.col("table_name") == "payment", orphans.scalar()).otherwise(0)
-    return _counts(db, stored, [*survivors, "payment"]).withColumn("new_orphans", new_orphans)
+    counts = _counts(spark, db, stored, [*survivors, "payment"])
+    return counts.withColumn("new_orphans", new_orphans)
 
 
 def restricted_film_delete(
@@ -92,9 +96,13 @@ def _without_films_and_rentals(db: Tables, minutes: int, copies: DataFrame) -> d
     }
 
 
-def _counts(before: Tables, after: Tables, names: Iterable[str]) -> DataFrame:
-    counts = row_counts(before, names, "rows_before").join(
-        row_counts(after, names, "rows_after"), "table_name"
+def _counts(spark: SparkSession, before: Tables, after: Tables, names: Iterable[str]) -> DataFrame:
+    def counts(name: str) -> tuple:
+        rows_before, rows_after = size_of(before, name), size_of(after, name)
+        return name, rows_before, rows_before - rows_after, rows_after
+
+    return summary_frame(
+        spark,
+        run_concurrently(spark, counts, names).values(),
+        "table_name string, rows_before bigint, rows_deleted bigint, rows_after bigint",
     )
-    deleted = F.col("rows_before") - F.col("rows_after")
-    return counts.select("table_name", "rows_before", deleted.alias("rows_deleted"), "rows_after")

@@ -4,16 +4,16 @@ from collections import ChainMap
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelwright.jobs.migration import normalized, store_collections
 from reelwright.operators.frames import union_all
-from reelwright.operators.running import number_rows_per_group
+from reelwright.operators.running import number_rows
 from reelwright.plans import control_reports as control
-from reelwright.plans import reports
+from reelwright.plans import reports, trade
 from reelwright.plans.views import customer_list
-from reelwright.runtime import run_concurrently, scratch_table
+from reelwright.runtime import run_concurrently, scratch_scope, scratch_table
 from reelwright.schema import TABLES
 from reelwright.sources.tables import Source, Tables, open_job
 from reelwright.sources.warehouse import Location, Warehouse
@@ -47,6 +47,9 @@ STANDARD_REPORTS = {
 }
 _RANKED_BY_VALUE = tuple("CDEFGH")
 
+# These have a line per store or clerk; the others have ten at most.
+_OF_ANY_LENGTH = tuple("BD")
+
 # Reading one field of a document costs as much as reading all, so the fields that several
 # standard reports need from the large collections are taken out once.
 _PARSED_ONCE = {
@@ -83,17 +86,30 @@ def run_reports(spark: SparkSession, source: Source, target: Location | None = N
     stored = _store_standard_reports(warehouse)
     stored["A"] = stored["A"].toDF("films", "inventory").unpivot([], None, "counted", "total")
     rank = F.when(F.col("report").isin(*_RANKED_BY_VALUE), F.col("value"))
-    lines = scratch_table(_lines(stored, STANDARD_REPORTS))
-    numbered = number_rows_per_group(lines, "report", [rank.desc(), "id", "label"], "position")
+    order = [rank.desc(), "id", "label"]
+    short = {letter: it for letter, it in STANDARD_REPORTS.items() if letter not in _OF_ANY_LENGTH}
+    position = F.row_number().over(Window.partitionBy("report").orderBy(order))
+
+    def number(letter: str) -> DataFrame:
+        return number_rows(_lines(stored, {letter: STANDARD_REPORTS[letter]}), order, "position")
+
+    long = run_concurrently(spark, number, _OF_ANY_LENGTH)
+    numbered = union_all([*long.values(), _lines(stored, short).withColumn("position", position)])
     return numbered.select("report", "position", "id", "label", "value")
 
 
+@scratch_scope()
 def run_sql_reports(
     spark: SparkSession, source: Source, target: Location | None = None
 ) -> DataFrame:
     """Produce the twelve control reports from the source tables, and return a row per line."""
     db, warehouse = open_job(spark, source, target)
-    return _lines(_store_reports(warehouse, db, CONTROL_REPORTS), CONTROL_REPORTS)
+    # Three of the reports start from these counts, and Spark finds them cached.
+    shared = trade.rentals_per_film(db).persist()
+    try:
+        return _lines(_store_reports(warehouse, db, CONTROL_REPORTS), CONTROL_REPORTS)
+    finally:
+        shared.unpersist()
 
 
 def report_shelf(warehouse: Warehouse) -> Warehouse:
@@ -101,6 +117,7 @@ def report_shelf(warehouse: Warehouse) -> Warehouse:
     return Warehouse(warehouse.spark, f"{warehouse.root}/_reports")
 
 
+@scratch_scope()
 def _store_standard_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Produce the standard reports from a warehouse's collections, and return them by letter."""
     collections = warehouse.current

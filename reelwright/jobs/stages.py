@@ -10,7 +10,7 @@ from reelwright.jobs.reporting import report_shelf, run_reports
 from reelwright.jobs.updates import run_updates
 from reelwright.operators.comparison import count_changes
 from reelwright.operators.frames import summary_frame
-from reelwright.runtime import run_concurrently
+from reelwright.runtime import run_concurrently, scratch_scope
 from reelwright.schema import PRIMARY_KEYS
 from reelwright.sources.tables import Source
 from reelwright.sources.warehouse import Location, Warehouse
@@ -25,6 +25,7 @@ STAGES = {
 }
 
 
+@scratch_scope()
 def run_all_stages(
     spark: SparkSession, source: Source, target: Location | None = None
 ) -> DataFrame:

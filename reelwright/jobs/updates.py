@@ -32,7 +32,7 @@ def run_updates(
         F.count("*"), F.count_if(F.col("old_password").isNull()), F.count_if("changed")
     ).first()
     transfer = check_transfer(stored, store.address)
-    stores_after = stored["store"].count()
+    stores_after = stored.stored["store"].rows
     return summary_frame(
         spark,
         [(*password_totals, transfer.store_id, stores_after, transfer.copies, transfer.status)],

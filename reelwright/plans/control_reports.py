@@ -115,9 +115,9 @@ def short_film_rentals(
 ) -> DataFrame:
     """One row with the number of rentals that a purge would remove."""
     db = open_tables(spark, source)
-    copies = trade.copies(db).join(db["film"].where(is_short(minutes)), "film_id", "left_semi")
-    rentals = db["rental"].join(copies, "inventory_id", "left_semi")
-    return rentals.agg(F.count("*").alias("total_short_film_rentals"))
+    short = db["film"].where(is_short(minutes))
+    rented = trade.rentals_per_film(db).join(short, "film_id", "left_semi")
+    return rented.agg(F.zeroifnull(F.sum("rentals")).alias("total_short_film_rentals"))
 
 
 def preview_short_film_purge(
