@@ -14,7 +14,7 @@ from reelwright.llm.queries import read_table, severity_model
 from reelwright.llm.substrings import drop_repeated_passages
 from reelwright.llm.tokens import Tokenizer
 from reelwright.llm.toxicity import drop_toxic
-from reelwright.runtime import Scratch, scratch_table
+from reelwright.runtime import Scratch, scratch_scope, scratch_table
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,6 +64,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *cleaning, (_, pack) = STAGES
     with Scratch() as scratch:
         for _, stage in cleaning:
-            earlier, docs = docs, scratch.table(stage(spark, docs, sf_dir))
+            with scratch_scope():
+                earlier, docs = docs, scratch.table(stage(spark, docs, sf_dir))
             scratch.release(earlier)
         return scratch_table(pack(spark, docs, sf_dir))
