@@ -72,9 +72,8 @@ def near_duplicate_groups(
     with Scratch() as scratch:
         sketches = scratch.table(sketched.withColumn("weight", weight).drop("text"))
         linkable = sketches.where(F.col("id").isNotNull() & F.col("digest").isNotNull())
-        copies = scratch.table(repeats(linkable.select("id", "digest"), "id", "other"))
-        originals = linkable.join(copies, ["id", "digest"], "left_anti")
-        links = _verified_links(originals, texts, matcher, segment_bytes, scratch)
+        copies = repeats(linkable.select("id", "digest"), "id", "other")
+        links = _verified_links(linkable, texts, matcher, segment_bytes, scratch)
         groups = components(links.union(copies.select("id", "other")), scratch)
         return scratch_table(
             sketches.join(groups, "id", "left").select(
@@ -94,12 +93,12 @@ def drop_near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", **option
 
 
 def _verified_links(
-    originals: DataFrame, texts: DataFrame, matcher: "_Matcher", capacity: int, scratch: Scratch
+    sketches: DataFrame, texts: DataFrame, matcher: "_Matcher", capacity: int, scratch: Scratch
 ) -> DataFrame:
-    """Links ``id, other`` that connect whatever the similar pairs among ``originals`` connect."""
-    members = scratch.table(_neighbourhoods(originals, scratch))
+    """Links ``id, other`` that connect whatever the similar pairs of different sets connect."""
+    members = scratch.table(_neighbourhoods(sketches, scratch))
     members = members.withColumn("lump", F.lit(None).cast("long"))
-    wanted = originals.join(members, "id", "left_semi")
+    wanted = sketches.join(members, "id", "left_semi")
     candidates = scratch.table(
         wanted.select("id", "version", "n_shingles", "registers").join(texts, ["id", "version"])
     )
@@ -130,11 +129,15 @@ def _verified_links(
     return more.union(joined)
 
 
-def _neighbourhoods(originals: DataFrame, scratch: Scratch) -> DataFrame:
+def _neighbourhoods(sketches: DataFrame, scratch: Scratch) -> DataFrame:
     """``group, id, weight``, such that documents with a band in common have a group in common.
 
-    A bucket goes to the smallest document that shares any bucket with the bucket's smallest one.
+    Of equal sets only the first takes part. A bucket goes to the smallest document that shares any
+    bucket with the bucket's smallest one.
     """
+    originals = sketches.groupBy("digest").agg(
+        F.min("id").alias("id"), F.max("weight").alias("weight"), F.first("bands").alias("bands")
+    )
     bands = originals.select("id", "weight", F.explode("bands").alias("band"))
     buckets = bands.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
     shared = buckets.where(F.col("leader") != F.col("last"))
