@@ -6,8 +6,9 @@
 3. A task estimates the similarities in a neighbourhood, verifies the promising pairs on the full
    sets, and reports only enough links to span each group.
 4. A neighbourhood too large for a task is first linked in overlapping pieces, which joins up the
-   bulk of a large group in linear time. Then all members that are still apart meet in tiles, so
-   no candidate is passed over.
+   bulk of a large group in linear time. Members with so many shingles of their own that they
+   cannot be similar to any other drop out. All that are still apart then meet in tiles, so no
+   candidate is passed over.
 """
 
 from dataclasses import dataclass
@@ -27,7 +28,7 @@ from reelwright.llm.components import components
 from reelwright.llm.tiles import TILE, crowded_groups, deal_into_tiles
 from reelwright.llm.words import distinct_per_text, run_hashes, split_words
 from reelwright.operators.joins import lookup, repeats
-from reelwright.runtime import Scratch, scratch_table
+from reelwright.runtime import Scratch, scratch_table, shuffle_partitions
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -36,6 +37,9 @@ SEGMENT_BYTES = 4 << 20
 # Short texts weigh this much, which also bounds the documents of a segment.
 _LEAST_WEIGHT = 4 << 10
 
+# Segments shrink to a partition's fair share of the work, but not below this.
+_LEAST_SEGMENT_BYTES = 32 * _LEAST_WEIGHT
+
 
 def near_duplicate_groups(
     docs: DataFrame,
@@ -48,11 +52,11 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Each document's integer id with ``n_shingles``, ``component_id`` and ``kept``.
 
-    Words lie between ASCII white space, with A to Z lower-cased. A document's set holds its runs of
-    ``shingle_words`` words, or all its words as one shingle if it has fewer. Two documents are
-    linked if their sets have a Jaccard similarity of at least ``similarity``; a pair at the very
-    threshold is missed once in 100,000 times. ``component_id`` is the smallest id that links
-    lead to, and ``kept`` marks that document.
+    Words lie between ASCII white space, with A to Z lower-cased. A document's set holds a 64-bit
+    hash of each run of ``shingle_words`` words, or of all its words if it has fewer. Two documents
+    are linked if their sets have a Jaccard similarity of at least ``similarity``; a pair at the
+    threshold is missed less than once in 100,000 times. ``component_id`` is the smallest id that
+    links lead to, and ``kept`` marks that document.
 
     Null and blank texts have no shingles and link with nothing. Rows with the same id are one
     document that has the links of all its texts; each gets a row. A row without an id links with
@@ -93,7 +97,7 @@ def drop_near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", **option
 
 
 def _verified_links(
-    sketches: DataFrame, texts: DataFrame, matcher: "_Matcher", capacity: int, scratch: Scratch
+    sketches: DataFrame, texts: DataFrame, matcher: "_Matcher", segment_bytes: int, scratch: Scratch
 ) -> DataFrame:
     """Links ``id, other`` that connect whatever the similar pairs of different sets connect."""
     members = scratch.table(_neighbourhoods(sketches, scratch))
@@ -107,14 +111,18 @@ def _verified_links(
         filled = tiles.select(*TILE, "side", "id", "label").join(candidates, "id")
         return filled.groupBy(*TILE).applyInArrow(lambda t: matcher.link(t), "id long, other long")
 
+    total = members.agg(F.zeroifnull(F.sum("weight"))).first()[0]
+    fair_share = total // shuffle_partitions(members.sparkSession)
+    capacity = min(segment_bytes, max(fair_share, _LEAST_SEGMENT_BYTES))
     crowded = scratch.table(crowded_groups(members, capacity))
     links = links_within(_overlapping_pieces(members, crowded))
     if crowded.isEmpty():
         return links
 
     joined = components(links, scratch)
-    labelled = (
-        lookup(members, crowded, "group", "left_semi")
+    in_crowds = lookup(members, crowded, "group", "left_semi")
+    labelled = scratch.table(
+        _with_possible_partner(in_crowds, candidates, matcher, scratch)
         .join(joined, "id", "left")
         .select("group", "id", "weight", F.coalesce("component", "id").alias("label"))
     )
@@ -161,6 +169,34 @@ def _overlapping_pieces(members: DataFrame, crowded: DataFrame) -> DataFrame:
     )
 
 
+def _with_possible_partner(
+    members: DataFrame, candidates: DataFrame, matcher: "_Matcher", scratch: Scratch
+) -> DataFrame:
+    """The members that an exact bound leaves a chance of a link within their group.
+
+    A set can share only the shingles that some other member has too, which limits the size of the
+    ``largest`` set that it can be similar to. Two sets must each be within the other's limit.
+    """
+    texts = candidates.join(members, "id", "left_semi")
+    own_shingles = (
+        with_computed(texts, F.col("text"), matcher.shingles, "shingles array<long>")
+        .select("id", "version", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("sets"), F.min("id").alias("id"), F.min("version").alias("version"))
+        .where(F.col("sets") == 1)
+        .groupBy("id", "version")
+        .agg(F.count("*").alias("own"))
+    )
+    size, largest = F.col("n_shingles"), F.col("largest")
+    limit = F.ceil((size - F.zeroifnull("own")) * float(1 + 1 / matcher.similarity)) - size
+    limits = texts.join(own_shingles, ["id", "version"], "left").withColumn("largest", limit)
+    limited = scratch.table(members.join(limits.select("id", size, largest), "id"))
+    by_size = limited.groupBy("group", size).agg(F.max(largest).alias("largest"))
+    partners = by_size.groupBy("group").agg(F.collect_list(F.struct(size, largest)).alias("sizes"))
+    fits = F.exists("sizes", lambda it: (it["n_shingles"] <= largest) & (size <= it["largest"]))
+    return lookup(limited, partners, "group").where(fits).select(members.columns)
+
+
 @dataclass(frozen=True)
 class _Matcher:
     """The work that tasks do on texts: sketching them, and linking those of a tile."""
@@ -183,6 +219,10 @@ class _Matcher:
             "bands": as_lists(keys.ravel(), np.arange(keys.size) // keys.shape[1], len(texts)),
         }
 
+    def shingles(self, texts: pa.Array) -> dict:
+        shingles, owners = self._sets(texts)
+        return {"shingles": as_lists(shingles.view(np.int64), owners, len(texts))}
+
     def link(self, tile: pa.Table) -> pa.Table:
         """Tie each document of a tile to the smallest ``label`` that verified links lead to."""
         labels, sides = tile["label"].to_numpy().copy(), tile["side"].to_numpy()
