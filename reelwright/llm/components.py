@@ -30,7 +30,7 @@ def components(
     """``id, component`` for each node of the links ``id, other`` but the smallest of its component.
 
     Links are dealt to tasks in bounded shares, and each task contracts its share to stars. If
-    there is more than one share, rounds of joins then merge the stars across tasks.
+    there is more than one share, repeated joins then merge the stars across tasks.
     """
     links, count = stored_and_counted(scratch.table, links.select("id", "other"))
     shares = max(1, math.ceil(count / links_per_task))

@@ -1,6 +1,6 @@
 """Tells the language of a text in two steps: first its family, then the language within it.
 
-Each step is a round of duels, and each duel is a linear support vector machine that was trained on
+Each step is a tournament of duels, and each duel is a linear support vector machine trained on
 its two sides alone. Spanish against Portuguese thus learns what sets those two apart, which a
 classifier for all languages would drown in what sets both apart from the rest. The features are the
 hashed runs of one to three characters of the whole text.
@@ -60,7 +60,7 @@ _STEEPNESS = 4.0
 
 
 @dataclass(frozen=True)
-class Round:
+class Tournament:
     """A machine for each two of ``names``: a row of ``weights``, the last of which is its bias."""
 
     names: list[str]
@@ -79,8 +79,8 @@ class Round:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    families: Round
-    within: dict[str, Round]
+    families: Tournament
+    within: dict[str, Tournament]
 
     def predict(self, texts: pa.Array) -> dict:
         languages, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
@@ -120,12 +120,12 @@ def fit_language_model(
     members = defaultdict(list)
     for language, _ in sorted(sizes):
         members[family_of.get(language, "other")].append(language)
-    rounds = [list(members.values()), *([[code] for code in codes] for codes in members.values())]
-    duels = [list(combinations(sides, 2)) for sides in rounds]
+    steps = [list(members.values()), *([[code] for code in codes] for codes in members.values())]
+    duels = [list(combinations(sides, 2)) for sides in steps]
     weights = _train(labelled, dict(sizes), sum(duels, []), examples_per_language)
     first, *second = np.split(weights, np.cumsum(list(map(len, duels)))[:-1])
-    within = {family: Round(members[family], each) for family, each in zip(members, second)}
-    return LanguageModel(Round(list(members), first), within)
+    within = {family: Tournament(members[family], each) for family, each in zip(members, second)}
+    return LanguageModel(Tournament(list(members), first), within)
 
 
 def identify_languages(

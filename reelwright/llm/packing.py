@@ -115,9 +115,10 @@ def fill_batches(
         F.slice("tokens", (F.col("token_start") + 1).cast("int"), "n_tokens"),
         F.array_repeat(F.lit(pad_id), F.col("padded_length") - F.col("n_tokens")),
     )
-    in_order = F.array_sort(F.collect_list(F.struct("slot", "n_tokens", padded.alias("tokens"))))
+    in_order = F.array_sort(F.collect_list(F.struct("slot", "n_tokens", "tokens")))
     return (
         slots.join(encoded, same_row)
+        .select("batch_id", "slot", "n_tokens", padded.alias("tokens"))
         .groupBy("batch_id")
         .agg(in_order["n_tokens"].alias("lengths"), in_order["tokens"].alias("input_ids"))
     )

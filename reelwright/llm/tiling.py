@@ -24,7 +24,7 @@ def greedy_tiles(
     Only the ``usable`` tokens of the text can be part of a tile.
 
     Rather than listing and extending every short match, which is quadratic on repetitive text,
-    each round bisects for the longest length at which unmarked runs still share a hash.
+    each pass bisects for the longest length at which unmarked runs still share a hash.
     """
     pattern_free = np.ones(len(pattern), bool)
     text_free = np.ones(len(text), bool) if usable is None else usable.copy()

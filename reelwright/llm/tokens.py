@@ -1,4 +1,4 @@
-"""A public byte-level BPE vocabulary, read on the driver and used in tasks."""
+"""A public byte-level BPE vocabulary, read once and sent along with the tasks that use it."""
 
 import base64
 import os

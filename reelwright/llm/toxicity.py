@@ -84,7 +84,7 @@ def fit_severity_model(
 
     The model is fitted on at most ``max_examples`` labels, chosen by hash, up to half of them
     clean and half toxic. Spark counts their terms and keeps the ``max_terms`` that best mark the
-    toxic ones; only the counts of those reach the driver. Where labels merely flag texts with 1,
+    toxic ones; only the counts of those are collected. Where labels merely flag texts with 1,
     ``split_flags_into`` ranks the flagged ones into that many grades by their count of such terms.
 
     Null or negative grades, null ids and labels without a document are left out, and a text counts

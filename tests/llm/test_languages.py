@@ -4,7 +4,7 @@ import zlib
 import numpy as np
 import pytest
 
-from reelwright.llm.languages import Round, fit_language_model, identify_languages
+from reelwright.llm.languages import Tournament, fit_language_model, identify_languages
 from reelwright.llm.queries import document_languages, read_table
 from reelwright.operators.frames import summary_frame
 from tests.llm.support import documents, with_clashing_columns
@@ -70,7 +70,7 @@ def test_a_model_of_one_language_or_none(spark, rows, expected):
 
 
 def test_a_tie_goes_to_the_first_name():
-    winners, confidence = Round(["a", "b", "c"], np.zeros((3, 2))).decide(np.ones((1, 1)))
+    winners, confidence = Tournament(["a", "b", "c"], np.zeros((3, 2))).decide(np.ones((1, 1)))
     assert (winners[0], confidence[0]) == ("a", 0.5)
 
 

@@ -60,5 +60,15 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus):
     assert_same_rows(packed, pack(spark, docs, corpus))
 
 
+def test_repeated_rows_and_rows_of_nulls_pass_every_stage(spark, corpus):
+    text = " ".join(prose(7, 60))
+    rows = [*[(1, text, None, None, None)] * 2, (None, f"{text} own", None, None, 0), (None,) * 5]
+    docs = summary_frame(spark, rows, read_table(spark, corpus, "documents").schema.toDDL())
+    for _, stage in corpus_pipeline.STAGES:
+        kept, docs = docs, scratch_table(stage(spark, docs, corpus))
+    assert rows_of(kept.orderBy("doc_id"), "doc_id", "text") == [(None, "own"), *[(1, text)] * 2]
+    assert docs.where("batch_id IS NOT NULL").count() == 3
+
+
 def test_an_empty_corpus_gives_no_batches(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, {}, [], []))) == []

@@ -24,6 +24,7 @@ def test_only_ascii_white_space_separates_words(texts):
 def test_terms_ignore_case_and_punctuation_in_any_script():
     texts = pa.array(["left out", "¿QUÉ—pasa?  It's 4.5", None, "«Да»…"])[1:]
     assert lists(split_terms(texts)) == [["qué", "pasa", "it", "s", "4", "5"], [], ["да"]]
+    assert lists(split_terms(pa.array([None], pa.string()))) == [[]]
 
 
 @given(TEXTS, st.integers(1, 4))
