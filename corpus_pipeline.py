@@ -1,7 +1,10 @@
 """From raw documents to training batches, in five stages.
 
 A stage takes the session, the documents that the stage before it kept, and the corpus folder that
-``reelwright.llm.queries`` describes. All stages but the last return documents.
+``reelwright.llm.queries`` describes. All stages but the last return documents, with any extra
+columns that they came with, and every stage turns an empty table into an empty one. Rows with the
+same id are one document, and are kept or dropped together if their texts are equal. A row without
+an id is no near duplicate of anything, and is the last to have any passage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
