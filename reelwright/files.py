@@ -5,8 +5,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str):
+    """Looked up by its whole name, since each part of a dotted path is a call to the JVM."""
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -62,10 +67,9 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
 
 def parquet_columns(spark: SparkSession, path: str) -> list[str]:
     """The columns of one Parquet file, from its footer and without starting a Spark job."""
-    parquet = spark._jvm.org.apache.parquet.hadoop
-    configuration = spark._jsc.hadoopConfiguration()
-    file = parquet.util.HadoopInputFile.fromPath(_locate(spark, path)[1], configuration)
-    reader = parquet.ParquetFileReader.open(file)
+    inputs = _java_class(spark, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    file = inputs.fromPath(_locate(spark, path)[1], spark._jsc.hadoopConfiguration())
+    reader = _java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader").open(file)
     try:
         schema = reader.getFileMetaData().getSchema()
         return [schema.getFieldName(index) for index in range(schema.getFieldCount())]

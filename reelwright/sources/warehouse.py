@@ -116,9 +116,7 @@ class Warehouse:
         self.spark = spark
         self.root = scratch_folder(spark) if root is None else os.fspath(root)
         self._lock = threading.Lock()
-        names = files.list_names(spark, f"{self.root}/_manifests")
-        versions = [int(found[1]) for found in map(_MANIFEST_NAME.fullmatch, names) if found]
-        self.current = self.snapshot(max(versions, default=0))
+        self.current = self.snapshot(self._latest_version())
 
     def snapshot(self, version: int) -> Snapshot:
         """The tables as they were at ``version``; version 0 is the empty warehouse."""
@@ -228,6 +226,19 @@ class Warehouse:
             if (folder := f"{_folder_name(name)}/{version}") not in table.folders
         ]
 
+    def _latest_version(self) -> int:
+        """Versions are consecutive, so a few probes find the last of however many there are."""
+        if not files.exists(self.spark, self._manifest_path(1)):
+            names = files.list_names(self.spark, f"{self.root}/_manifests")
+            return max((int(it[1]) for it in map(_MANIFEST_NAME.fullmatch, names) if it), default=0)
+        version, step = 1, 1
+        while step:
+            if files.exists(self.spark, self._manifest_path(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        return version
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/_manifests/{version:08d}.json"
 

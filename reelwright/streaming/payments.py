@@ -129,9 +129,10 @@ def stream_monthly_rewards(
 @scratch_scope()
 def _with_rental_stores(lookups: Warehouse, db: Tables) -> Snapshot:
     """Store the ``store_id`` of every rental, unless the files behind it are still the same."""
-    paths = sorted(db["rental"].inputFiles() + db["inventory"].inputFiles())
-    written = [(path, files.modification_time(lookups.spark, path)) for path in paths]
-    edition = zlib.crc32(repr(written).encode())
+    listings = [sorted(db[name].inputFiles()) for name in ("rental", "inventory")]
+    # A directory grows by new files, but a table of one file is rewritten under its old name.
+    written = [files.modification_time(lookups.spark, paths[0]) for paths in listings if paths]
+    edition = zlib.crc32(repr((listings, written)).encode())
     if lookups.current.progress.get("edition") != edition:
         stores = db["rental"].join(trade.copies(db), "inventory_id").select("rental_id", "store_id")
         table = write_in_ranges(lookups, "rental_stores", scratch_table(stores), "rental_id")
