@@ -6,73 +6,96 @@ depth: ``type``, ``enum``, ``const``, ``minimum``, ``maximum``, ``minLength``, `
 ``additionalProperties``. The schema ``false`` allows nothing.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _OBJECT = "map<string, variant>"
 _ARRAY = "array<variant>"
-_NODES = "array<struct<path: string, value: variant, schema: variant>>"
+_NODES = "array<struct<path: string, value: variant, json: string, rules: map<string, variant>>>"
 _STATE = f"struct<nodes: {_NODES}, found: array<string>>"
 
 
-def violations(value: Column, schema: Column) -> Column:
+def violations(value: Column, schema: Column, depth: Column) -> Column:
     """The sorted ``keyword:path`` of every rule that ``value`` breaks, as in ``type:$.days[0]``.
 
-    The value is walked level by level, for as many levels as the schema has objects.
+    The value is walked level by level, down to the schema's ``nesting_depth``. A null value or
+    schema gives no violations.
     """
 
     def descend(state: Column, _level: Column) -> Column:
         below = F.flatten(F.transform(state["nodes"], _children))
         found = F.concat(state["found"], F.flatten(F.transform(state["nodes"], _broken_rules)))
-        return F.struct(below, found).cast(_STATE)
+        return F.struct(below.alias("nodes"), found.alias("found"))
 
-    levels = F.sequence(F.lit(0), F.regexp_count(F.to_json(schema), F.lit(r"\{")))
-    start = F.struct(F.array(F.struct(F.lit("$"), value, schema)), F.array()).cast(_STATE)
+    start = F.struct(F.array(_node(F.lit("$"), value, schema)), F.array()).cast(_STATE)
+    levels = F.sequence(F.lit(0), F.zeroifnull(depth))
     return F.aggregate(levels, start, descend, lambda state: F.array_sort(state["found"]))
 
 
+def nesting_depth(schema: Mapping | bool) -> int:
+    """How many levels below a value the rules of ``schema`` reach."""
+    if isinstance(schema, bool):
+        return 0
+    inner = [schema[name] for name in ("items", "additionalProperties") if name in schema]
+    inner += schema.get("properties", {}).values()
+    return max((1 + nesting_depth(each) for each in inner), default=0)
+
+
+def _node(path: Column, value: Column, schema: Column) -> Column:
+    """A value with its JSON text and its rules by keyword, each worked out only once."""
+    forbidden = F.when(~_as(schema, "boolean"), F.create_map(F.lit("unexpected"), schema))
+    return F.struct(
+        path.alias("path"),
+        value.alias("value"),
+        F.to_json(value).alias("json"),
+        F.coalesce(_as(schema, _OBJECT), forbidden).alias("rules"),
+    )
+
+
 def _children(node: Column) -> Column:
-    """The members or elements of a node's value for which its schema has a schema."""
+    """The members or elements of a node's value for which its schema has rules."""
     properties = _keyword(node, "properties", _OBJECT)
     members = F.transform(
         F.map_entries(_as(node["value"], _OBJECT)),
-        lambda member: F.struct(
+        lambda member: _node(
             F.concat_ws(".", node["path"], member["key"]),
             member["value"],
-            F.coalesce(properties[member["key"]], _keyword(node, "additionalProperties")),
+            F.coalesce(properties[member["key"]], node["rules"]["additionalProperties"]),
         ),
     )
     elements = F.transform(
         _as(node["value"], _ARRAY),
-        lambda element, index: F.struct(
-            F.format_string("%s[%d]", node["path"], index), element, _keyword(node, "items")
+        lambda element, index: _node(
+            F.format_string("%s[%d]", node["path"], index), element, node["rules"]["items"]
         ),
     )
-    children = F.coalesce(*(each.cast(_NODES) for each in (members, elements, F.array())))
-    return F.filter(children, lambda child: child["schema"].isNotNull())
+    children = F.coalesce(members, elements, F.array())
+    return F.filter(children, lambda child: child["rules"].isNotNull())
 
 
 def _broken_rules(node: Column) -> Column:
-    """A rule whose keyword is absent, or is for another type, comes out null and is not broken."""
-    text = F.to_json(node["value"])
-    number = text.try_cast("double")
+    """Only the keywords that a schema has are tried; one for another type is not broken."""
+    text = node["json"]
     string = F.when(text.startswith('"'), _as(node["value"], "string"))
+    number = F.when(text.rlike(r"^[-\d]"), text.cast("double"))
     members, elements = _as(node["value"], _OBJECT), _as(node["value"], _ARRAY)
-    fitting_types = (
-        F.when(string.isNotNull(), "string")
+    kind = (
+        F.when(text.startswith('"'), "string")
         .when(text.startswith("{"), "object")
         .when(text.startswith("["), "array")
         .when(text.isin("true", "false"), "boolean")
         .when(text == "null", "null")
-        .when(number % 1 == 0, "integer|number")
-        .otherwise("number")
+        .when(text.isNotNull(), "number")
     )
+    types = _keyword(node, "type", "string")
+    is_fitting_integer = types.contains("integer") & (number % 1).eqNullSafe(0)
     choices = F.transform(_keyword(node, "enum", _ARRAY), lambda choice: F.to_json(choice))
     broken = {
-        "unexpected": F.to_json(node["schema"]) == "false",
-        "type": ~F.regexp_like(F.to_json(_keyword(node, "type")), fitting_types),
+        "type": ~(types.contains(kind) | is_fitting_integer),
         "enum": ~F.array_contains(choices, text),
-        "const": F.to_json(_keyword(node, "const")) != text,
+        "const": F.to_json(node["rules"]["const"]) != text,
         "minimum": number < _keyword(node, "minimum", "double"),
         "maximum": number > _keyword(node, "maximum", "double"),
         "minLength": F.length(string) < _keyword(node, "minLength", "int"),
@@ -81,14 +104,24 @@ def _broken_rules(node: Column) -> Column:
         "minItems": F.array_size(elements) < _keyword(node, "minItems", "int"),
         "maxItems": F.array_size(elements) > _keyword(node, "maxItems", "int"),
     }
-    found = [F.when(it, F.concat(F.lit(f"{name}:"), node["path"])) for name, it in broken.items()]
+
+    def is_broken(keyword: Column) -> Column:
+        cases = F.when(keyword == "unexpected", True)
+        for name, condition in broken.items():
+            cases = cases.when(keyword == name, condition)
+        return cases
+
+    found = F.transform(
+        F.filter(F.map_keys(node["rules"]), is_broken),
+        lambda keyword: F.concat_ws(":", keyword, node["path"]),
+    )
     absent = F.array_except(_keyword(node, "required", "array<string>"), F.map_keys(members))
     missing = F.transform(absent, lambda key: F.format_string("required:%s.%s", node["path"], key))
-    return F.array_compact(F.concat(F.array(*found), F.coalesce(missing, F.array())))
+    return F.concat(F.coalesce(found, F.array()), F.coalesce(missing, F.array()))
 
 
-def _keyword(node: Column, name: str, kind: str = "variant") -> Column:
-    return F.try_variant_get(node["schema"], f"$.{name}", kind)
+def _keyword(node: Column, name: str, kind: str) -> Column:
+    return _as(node["rules"][name], kind)
 
 
 def _as(value: Column, kind: str) -> Column:

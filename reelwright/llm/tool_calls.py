@@ -15,10 +15,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.llm.json_schema import violations
+from reelwright.llm.json_schema import nesting_depth, violations
 from reelwright.operators.frames import summary_frame, union_all
-from reelwright.operators.running import number_rows
-from reelwright.runtime import Scratch
+from reelwright.operators.running import number_rows_per_group
+from reelwright.runtime import Scratch, scratch_table
 
 ROLES = ("system", "user", "assistant", "tool")
 PAGE_MESSAGES = 256
@@ -31,9 +31,10 @@ _LINK = ["conversation", "call_id"]
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     """A row for each text, call and result, in order; ``tools`` gives each tool's JSON schema.
 
-    The columns are ``conv_id``, ``position`` (from 0), ``turn``, ``kind`` (``text``, ``call`` or
-    ``result``), ``call_id``, ``problems`` and ``message``: JSON with sorted keys, no spaces and no
-    null fields. Nothing is dropped for a problem. These are reported:
+    The columns are ``conv_id``, ``conversation`` (a key for it that is never null), ``position``
+    (from 0), ``turn``, ``kind`` (``text``, ``call`` or ``result``), ``call_id``, ``problems`` and
+    ``message``: JSON with sorted keys, no spaces and no null fields. Nothing is dropped for a
+    problem. These are reported:
 
     - of texts: ``unknown_role`` (null too) and ``missing_text`` (null; an empty text is fine);
     - of calls: ``missing_id``, ``repeated_id``, ``unknown_tool``, ``malformed_arguments``, what
@@ -58,13 +59,13 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
                 _result_events(results, calls),
             ]
         )
-        order = ["conversation", "anchor", "kind", "place"]
-        numbered = number_rows(scratch.table(events), order, "number")
+        events = scratch_table(events)
 
-    firsts = numbered.groupBy("conversation").agg(F.min("number").alias("first"))
-    return _hash_join(numbered, firsts, ["conversation"]).select(
+    numbered = number_rows_per_group(events, "conversation", ["anchor", "kind", "place"], "number")
+    return numbered.select(
         "conv_id",
-        (F.col("number") - F.col("first")).alias("position"),
+        "conversation",
+        (F.col("number") - 1).alias("position"),
         *("turn", "kind", "call_id", "problems", "message"),
     )
 
@@ -79,7 +80,7 @@ def chat_documents(linked: DataFrame, page_messages: int = PAGE_MESSAGES) -> Dat
     document = F.concat(F.lit('{"messages":['), F.array_join(in_order, ","), F.lit("]}"))
     problems = F.array_sort(F.array_distinct(F.flatten(F.collect_list("problems"))))
     page = F.call_function("div", F.col("position"), F.lit(page_messages))
-    return linked.groupBy("conv_id", page.alias("page")).agg(
+    pages = linked.groupBy("conversation", "conv_id", page.alias("page")).agg(
         F.count("*").alias("n_messages"),
         F.count_if(F.col("kind") == "call").alias("n_calls"),
         F.count_if(F.col("kind") == "result").alias("n_results"),
@@ -87,6 +88,7 @@ def chat_documents(linked: DataFrame, page_messages: int = PAGE_MESSAGES) -> Dat
         problems.alias("problems"),
         document.alias("document"),
     )
+    return pages.drop("conversation")
 
 
 def _distinct_messages(messages: DataFrame) -> DataFrame:
@@ -122,9 +124,9 @@ def _checked_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFra
     """A row for each call with its ``place``, what it ``needs``, and its own ``problems``."""
     catalogue = summary_frame(
         messages.sparkSession,
-        [(name, json.dumps(schema)) for name, schema in tools.items()],
-        "name string, schema string",
-    )
+        [(name, json.dumps(schema), nesting_depth(schema)) for name, schema in tools.items()],
+        "name string, schema string, depth int",
+    ).withColumn("schema", F.parse_json("schema"))
 
     def with_needs(call: Column, index: Column) -> Column:
         canonical = F.to_json(F.try_parse_json(call["arguments"]))
@@ -133,7 +135,7 @@ def _checked_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFra
         return F.struct(index.alias("index"), call["id"].alias("id"), needs.alias("needs"))
 
     step = F.array_position("order", F.col("index")).cast("int")
-    arguments, schema = F.col("arguments"), F.parse_json("schema")
+    arguments = F.col("arguments")
     problems = _problems(
         missing_id=F.col("call_id").isNull(),
         unknown_tool=F.col("schema").isNull(),
@@ -164,7 +166,7 @@ def _checked_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFra
         .join(F.broadcast(catalogue), "name", "left")
         .select(
             *("conv_id", "conversation", "turn", "place", "call_id", "name", "needs"),
-            F.concat(problems, F.coalesce(violations(arguments, schema), F.array())).alias("own"),
+            F.concat(problems, violations(arguments, F.col("schema"), F.col("depth"))).alias("own"),
             F.to_json(F.struct("role", F.array(call).alias("tool_calls"))).alias("message"),
         )
     )

@@ -4,7 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from reelwright.llm.json_schema import violations
+from reelwright.llm.json_schema import nesting_depth, violations
 from reelwright.llm.tool_calls import chat_documents, link_tool_calls
 from reelwright.operators.frames import summary_frame
 from tests.llm.support import with_clashing_columns
@@ -82,7 +82,8 @@ def canonical(value):
 
 def test_each_broken_rule_of_a_schema_is_named_with_its_path(spark):
     values = summary_frame(spark, [(value,) for value in VIOLATIONS], "value string")
-    found = violations(F.parse_json("value"), F.parse_json(F.lit(json.dumps(TRIP))))
+    schema = F.parse_json(F.lit(json.dumps(TRIP)))
+    found = violations(F.parse_json("value"), schema, F.lit(nesting_depth(TRIP)))
     assert dict(rows_of(values.withColumn("found", F.array_join(found, " ")))) == VIOLATIONS
 
 
