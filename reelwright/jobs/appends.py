@@ -63,12 +63,16 @@ def append_related_rows(
     step = f"append {sum(checksum for _, (_, checksum) in arrivals.values())}"
     if step not in warehouse.current.progress:
         new_rows = run_concurrently(spark, numbered, arrivals)
-        tables = run_concurrently(spark, lambda name: _extended(db, name, new_rows), new_rows)
-        tables[APPENDED_ROWS] = union_all(
+        linked = run_concurrently(spark, lambda name: _linked(db, name, new_rows), new_rows)
+        ids = union_all(
             rows.select(F.lit(name).alias("table_name"), "row_id", "delivered_id")
             for name, rows in new_rows.items()
         )
-        warehouse.publish(tables, progress={step: warehouse.current.version + 1})
+        warehouse.publish(
+            {**{name: db[name] for name in linked}, APPENDED_ROWS: ids},
+            append=linked,
+            progress={step: warehouse.current.version + 1},
+        )
 
     stored = warehouse.snapshot(warehouse.current.progress[step])
     listing = summary_frame(spark, [], _LISTING)
@@ -78,15 +82,15 @@ def append_related_rows(
     return appended.withColumn("create_date", F.col("create_date").cast("date"))
 
 
-def _extended(db: Tables, name: str, new_rows: Tables) -> DataFrame:
-    """The table and its new rows, which point to the new ids of their delivered parents."""
+def _linked(db: Tables, name: str, new_rows: Tables) -> DataFrame:
+    """A table's new rows in its own shape, pointing to the new ids of their delivered parents."""
     changes = {
         key.column: new_rows[key.parent].selectExpr("delivered_id AS old_id", "row_id AS new_id")
         for key in FOREIGN_KEYS
         if key.child == name and key.parent in new_rows
     }
     linked = with_new_ids(new_rows[name], changes).drop("_before", "delivered_id")
-    return union_all([db[name], linked.withColumnRenamed("row_id", NUMBERED_TABLES[name])])
+    return union_all([db[name].limit(0), linked.withColumnRenamed("row_id", NUMBERED_TABLES[name])])
 
 
 def _appended(stored: Tables, name: str, columns: list[str]) -> DataFrame:

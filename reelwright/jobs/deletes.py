@@ -29,7 +29,7 @@ def restricted_bulk_delete(
     """
     db, warehouse = open_job(spark, source, target)
     ids = [F.col(column).cast("long") for column in _REQUEST_KEY if column in request.columns]
-    request = scratch_table(request.select("table_name", *ids))
+    request = scratch_table(request.select("table_name", *ids).distinct())
     names = [name for (name,) in request.select("table_name").distinct().take(len(TABLES) + 1)]
     if unclear := [n for n in names if n not in TABLES or len(PRIMARY_KEYS[n]) > len(ids)]:
         raise ValueError(f"The request does not give whole keys of known tables for {unclear}")

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from reelwright.defaults import RUN_TIME
 from reelwright.functions.dates import wall_time
 from reelwright.jobs.restore import quarantine_of
-from reelwright.operators.frames import union_all
 from reelwright.operators.joins import flag_matches, with_details, without_matches
 from reelwright.operators.running import number_rows
 from reelwright.operators.updates import latest_per_key, update_by_key, upsert, with_defaults
@@ -101,9 +100,9 @@ def append_films_with_defaults(
 
     given = numbered.drop(*dumps.LINE_KEY, "exported_at")
     new_films = with_defaults(given, TABLES["film"], column_defaults("film", run_time))
-    catalogue = union_all([film, new_films])
     stored = warehouse.publish(
-        {"film": catalogue, APPENDED_FILMS: appended, **quarantine_of("new_film", decoded)}
+        {"film": film, APPENDED_FILMS: appended, **quarantine_of("new_film", decoded)},
+        append={"film": new_films},
     )
     return stored["film"].withColumn("is_new", F.col("film_id") > last_id)
 

@@ -136,9 +136,11 @@ class Warehouse:
     ) -> Snapshot:
         """Replace some tables, then append to some, and record progress, all in one step.
 
-        ``file_format`` applies to new tables; an existing table keeps the format that it has.
+        ``file_format`` applies to new tables; an existing table keeps the format that it has. A
+        table is not rewritten to replace itself, so appending in place costs only the new rows.
         """
-        replace, append = replace or {}, append or {}
+        replace = {name: it for name, it in (replace or {}).items() if not self._holds(name, it)}
+        append = append or {}
         parts = [*replace.items(), *append.items()]
         written = run_concurrently(
             self.spark, lambda index: self.write(*parts[index], file_format), range(len(parts))
@@ -226,6 +228,10 @@ class Warehouse:
             if (folder := f"{_folder_name(name)}/{version}") not in table.folders
         ]
 
+    def _holds(self, name: str, rows: DataFrame) -> bool:
+        own = self.current.as_tables().get(name)
+        return own is not None and rows.columns == own.columns and rows.sameSemantics(own)
+
     def _latest_version(self) -> int:
         """Versions are consecutive, so a few probes find the last of however many there are."""
         if not files.exists(self.spark, self._manifest_path(1)):

@@ -7,6 +7,7 @@ import pytest
 from reelwright.defaults import RUN_TIME
 from reelwright.jobs.appends import append_related_rows
 from reelwright.jobs.deletes import restricted_bulk_delete
+from reelwright.jobs.migration import MISSING_TIMESTAMP, migrate_database
 from reelwright.jobs.renumbering import KeyClashError, renumber_database
 from reelwright.operators.frames import summary_frame
 from reelwright.sources.tables import open_tables
@@ -118,6 +119,18 @@ def test_delivered_rows_are_numbered_filled_and_linked_only_once(spark, tables,
     assert open_tables(spark, folder)["renter"].count() == 3
 
 
+def test_an_append_to_a_collection_keeps_its_files_and_its_conventions(spark, tables, target):
+    db = tables(renter=[{}], rental=[{}])
+    deliveries = {name: db[name] for name in ("renter", "rental")}
+    migrate_database(spark, deliveries, target)
+    before = Warehouse(spark, target).current
+    append_related_rows(spark, target, target, deliveries=deliveries)
+    after = Warehouse(spark, target).current
+    for name in deliveries:
+        assert after.stored[name].folders[:-1] == before.stored[name].folders
+    assert rows_of(after["rental"], "return_date") == [(MISSING_TIMESTAMP,)] * 2
+
+
 def test_an_incomplete_or_ambiguous_delivery_is_refused(spark, tables):
     db = tables(actor=[{}])
     for rows, reason in (
