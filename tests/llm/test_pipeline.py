@@ -66,7 +66,8 @@ def test_repeated_rows_and_rows_of_nulls_pass_every_stage(spark, corpus):
     docs = summary_frame(spark, rows, read_table(spark, corpus, "documents").schema.toDDL())
     for _, stage in corpus_pipeline.STAGES:
         kept, docs = docs, scratch_table(stage(spark, docs, corpus))
-    assert rows_of(kept.orderBy("doc_id"), "doc_id", "text") == [(None, "own"), *[(1, text)] * 2]
+    expected = [(None, None), (None, "own"), (1, text), (1, text)]
+    assert rows_of(kept.orderBy("doc_id", "text"), "doc_id", "text") == expected
     assert docs.where("batch_id IS NOT NULL").count() == 3
 
 
