@@ -15,7 +15,8 @@ from reelwright.plans.views import VIEWS
 from reelwright.schema import TABLES
 from reelwright.sources.tables import Source, Tables, open_tables
 
-# SQL functions over the library's own queries. Spark turns a call per row into one join.
+# SQL functions over the library's own queries. Spark turns a call per row into one join. A
+# balance joins its arguments as a row, or Spark would pair the ledger with every date asked for.
 _ROUTINES = (
     """inventory_in_stock(copy BIGINT) RETURNS BOOLEAN
        RETURN SELECT count_if(NOT in_stock) = 0 FROM copy_status WHERE inventory_id = copy""",
@@ -28,8 +29,9 @@ _ROUTINES = (
        RETURN SELECT inventory_id FROM copy_status
               WHERE NOT in_stock AND film_id = film AND store_id = store""",
     """get_customer_balance(account BIGINT, as_of TIMESTAMP_NTZ) RETURNS DECIMAL(18, 2)
-       RETURN SELECT coalesce(sum(owed), 0) FROM ledger
-              WHERE customer_id = account AND booked_at <= as_of""",
+       RETURN SELECT coalesce(sum(owed), 0)
+              FROM ledger JOIN (SELECT account AS customer_id, as_of AS until) USING (customer_id)
+              WHERE booked_at <= until""",
     f"""rewards_report(
             min_purchases INT, min_amount DECIMAL(18, 2),
             report_date DATE DEFAULT '{defaults.REWARDS_DATE}'
