@@ -32,6 +32,10 @@ _STEM_LETTERS = 5
 # A term's log-likelihood ratio between toxic and clean texts that chance gives once in 10,000.
 _LEAST_EVIDENCE = 15.1
 
+# With many examples even everyday words pass that test, so a term must also be this many times as
+# common among toxic texts as among clean ones.
+_LEAST_LIFT = 4
+
 # A term counts half in a text so long that clean ones have it this often.
 _HALVING_CHANCE = 1 / 300
 
@@ -85,7 +89,8 @@ def fit_severity_model(
     The model is fitted on at most ``max_examples`` labels, chosen by hash, up to half of them
     clean and half toxic. Spark counts their terms and keeps the ``max_terms`` that best mark the
     toxic ones; only the counts of those are collected. Where labels merely flag texts with 1,
-    ``split_flags_into`` ranks the flagged ones into that many grades by their count of such terms.
+    ``split_flags_into`` ranks the flagged ones into that many grades, by how full of such terms
+    they are.
 
     Null or negative grades, null ids and labels without a document are left out, and a text counts
     once, with its highest grade. Without toxic examples the model finds every text clean.
@@ -107,12 +112,12 @@ def fit_severity_model(
 
     if not grades.any():
         return SeverityModel([], np.zeros(0), np.zeros(0), np.array([np.inf]))
-    if grades.max() == 1:
-        amounts = np.bincount(counts.owners, counts.counts, len(grades))
-        grades = _ranked(grades, amounts, split_flags_into)
     in_clean = np.bincount(counts.terms, counts.counts * (grades[counts.owners] == 0), len(terms))
     rates = (in_clean + 1) / (counts.n_words[grades == 0].sum() + 1)
-    weights, thresholds = ordinal.fit(counts.features(rates), grades)
+    features = counts.features(rates)
+    if grades.max() == 1:
+        grades = _ranked(grades, features.times(np.ones(len(terms))), split_flags_into)
+    weights, thresholds = ordinal.fit(features, grades)
     used = np.flatnonzero(weights)
     return SeverityModel([terms[index] for index in used], rates[used], weights[used], thresholds)
 
@@ -170,7 +175,8 @@ def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
         .select("grade", F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(F.count_if(F.col("grade") > 0).alias("toxic"), F.count("*").alias("total"))
-        .where((toxic > total * share) & (evidence >= _LEAST_EVIDENCE))
+        .where(toxic / share > _LEAST_LIFT * (total - toxic) / (1 - share))
+        .where(evidence >= _LEAST_EVIDENCE)
         .orderBy(evidence.desc(), "term")
     )
     return [row.term for row in ranked.take(limit)]
