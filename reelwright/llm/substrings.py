@@ -9,10 +9,10 @@ the documents are dealt into blocks of bounded size, which are read three times:
    document of each.
 3. The block cuts out the windows that an earlier document has.
 
-A sketch for a whole corpus fits on no machine, so it is never broadcast. A window's hash picks one
-of as many shards as there are blocks, and then its counters within that shard. A block sends each
-shard its part of the sketch in sparse form, four bytes a window. In both exchanges a block names
-a window once, however many of its documents have it, so a common passage overloads no task.
+A sketch for a whole corpus fits on no machine, so it is never broadcast. It is cut into shards of
+bounded size, and a window's hash picks a shard and then its counters there. A block sends each
+shard its part of the sketch in sparse form, four bytes a window. In both exchanges a block names a
+window once, however many of its documents have it, so a common passage overloads no task.
 """
 
 import hashlib
@@ -35,6 +35,9 @@ from reelwright.llm.words import run_hashes, scramble, split_words
 WINDOW_WORDS = 50
 BLOCK_BYTES = 4 << 20
 
+# A shard holds far less per window than a block, and fewer shards make for fuller shuffle records.
+_BLOCKS_PER_SHARD = 4
+
 # Rows of the sketch, and counters in a row for each entry: 1% of single windows look repeated.
 _DEPTH = 3
 _WIDTH_PER_ENTRY = 4
@@ -74,7 +77,7 @@ def remove_repeated_passages(
     text = column(text_column).cast("string")
     size = docs.agg(F.sum(F.zeroifnull(F.octet_length(text)) + 100)).first()[0]
     count = math.ceil((size or 1) / block_bytes)
-    passes = _Passes(window, count)
+    passes = _Passes(window, math.ceil(count / _BLOCKS_PER_SHARD))
 
     added = StructType.fromDDL(_RESULT)
     carried = columns_except(docs, [text_column, *added.names])
@@ -200,12 +203,13 @@ class _Block:
 
 def _estimated_repeated(entries: np.ndarray) -> np.ndarray:
     """Merge the blocks' entries into a shard's counters; true where each row counts two or more."""
-    keys, counts = (entries >> 1).astype(np.uint64), (entries & 1) + 1
-    width = _WIDTH_PER_ENTRY * len(entries)
+    keys, counts = entries >> 1, (entries & 1) + 1
     repeated = np.ones(len(entries), bool)
     for row in range(_DEPTH):
-        cells = (scramble(keys + (row << 32)) % width).astype(np.intp)
-        repeated &= np.bincount(cells, counts, width)[cells] >= 2
+        counters = np.zeros(_WIDTH_PER_ENTRY * len(entries), np.uint32)
+        cells = (scramble(keys + np.uint64(row << 32)) % len(counters)).view(np.int64)
+        np.add.at(counters, cells, counts)
+        repeated &= counters[cells] >= 2
     return repeated
 
 
