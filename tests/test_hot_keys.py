@@ -1,12 +1,5 @@
-"""With a third of all rows on one key of every kind, no task gets much more than its share.
+"""With a third of all rows on one key of every kind, no task gets much more than its share."""
 
-The queries run in a session of their own, whose thresholds are scaled down to the size of the
-test data, so that Spark shuffles as it would on a cluster. Its event log tells what each task read.
-"""
-
-import json
-import multiprocessing
-from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -14,10 +7,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from reelwright.cli import commands
 from reelwright.sources.tables import SCHEMAS
+from tests.task_loads import largest_share, measure
 
 QUERIES = """
     approx_store_reach audit_foreign_keys audit_overlapping_rentals audit_rental_payments
@@ -40,38 +34,12 @@ HOT_COLUMNS = {
 }
 FILES_PER_TABLE = 16
 
-SCALED_DOWN = {
-    "spark.shuffle.compress": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-    "spark.sql.autoBroadcastJoinThreshold": "4k",
-    "spark.sql.files.maxPartitionBytes": "4m",
-    "spark.sql.shuffle.partitions": "24",
-}
-
 
 @pytest.fixture(scope="module")
-def shuffle_reads(data_dir, tmp_path_factory) -> dict[str, list[list[tuple[int, int]]]]:
-    """For each stage of each query, the rows and bytes that every task read from a shuffle."""
+def shuffle_reads(data_dir, tmp_path_factory):
     tables, log = tmp_path_factory.mktemp("hot"), tmp_path_factory.mktemp("events")
     write_hot_tables(data_dir / "sf0.1", tables)
-    child = multiprocessing.get_context("spawn").Process(target=run_queries, args=(tables, log))
-    child.start()
-    child.join()
-    assert child.exitcode == 0
-
-    reads, stages = defaultdict(list), {}
-    with next(log.glob("local-*")).open(encoding="utf-8") as lines:
-        for event in map(json.loads, lines):
-            if event["Event"] == "SparkListenerStageSubmitted":
-                tasks = stages[event["Stage Info"]["Stage ID"]] = []
-                reads[event["Properties"]["query"]].append(tasks)
-            elif event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
-                shuffle = event["Task Metrics"]["Shuffle Read Metrics"]
-                size = shuffle["Local Bytes Read"] + shuffle["Remote Bytes Read"]
-                stages[event["Stage ID"]].append((shuffle["Total Records Read"], size))
-    return reads
+    return measure(build, tables, [*QUERIES, "plain window"], log)
 
 
 def write_hot_tables(source: Path, target: Path) -> None:
@@ -91,37 +59,12 @@ def write_hot_tables(source: Path, target: Path) -> None:
             pq.write_table(table.take(rows), folder / f"{part}.parquet")
 
 
-def run_queries(tables: Path, log: Path) -> None:
-    spark = (
-        SparkSession.builder.master("local[8]")
-        .config(map=SCALED_DOWN)
-        .config("spark.driver.memory", "4g")
-        .config("spark.eventLog.enabled", "true")
-        .config("spark.eventLog.dir", str(log))
-        .config("spark.eventLog.compress", "false")
-        .config("spark.eventLog.rolling.enabled", "false")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
-    for name in QUERIES:
-        spark.sparkContext.setLocalProperty("query", name)
-        spark.conf.set("spark.sql.adaptive.skewJoin.enabled", name not in UNAIDED)
-        commands()[name](spark, tables).write.format("noop").mode("append").save()
-    spark.sparkContext.setLocalProperty("query", "plain window")
+def build(spark: SparkSession, tables: Path, name: str) -> DataFrame:
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", name not in UNAIDED)
+    if name in QUERIES:
+        return commands()[name](spark, tables)
     rental = spark.read.parquet(str(tables / "rental.parquet"))
-    numbered = rental.selectExpr("row_number() OVER (PARTITION BY customer_id ORDER BY rental_id)")
-    numbered.write.format("noop").mode("append").save()
-    spark.stop()
-
-
-def largest_share(stages: list[list[tuple[int, int]]]) -> float:
-    """By rows or by bytes, since one row may hold a list of a thousand."""
-    return max(
-        max(amounts) / sum(amounts)
-        for tasks in stages
-        for amounts, noticeable in zip(zip(*tasks), (5_000, 300_000))
-        if sum(amounts) >= noticeable
-    )
+    return rental.selectExpr("row_number() OVER (PARTITION BY customer_id ORDER BY rental_id)")
 
 
 @pytest.mark.parametrize("name", QUERIES)
