@@ -6,8 +6,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelwright.operators.graph import connected_components
+from reelwright.operators.skew import salted_join
 from reelwright.runtime import Scratch, stored_and_counted
 
 LINKS_PER_TASK = 1_000_000
@@ -29,15 +31,27 @@ def components(
 ) -> DataFrame:
     """``id, component`` for each node of the links ``id, other`` but the smallest of its component.
 
-    Links are dealt to tasks in bounded shares, and each task contracts its share to stars. If
+    Most nodes are leaves, tied only to one smaller node, and simply follow it. The links between
+    the others are dealt to tasks in bounded shares, and each task contracts its share to stars. If
     there is more than one share, repeated joins then merge the stars across tasks.
     """
-    links, count = stored_and_counted(scratch.table, links.select("id", "other"))
+    ordered = links.select(F.greatest("id", "other"), F.least("id", "other")).toDF("id", "other")
+    links = scratch.table(ordered.where(F.col("id") != F.col("other")))
+    leaves = scratch.table(
+        links.union(links.select("other", "id"))
+        .groupBy("id")
+        .agg(F.min("other").alias("node"), F.max("other").alias("last"))
+        .where((F.col("node") == F.col("last")) & (F.col("node") < F.col("id")))
+    )
+    core, count = stored_and_counted(scratch.table, links.join(leaves, "id", "left_anti"))
     shares = max(1, math.ceil(count / links_per_task))
-    stars = links.repartition(shares).mapInArrow(_contract, "node long, lower long")
-    merged = scratch.table(stars)
-    scratch.release(links)
-    return (connected_components(merged) if shares > 1 else merged).toDF("id", "component")
+    stars = scratch.table(core.repartition(shares).mapInArrow(_contract, "node long, lower long"))
+    merged = connected_components(stars) if shares > 1 else stars
+    for table in (links, core):
+        scratch.release(table)
+    followed = salted_join(leaves, merged, "node", "left")
+    followers = followed.select("id", F.coalesce("lower", "node"))
+    return scratch.table(followers.union(merged).toDF("id", "component"))
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
