@@ -25,7 +25,7 @@ from reelwright.llm.batches import as_lists, as_matrix
 from reelwright.llm.columns import column
 from reelwright.llm.components import components, smallest_reachable
 from reelwright.llm.quantisation import Quantiser, fit_quantiser, table_keys, unit
-from reelwright.llm.tiles import TILE, crowded_groups, deal_into_tiles
+from reelwright.llm.tiles import crowded_groups, deal_into_tiles
 from reelwright.runtime import Scratch, scratch_table
 
 COSINE = 0.9
@@ -78,10 +78,10 @@ def embedding_groups(
         members = members.withColumn("weight", F.lit(1))
         tiles = deal_into_tiles(members, crowded_groups(members, segment_rows)).drop("weight")
         search = _Search(index.quantiser.key_bits, index.quantiser.radius, cosine)
-        retrieved = tiles.groupBy(*TILE).applyInArrow(lambda t: search.retrieve(t), tiles.schema)
+        retrieved = tiles.groupBy("tile").applyInArrow(lambda t: search.retrieve(t), tiles.schema)
         compared = (
             retrieved.join(usable, "id")
-            .groupBy(*TILE)
+            .groupBy("tile")
             .applyInArrow(lambda t: search.rerank(t), "id long, other long, n_links long")
         )
 
@@ -160,8 +160,11 @@ def _fit_index(usable: DataFrame, cosine: float, recall: float, sample_rows: int
     """Fit on the vectors of the commonest length; a single axis stands in if there is none."""
     sizes = usable.groupBy(F.size("vector").alias("size")).count()
     size, count = sizes.orderBy(F.desc("count"), "size").first() or (1, 0)
-    drawn = usable.where(F.size("vector") == size).orderBy(F.xxhash64("id")).limit(sample_rows)
-    sample = unit_rows(drawn.toArrow()["vector"]) if count else np.ones((1, 1))
+    # Thinned first, or every task would send a whole sample's worth to the one that picks them.
+    is_drawn = F.pmod(F.xxhash64("id"), F.lit(max(count, 1))) < sample_rows
+    thinned = usable.where((F.size("vector") == size) & is_drawn)
+    drawn = thinned.orderBy(F.xxhash64("id")).limit(sample_rows).toArrow()["vector"]
+    sample = unit_rows(drawn) if len(drawn) else np.eye(1, size)
 
     # The margin keeps rounding from letting in a pair just below the threshold.
     clique_cosine = math.cos(math.acos(cosine) / 2) + 1e-9

@@ -25,7 +25,7 @@ from reelwright.llm import hyperminhash
 from reelwright.llm.batches import as_lists, as_matrix, ranges, with_computed
 from reelwright.llm.columns import column, without_ids
 from reelwright.llm.components import components
-from reelwright.llm.tiles import TILE, crowded_groups, deal_into_tiles
+from reelwright.llm.tiles import crowded_groups, deal_into_tiles, tile_key
 from reelwright.llm.words import distinct_per_text, run_hashes, split_words
 from reelwright.operators.joins import lookup, repeats
 from reelwright.runtime import Scratch, scratch_table, shuffle_partitions
@@ -108,8 +108,8 @@ def _verified_links(
     )
 
     def links_within(tiles: DataFrame) -> DataFrame:
-        filled = tiles.select(*TILE, "side", "id", "label").join(candidates, "id")
-        return filled.groupBy(*TILE).applyInArrow(lambda t: matcher.link(t), "id long, other long")
+        filled = tiles.select("tile", "side", "id", "label").join(candidates, "id")
+        return filled.groupBy("tile").applyInArrow(lambda t: matcher.link(t), "id long, other long")
 
     total = members.agg(F.zeroifnull(F.sum("weight"))).first()[0]
     fair_share = total // shuffle_partitions(members.sparkSession)
@@ -160,12 +160,11 @@ def _overlapping_pieces(members: DataFrame, crowded: DataFrame) -> DataFrame:
     """A tile for each group; a crowded one is cut into pieces twice, in unrelated ways."""
     pieces = F.get("parts", 0)["segments"]
     cuts = [F.pmod(F.xxhash64("id", F.lit(cut)), pieces) * 2 + cut for cut in (0, 1)]
-    return lookup(members, crowded, "group", "left").select(
-        "group",
-        F.explode(F.when(pieces.isNull(), F.lit([0])).otherwise(F.array(*cuts))).alias("tile"),
-        F.lit(0).alias("side"),
-        "id",
-        F.col("id").alias("label"),
+    piece = F.explode(F.when(pieces.isNull(), F.lit([0])).otherwise(F.array(*cuts)))
+    return (
+        lookup(members, crowded, "group", "left")
+        .withColumn("piece", piece)
+        .select(tile_key(F.col("piece")), F.lit(0).alias("side"), "id", F.col("id").alias("label"))
     )
 
 

@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from reelwright.operators.joins import lookup
 
-TILE = ("group", "tile")
-
 
 def crowded_groups(members: DataFrame, capacity: int) -> DataFrame:
     """The groups that weigh more than ``capacity``, with the number of segments for each lump."""
@@ -41,7 +39,7 @@ def deal_into_tiles(members: DataFrame, crowded: DataFrame) -> DataFrame:
     faced = F.filter("parts", lambda part: ~(part["lump"] == F.col("lump")).eqNullSafe(True))
     other = _segment(F.col("part.lump"), F.col("number"))
     side = F.when(F.col("own") < other, -1).when(F.col("own") > other, 1).otherwise(0)
-    tile = F.concat_ws(" ", F.least("own", other), F.greatest("own", other))
+    tile = tile_key(F.concat_ws(" ", F.least("own", other), F.greatest("own", other)))
     return (
         lookup(members, crowded, "group", "left")
         .where(whole | (F.size(faced) > 0))
@@ -51,9 +49,14 @@ def deal_into_tiles(members: DataFrame, crowded: DataFrame) -> DataFrame:
             F.explode_outer(faced).alias("part"),
         )
         .withColumn("number", F.explode_outer(F.sequence(F.lit(0), F.col("part.segments") - 1)))
-        .select(*members.columns, tile.alias("tile"), side.alias("side"))
+        .select(*members.columns, tile, side.alias("side"))
     )
 
 
+def tile_key(name: Column) -> Column:
+    """One column: were ``group`` a key of its own, Spark could leave all its tiles in one task."""
+    return F.struct("group", name.alias("name")).alias("tile")
+
+
 def _segment(lump: Column, number: Column) -> Column:
     return F.concat_ws("/", lump, number)
