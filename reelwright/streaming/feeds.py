@@ -38,8 +38,10 @@ def read_feed(warehouse: Warehouse, source: Location, table: str) -> DataFrame:
     schema = tables[table].schema
     _refuse_rewritten_file(warehouse, tables.path(table), table)
     piece_rows = min(math.ceil(tables[table].count() / BACKLOG_BATCHES), MAX_ROWS_PER_PIECE)
+    # Left to its default, Spark passes over a file that was written a week before the newest one.
+    any_age = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     # As a pattern, the path may name a single file as well as a directory.
-    arrivals = spark.readStream.schema(schema).parquet(tables.path(f"{{{table}}}"))
+    arrivals = any_age.parquet(tables.path(f"{{{table}}}"))
     cutter = arrivals.writeStream.options(path=pieces, maxRecordsPerFile=piece_rows)
     _run(cutter.format("parquet"), spark, f"{pieces}_progress")
 

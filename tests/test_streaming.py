@@ -1,5 +1,6 @@
 """Streams fed file by file, with stops, restarts and replays in between."""
 
+import os
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -61,6 +62,16 @@ def test_a_directory_with_one_file_is_also_worked_off_in_batches(spark, landing,
     assert Warehouse(spark, target).current.progress == {"payment": 2}
 
 
+def test_a_file_that_was_written_long_before_it_arrived_is_read(spark, landing, target):
+    source = deliver(landing, payment=[{}])
+    payments.stream_migrate_payments(spark, source, target)
+    known = set(landing.glob("*/*"))
+    deliver(landing, payment=[{"payment_id": 2}])
+    (late,) = set(landing.glob("*/*")) - known
+    os.utime(late, (0, datetime(2020, 1, 1).timestamp()))
+    assert payments.stream_migrate_payments(spark, source, target).count() == 2
+
+
 def test_the_folders_of_small_batches_are_merged_and_large_ones_left_alone(
     spark, landing, target, monkeypatch
 ):
