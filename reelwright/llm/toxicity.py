@@ -29,9 +29,15 @@ MAX_TERMS = 2_000
 
 _STEM_LETTERS = 5
 
-# A term's log-likelihood ratio between toxic and clean texts that chance gives once in 10,000.
+# A log-likelihood ratio between toxic and clean texts that independent uses of a term reach by
+# chance once in 10,000 times.
 _LEAST_EVIDENCE = 15.1
 
+# Abuse is repeated within a text, which tells it from a chance word when examples are few. So that
+# no rambling text can make a term alone, each adds only a few uses, and several must agree.
+_MOST_USES_PER_TEXT = 3
+_LEAST_TOXIC_TEXTS = 3
+
 # With many examples even everyday words pass that test, so a term must also be this many times as
 # common among toxic texts as among clean ones.
 _LEAST_LIFT = 4
@@ -40,6 +46,7 @@ _LEAST_LIFT = 4
 _HALVING_CHANCE = 1 / 300
 
 _RATING = "severity double, grade int, toxic_probability double, toxic boolean"
+_USES = "term array<string>, uses array<long>"
 _FEATURES = "terms array<int>, counts array<int>, n_words long"
 
 
@@ -155,14 +162,18 @@ def drop_toxic(
 def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
     """The terms that are most surely commoner in toxic texts than in clean ones, by the G-test."""
 
-    def different_terms(texts: pa.Array) -> dict:
+    def count_uses(texts: pa.Array) -> dict:
         words = split_terms(texts)
         spellings, places = _terms_of(words)
         encoded = spellings.dictionary_encode()
-        numbers, owners, _ = _per_text(encoded.indices, places, words)
-        return {"terms": as_lists(encoded.dictionary.take(numbers), owners, len(texts))}
+        numbers, owners, uses = _per_text(encoded.indices, places, words)
+        return {
+            "term": as_lists(encoded.dictionary.take(numbers), owners, len(texts)),
+            "uses": as_lists(np.minimum(uses, _MOST_USES_PER_TEXT), owners, len(texts)),
+        }
 
-    share = examples.agg(F.avg((F.col("grade") > 0).cast("int"))).first()[0]
+    flag = (F.col("grade") > 0).cast("int")
+    share = examples.agg(F.avg(flag)).first()[0]
     if share in (None, 0, 1):
         return []
     toxic, total = F.col("toxic"), F.col("total")
@@ -171,10 +182,15 @@ def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
         for seen, expected in ((toxic, share), (total - toxic, 1 - share))
     )
     ranked = (
-        with_computed(examples, F.col("text"), different_terms, "terms array<string>")
-        .select("grade", F.explode("terms").alias("term"))
+        with_computed(examples, F.col("text"), count_uses, _USES)
+        .select("grade", F.inline(F.arrays_zip("term", "uses")))
         .groupBy("term")
-        .agg(F.count_if(F.col("grade") > 0).alias("toxic"), F.count("*").alias("total"))
+        .agg(
+            F.sum(flag).alias("toxic_texts"),
+            F.sum(flag * F.col("uses")).alias("toxic"),
+            F.sum("uses").alias("total"),
+        )
+        .where(F.col("toxic_texts") >= _LEAST_TOXIC_TEXTS)
         .where(toxic / share > _LEAST_LIFT * (total - toxic) / (1 - share))
         .where(evidence >= _LEAST_EVIDENCE)
         .orderBy(evidence.desc(), "term")

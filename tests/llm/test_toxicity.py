@@ -64,6 +64,17 @@ def test_a_long_text_is_not_toxic_for_having_every_word_once(spark, graded):
     assert rows_of(rate_toxicity(documents(spark, [text]), graded[2]), "toxic") == [(False,)]
 
 
+def test_a_rare_insult_is_learned_from_its_repeats_but_not_from_one_rambling_text(spark):
+    toxic = [["grot"]] * 20 + [["vilk"] * 3] * 4 + [["grot", *["ramble"] * 500]]
+    clean = [["vilk"]] * 3 + [[]] * 172
+    texts = [" ".join(prose(seed, 40, 300) + added) for seed, added in enumerate(toxic + clean)]
+    flags = enumerate([1] * len(toxic) + [0] * len(clean))
+    model = fit_severity_model(documents(spark, texts), labels_of(spark, flags))
+    unseen = [" ".join(prose(999, 40, 300) + [word] * 4) for word in ("vilk", "ramble")]
+    rated = rate_toxicity(documents(spark, unseen), model).orderBy("doc_id")
+    assert rows_of(rated, "toxic") == [(True,), (False,)]
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, None), (None, 1), (2, -1), (99, 1)]])
 def test_without_a_toxic_example_everything_is_clean(spark, labels):
     docs = with_clashing_columns(documents(spark, ["a", "b", None]))
