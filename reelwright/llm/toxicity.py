@@ -27,16 +27,17 @@ from reelwright.runtime import Scratch
 MAX_EXAMPLES = 20_000
 MAX_TERMS = 2_000
 
-_STEM_LETTERS = 5
+# Roots differ in length, so a word offers a stem of each length and the labels choose among them.
+_STEM_LETTERS = (3, 4, 5)
 
 # A log-likelihood ratio between toxic and clean texts that independent uses of a term reach by
 # chance once in 10,000 times.
 _LEAST_EVIDENCE = 15.1
 
 # Abuse is repeated within a text, which tells it from a chance word when examples are few. So that
-# no rambling text can make a term alone, each adds only a few uses, and several must agree.
+# no rambling text can make a term alone, each adds only a few uses, and another must agree.
 _MOST_USES_PER_TEXT = 3
-_LEAST_TOXIC_TEXTS = 3
+_LEAST_TOXIC_TEXTS = 2
 
 # With many examples even everyday words pass that test, so a term must also be this many times as
 # common among toxic texts as among clean ones.
@@ -228,18 +229,23 @@ def _count(texts: pa.Array, terms: list[str]) -> _Counts:
 
 
 def _terms_of(words: Words) -> tuple[pa.Array, np.ndarray]:
-    """The different words, then their stems (null if short); and each word's two places there."""
+    """The different words, then their stems (null if short); and each word's places there."""
     encoded = words.strings.dictionary_encode()
     whole, places = encoded.dictionary.cast(pa.string()), encoded.indices.to_numpy()
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(whole, 0, _STEM_LETTERS), "", "-")
-    stems = pc.if_else(pc.greater(pc.utf8_length(whole), _STEM_LETTERS), stems, None)
-    return pa.concat_arrays([whole, stems]), np.column_stack([places, places + len(whole)])
+    forms = [whole, *(_stems(whole, letters) for letters in _STEM_LETTERS)]
+    return pa.concat_arrays(forms), places[:, None] + len(whole) * np.arange(len(forms))
+
+
+def _stems(words: pa.Array, letters: int) -> pa.Array:
+    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, letters), "", "-")
+    return pc.if_else(pc.greater(pc.utf8_length(words), letters), stems, None)
 
 
 def _per_text(numbers: pa.Array, places: np.ndarray, words: Words) -> tuple[np.ndarray, ...]:
     """``distinct_per_text`` of the non-null ``numbers`` that stand at the words' ``places``."""
-    found = numbers.fill_null(-1).to_numpy()[places.ravel()]
-    return distinct_per_text(found[found >= 0], words.owners().repeat(2)[found >= 0])
+    found = numbers.fill_null(-1).to_numpy()[places]
+    in_word, form = np.nonzero(found >= 0)
+    return distinct_per_text(found[in_word, form], words.owners()[in_word])
 
 
 def _ranked(flags: np.ndarray, amounts: np.ndarray, grades: int) -> np.ndarray:

@@ -75,6 +75,19 @@ def test_a_rare_insult_is_learned_from_its_repeats_but_not_from_one_rambling_tex
     assert rows_of(rated, "toxic") == [(True,), (False,)]
 
 
+@pytest.mark.parametrize("root", ["zog", "vilk", "snarg"])
+def test_two_examples_teach_a_root_in_forms_that_neither_had(spark, root):
+    def text(seed, endings):
+        return " ".join(prose(seed, 40, 300) + [root + ending for ending in endings.split()])
+
+    texts = [text(0, "an er ish"), text(1, "ly ous ung")]
+    texts += [text(seed, "") for seed in range(2, 60)]
+    flags = [(number, int(number < 2)) for number in range(len(texts))]
+    model = fit_severity_model(documents(spark, texts), labels_of(spark, flags))
+    rated = rate_toxicity(documents(spark, [text(98, "dom ful ment"), text(99, "")]), model)
+    assert rows_of(rated.orderBy("doc_id"), "toxic") == [(True,), (False,)]
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, None), (None, 1), (2, -1), (99, 1)]])
 def test_without_a_toxic_example_everything_is_clean(spark, labels):
     docs = with_clashing_columns(documents(spark, ["a", "b", None]))
