@@ -59,9 +59,9 @@ def near_duplicate_groups(
     links lead to, and ``kept`` marks that document.
 
     Null and blank texts have no shingles and link with nothing. Rows with the same id are one
-    document that has the links of all its texts; each gets a row. A row without an id links with
-    nothing and is kept. Other columns are ignored. A task holds about twice ``segment_bytes`` of
-    text, or the two longest texts.
+    document that has the links of all its texts; each gets a row, but equal ones are compared once.
+    A row without an id links with nothing and is kept. Other columns are ignored. A task holds
+    about twice ``segment_bytes`` of text, or the two longest documents.
     """
     if not 0 < similarity <= 1 or shingle_words < 1:
         raise ValueError("The similarity must be in (0, 1], and a shingle needs a word")
@@ -102,10 +102,7 @@ def _verified_links(
     """Links ``id, other`` that connect whatever the similar pairs of different sets connect."""
     members = scratch.table(_neighbourhoods(sketches, scratch))
     members = members.withColumn("lump", F.lit(None).cast("long"))
-    wanted = sketches.join(members, "id", "left_semi")
-    candidates = scratch.table(
-        wanted.select("id", "version", "n_shingles", "registers").join(texts, ["id", "version"])
-    )
+    candidates = scratch.table(_with_texts(sketches.join(members, "id", "left_semi"), texts))
 
     def links_within(tiles: DataFrame) -> DataFrame:
         filled = tiles.select("tile", "side", "id", "label").join(candidates, "id")
@@ -137,6 +134,13 @@ def _verified_links(
     return more.union(joined)
 
 
+def _with_texts(sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each sketch with its text. Repeated rows are merged first, or the join would pair them."""
+    row = ["id", "version"]
+    different = sketches.select(*row, "n_shingles", "registers").dropDuplicates(row)
+    return different.join(texts.dropDuplicates(row), row)
+
+
 def _neighbourhoods(sketches: DataFrame, scratch: Scratch) -> DataFrame:
     """``group, id, weight``, such that documents with a band in common have a group in common.
 

@@ -7,6 +7,7 @@ import pytest
 from reelwright.llm import hyperminhash
 from reelwright.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from reelwright.llm.queries import near_duplicate_documents, read_table
+from reelwright.runtime import Scratch
 from tests.llm.support import documents, prose, smallest_linked, with_clashing_columns, words_of
 from tests.support import rows_of
 
@@ -127,3 +128,20 @@ def test_the_correction_cancels_chance_collisions_of_unrelated_sets():
 def test_the_query_equals_brute_force(spark, sample_folder):
     rows = rows_of(read_table(spark, sample_folder, "documents"), "doc_id", "text")
     assert sorted(rows_of(near_duplicate_documents(spark, sample_folder))) == brute_force(rows, 85)
+
+
+def test_a_row_repeated_many_times_is_compared_once(spark, monkeypatch):
+    stored_texts, store = [], Scratch.table
+
+    def counting(scratch, rows, *options):
+        table = store(scratch, rows, *options)
+        if "text" in table.columns:
+            stored_texts.append(table.count())
+        return table
+
+    monkeypatch.setattr(Scratch, "table", counting)
+    text = " ".join(prose(1, 200, 300))
+    docs = documents(spark, [(1, text)] * 40 + [(2, text + " more")])
+    groups = rows_of(near_duplicate_groups(docs), "doc_id", "component_id")
+    assert sorted(groups) == [(1, 1)] * 40 + [(2, 1)]
+    assert stored_texts == [2]
