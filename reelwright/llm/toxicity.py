@@ -6,9 +6,12 @@ is clean. The sum of these chances is the expected grade, the text's severity.
 
 Terms are words and their stems, so that an insult is known in forms that no example had. A term
 counts for less the likelier it is that a clean text of that length has it by chance, or every long
-text would gather enough of them to look toxic.
+text would gather enough of them to look toxic. So that clean surroundings cannot hide a toxic
+passage in turn, a text has the score of its worst window: windows overlap by half, and double in
+length up to the whole text.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.llm import ordinal
-from reelwright.llm.batches import as_lists, with_computed
+from reelwright.llm.batches import as_lists, ranges, with_computed
 from reelwright.llm.columns import column
 from reelwright.llm.words import Words, distinct_per_text, split_terms
 from reelwright.runtime import Scratch
@@ -46,6 +49,9 @@ _LEAST_LIFT = 4
 # A term counts half in a text so long that clean ones have it this often.
 _HALVING_CHANCE = 1 / 300
 
+# In words. Shorter windows let single chance terms condemn long clean texts.
+_SHORTEST_WINDOW = 200
+
 _RATING = "severity double, grade int, toxic_probability double, toxic boolean"
 _USES = "term array<string>, uses array<long>"
 _FEATURES = "terms array<int>, counts array<int>, n_words long"
@@ -66,6 +72,23 @@ class _Counts(NamedTuple):
         return ordinal.SparseMatrix(self.owners, self.terms, values, shape)
 
 
+class _Uses(NamedTuple):
+    """The ``terms`` at ascending word ``positions`` of texts, which lie between the ``offsets``."""
+
+    terms: np.ndarray
+    positions: np.ndarray
+    offsets: np.ndarray
+
+    def counts(self, starts: np.ndarray, lengths: np.ndarray) -> _Counts:
+        """The counts of these runs of words, as if each were a text."""
+        firsts, ends = np.searchsorted(self.positions, [starts, starts + lengths])
+        runs = np.repeat(np.arange(len(starts)), ends - firsts)
+        base = int(self.terms.max(initial=0)) + 1
+        pairs = runs * base + self.terms[ranges(firsts, ends - firsts)]
+        pairs, counts = np.unique(pairs, return_counts=True)
+        return _Counts(pairs % base, pairs // base, counts, lengths)
+
+
 @dataclass(frozen=True)
 class SeverityModel:
     """``clean_rates`` says what share of the words of clean texts each term makes up."""
@@ -77,7 +100,10 @@ class SeverityModel:
 
     def chances_above(self, texts: pa.Array) -> np.ndarray:
         """For each text and each grade but the last, the chance of a higher grade."""
-        scores = _count(texts, self.terms).features(self.clean_rates).times(self.weights)
+        uses, scores = _find(texts, self.terms), np.zeros(len(texts))
+        for owners, starts, lengths in _windows(uses.offsets):
+            features = uses.counts(starts, lengths).features(self.clean_rates)
+            np.maximum.at(scores, owners, features.times(self.weights))
         return ordinal.sigmoid(scores[:, None] - self.thresholds)
 
 
@@ -136,8 +162,8 @@ def rate_toxicity(
     """Add ``severity``, the median ``grade``, ``toxic_probability`` and ``toxic`` to every row.
 
     ``toxic`` says that the chance of a grade above 0 is at least ``cutoff``. These columns replace
-    any of the same names. Texts are read whole and rated one by one, without a shuffle. A null or
-    empty text has no terms, and so gets the lowest severity that the model gives.
+    any of the same names. Texts are read whole and rated by their worst passage, without a shuffle.
+    A null or empty text has no terms, and so gets the lowest severity that the model gives.
     """
 
     def rate(texts: pa.Array) -> dict:
@@ -203,7 +229,8 @@ def _collect_counts(examples: DataFrame, terms: list[str]) -> tuple[_Counts, np.
     """The examples' counts of ``terms``, and their grades, in an order that every run repeats."""
 
     def listed(texts: pa.Array) -> dict:
-        found = _count(texts, terms)
+        uses = _find(texts, terms)
+        found = uses.counts(uses.offsets[:-1], np.diff(uses.offsets))
         return {
             "terms": as_lists(found.terms, found.owners, len(texts)),
             "counts": as_lists(found.counts.astype(np.int32), found.owners, len(texts)),
@@ -221,11 +248,28 @@ def _collect_counts(examples: DataFrame, terms: list[str]) -> tuple[_Counts, np.
     return counts, table["grade"].to_numpy()
 
 
-def _count(texts: pa.Array, terms: list[str]) -> _Counts:
+def _find(texts: pa.Array, terms: list[str]) -> _Uses:
     words = split_terms(texts)
     spellings, places = _terms_of(words)
     numbers = pc.index_in(spellings, pa.array(terms, spellings.type))
-    return _Counts(*_per_text(numbers, places, words), words.counts())
+    return _Uses(*_in_words(numbers, places), words.offsets)
+
+
+def _windows(offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each size in turn, the text, first word and length of every window.
+
+    A text's last window is moved back to end with it, so that it is as long as the others.
+    """
+    n_words, size = np.diff(offsets), _SHORTEST_WINDOW
+    texts = np.flatnonzero(n_words)
+    while len(texts):
+        step = size // 2
+        counts = 1 + (np.maximum(n_words[texts] - size, 0) + step - 1) // step
+        owners = np.repeat(texts, counts)
+        lengths = np.minimum(n_words[owners], size)
+        shifts = np.minimum(ranges(np.zeros_like(counts), counts) * step, n_words[owners] - lengths)
+        yield owners, offsets[owners] + shifts, lengths
+        texts, size = texts[n_words[texts] > size], size * 2
 
 
 def _terms_of(words: Words) -> tuple[pa.Array, np.ndarray]:
@@ -243,9 +287,15 @@ def _stems(words: pa.Array, letters: int) -> pa.Array:
 
 def _per_text(numbers: pa.Array, places: np.ndarray, words: Words) -> tuple[np.ndarray, ...]:
     """``distinct_per_text`` of the non-null ``numbers`` that stand at the words' ``places``."""
+    found, in_word = _in_words(numbers, places)
+    return distinct_per_text(found, words.owners()[in_word])
+
+
+def _in_words(numbers: pa.Array, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The non-null ``numbers`` at the words' ``places``, and the word that each is in."""
     found = numbers.fill_null(-1).to_numpy()[places]
     in_word, form = np.nonzero(found >= 0)
-    return distinct_per_text(found[in_word, form], words.owners()[in_word])
+    return found[in_word, form], in_word
 
 
 def _ranked(flags: np.ndarray, amounts: np.ndarray, grades: int) -> np.ndarray:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from reelwright.llm import ordinal
 from reelwright.llm.queries import read_table, toxicity_severity
-from reelwright.llm.toxicity import drop_toxic, fit_severity_model, rate_toxicity
+from reelwright.llm.toxicity import SeverityModel, drop_toxic, fit_severity_model, rate_toxicity
 from reelwright.operators.frames import summary_frame
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import rows_of
@@ -59,9 +59,33 @@ def test_odd_texts_and_clashing_columns(spark, graded):
     assert rows_of(rate_toxicity(documents(spark, []), graded[2])) == []
 
 
-def test_a_long_text_is_not_toxic_for_having_every_word_once(spark, graded):
+def test_a_long_text_is_not_toxic_for_mild_words_far_apart(spark, graded):
+    words = prose(1_000, 200_000, 300)
+    words[::10_000] = INSULTS[1] * 10
+    rated = rate_toxicity(documents(spark, [" ".join(words)]), graded[2])
+    assert rows_of(rated, "toxic") == [(False,)]
+
+
+def test_insults_at_the_end_of_a_long_text_make_it_toxic(spark, graded):
     text = " ".join(prose(1_000, 200_000, 300) + sum(INSULTS.values(), []))
-    assert rows_of(rate_toxicity(documents(spark, [text]), graded[2]), "toxic") == [(False,)]
+    docs = documents(spark, [text, "zz " * 400_000 + "VILK!"])
+    assert rows_of(rate_toxicity(docs, graded[2]), "toxic") == [(True,), (True,)]
+
+
+def test_a_toxic_passage_is_found_wherever_it_lies_in_a_long_clean_text(spark, graded):
+    clean, passage = prose(1_000, 200_030, 300), ["vilk", *prose(1_001, 80, 300), "zorch"]
+    places = (0, 150, 99_999, len(clean))
+    texts = [clean, *(clean[:place] + passage + clean[place:] for place in places)]
+    docs = documents(spark, map(" ".join, [*texts, clean[:118] + passage]))
+    assert rows_of(drop_toxic(docs, graded[2]), "doc_id") == [(0,)]
+    assert len(set(rows_of(rate_toxicity(docs, graded[2]).where("toxic"), "severity"))) == 1
+
+
+def test_abuse_too_thinly_spread_for_a_short_window_still_adds_up(spark):
+    model = SeverityModel(["grot"], np.array([1e-7]), np.array([2.0]), np.array([5.0]))
+    texts = [("grot " + "zz " * 500) * times for times in (1, 8)]
+    docs = documents(spark, [*texts, texts[1] + "zz " * 400_000])
+    assert rows_of(drop_toxic(docs, model), "doc_id") == [(0,)]
 
 
 def test_a_rare_insult_is_learned_from_its_repeats_but_not_from_one_rambling_text(spark):
