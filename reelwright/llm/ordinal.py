@@ -29,17 +29,20 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
-def fit(features: SparseMatrix, grades: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def fit(
+    features: SparseMatrix, grades: np.ndarray, importance: np.ndarray | float = 1.0
+) -> tuple[np.ndarray, np.ndarray]:
     """Weights of at least 0, and one ascending threshold for each grade but the highest.
 
     This minimises the penalised negative log-likelihood by projected Adam steps. Thresholds are
-    held as the first one and the logarithms of the gaps, so that they cannot cross.
+    held as the first one and the logarithms of the gaps, so that they cannot cross. Each example
+    counts ``importance`` times.
     """
     count = features.shape[1]
     parameters = np.zeros(count + grades.max())
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
-        slope = gradient(features, grades, parameters[:count], parameters[count:])
+        slope = gradient(features, grades, parameters[:count], parameters[count:], importance)
         slope[:count] += _LASSO + _RIDGE * parameters[:count]
         mean += 0.1 * (slope - mean)
         square += 0.05 * (slope**2 - square)
@@ -54,14 +57,18 @@ def thresholds_of(cuts: np.ndarray) -> np.ndarray:
 
 
 def gradient(
-    features: SparseMatrix, grades: np.ndarray, weights: np.ndarray, cuts: np.ndarray
+    features: SparseMatrix,
+    grades: np.ndarray,
+    weights: np.ndarray,
+    cuts: np.ndarray,
+    importance: np.ndarray | float = 1.0,
 ) -> np.ndarray:
     """Of the negative log-likelihood, by the ``weights`` and then by the ``cuts``."""
     scores = features.times(weights)
     bounds = np.array([-np.inf, *thresholds_of(cuts), np.inf])
     squeeze = (1 / np.expm1(np.diff(bounds)))[grades]
-    by_lower = sigmoid(bounds[grades] - scores) + squeeze
-    by_upper = -sigmoid(scores - bounds[grades + 1]) - squeeze
+    by_lower = importance * (sigmoid(bounds[grades] - scores) + squeeze)
+    by_upper = importance * (-sigmoid(scores - bounds[grades + 1]) - squeeze)
     by_bound = np.bincount(grades, by_lower, len(bounds))
     by_bound += np.bincount(grades + 1, by_upper, len(bounds))
     by_cut = np.cumsum(by_bound[-2:0:-1])[::-1] * np.array([1, *np.exp(cuts[1:])])

@@ -121,10 +121,11 @@ def fit_severity_model(
     """Learn from ``labels``, which give some of the ids in ``docs`` a grade from 0 upwards.
 
     The model is fitted on at most ``max_examples`` labels, chosen by hash, up to half of them
-    clean and half toxic. Spark counts their terms and keeps the ``max_terms`` that best mark the
-    toxic ones; only the counts of those are collected. Where labels merely flag texts with 1,
-    ``split_flags_into`` ranks the flagged ones into that many grades, by how full of such terms
-    they are.
+    clean and half toxic. Each side is weighted by the inverse of its sampling rate, so that the
+    bound does not change how common toxic texts seem. Spark counts the examples' terms and keeps
+    the ``max_terms`` that best mark the toxic ones; only the counts of those are collected. Where
+    labels merely flag texts with 1, ``split_flags_into`` ranks the flagged ones into that many
+    grades, by how full of such terms they are.
 
     Null or negative grades, null ids and labels without a document are left out, and a text counts
     once, with its highest grade. Without toxic examples the model finds every text clean.
@@ -132,9 +133,10 @@ def fit_severity_model(
     graded = labels.select(
         column(id_column).alias("id"), column(grade_column).cast("int").alias("grade")
     ).dropna()
+    sides, per_side = (F.col("grade") == 0, F.col("grade") > 0), max_examples // 2
     clean, toxic = (
-        graded.where(side).orderBy(F.xxhash64("id"), "id", "grade").limit(max_examples // 2)
-        for side in (F.col("grade") == 0, F.col("grade") > 0)
+        graded.where(side).orderBy(F.xxhash64("id"), "id", "grade").limit(per_side)
+        for side in sides
     )
     texts = docs.select(column(id_column).alias("id"), column(text_column).alias("text"))
     labelled = texts.join(F.broadcast(clean.union(toxic)), "id")
@@ -151,7 +153,10 @@ def fit_severity_model(
     features = counts.features(rates)
     if grades.max() == 1:
         grades = _ranked(grades, features.times(np.ones(len(terms))), split_flags_into)
-    weights, thresholds = ordinal.fit(features, grades)
+    n_labels = np.array(graded.agg(*map(F.count_if, sides)).first())
+    stands_for = np.maximum(n_labels / per_side, 1)[np.sign(grades)]
+    # A mean of 1 keeps the penalties in proportion to the examples that were really seen.
+    weights, thresholds = ordinal.fit(features, grades, stands_for / stands_for.mean())
     used = np.flatnonzero(weights)
     return SeverityModel([terms[index] for index in used], rates[used], weights[used], thresholds)
 

@@ -125,6 +125,15 @@ def test_a_repeated_text_counts_with_its_highest_grade(spark):
     assert set(rows_of(rate_toxicity(docs, model), "toxic")) == {(True,)}
 
 
+@pytest.mark.parametrize("max_examples", [100, 400, 2_000])
+def test_the_bound_on_examples_does_not_move_the_chance_of_being_toxic(spark, max_examples):
+    docs = documents(spark, [str(number) for number in range(1_000)])
+    labels = labels_of(spark, [(number, int(number < 100)) for number in range(1_000)])
+    model = fit_severity_model(docs, labels, max_examples=max_examples)
+    ((chance,),) = rows_of(rate_toxicity(documents(spark, ["a"]), model), "toxic_probability")
+    assert chance == pytest.approx(0.1, abs=0.005)
+
+
 def test_the_gradient_is_that_of_the_likelihood():
     generator = np.random.default_rng(0)
     dense, grades = generator.random((30, 4)), generator.integers(4, size=30)
