@@ -44,7 +44,7 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def packed_into_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every sequence of tokens its batch and slot. Null and empty texts get no batch."""
+    """Every sequence's ``token_ids``, batch and slot. Null and empty texts get no batch."""
     return plan_batches(docs, Tokenizer.load())
 
 
@@ -61,7 +61,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply ``STAGES`` to the folder's documents.
 
     Each result is written as Parquet to shared storage and read again, so a lost executor costs
-    part of one stage. It is removed as soon as the next one is written.
+    part of one stage. It is removed as soon as the next one is written. The last one holds the
+    tokens of the cleaned texts, so ``gather_batches`` needs nothing else.
     """
     docs = read_table(spark, sf_dir, "documents")
     *cleaning, (_, pack) = STAGES

@@ -14,7 +14,7 @@ from reelwright.llm.batches import with_computed
 from reelwright.llm.columns import column
 from reelwright.llm.tokens import Tokenizer
 from reelwright.operators.running import number_rows
-from reelwright.runtime import Scratch
+from reelwright.runtime import scratch_table
 
 MAX_LENGTH = 2_048
 BUCKETS = 16
@@ -31,12 +31,13 @@ def plan_batches(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """A row for each sequence: where in its document it lies, and where in which batch.
+    """A row for each sequence: its tokens, where in its document it lies, and in which batch.
 
     The columns are the id, ``text_hash``, ``piece`` (from 0), ``token_start``, ``n_tokens``,
-    ``bucket``, ``padded_length``, ``batch_id`` and ``slot``. No token is dropped: a long document
-    has several pieces. Only the last batch of a bucket is not full. Sequences are shuffled by hash
-    within their bucket, so the plan does not depend on the order or partitioning of ``docs``.
+    ``bucket``, ``padded_length``, ``batch_id``, ``slot`` and ``token_ids``. No token is dropped: a
+    long document has several pieces. Only the last batch of a bucket is not full. Sequences are
+    shuffled by hash within their bucket, so the plan does not depend on the order or partitioning
+    of ``docs``.
 
     A null or empty text gets one row with no tokens, and nulls from ``bucket`` on. Every row is
     packed, even if its id is null or repeated. Other columns are ignored.
@@ -44,32 +45,36 @@ def plan_batches(
     if not 0 < max_length <= token_budget or buckets < 1:
         raise ValueError("There must be a bucket, and the longest sequence must fit the budget")
 
-    def count_tokens(texts: pa.Array) -> dict:
-        return {"total": [len(tokenizer.encode(text)) for text in texts.to_pylist()]}
+    def cut(texts: pa.Array) -> dict:
+        pieces = [
+            [tokens[start : start + max_length] for start in range(0, len(tokens) or 1, max_length)]
+            for tokens in map(tokenizer.encode, texts.to_pylist())
+        ]
+        return {"pieces": pieces}
 
-    counted = with_computed(
-        _texts(docs, id_column, text_column), F.col("text"), count_tokens, "total long"
+    encoded = with_computed(
+        _texts(docs, id_column, text_column), F.col("text"), cut, "pieces array<array<int>>"
+    )
+    sequences = scratch_table(
+        encoded.select("id", "text_hash", F.posexplode("pieces").alias("piece", "token_ids"))
+        .withColumn("n_tokens", F.size("token_ids"))
+        .withColumn("piece", F.col("piece").cast("long"))
+        .withColumn("serial", F.monotonically_increasing_id())
+    )
+    histogram = np.zeros(max_length + 1, np.int64)
+    for length, count in sequences.groupBy("n_tokens").count().collect():
+        histogram[length] = count
+    bounds = best_bucket_lengths(histogram, buckets)
+    bucket = F.size(F.filter(_literal(bounds), lambda bound: bound < F.col("n_tokens")))
+    bucketed = sequences.withColumn("bucket", F.when(F.col("n_tokens") > 0, bucket))
+    identity = ["id", "text_hash", "piece"]
+    order = ["bucket", F.xxhash64(*identity), *identity]
+    # Tokens are joined back by hash, so that they are shuffled once and never sorted.
+    numbered = (
+        number_rows(bucketed.drop("token_ids"), order, "number", 0)
+        .hint("shuffle_hash")
+        .join(sequences.select("serial", "token_ids"), "serial")
     )
-    last_piece = F.greatest(F.ceil(F.col("total") / max_length) - 1, F.lit(0))
-    start = F.col("piece") * max_length
-    with Scratch() as scratch:
-        sequences = scratch.table(
-            counted.withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece))).select(
-                "id",
-                "text_hash",
-                "piece",
-                start.alias("token_start"),
-                F.least(F.col("total") - start, F.lit(max_length)).cast("int").alias("n_tokens"),
-            )
-        )
-        histogram = np.zeros(max_length + 1, np.int64)
-        for length, count in sequences.groupBy("n_tokens").count().collect():
-            histogram[length] = count
-        bounds = best_bucket_lengths(histogram, buckets)
-        bucket = F.size(F.filter(_literal(bounds), lambda bound: bound < F.col("n_tokens")))
-        bucketed = sequences.withColumn("bucket", F.when(F.col("n_tokens") > 0, bucket))
-        identity = ["id", "text_hash", "piece"]
-        numbered = number_rows(bucketed, ["bucket", F.xxhash64(*identity), *identity], "number", 0)
 
     first_numbers = np.cumsum(histogram)[[0, *bounds]]
     capacities = token_budget // bounds
@@ -80,12 +85,29 @@ def plan_batches(
         F.col("id").alias(id_column),
         "text_hash",
         "piece",
-        "token_start",
+        (F.col("piece") * max_length).alias("token_start"),
         "n_tokens",
         "bucket",
         _of_bucket(bounds).cast("int").alias("padded_length"),
         batch.alias("batch_id"),
         (rank % _of_bucket(capacities)).cast("int").alias("slot"),
+        "token_ids",
+    )
+
+
+def gather_batches(plan: DataFrame, pad_id: int) -> DataFrame:
+    """The batches that ``plan_batches`` laid out: ``batch_id``, ``lengths`` and ``input_ids``.
+
+    ``input_ids`` has a list of tokens for each slot, filled up with ``pad_id``, and ``lengths``
+    says how many of each are real. No batch has more tokens than the plan's budget.
+    """
+    padding = F.array_repeat(F.lit(pad_id), F.col("padded_length") - F.col("n_tokens"))
+    in_order = F.array_sort(F.collect_list(F.struct("slot", "n_tokens", "tokens")))
+    return (
+        plan.where(F.col("batch_id").isNotNull())
+        .select("batch_id", "slot", "n_tokens", F.concat("token_ids", padding).alias("tokens"))
+        .groupBy("batch_id")
+        .agg(in_order["n_tokens"].alias("lengths"), in_order["tokens"].alias("input_ids"))
     )
 
 
@@ -98,10 +120,9 @@ def fill_batches(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The batches that ``plan_batches`` laid out: ``batch_id``, ``lengths`` and ``input_ids``.
+    """Like ``gather_batches``, for a plan that was stored without its ``token_ids``.
 
-    ``input_ids`` has a list of tokens for each slot, filled up with ``pad_id``, and ``lengths``
-    says how many of each are real. No batch has more tokens than the plan's budget.
+    ``docs`` must hold the very texts that were planned: a slot that finds none fails the job.
     """
 
     def encode(texts: pa.Array) -> dict:
@@ -111,17 +132,12 @@ def fill_batches(
     texts = _texts(docs, id_column, text_column).distinct()
     encoded = with_computed(texts, F.col("text"), encode, "tokens array<int>").drop("text")
     same_row = slots["id"].eqNullSafe(encoded["id"]) & (slots["text_hash"] == encoded["text_hash"])
-    padded = F.concat(
-        F.slice("tokens", (F.col("token_start") + 1).cast("int"), "n_tokens"),
-        F.array_repeat(F.lit(pad_id), F.col("padded_length") - F.col("n_tokens")),
-    )
-    in_order = F.array_sort(F.collect_list(F.struct("slot", "n_tokens", "tokens")))
-    return (
-        slots.join(encoded, same_row)
-        .select("batch_id", "slot", "n_tokens", padded.alias("tokens"))
-        .groupBy("batch_id")
-        .agg(in_order["n_tokens"].alias("lengths"), in_order["tokens"].alias("input_ids"))
+    missing = F.format_string("The planned text of document %s is missing or changed", slots["id"])
+    token_ids = F.when(F.col("tokens").isNull(), F.raise_error(missing)).otherwise(
+        F.slice("tokens", (F.col("token_start") + 1).cast("int"), "n_tokens")
     )
+    filled = slots.join(encoded, same_row, "left").withColumn("token_ids", token_ids)
+    return gather_batches(filled, pad_id)
 
 
 def best_bucket_lengths(histogram: np.ndarray, buckets: int) -> np.ndarray:

@@ -58,7 +58,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def length_bucketed_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """The training batch and slot of every sequence of every document."""
+    """The tokens, training batch and slot of every sequence of every document."""
     return plan_batches(read_table(spark, folder, "documents"), Tokenizer.load())
 
 

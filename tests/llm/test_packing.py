@@ -5,8 +5,9 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 
-from reelwright.llm.packing import best_bucket_lengths, fill_batches, plan_batches
+from reelwright.llm.packing import best_bucket_lengths, fill_batches, gather_batches, plan_batches
 from reelwright.llm.queries import length_bucketed_batches, read_table
 from reelwright.llm.tokens import Tokenizer
 from tests.llm.support import documents, prose, with_clashing_columns
@@ -73,6 +74,20 @@ def test_odd_rows_and_clashing_columns(spark, tokenizer):
     assert sorted(rows_of(filled, "batch_id", "lengths")) == [(0, (1, 1)), (1, (2,))]
 
 
+def test_the_plan_alone_gives_the_same_batches_as_its_texts(spark, tokenizer):
+    docs = documents(spark, [None, " ".join(prose(1, 90)), (2, "a"), (2, "a"), (None, "a b")])
+    plan = plan_batches(docs, tokenizer, **SMALL)
+    filled = fill_batches(docs, plan.drop("token_ids"), tokenizer, PAD)
+    assert sorted(rows_of(gather_batches(plan, PAD))) == sorted(rows_of(filled))
+
+
+@pytest.mark.parametrize("texts", [["a b"], ["a b", "c d e"]])
+def test_a_slot_whose_text_is_missing_or_changed_fails(spark, tokenizer, texts):
+    plan = plan_batches(documents(spark, ["a b", "c d"]), tokenizer, **SMALL).drop("token_ids")
+    with pytest.raises(SparkRuntimeException, match="document 1 is missing or changed"):
+        fill_batches(documents(spark, texts), plan, tokenizer, PAD).collect()
+
+
 @pytest.mark.parametrize("texts", [[], [None]])
 def test_without_tokens_there_are_no_batches(spark, tokenizer, texts):
     plan = plan_batches(documents(spark, texts), tokenizer)

@@ -2,6 +2,7 @@ import pytest
 
 import corpus_pipeline
 from reelwright.llm.queries import read_table
+from reelwright.llm.tokens import Tokenizer
 from reelwright.operators.frames import summary_frame
 from reelwright.runtime import scratch_table
 from tests.llm.support import prose, with_clashing_columns
@@ -59,6 +60,11 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus):
     assert {doc_id for (doc_id,) in rows_of(packed, "doc_id")} == set(expected)
     assert_same_rows(packed, pack(spark, docs, corpus))
 
+    decode, restored = Tokenizer.load().encoding.decode, dict.fromkeys(expected, "")
+    for doc_id, _, token_ids in sorted(rows_of(packed, "doc_id", "piece", "token_ids")):
+        restored[doc_id] += decode(token_ids)
+    assert restored == {doc_id: text or "" for doc_id, text in expected.items()}
+
 
 def test_repeated_rows_and_rows_of_nulls_pass_every_stage(spark, corpus):
     text = " ".join(prose(7, 60))
