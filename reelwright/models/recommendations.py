@@ -7,6 +7,9 @@ with its share in the whole chain by how loyal customers are to their usual stor
 No customer is scored against the whole catalogue, and yet the result is exact: someone who has
 seen ``n`` films finds their best ``k`` unseen ones among the first ``n + k`` of the chain's
 ranking and of their store's.
+
+No table that grows with the data is broadcast. Spark would choose by file size, and tables of ids
+and ranks take about a byte per row on disk, but dozens of times that as a broadcast.
 """
 
 from datetime import datetime
@@ -45,7 +48,7 @@ def recommend_films(
     """
     db, warehouse = open_job(spark, source, target)
     loans = db["rental"].select("customer_id", "inventory_id", "rental_date")
-    rentals = salted_join(loans, trade.copies(db), "inventory_id")
+    rentals = salted_join(loans, _shuffled(trade.copies(db)), "inventory_id")
     is_past = F.col("rental_date") < wall_time(cutoff)
     visits = scratch_table(
         rentals.where(is_past).select("customer_id", "store_id", "film_id").distinct()
@@ -55,7 +58,7 @@ def recommend_films(
     loyalty = (at_usual_store or 0) / ((total or 0) + 1)
 
     def best_unseen(candidates: DataFrame) -> DataFrame:
-        unseen = candidates.join(visits, ["customer_id", "film_id"], "left_anti")
+        unseen = candidates.join(_shuffled(visits), ["customer_id", "film_id"], "left_anti")
         scored = unseen.groupBy("customer_id", "film_id").agg(F.max("score").alias("score"))
         best = top_k_per_group(scored, "customer_id", "score", "film_id", suggestions)
         return scratch_table(best.select("customer_id", "position", "film_id", "score"))
@@ -63,10 +66,10 @@ def recommend_films(
     ranks = scratch_table(_ranks_to_try(customers, suggestions))
     chain = _chain_ranking(visits, weight=(1 - loyalty) / (total or 1))
     # Nearly everyone tries the first few ranks, which makes those the hottest of keys.
-    popular = best_unseen(salted_join(ranks, chain, "rank"))
+    popular = best_unseen(salted_join(ranks, _shuffled(chain), "rank"))
     shelf = F.concat_ws(" ", "store_id", "rank").alias("shelf")
     in_stores = _store_rankings(visits, chain, loyalty).select(shelf, "film_id", "score")
-    nearby = salted_join(ranks.select("customer_id", shelf), in_stores, "shelf")
+    nearby = salted_join(ranks.select("customer_id", shelf), _shuffled(in_stores), "shelf")
     personal = best_unseen(union_all([popular, nearby]))
 
     later = rentals.where(~is_past)
@@ -74,6 +77,11 @@ def recommend_films(
     return publish_with_quality(warehouse, "recommendations", personal, quality)
 
 
+def _shuffled(side: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting this side of a join, or the other one."""
+    return side.hint("merge")
+
+
 def _usual_stores(visits: DataFrame) -> DataFrame:
     """Each customer's store with the most visits, the lower id winning ties."""
     return (
@@ -114,7 +122,8 @@ def _store_rankings(visits: DataFrame, chain: DataFrame, loyalty: float) -> Data
     stores = visits.groupBy("store_id").agg(F.count("*").alias("store_visits"))
     local_score = loyalty * F.col("count") / F.col("store_visits")
     counts = scratch_table(visits.groupBy("store_id", "film_id").count())
-    scored = salted_join(salted_join(counts, stores, "store_id"), chain, "film_id")
+    in_stores = salted_join(counts, _shuffled(stores), "store_id")
+    scored = salted_join(in_stores, _shuffled(chain), "film_id")
     films = scratch_table(
         scored.select("store_id", "film_id", (F.col("score") + local_score).alias("score"))
     )
@@ -126,9 +135,9 @@ def _hit_rates(later: DataFrame, customers: DataFrame, **suggested: DataFrame) -
     key = ["customer_id", "film_id"]
     rented = later.select(key).distinct()
     for name, films in suggested.items():
-        rented = rented.join(films.select(*key, F.lit(1).alias(name)), key, "left")
+        rented = rented.join(_shuffled(films.select(*key, F.lit(1).alias(name))), key, "left")
     hits = rented.groupBy("customer_id").agg(*(F.max(name).alias(name) for name in suggested))
-    return hits.join(customers, "customer_id").agg(
+    return hits.join(_shuffled(customers), "customer_id").agg(
         F.count("*").alias("customers"),
         *(F.avg(F.zeroifnull(name)).alias(name) for name in suggested),
     )

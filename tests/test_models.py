@@ -13,8 +13,10 @@ from reelwright.models.demand import forecast_category_rentals
 from reelwright.models.late_returns import predict_late_returns
 from reelwright.models.recommendations import recommend_films
 from reelwright.plans import trade
+from reelwright.runtime import Scratch
 from reelwright.sources.tables import open_tables
-from tests.support import assert_same_rows, rows_of
+from reelwright.sources.warehouse import Warehouse
+from tests.support import assert_same_rows, executed_plan, rows_of
 
 
 @pytest.fixture
@@ -93,6 +95,27 @@ def test_suggestions_beat_the_most_popular_films_without_seeing_the_future(spark
     assert_same_rows(recommend_films(spark, {**db, "rental": past}), result)
 
 
+def test_suggesting_broadcasts_no_table_however_small_its_files_are(spark, tables, monkeypatch):
+    plans, store, write = [], Scratch.table, Warehouse.write
+
+    def noted(rows):
+        plans.append(executed_plan(rows))
+        return rows
+
+    monkeypatch.setattr(Scratch, "table", lambda it, rows, *rest: store(it, noted(rows), *rest))
+    monkeypatch.setattr(
+        Warehouse, "write", lambda it, name, rows, *rest: write(it, name, noted(rows), *rest)
+    )
+    db = tables(
+        inventory=[{"film_id": 1}, {"film_id": 2}],
+        rental=[{}, {"customer_id": 2, "inventory_id": 2}, {"rental_date": "2024-12-01"}],
+    )
+    assert sorted(rows_of(recommend_films(spark, db), "customer_id", "film_id")) == [(1, 2), (2, 1)]
+    joins = [line for plan in plans for line in plan.splitlines() if "Join" in line]
+    # Numbering a hot store's films joins one total per slice, whatever the size of the data.
+    assert joins and not [join for join in joins if "Broadcast" in join and "_slice" not in join]
+
+
 def test_late_returns_are_ranked_well_and_calibrated_without_seeing_the_future(spark, db, target):
     result = predict_late_returns(spark, db, target)
     known = pd.DataFrame(rows_of(result.dropna()), columns=result.columns)
