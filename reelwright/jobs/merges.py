@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelwright.defaults import RUN_TIME
 from reelwright.functions.dates import wall_time
 from reelwright.jobs.restore import quarantine_of
-from reelwright.operators.joins import flag_matches, with_details, without_matches
+from reelwright.operators.joins import flag_matches, split_by_keys, with_details, without_matches
 from reelwright.operators.running import number_rows
 from reelwright.operators.updates import latest_per_key, update_by_key, upsert, with_defaults
 from reelwright.runtime import Scratch, scratch_scope, scratch_table
@@ -121,8 +121,9 @@ def newer_versions(table: DataFrame, versions: DataFrame, key: str) -> DataFrame
     for stamp in stamps:
         supersedes &= stored[stamp].isNull() | (F.col(stamp) >= stored[stamp])
     action = F.when(stored.isNull(), "inserted").when(supersedes, "updated")
+    candidates, _ = split_by_keys(table, newest, key)
     return (
-        with_details(newest, table.select(key, F.struct("*").alias("stored")), key)
+        with_details(newest, candidates.select(key, F.struct("*").alias("stored")), key)
         .withColumns(kept)
         .select(*table.columns, action.alias("action"))
         .where(F.col("action").isNotNull())

@@ -6,15 +6,22 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField
+from pyspark.sql.types import ArrayType, StringType, StructField
 
 
 def count_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row: the rows of ``before`` that are gone from ``after``, and those that differ there.
 
     Rows are matched by ``key`` and compared in the columns of ``before``; two nulls are equal.
+    A row's texts are shuffled and compared as one SHA-256 digest.
     """
-    row = F.struct(*before.columns)
+    texts = [field.name for field in before.schema if field.dataType == StringType()]
+    texts = [name for name in texts if (name, "string") in after.dtypes]
+    values = [F.col(name) for name in before.columns if name not in texts]
+    if texts:
+        digests = F.array_join(F.array(*(F.sha2(name, 256) for name in texts)), ",", "null")
+        values.append(F.unhex(F.sha2(digests, 256)).alias("_texts"))
+    row = F.struct(*values)
     pairs = before.select(*key, row.alias("_before")).join(
         after.select(*key, row.alias("_after")), list(key), "left"
     )

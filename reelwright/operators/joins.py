@@ -1,8 +1,8 @@
 """Joins from many rows to one, where a single key may hold a large share of the many.
 
 Adaptive execution cuts an oversized join partition into pieces and gives each piece the matching
-rows of the other side. A join of two stored tables needs no help for that, and no join in the
-library forces a broadcast: Spark chooses one only for a side that it has found to be small.
+rows of the other side. A join of two stored tables needs no help for that. No join here forces the
+broadcast of a table: Spark chooses one only for a side that it has found to be small.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The 64-bit words of the bitmap in ``split_by_keys``: 4 MB of bits, however many keys there are.
+_BITMAP_WORDS = 2**19
+
 
 def lookup(
     rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -41,6 +44,27 @@ def without_matches(rows: DataFrame, keys: DataFrame, *on: str) -> DataFrame:
     return rows.join(keys, list(on), "left_anti").select(rows.columns)
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame, *on: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that may match ``keys``, and those that cannot, without shuffling any of them.
+
+    Rows are held against a bitmap of the keys' hashes, so an exact join must follow for the first
+    part. Of the rows without a match, it has 3% at a million keys and a quarter at ten million.
+    """
+    if rows.select(*on).dtypes != keys.select(*on).dtypes:
+        # Equal values of different types have different hashes.
+        return rows, rows.limit(0)
+    hashed = F.xxhash64(*on)
+    place = {
+        "_word": F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS)),
+        "_bit": F.pmod(hashed, F.lit(64)).cast("int"),
+    }
+    bits = F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits")
+    bitmap = keys.withColumns(place).groupBy("_word").agg(bits)
+    probed = rows.withColumns(place).join(F.broadcast(bitmap), "_word", "left")
+    is_set = F.bit_get(F.zeroifnull("_bits"), "_bit") == 1
+    return probed.where(is_set).drop(*place, "_bits"), probed.where(~is_set).drop(*place, "_bits")
+
+
 def within_range_of(table: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     """The rows of ``table`` that could match ``keys``: those within the keys' range of values.
 

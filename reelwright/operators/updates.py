@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelwright.operators.joins import without_matches
+from reelwright.operators.joins import split_by_keys, without_matches
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -44,8 +44,12 @@ def update_by_key(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
 
 
 def upsert(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Replace the rows whose key is in ``changes``, which has one row per key, and add the rest."""
-    return without_matches(table, changes, *key).unionByName(changes)
+    """Replace the rows whose key is in ``changes``, which has one row per key, and add the rest.
+
+    Only the rows that may be replaced are shuffled.
+    """
+    candidates, untouched = split_by_keys(table, changes, *key)
+    return untouched.union(without_matches(candidates, changes, *key)).unionByName(changes)
 
 
 def with_defaults(rows: DataFrame, schema: StructType, defaults: Mapping[str, object]) -> DataFrame:

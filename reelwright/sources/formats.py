@@ -20,6 +20,11 @@ _WRITE_OPTIONS = {
     },
 }
 
+# Every document repeats the field names, so plain JSON is about eight times the size of Parquet.
+# A gzip file is read by one task, hence the bound on its documents.
+_GZIPPED = {"compression": "gzip", "zlib.compress.level": "FOUR", "maxRecordsPerFile": 250_000}
+_COMPRESSION_SETTING = "spark.hadoop.mapreduce.output.fileoutputformat.compress"
+
 # Left to its defaults, the JSON reader gives up on texts of over 20 million characters, and turns
 # a document that it cannot parse into a row of nulls.
 _READ_OPTIONS = {PARQUET: {}, DOCUMENTS: {"maxStringLen": 2**31 - 1, "mode": "FAILFAST"}}
@@ -28,8 +33,13 @@ _READ_OPTIONS = {PARQUET: {}, DOCUMENTS: {"maxStringLen": 2**31 - 1, "mode": "FA
 def write_folder(
     rows: DataFrame, folder: str, file_format: str, partition_by: Sequence[str] = ()
 ) -> None:
-    """Write ``rows`` to a folder that must not exist yet."""
+    """Write ``rows`` to a folder that must not exist yet.
+
+    Documents are gzipped, unless the session has its own setting for compressed output.
+    """
     writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
+    if file_format == DOCUMENTS and rows.sparkSession.conf.get(_COMPRESSION_SETTING, None) is None:
+        writer = writer.options(**_GZIPPED)
     writer.partitionBy(*partition_by).save(folder)
 
 

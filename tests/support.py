@@ -1,5 +1,6 @@
 """Comparing results, looking at plans and stored files, and stopping jobs halfway."""
 
+import gzip
 import json
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -63,7 +64,7 @@ def stored_documents(snapshot: Snapshot, name: str) -> list[dict]:
         json.loads(line)
         for folder in snapshot.paths(snapshot.stored[name])
         for file in Path(folder).glob("part-*")
-        for line in file.read_bytes().splitlines()
+        for line in gzip.decompress(file.read_bytes()).splitlines()
     ]
 
 
