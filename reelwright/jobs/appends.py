@@ -89,7 +89,7 @@ def _linked(db: Tables, name: str, new_rows: Tables) -> DataFrame:
         for key in FOREIGN_KEYS
         if key.child == name and key.parent in new_rows
     }
-    linked = with_new_ids(new_rows[name], changes).drop("_before", "delivered_id")
+    linked = with_new_ids(new_rows[name], changes).drop("_before", "_changed", "delivered_id")
     return union_all([db[name].limit(0), linked.withColumnRenamed("row_id", NUMBERED_TABLES[name])])
 
 

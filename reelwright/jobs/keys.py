@@ -65,7 +65,7 @@ def merge_duplicate_customers(
 
 def _renumbered(db: Tables, tables: tuple[str, ...], changes: DataFrame) -> dict[str, DataFrame]:
     def renumber(table: str) -> DataFrame:
-        return with_new_ids(db[table], {"customer_id": changes}).drop("_before")
+        return with_new_ids(db[table], {"customer_id": changes}).drop("_before", "_changed")
 
     return run_concurrently(changes.sparkSession, renumber, tables)
 

@@ -50,9 +50,10 @@ def renumber_database(
         applied = run_concurrently(spark, lambda name: _checked(db, name, changes), listed)
 
         def renumbered(table: str) -> DataFrame:
-            rows = with_new_ids(db[table], _changes_by_column(table, applied))
+            by_column = _changes_by_column(table, applied)
+            rows = with_new_ids(db[table], by_column, NUMBERED_TABLES.get(table))
             stamp = {"last_update": wall_time(run_time)} if "last_update" in rows.columns else {}
-            return update_rows(rows, stamp, F.col("_before") != _ids(db[table])).drop("_before")
+            return update_rows(rows, stamp, F.col("_changed")).drop("_before", "_changed")
 
         reached = [table for table in TABLES if _changes_by_column(table, applied)]
         tables = run_concurrently(spark, renumbered, reached)
@@ -61,34 +62,53 @@ def renumber_database(
     return _ids_before_and_after(ChainMap(warehouse.snapshot(warehouse.current.progress[step]), db))
 
 
-def with_new_ids(rows: DataFrame, changes: Mapping[str, DataFrame]) -> DataFrame:
-    """Apply a table of ``old_id, new_id`` to each named column; ``_before`` lists the old ids.
+def with_new_ids(
+    rows: DataFrame, changes: Mapping[str, DataFrame], own_id: str | None = None
+) -> DataFrame:
+    """Apply a table of ``old_id, new_id`` to each named column.
 
-    The joins are salted because one parent, like the walk-in account, may have a large share.
+    ``_before`` lists the old ids, and ``_changed`` tells whether any differs now. Old ids are
+    shuffled only if ``_before`` is read. The joins, except on the rows' ``own_id``, are salted
+    because one parent, like the walk-in account, may have a large share.
     """
-    hot = run_concurrently(rows.sparkSession, lambda column: hot_keys(rows, column), changes)
-    changed = rows.withColumn("_before", _ids(rows))
+    references = [column for column in changes if column != own_id]
+    hot = run_concurrently(rows.sparkSession, lambda column: hot_keys(rows, column), references)
+    changed = rows.withColumn("_changed", F.lit(False))
     for column, ids in changes.items():
         new_ids = ids.select(F.col("old_id").alias(column), "new_id")
-        joined = salted_join(changed, new_ids, column, "left", hot[column])
-        changed = joined.withColumn(column, F.coalesce("new_id", column)).drop("new_id")
-    return changed.select(*rows.columns, "_before")
+        joined = salted_join(changed, new_ids, column, "left", hot.get(column, {}))
+        new_id = F.coalesce("new_id", column)
+        differs = F.col("_changed") | ~new_id.eqNullSafe(F.col(column))
+        changed = joined.withColumns({f"_new_{column}": new_id, "_changed": differs}).drop("new_id")
+    return changed.select(
+        *(F.col(f"_new_{name}").alias(name) if name in changes else name for name in rows.columns),
+        _ids(rows).alias("_before"),
+        "_changed",
+    )
 
 
+@scratch_scope()
 def refuse_clashes(db: Tables, table: str, changes: DataFrame) -> None:
     """Old and new ids must pair off one to one, counting each id that stays as its own new id.
 
     Ids that only orphans carry count as in use, or a renumbered row would adopt those orphans.
+    Only new ids that the list does not itself set free need to be looked for in the tables.
     """
+    sides = changes.select("old_id", "new_id").unpivot([], None, "side", "id")
+    uses = sides.groupBy("id").agg(
+        *(F.count_if(F.col("side") == f"{side}_id").alias(side) for side in ("old", "new"))
+    )
+    is_faulty = (F.greatest("old", "new") > 1) | F.col("id").isNull()
+    doubtful = scratch_table(uses.where(is_faulty | (F.col("old") == 0)))
+    if doubtful.isEmpty():
+        return
     children = [db[key.child].select(key.column) for key in FOREIGN_KEYS if key.parent == table]
     ids = union_all(
-        each.toDF("old_id") for each in [db[table].select(NUMBERED_TABLES[table]), *children]
+        each.toDF("id") for each in [db[table].select(NUMBERED_TABLES[table]), *children]
     )
-    staying = without_matches(ids.dropna().distinct(), changes, "old_id")
-    pairs = changes.select("old_id", "new_id").union(staying.select("old_id", "old_id"))
-    uses = pairs.unpivot([], None, "side", "id").groupBy("side", "id").count()
-    if clash := uses.where((F.col("count") > 1) | F.col("id").isNull()).first():
-        raise KeyClashError(f"{table}: {clash['side']} {clash['id']} is null or not unique")
+    if clash := doubtful.where(is_faulty).first() or doubtful.join(ids.distinct(), "id").first():
+        side = "old_id" if clash["old"] > clash["new"] else "new_id"
+        raise KeyClashError(f"{table}: {side} {clash['id']} is null or not unique")
 
 
 def _checked(db: Tables, table: str, changes: DataFrame) -> DataFrame:
@@ -119,8 +139,12 @@ def _changes_by_column(table: str, changes: Tables) -> dict[str, DataFrame]:
     return {column: changes[parent] for column, parent in parents.items() if parent in changes}
 
 
+def _id_columns(rows: DataFrame) -> list[str]:
+    return [column for column in rows.columns if column.endswith("_id")]
+
+
 def _ids(rows: DataFrame) -> Column:
-    return F.concat_ws(",", *(column for column in rows.columns if column.endswith("_id")))
+    return F.concat_ws(",", *_id_columns(rows))
 
 
 def _ids_before_and_after(stored: Tables) -> DataFrame:
@@ -132,11 +156,13 @@ def _ids_before_and_after(stored: Tables) -> DataFrame:
     def listing(table: str) -> DataFrame:
         rows = stored[table]
         last_update = F.col("last_update") if "last_update" in rows.columns else F.lit(None)
-        return with_new_ids(rows, _changes_by_column(table, undo)).select(
+        ids = rows.select(*_id_columns(rows), last_update.cast("timestamp_ntz").alias("stamp"))
+        by_column = _changes_by_column(table, undo)
+        return with_new_ids(ids, by_column, NUMBERED_TABLES.get(table)).select(
             F.lit(table).alias("table_name"),
             _ids(rows).alias("old_ids"),
             F.col("_before").alias("new_ids"),
-            last_update.cast("timestamp_ntz").alias("last_update"),
+            F.col("stamp").alias("last_update"),
         )
 
     return union_all(run_concurrently(undone.sparkSession, listing, TABLES).values())

@@ -8,12 +8,12 @@ from reelwright.defaults import RUN_TIME
 from reelwright.jobs.appends import append_related_rows
 from reelwright.jobs.deletes import restricted_bulk_delete
 from reelwright.jobs.migration import MISSING_TIMESTAMP, migrate_database
-from reelwright.jobs.renumbering import KeyClashError, renumber_database
+from reelwright.jobs.renumbering import KeyClashError, refuse_clashes, renumber_database
 from reelwright.operators.frames import summary_frame
 from reelwright.sources.tables import open_tables
 from reelwright.sources.warehouse import Warehouse
 from tests.builders import write_tables
-from tests.support import rows_of, stopped_before_commit
+from tests.support import executed_plan, rows_of, stopped_before_commit
 
 CHANGES = "table_name string, old_id bigint, new_id bigint"
 UNTOUCHED = datetime(2024, 1, 1)
@@ -69,6 +69,19 @@ def test_clashing_ids_and_a_clerk_with_rentals_are_refused(spark, tables, target
     assert not Warehouse(spark, target).current
 
 
+def test_a_list_that_frees_every_id_it_gives_is_checked_without_the_tables(spark):
+    refuse_clashes({}, "film", summary_frame(spark, [("film", 1, 2), ("film", 2, 1)], CHANGES))
+
+
+def test_ids_become_text_only_after_the_last_shuffle(spark, tables, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    changes = summary_frame(spark, [("rental", 1, 2)], CHANGES)
+    listing = renumber_database(spark, tables(rental=[{}]), changes=changes)
+    rentals = listing.where("table_name = 'rental'")
+    assert rows_of(rentals) == [("rental", "1,1,1,1", "2,1,1,1", RUN_TIME)]
+    assert "concat_ws" not in executed_plan(rentals).split("Exchange", 1)[1]
+
+
 def test_deleted_children_free_their_parents_and_blocked_ones_block_theirs(spark, tmp_path):
     folder = write_tables(
         tmp_path,
