@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from reelwright.jobs import migration
+from reelwright.jobs import migration, purges
 from reelwright.operators import comparison, joins
 from reelwright.operators.frames import summary_frame
 from reelwright.operators.updates import upsert
@@ -14,6 +14,10 @@ from reelwright.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, executed_plan, rows_of
 
 
+def suffixes(folder: str) -> set[str]:
+    return {file.suffix for file in Path(folder).rglob("part-*")}
+
+
 def test_a_collection_takes_a_fraction_of_the_size_of_its_json(spark, tables, target):
     rental = tables(rental=[{"return_date": "2024-01-02"}] * 2000)["rental"]
     assert_same_rows(migration.migrate_rentals(spark, {"rental": rental}, target), rental)
@@ -33,7 +37,7 @@ def test_plain_and_gzipped_documents_are_read_as_one_collection(spark, target, s
     warehouse.publish({"things": spark.range(1)}, file_format=DOCUMENTS)
     settings({"spark.hadoop.mapreduce.output.fileoutputformat.compress": "false"})
     stored = warehouse.publish(append={"things": spark.range(1, 2)})
-    assert {file.suffix for file in Path(target).rglob("part-*")} == {".gz", ".json"}
+    assert suffixes(target) == {".gz", ".json"}
     assert sorted(rows_of(stored["things"])) == [(0,), (1,)]
 
 
@@ -61,3 +65,11 @@ def test_texts_that_move_between_columns_or_turn_null_count_as_changed(spark):
     after = [(1, None, "x"), (2, None, "y"), (3, "a", "bc"), (4, None, "z")]
     versions = (summary_frame(spark, rows, columns) for rows in (before, after))
     assert rows_of(comparison.count_changes(*versions, ["id"])) == [(0, 3)]
+
+
+def test_collections_that_a_purge_rewrites_stay_compressed(spark, tables, target):
+    db = tables(film=[{"length": 30}, {}], inventory=[{}], rental=[{}, {"inventory_id": 2}])
+    collections = {name: db[name] for name in ("film", "inventory", "rental")}
+    Warehouse(spark, target).publish(collections, file_format=DOCUMENTS)
+    assert rows_of(purges.purge_short_films(spark, target, target), "rows_after") == [(1,), (1,)]
+    assert suffixes(target) == {".gz"}
