@@ -1,5 +1,6 @@
 """A whole database as a folder of numbered text dump files and their load script, and back."""
 
+import heapq
 import itertools
 import logging
 import math
@@ -16,7 +17,7 @@ from reelwright.jobs.reporting import report_shelf
 from reelwright.jobs.restore import QUARANTINE
 from reelwright.operators.frames import summary_frame, union_all
 from reelwright.operators.updates import with_defaults
-from reelwright.runtime import run_concurrently, scratch_scope, scratch_table
+from reelwright.runtime import run_concurrently, scratch_scope
 from reelwright.schema import PRIMARY_KEYS, TABLES
 from reelwright.sources import dumps
 from reelwright.sources.load_scripts import LOAD_SCRIPT, Copy, parse_load_script
@@ -95,12 +96,15 @@ def restore_database_from_files(
     for copy in copies:
         layouts[copy.table, copy.columns].append(copy.file_name)
 
+    data_lines = {}
+
     def decode(layout: tuple[str, tuple[str, ...]]) -> DataFrame:
         table, columns = layout
         known = {field.name: field for field in declared.get(table, [])}
         fields = [known.get(column, StructField(column, StringType())) for column in columns]
         own = lines.where(F.col("file_name").isin(layouts[layout]))
-        return scratch_table(dumps.decode(own, table, StructType(fields), may_repeat=False))
+        data_lines[layout] = own.where(dumps.is_data_line()).count()
+        return dumps.decode(own, table, StructType(fields), may_repeat=False)
 
     def write(table: str) -> StoredTable:
         parts = [
@@ -112,11 +116,17 @@ def restore_database_from_files(
         _refuse_repeated_keys(table, warehouse.current.read(written))
         return written
 
+    def rejected(layout: tuple[str, tuple[str, ...]]) -> DataFrame:
+        """Only a table that got fewer rows than it has lines is decoded a second time."""
+        table, damaged = layout[0], dumps.rejected_lines(decoded[layout])
+        offered = sum(count for (name, _), count in data_lines.items() if name == table)
+        return damaged if written[table].rows < offered else damaged.limit(0)
+
     decoded = run_concurrently(spark, decode, layouts)
     written = run_concurrently(spark, write, sorted({copy.table for copy in copies}))
     found = [name for name in files.list_files(spark, str(source)) if name != script]
     reports = {
-        QUARANTINE: union_all(map(dumps.rejected_lines, decoded.values())),
+        QUARANTINE: union_all(map(rejected, decoded)),
         "dump_files": _file_states(lines, copies, found),
     }
     if damaged := report_shelf(warehouse).publish(reports).stored[QUARANTINE].rows:
@@ -125,17 +135,41 @@ def restore_database_from_files(
 
 
 def _lines_by_file(rows: DataFrame, rows_per_file: int) -> DataFrame:
-    """``file, line``, with each file's lines together and closed as a whole dump file is."""
-    count = max(1, math.ceil(rows.count() / rows_per_file))
+    """``file, line``, with each file's lines together and closed as a whole dump file is.
+
+    Each task deals its own rows over its share of the files, so no line is shuffled.
+    """
+    ending = F.lit([dumps.END_MARKER, "", ""])
+    count = math.ceil(rows.count() / rows_per_file)
+    if not count:
+        only_file = rows.sparkSession.range(1, numPartitions=1)
+        return only_file.select(F.col("id").alias("file"), F.explode(ending).alias("line"))
+
     fields = (field_text(rows[index], field.dataType) for index, field in enumerate(rows.schema))
-    data = rows.select(F.concat_ws("\t", *fields).alias("line")).select(
-        F.pmod(F.xxhash64("line"), F.lit(count)).alias("file"), F.lit(-1).alias("order"), "line"
-    )
-    endings = rows.sparkSession.range(count, numPartitions=1).select(
-        "id", F.posexplode(F.lit([dumps.END_MARKER, "", ""]))
+    lines = rows.select(F.concat_ws("\t", *fields).alias("line")).coalesce(count)
+    lines = lines.withColumn("task", F.spark_partition_id())
+    shares = _files_per_task(dict(lines.groupBy("task").count().collect()), count)
+    share = F.coalesce(F.get(F.lit(shares), "task"), F.lit(1))
+    # The low 33 bits of the id count the rows of a task.
+    numbered = lines.withColumn("number", F.monotonically_increasing_id() % 2**33)
+    # A file's first line brings the ending along, which the sort moves behind all its lines.
+    texts = F.when(F.col("number") < share, F.concat(F.array("line"), ending))
+    closed = numbered.select(
+        F.concat_ws("-", "task", F.col("number") % share).alias("file"),
+        F.posexplode(texts.otherwise(F.array("line"))).alias("order", "line"),
     )
-    together = data.union(endings).repartition(count, "file")
-    return together.sortWithinPartitions("file", "order").drop("order")
+    return closed.sortWithinPartitions("file", "order").drop("order")
+
+
+def _files_per_task(sizes: Mapping[int, int], count: int) -> list[int]:
+    """Share out ``count`` files: one per task, then each next to the task with the fullest."""
+    shares = [1] * (max(sizes) + 1)
+    fullest = sorted((-size, task) for task, size in sizes.items())
+    for _ in range(count - len(sizes)):
+        task = fullest[0][1]
+        shares[task] += 1
+        heapq.heapreplace(fullest, (-sizes[task] / shares[task], task))
+    return shares
 
 
 def _refuse_repeated_keys(table: str, rows: DataFrame) -> None:

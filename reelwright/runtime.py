@@ -44,13 +44,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def scratch_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def scratch_table(
+    rows: DataFrame, partition_by: Sequence[str] = (), compression: str | None = None
+) -> DataFrame:
     """Compute ``rows`` once into shared storage, where they outlive any executor.
 
     The table lasts until the innermost ``scratch_scope`` ends, or else the application. It is
     Parquet rather than a checkpoint, so Spark knows its true size and reads only needed columns.
+    ``compression`` names a Parquet codec to use instead of the session's.
     """
-    return (_scope.get() or Scratch()).table(rows, partition_by)
+    return (_scope.get() or Scratch()).table(rows, partition_by, compression)
 
 
 @contextmanager
@@ -73,11 +76,13 @@ class Scratch:
     def __init__(self) -> None:
         self._folders: dict[DataFrame, files.TemporaryFolder] = {}
 
-    def table(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def table(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), compression: str | None = None
+    ) -> DataFrame:
         """Like ``scratch_table``, but with this owner."""
         spark = rows.sparkSession
         folder = files.TemporaryFolder(spark, shared_folder(spark))
-        rows.write.partitionBy(*partition_by).parquet(f"{folder.path}/rows")
+        rows.write.partitionBy(*partition_by).parquet(f"{folder.path}/rows", compression=compression)
         stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
         self._folders[stored] = folder
         return stored

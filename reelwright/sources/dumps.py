@@ -49,7 +49,8 @@ def read_dump_files(
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),
             F.regexp_replace("value", r"\r\z", "").alias("raw_line"),
-        )
+        ),
+        compression="zstd",
     )
     listed = summary_frame(spark, (tables or {}).items(), "file_name string, listed string")
     named = F.regexp_replace("file_name", r"(_[0-9]+)?\.dat(\.(gz|bz2|zst))?\z", "")

@@ -12,7 +12,7 @@ from reelwright.sources.load_scripts import Copy, parse_load_script
 from reelwright.sources.tables import open_tables
 from reelwright.sources.warehouse import Warehouse
 from tests.builders import dump_text
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, executed_plan, rows_of
 
 ACTORS = "actor (actor_id, first_name, last_name, last_update)"
 ENDING = "\\.\n\n\n"
@@ -45,6 +45,17 @@ def test_every_table_survives_the_round_trip_and_a_second_restore(
         backups.dump_database(spark, reversed_columns, folder)
 
 
+@pytest.mark.parametrize(("size", "tasks", "count"), [(0, 2, 1), (95, 3, 10), (25, 8, 3)])
+def test_a_table_is_dealt_over_whole_files_without_a_shuffle(spark, tmp_path, size, tasks, count):
+    rows = spark.range(size, numPartitions=tasks)
+    backups.dump_database(spark, {"things": rows}, tmp_path, rows_per_file=10)
+    texts = [file.read_text() for file in tmp_path.glob("*.dat")]
+    assert len(texts) == count and all(text.endswith(ENDING) for text in texts)
+    lines = [line for text in texts for line in text.removesuffix(ENDING).splitlines()]
+    assert sorted(map(int, lines)) == list(range(size))
+    assert "Exchange" not in executed_plan(backups._lines_by_file(rows, 10))
+
+
 def test_damaged_lines_and_odd_files_are_reported(spark, tmp_path, target):
     # The damage is made up for this test.
     folder = write_files(
