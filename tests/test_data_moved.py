@@ -73,3 +73,9 @@ def test_collections_that_a_purge_rewrites_stay_compressed(spark, tables, target
     Warehouse(spark, target).publish(collections, file_format=DOCUMENTS)
     assert rows_of(purges.purge_short_films(spark, target, target), "rows_after") == [(1,), (1,)]
     assert suffixes(target) == {".gz"}
+
+
+def test_a_resumed_migration_counts_the_documents_in_compressed_files(spark, tables, target):
+    resumed = migration.resume_migration(spark, {"actor": tables(actor=[{}] * 3)["actor"]}, target)
+    assert rows_of(resumed) == [("actor", "migrated", 3, 3)]
+    assert suffixes(target) == {".gz"}
