@@ -1,12 +1,18 @@
 """Describing a table, and telling whether, and by how much, two versions of a table differ."""
 
 import itertools
+import operator
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, DataType, IntegralType, StringType, StructField
+
+from reelwright.operators.frames import summary_frame
+
+_LENGTHS = {"string": F.length, "binary": F.length, "array": F.array_size}
 
 
 def count_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -35,24 +41,49 @@ def column_profile(rows: DataFrame) -> DataFrame:
     """A row per column: its name, ``position`` from 1, ``type``, and exact counts of its values.
 
     ``total_length`` sums the characters of texts, the bytes of binaries or the elements of lists.
+    Each value is shuffled in a row with one slot per type, however many columns the table has, and
+    up to 64 neighbouring integers share a row as the bits of one word.
     """
+    values, bits = zip(*(_value_and_bit(rows[n], it.dataType) for n, it in enumerate(rows.schema)))
+    types = [field.dataType for field in rows.select(*values).schema]
+    slots = {f"slot_{index}": kind for index, kind in enumerate(types) if kind not in types[:index]}
 
-    def describe(position: int, field: StructField) -> Column:
-        value, kind = rows[position], field.dataType.typeName()
-        length = {"string": F.length, "binary": F.length, "array": F.array_size}.get(kind)
-        comparable = F.to_json(value) if "map<" in field.dataType.simpleString() else value
+    def cell(index: int, field: StructField) -> Column:
+        length = _LENGTHS.get(field.dataType.typeName())
         return F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(position + 1).alias("position"),
-            F.lit(kind).alias("type"),
-            F.count("*").alias("row_count"),
-            F.count_if(value.isNull()).alias("null_count"),
-            F.count_distinct(comparable).alias("distinct_values"),
-            F.zeroifnull(F.sum(length(value) if length else F.lit(0))).alias("total_length"),
+            F.lit(index + 1).alias("position"),
+            *(
+                (values[index] if kind == types[index] else F.lit(None)).alias(slot)
+                for slot, kind in slots.items()
+            ),
+            bits[index].alias("bit"),
+            (length(rows[index]) if length else F.lit(0)).alias("length"),
         )
 
-    described = F.array(*itertools.starmap(describe, enumerate(rows.schema)))
-    return rows.agg(described.alias("columns")).select(F.inline("columns"))
+    is_null = reduce(operator.and_, map(F.isnull, slots))
+    counted = (
+        rows.select(F.inline(F.array(*itertools.starmap(cell, enumerate(rows.schema)))))
+        .groupBy("position", *slots)
+        .agg(
+            F.count("*").alias("uses"),
+            F.expr("bit_or(shiftleft(1L, bit))").alias("bits"),
+            F.sum("length").alias("length"),
+        )
+        .groupBy("position")
+        .agg(
+            F.sum("uses").alias("row_count"),
+            F.sum(F.when(is_null, F.col("uses"))).alias("null_count"),
+            F.sum(F.when(~is_null, F.bit_count("bits"))).alias("distinct_values"),
+            F.sum("length").alias("total_length"),
+        )
+    )
+    columns = summary_frame(
+        rows.sparkSession,
+        [(it.name, n, it.dataType.typeName()) for n, it in enumerate(rows.schema, start=1)],
+        "column_name string, position int, type string",
+    )
+    counts = [F.zeroifnull(name).alias(name) for name in counted.columns[1:]]
+    return columns.join(counted, "position", "left").select(*columns.columns, *counts)
 
 
 def fingerprint(rows: DataFrame) -> tuple[int, Decimal]:
@@ -65,3 +96,10 @@ def fingerprint(rows: DataFrame) -> tuple[int, Decimal]:
     nulls = [value.isNull() for value in values] + [F.transform(name, F.isnull) for name in lists]
     checksum = F.sum(F.xxhash64(*values, *nulls).cast("decimal(28,0)"))
     return tuple(rows.agg(F.count("*"), F.zeroifnull(checksum)).first())
+
+
+def _value_and_bit(value: Column, kind: DataType) -> tuple[Column, Column]:
+    """Something to group by and a number below 64, which together tell any two values apart."""
+    if isinstance(kind, IntegralType):
+        return F.shiftright(value.cast("long"), 6), value.bitwiseAND(63).cast("int")
+    return F.to_json(value) if "map<" in kind.simpleString() else value, F.lit(0)
