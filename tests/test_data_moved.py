@@ -79,3 +79,10 @@ def test_a_resumed_migration_counts_the_documents_in_compressed_files(spark, tab
     resumed = migration.resume_migration(spark, {"actor": tables(actor=[{}] * 3)["actor"]}, target)
     assert rows_of(resumed) == [("actor", "migrated", 3, 3)]
     assert suffixes(target) == {".gz"}
+
+
+def test_verification_reads_the_values_in_compressed_files(spark, tables, target):
+    db = {"actor": tables(actor=[{}] * 3)["actor"]}
+    migration.migrate_database(spark, db, target)
+    assert rows_of(migration.verify_migration(spark, db, target)) == [("actor", 3, 3, True, None)]
+    assert suffixes(target) == {".gz"}
