@@ -86,3 +86,9 @@ def test_verification_reads_the_values_in_compressed_files(spark, tables, target
     migration.migrate_database(spark, db, target)
     assert rows_of(migration.verify_migration(spark, db, target)) == [("actor", 3, 3, True, None)]
     assert suffixes(target) == {".gz"}
+
+
+def test_a_migration_compresses_views_as_well_as_tables(spark, tables, target):
+    db = tables(staff=[{}], address=[{}])
+    migration.migrate_database(spark, db, target, tables=["address", "staff"])
+    assert suffixes(f"{target}/staff") == suffixes(f"{target}/staff_list") == {".gz"}
