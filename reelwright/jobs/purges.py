@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelwright.defaults import SHORT_FILM_MINUTES
 from reelwright.operators.frames import summary_frame
-from reelwright.operators.joins import without_matches
+from reelwright.operators.joins import split_by_keys, without_matches
 from reelwright.plans.short_films import (
     FILM_CHILDREN,
     is_short,
@@ -90,9 +90,11 @@ def _short_film_copies(db: Tables, minutes: int) -> DataFrame:
 
 
 def _without_films_and_rentals(db: Tables, minutes: int, copies: DataFrame) -> dict[str, DataFrame]:
+    """Rentals are read twice, so that only those that may be of the ``copies`` are shuffled."""
+    candidates, others = split_by_keys(db["rental"], copies, "inventory_id")
     return {
         "film": db["film"].where(~is_short(minutes)),
-        "rental": without_matches(db["rental"], copies, "inventory_id"),
+        "rental": others.unionByName(without_matches(candidates, copies, "inventory_id")),
     }
 
 

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.jobs import migration, purges
@@ -12,6 +13,7 @@ from reelwright.operators.updates import upsert
 from reelwright.sources.formats import DOCUMENTS
 from reelwright.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, executed_plan, rows_of
+from tests.task_loads import measure
 
 
 def suffixes(folder: str) -> set[str]:
@@ -75,6 +77,39 @@ def test_collections_that_a_purge_rewrites_stay_compressed(spark, tables, target
     assert suffixes(target) == {".gz"}
 
 
+def purge_one_film_in_ten(spark: SparkSession, target: Path, _name: str) -> DataFrame:
+    db = {
+        "film": spark.range(100).selectExpr("id film_id", "if(id < 10, 30, 90) length"),
+        "inventory": spark.range(1000).selectExpr("id inventory_id", "id % 100 film_id"),
+        "rental": spark.range(50_000).selectExpr("id rental_id", "id % 1000 inventory_id"),
+    }
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return purges.purge_short_films(spark, db, target)
+
+
+def test_a_purge_does_not_shuffle_the_rentals_that_stay(tmp_path):
+    stages = measure(purge_one_film_in_ten, tmp_path / "target", ["purge"], tmp_path)["purge"]
+    assert 5_000 <= sum(rows for tasks in stages for rows, _ in tasks) < 7_000
+
+
+def test_a_purge_is_exact_when_hashes_collide_and_keys_repeat_or_are_null(
+    spark, monkeypatch, target
+):
+    monkeypatch.setattr(joins, "_BITMAP_WORDS", 1)
+    columns = "rental_id bigint, inventory_id bigint"
+    rentals = list(enumerate([*range(200), None])) * 2
+    copies = [(copy, 1) for copy in [*range(0, 200, 10), 0, None]] + [(1, 2), (2, None)]
+    db = {
+        "film": summary_frame(spark, [(1, 30), (2, None)], "film_id bigint, length int"),
+        "inventory": summary_frame(spark, copies, "inventory_id bigint, film_id bigint"),
+        "rental": summary_frame(spark, rentals, columns),
+    }
+    purges.purge_short_films(spark, db, target)
+    kept = [(id_, copy) for id_, copy in rentals if copy is None or copy % 10]
+    stored = Warehouse(spark, target).current["rental"]
+    assert_same_rows(stored, summary_frame(spark, kept, columns))
+
+
 def test_a_resumed_migration_counts_the_documents_in_compressed_files(spark, tables, target):
     resumed = migration.resume_migration(spark, {"actor": tables(actor=[{}] * 3)["actor"]}, target)
     assert rows_of(resumed) == [("actor", "migrated", 3, 3)]
